@@ -27,6 +27,10 @@ def last_hour(day: date) -> datetime:
     return midnight(day) + DAY - HOUR
 
 
+def days_between(first_day: date, last_day: date) -> list[date]:
+    return [first_day + offset * DAY for offset in range((last_day - first_day).days + 1)]
+
+
 def timestamp(moment: date | datetime) -> Column:
     """A UTC literal; a date stands for its midnight."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")

@@ -18,18 +18,21 @@ TREES_TYPE = (
 
 
 def bind_trees(trees: Column, feature_names: Sequence[str]) -> Column:
-    """Replace each node's feature name by its position in ``feature_names``, once per model instead of per row.
+    """Do once per model what every row would repeat: find each tree's depth and each node's feature position.
 
-    A model that needs another feature fails the job, since scoring it as missing would be silently wrong.
+    A model that needs a feature outside ``feature_names`` fails the job; scoring it as missing would be silently wrong.
     """
     names = F.lit(list(feature_names))
 
-    def bind(node: Column) -> Column:
+    def bind_node(node: Column) -> Column:
         position = F.array_position(names, node["feature"]).cast("int")
         unknown = F.raise_error(F.concat(F.lit("A model needs a feature that is not built: "), node["feature"]))
         return node.withField("feature", F.when(position == 0, unknown).otherwise(position - 1))
 
-    return F.transform(trees, lambda tree: F.transform(tree, bind))
+    def bind_tree(tree: Column) -> Column:
+        return F.struct(F.transform(tree, bind_node).alias("nodes"), F.array_repeat(F.lit(0), _depth(tree)).alias("levels"))
+
+    return F.transform(trees, bind_tree)
 
 
 def ensemble_prediction(bound_trees: Column, values: Column) -> Column:
@@ -39,9 +42,23 @@ def ensemble_prediction(bound_trees: Column, values: Column) -> Column:
         def descend(node: Column, _: Column) -> Column:
             goes_left = F.coalesce(values[node["feature"]] <= node["threshold"], node["null_left"])
             child = F.when(goes_left, node["left_node"]).otherwise(node["right_node"])
-            return F.when(node["feature"].isNull(), node).otherwise(tree[child])
+            return F.when(node["feature"].isNull(), node).otherwise(tree["nodes"][child])
 
-        # Children follow their parent, so one step per node is enough to reach a leaf.
-        return F.aggregate(tree, tree[0], descend)["leaf_mw"]
+        return F.aggregate(tree["levels"], tree["nodes"][0], descend)["leaf_mw"]
 
     return F.aggregate(bound_trees, F.lit(0.0), lambda total, tree: total + leaf_value(tree))
+
+
+def _depth(tree: Column) -> Column:
+    """The number of splits on the longest path, found by following all splits of a level at once."""
+
+    def splits_among(nodes: Column) -> Column:
+        return F.filter(nodes, lambda node: tree[node]["feature"].isNotNull())
+
+    def descend(state: Column, _: Column) -> Column:
+        children = F.transform(state["splits"], lambda node: F.array(tree[node]["left_node"], tree[node]["right_node"]))
+        deeper = F.struct(splits_among(F.flatten(children)).alias("splits"), (state["depth"] + 1).alias("depth"))
+        return F.when(F.size(state["splits"]) == 0, state).otherwise(deeper)
+
+    root = F.struct(splits_among(F.lit([0])).alias("splits"), F.lit(0).alias("depth"))
+    return F.aggregate(tree, root, descend)["depth"]

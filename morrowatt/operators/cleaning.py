@@ -63,7 +63,8 @@ def standardize_weather(lines: DataFrame) -> DataFrame:
 
 def latest_demand(bronze: DataFrame) -> DataFrame:
     """The actuals: per location and ``ts``, the row that arrived last, even if it corrects a value to null."""
-    return bronze.groupBy("location_id", "ts").agg(
+    keyed = bronze.where(F.col("location_id").isNotNull() & F.col("ts").isNotNull())
+    return keyed.groupBy("location_id", "ts").agg(
         *(F.max_by(measure, "ingest_id").alias(measure) for measure in DEMAND_MEASURES),
         F.max("ingest_id").alias("ingest_id"),
     )

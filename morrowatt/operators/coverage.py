@@ -64,7 +64,7 @@ def city_availability(bronze: DataFrame) -> DataFrame:
     """Per named city, the entries of its location's timeline that it missed, and its offset from the regional mean."""
     cities = city_means(bronze, ["temp_c"])
     regional = mean_over_cities(cities, ["temp_c"]).select("location_id", "ts", F.col("temp_c").alias("regional_c"))
-    reports = cities.join(shuffled(_numbered(regional)), ["location_id", "ts"]).where(F.col("city").isNotNull())
+    reports = cities.join(shuffled(_numbered(regional)), ["location_id", "ts"])
     station, offset = ["location_id", "city", "entries"], F.col("temp_c") - F.col("regional_c")
     blocks = gaps_by_block(reports, station, "entry", F.sum(offset).alias("offsets"), F.count(offset).alias("measured"))
     reported = F.sum(F.size("positions"))
@@ -78,22 +78,26 @@ def city_availability(bronze: DataFrame) -> DataFrame:
             (F.col("entries") - reported).alias("missed_hours"),
             F.greatest(before_first, longest_inside, after_last).alias("longest_outage"),
             F.try_divide(F.sum("offsets"), F.sum("measured")).alias("temp_offset_c"),
+            # A filter on the key itself would be pushed to the scan, and the feed then be read and shuffled twice.
+            (F.count("city") > 0).alias("is_named"),
         )
-        .drop("entries")
+        .where("is_named")
+        .drop("entries", "is_named")
     )
 
 
 def _numbered(timeline: DataFrame) -> DataFrame:
     """Number each location's times from 1 (``entry``, out of ``entries``), sorting them only day by day."""
-    day_key = ["location_id", "day"]
-    dated = timeline.withColumn("day", utc_date("ts"))
-    of_location = Window.partitionBy("location_id")
-    days = dated.groupBy(day_key).agg(
-        (F.sum(F.count("*")).over(of_location.orderBy("day")) - F.count("*")).alias("before"),
-        F.sum(F.count("*")).over(of_location).alias("entries"),
+    days = timeline.groupBy("location_id", utc_date("ts").alias("day")).agg(
+        F.sort_array(F.collect_list(F.struct("ts", "regional_c"))).alias("times")
+    )
+    of_location, size = Window.partitionBy("location_id"), F.size("times")
+    return (
+        days.withColumn("before", F.sum(size).over(of_location.orderBy("day")) - size)
+        .withColumn("entries", F.sum(size).over(of_location))
+        .select("location_id", "before", "entries", F.posexplode("times").alias("position", "time"))
+        .select("location_id", "time.*", (F.col("before") + F.col("position") + 1).alias("entry"), "entries")
     )
-    entry = F.col("before") + F.row_number().over(Window.partitionBy(day_key).orderBy("ts"))
-    return dated.join(days, day_key).withColumn("entry", entry).drop("day", "before")
 
 
 def approx_weather_coverage(bronze: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
-from operator import or_
+from operator import add, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,46 +49,70 @@ def build_features(
 
     With ``since``, only the rows in force from that time on are built, from just the readings that can affect them.
     """
-    measured = measured_features(demand, weather, through, settings, since)
-    located = salted_join(measured, locales(locations), "ts")
-    return with_calendar(located, holidays, "ts", settings.default_time_zone).select(*KEY, *settings.columns)
+    grids = hourly_grids(demand, through, since).join(locales(locations), "location_id", "left")
+    measured = _features_of_grids(grids, demand, weather, settings, since)
+    return with_calendar(measured, holidays, "ts", settings.default_time_zone).select(*KEY, *settings.columns)
 
 
-def measured_features(
-    demand: DataFrame, weather: DataFrame, through: datetime, settings: FeatureSettings, since: datetime | None = None
-) -> DataFrame:
-    """The demand features and the weather of the same hour."""
-    if since is not None:
-        weather = weather.where(F.col("ts") > timestamp(since - HOUR))
-    weather = weather.select(*KEY, *settings.weather_columns)
-    return demand_features(demand, through, settings, since).join(shuffled(weather), KEY, "left")
+def measured_features(demand: DataFrame, weather: DataFrame, through: datetime, settings: FeatureSettings) -> DataFrame:
+    """The demand features and the weather of the same hour, without the calendar."""
+    measured = _features_of_grids(hourly_grids(demand, through), demand, weather, settings)
+    return measured.select(*KEY, *settings.measured_columns)
 
 
-def demand_features(
-    demand: DataFrame, through: datetime, settings: FeatureSettings, since: datetime | None = None
-) -> DataFrame:
+def demand_features(demand: DataFrame, through: datetime, settings: FeatureSettings) -> DataFrame:
     """Lags and rolling means. Readings between hourly steps are ignored, and gaps are never filled."""
-    spans = cut_spans(hourly_grids(demand, through, since))
-    if since is not None:
-        demand = demand.where(F.col("ts") > timestamp(since - (settings.lookback_hours + 1) * HOUR))
-    return demand_features_of_spans(spans, demand, settings)
+    return demand_features_of_spans(cut_spans(hourly_grids(demand, through)), demand, settings)
 
 
 def demand_features_of_spans(spans: DataFrame, demand: DataFrame, settings: FeatureSettings) -> DataFrame:
     """Lags and rolling means for the hours of the given spans, which must not overlap within a location."""
-    spine = hourly_spine(spans, settings.lookback_hours).select(*KEY, "span_start")
-    return _look_back(spine.join(shuffled(demand.select(*KEY, "demand_mw")), KEY, "left"), settings)
+    return _look_back(densify(spans, demand, settings.lookback_hours), settings).select(*KEY, *settings.demand_columns)
+
+
+def densify(spans: DataFrame, demand: DataFrame, lead_in_hours: int = 0) -> DataFrame:
+    """Every hourly step of the spans and their lead-in, with its ``demand_mw`` or null."""
+    return hourly_spine(spans, lead_in_hours).join(shuffled(demand.select(*KEY, "demand_mw")), KEY, "left")
+
+
+def _features_of_grids(
+    grids: DataFrame, demand: DataFrame, weather: DataFrame, settings: FeatureSettings, since: datetime | None = None
+) -> DataFrame:
+    """Weather is joined while the rows are still partitioned by hour for demand, which saves a shuffle."""
+    if since is not None:
+        demand = demand.where(F.col("ts") > timestamp(since - (settings.lookback_hours + 1) * HOUR))
+        weather = weather.where(F.col("ts") > timestamp(since - HOUR))
+    dense = densify(cut_spans(grids), demand, settings.lookback_hours)
+    return _look_back(dense.join(shuffled(weather.select(*KEY, *settings.weather_columns)), KEY, "left"), settings)
+
 
+def _look_back(dense: DataFrame, settings: FeatureSettings) -> DataFrame:
+    """Window over gapless rows of ``demand_mw`` per location and ``span_start``, then drop each span's lead-in.
 
-def _look_back(spine: DataFrame, settings: FeatureSettings) -> DataFrame:
-    """Window over gapless rows of ``demand_mw`` per location and ``span_start``, then drop each span's lead-in."""
+    Spark adds up a sliding frame afresh for every row. So only a frame of one day slides, and longer windows add its
+    totals at whole days' distance: a fifth of the work for a week, and none of the cancellation of running sums.
+    """
     in_span = Window.partitionBy("location_id", "span_start").orderBy("ts")
+    totals = {"day_sum": F.sum(F.coalesce("demand_mw", F.lit(0.0))), "day_count": F.count("demand_mw")}
+    last_day = in_span.rowsBetween(1 - HOURS_PER_DAY, 0)
+
+    def over_window(total: str, length: int) -> Column:
+        newest, oldest = settings.min_lag_hours, settings.min_lag_hours + length - 1
+        after_days = newest + length - length % HOURS_PER_DAY
+        parts = [F.lag(total, age, 0).over(in_span) for age in range(newest, after_days, HOURS_PER_DAY)]
+        if after_days <= oldest:
+            parts.append(F.coalesce(totals[total].over(in_span.rowsBetween(-oldest, -after_days)), F.lit(0)))
+        return reduce(add, parts)
+
     columns = {name: F.lag("demand_mw", lag).over(in_span) for name, lag in settings.lags.items()}
     for name, length in settings.rolling_means.items():
-        frame = in_span.rowsBetween(1 - length - settings.min_lag_hours, -settings.min_lag_hours)
-        enough = F.count("demand_mw").over(frame) >= settings.min_values(length)
-        columns[name] = F.when(enough, F.avg("demand_mw").over(frame))
-    return spine.withColumns(columns).where(F.col("ts") >= F.col("span_start")).select(*KEY, *columns)
+        count = over_window("day_count", length)
+        columns[name] = F.when(count >= settings.min_values(length), F.try_divide(over_window("day_sum", length), count))
+    return (
+        dense.withColumns({name: total.over(last_day) for name, total in totals.items()})
+        .withColumns(columns)
+        .where(F.col("ts") >= F.col("span_start"))
+    )
 
 
 def with_feature_time(keys: DataFrame, features: DataFrame, spread_by: str = "ts") -> DataFrame:

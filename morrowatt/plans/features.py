@@ -14,7 +14,7 @@ from morrowatt.session import concurrently, materialize
 from morrowatt.settings import DEFAULTS, Settings
 from morrowatt.sources import tables
 from morrowatt.sources.tables import Table
-from morrowatt.sources.warehouse import Warehouse
+from morrowatt.sources.warehouse import Warehouse, distinct_days
 
 # Summing in another order moves a mean in its last digits, which is no reason to rewrite a day.
 _FLOATING_POINT_NOISE = 1e-10
@@ -51,8 +51,9 @@ def refresh_features(
     fresh = _fresh_features(warehouse, today, settings, only)
     changed = materialize(features.changed_rows(fresh, warehouse.read(table), names, _FLOATING_POINT_NOISE))
     changes = features.describe_changes(changed, names).withColumn("refreshed_on", F.lit(today))
-    warehouse.upsert(tables.feature_change_table(settings.features), changes)
-    warehouse.upsert(table, changed.withColumn("first_written", F.coalesce("before.first_written", F.lit(today))))
+    merged = changed.withColumn("first_written", F.coalesce("before.first_written", F.lit(today)))
+    warehouse.upsert(tables.feature_change_table(settings.features), changes, days=[today])
+    warehouse.upsert(table, merged, days=distinct_days(changed, "ts"))
 
 
 def _fresh_features(warehouse: Warehouse, today: date, settings: Settings, only: DataFrame | None) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from morrowatt.functions.times import DAY, last_hour, midnight
 from morrowatt.operators.cleaning import latest_demand, regional_weather
 from morrowatt.operators.features import build_features
-from morrowatt.session import concurrently, new_folder
+from morrowatt.session import concurrently, new_folder, tuned
 from morrowatt.settings import DEFAULTS
 from morrowatt.sources.tables import BRONZE_DEMAND, BRONZE_WEATHER, HOLIDAYS, LOCATIONS, Table, feature_table
 from morrowatt.sources.warehouse import Warehouse
@@ -28,7 +28,7 @@ FEATURES = feature_table(DEFAULTS.features)
 
 class Snapshot:
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
-        self.spark = spark
+        self.spark = tuned(spark)
         self.data_dir = data_dir
 
     def read(self, table: Table) -> DataFrame:

@@ -18,27 +18,45 @@ T = TypeVar("T")
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
 
-SESSION_SETTINGS = {
+# Settings that only take effect when a session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Micro-batches and catch-up days repeat the same plans, whose generated code should be compiled only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+RUNTIME_SETTINGS = {
+    # Split a hot location's side of a join even where that costs another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The feeds compress to a few bytes a row, so Spark's smallest tasks would hold millions of rows each.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
 }
+# A local disk lists years of day partitions faster than a job for it can start.
+LOCAL_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "4096"}
 
 
 def session_builder(app_name: str = "morrowatt") -> SparkSession.Builder:
-    """A builder with the recommended settings; master and resources are left to the caller or ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS)
+    """A builder with the recommended start-up settings; master and resources are left to the caller."""
+    return SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS)
+
+
+def tuned(spark: SparkSession) -> SparkSession:
+    """Apply the recommended runtime settings that the session does not set itself. None of them changes a result."""
+    for name, value in (RUNTIME_SETTINGS | (LOCAL_SETTINGS if _is_local(spark) else {})).items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not _is_local(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
     return _local_folder().name
 
@@ -75,6 +93,10 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
         return [future.result() for future in futures]
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @functools.cache
 def _local_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="morrowatt-", ignore_cleanup_errors=True)

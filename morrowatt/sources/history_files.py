@@ -26,10 +26,14 @@ def header_of(table: Table) -> list[str]:
     return [HEADER_NAMES.get(name, name) for name in table.columns]
 
 
-def read_lines(spark: SparkSession, table: Table, path: str) -> DataFrame:
-    """The lines of a file or folder as rows of a raw table. Columns may come in any order, with others among them."""
-    header = spark.read.options(**CSV_OPTIONS).csv(path).columns
-    return _as_raw_table(table, spark.read.options(**CSV_OPTIONS).schema(_file_schema(table, header)).csv(path))
+def read_lines(spark: SparkSession, table: Table, path: str, location_id: int | None = None) -> DataFrame:
+    """The lines of a file or folder as rows of a raw table. Columns may come in any order, with others among them.
+
+    With ``location_id``, the path is one grid area's own file, which needs no columns for location and line number.
+    """
+    ids = {} if location_id is None else {"location_id": F.lit(location_id), "line_id": F.monotonically_increasing_id()}
+    schema = _file_schema(table, spark.read.options(**CSV_OPTIONS).csv(path).columns, provided=list(ids))
+    return _as_raw_table(table, spark.read.options(**CSV_OPTIONS).schema(schema).csv(path).withColumns(ids))
 
 
 def stream_lines(spark: SparkSession, table: Table, folder: str, files_per_batch: int) -> DataFrame:
@@ -38,9 +42,9 @@ def stream_lines(spark: SparkSession, table: Table, folder: str, files_per_batch
     return _as_raw_table(table, reader.schema(_file_schema(table, header_of(table))).csv(folder))
 
 
-def _file_schema(table: Table, header: Sequence[str]) -> StructType:
+def _file_schema(table: Table, header: Sequence[str], provided: Sequence[str] = ()) -> StructType:
     declared = dict(zip(header_of(table), table.schema))
-    missing = [name for name, field in declared.items() if name not in header and field.name not in table.optional]
+    missing = [name for name in declared if name not in {*header, *provided, *table.optional}]
     if missing:
         raise ValueError(f"The {table.name} files lack the columns {missing}.")
     return StructType(

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
-from morrowatt.functions.parsing import nan_to_null
 from morrowatt.functions.trees import TREES_TYPE
 from morrowatt.settings import CALENDAR_FEATURES, WEATHER_MEASURES, FeatureSettings
 
@@ -42,12 +41,13 @@ class Table:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns, in its order and types, with NaN as null."""
-        absent = set(self.optional) - set(rows.columns)
-        columns = []
+        absent = set(self.optional) - set(rows.columns) if self.optional else set()
+        expressions = []
         for field in self.schema:
-            column = (F.lit(None) if field.name in absent else F.col(field.name)).cast(field.dataType)
-            columns.append((nan_to_null(column) if field.dataType == DoubleType() else column).alias(field.name))
-        return rows.select(columns)
+            value = f"CAST({'NULL' if field.name in absent else field.name} AS {field.dataType.simpleString()})"
+            value = f"nanvl({value}, NULL)" if field.dataType == DoubleType() else value
+            expressions.append(f"{value} AS {field.name}")
+        return rows.selectExpr(expressions)
 
     def of_rows(self, spark: SparkSession, rows: Sequence[Sequence]) -> DataFrame:
         """A few rows of values, built from literals so that no Python worker has to start for them."""

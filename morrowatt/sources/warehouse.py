@@ -97,18 +97,19 @@ class Warehouse:
         self.recover(table)
         self.append(table, rows.join(self.read(table), list(on or table.key), "left_anti"))
 
-    def upsert(self, table: Table, rows: DataFrame, on: Sequence[str] | None = None) -> None:
-        """Store ``rows`` in place of the stored rows that share their key, or their values in the columns ``on``."""
+    def upsert(
+        self, table: Table, rows: DataFrame, on: Sequence[str] | None = None, days: Sequence[date] | None = None
+    ) -> None:
+        """Store ``rows`` in place of the stored rows that share their key, or their values in the columns ``on``.
+
+        Naming the ``days`` that the rows fall on saves computing them beforehand to find out.
+        """
         self.recover(table)
-        if not self.exists(table):
-            self.overwrite_partitions(table, rows)
-            return
-        rows = materialize(table.conform(rows))
-        self.rewrite(
-            table,
-            lambda stored: stored.join(rows, list(on or table.key), "left_anti").unionByName(rows),
-            distinct_days(rows, table.day_of) if table.day_of else None,
-        )
+        if table.day_of and days is None and self.exists(table):
+            rows = materialize(table.conform(rows))
+            days = distinct_days(rows, table.day_of)
+        rows = table.conform(rows)
+        self.rewrite(table, lambda stored: stored.join(rows, list(on or table.key), "left_anti").unionByName(rows), days)
 
     def rewrite(
         self, table: Table, change: Callable[[DataFrame], DataFrame], days: Sequence[date] | None = None

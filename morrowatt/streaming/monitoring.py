@@ -52,7 +52,7 @@ def maintain_accuracy_windows(log: DataFrame, warehouse: Warehouse) -> DataStrea
     """Keep accuracy over all locations current per window of scoring time, open windows included."""
 
     def apply(changed_windows: DataFrame, _: int) -> None:
-        warehouse.upsert(ACCURACY_WINDOWS, changed_windows)
+        warehouse.upsert(ACCURACY_WINDOWS, materialize(changed_windows))
 
     return for_each_batch(accuracy.pooled_accuracy(log), warehouse, ACCURACY_WINDOWS.name, apply)
 
@@ -65,7 +65,7 @@ def maintain_degradation_streaks(log: DataFrame, warehouse: Warehouse, settings:
 
     def apply(changed_days: DataFrame, _: int) -> None:
         changed_days = materialize(changed_days)
-        warehouse.upsert(DAILY_ERRORS, changed_days)
+        warehouse.upsert(DAILY_ERRORS, changed_days, days=distinct_days(changed_days, "forecast_date"))
         daily = of_locations(warehouse.read(DAILY_ERRORS), changed_days.select("location_id").distinct())
         streaks = accuracy.degradation_streaks(daily, current_champions(warehouse), settings.monitoring)
         warehouse.upsert(DEGRADATION_STREAKS, streaks)
