@@ -11,8 +11,10 @@ from typing import NamedTuple
 import numpy as np
 
 THRESHOLDS_PER_FEATURE = 16
-# Residuals are clipped at this many times their median size, so that a thousandfold reading pulls like a large miss.
+# Residuals are clipped so that a thousandfold reading pulls like a large miss: at a multiple of their median size, but
+# never below a share of typical demand, or a rare kind of day could not be learnt once the usual ones fit.
 CLIP_AT_MEDIANS = 5.0
+MIN_CLIP_SHARE = 0.05
 # With validation rows, boosting stops once this many trees in a row have lowered their error by less than this share.
 PATIENCE = 10
 MIN_IMPROVEMENT = 0.02
@@ -97,7 +99,8 @@ def boost(
     error_weight = 100 * weight[scored] / np.abs(label[scored]) / max(weight[scored].sum(), 1)
     while len(trees) < params.n_estimators:
         residual = label[:fit_count] - predicted[:fit_count]
-        limit = CLIP_AT_MEDIANS * (np.partition(np.abs(residual), fit_count // 2)[fit_count // 2] or abs(start) + 1)
+        typical_miss = np.partition(np.abs(residual), fit_count // 2)[fit_count // 2]
+        limit = max(CLIP_AT_MEDIANS * typical_miss, MIN_CLIP_SHARE * abs(start))
         tree, leaf_of_row = _grow(splits, residual.clip(-limit, limit), weight[:fit_count], params)
         predicted += tree.leaf_values[leaf_of_row]
         trees.append(tree if trees else Tree(tree.steps, tree.leaf_values + start))

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from morrowatt.functions.parsing import kelvin_to_celsius, parse_number, parse_utc, strip_label
@@ -45,10 +45,9 @@ def unreadable_lines(lines: DataFrame, time_column: str) -> DataFrame:
 
 def first_lines(parsed: DataFrame) -> DataFrame:
     """Per location and instant, the parsed demand line with the lowest ``line_id``, nulls and all."""
-    winners = parsed.groupBy("location_id", "ts").agg(
+    return _by_hour(parsed).agg(
         *(F.min_by(measure, "line_id").alias(measure) for measure in DEMAND_MEASURES), F.min("line_id").alias("line_id")
     )
-    return winners.where(F.col("ts").isNotNull())
 
 
 def standardize_demand(lines: DataFrame) -> DataFrame:
@@ -58,20 +57,19 @@ def standardize_demand(lines: DataFrame) -> DataFrame:
 
 def standardize_weather(lines: DataFrame) -> DataFrame:
     """Weather history with one row per location, UTC instant and city; repeated lines are averaged."""
-    return city_means(parse_weather_lines(lines)).where(F.col("ts").isNotNull())
+    return city_means(parse_weather_lines(lines)).drop("readings")
 
 
 def latest_demand(bronze: DataFrame) -> DataFrame:
     """The actuals: per location and ``ts``, the row that arrived last, even if it corrects a value to null."""
-    keyed = bronze.where(F.col("location_id").isNotNull() & F.col("ts").isNotNull())
-    return keyed.groupBy("location_id", "ts").agg(
+    return _by_hour(bronze).agg(
         *(F.max_by(measure, "ingest_id").alias(measure) for measure in DEMAND_MEASURES),
         F.max("ingest_id").alias("ingest_id"),
     )
 
 
 def city_means(weather: DataFrame, measures: Sequence[str] = WEATHER_MEASURES) -> DataFrame:
-    return weather.groupBy("location_id", "ts", "city").agg(
+    return _by_hour(weather, "city").agg(
         *(F.avg(measure).alias(measure) for measure in measures), F.count("*").alias("readings")
     )
 
@@ -89,6 +87,11 @@ def regional_weather(bronze: DataFrame, measures: Sequence[str] = WEATHER_MEASUR
     return mean_over_cities(city_means(bronze, measures), measures)
 
 
+def _by_hour(rows: DataFrame, *further_keys: str) -> GroupedData:
+    """Joins push null checks down to their own branch; made here, they let all branches share one scan and shuffle."""
+    return rows.where("location_id IS NOT NULL AND ts IS NOT NULL").groupBy("location_id", "ts", *further_keys)
+
+
 def line_audit(parsed: DataFrame, key: Sequence[str], measure: str) -> DataFrame:
     """Per location, what became of its parsed lines: rejected, merged into an earlier line, or loaded."""
     per_key = parsed.groupBy("location_id", *key).agg(

@@ -1,8 +1,9 @@
 """The parts of training that do not depend on a fitted model, in DuckDB SQL."""
 
 from morrowatt.queries.features_sql import HOLDOUT, TRAINING_SET, with_features
+from morrowatt.queries.monitoring_sql import RETRAIN_SIGNAL
 from morrowatt.queries.quality_sql import TRAINING_VERDICTS
-from morrowatt.queries.registry_sql import MODEL_COMPARISON
+from morrowatt.queries.registry_sql import ALIAS_OVERVIEW, MODEL_COMPARISON
 from morrowatt.queries.snapshot_sql import ACTUALS, mape
 
 POOLED_EXAMPLES = f"SELECT * FROM {with_features(f'(FROM {ACTUALS} WHERE demand_mw BETWEEN 10000 AND 50000)')}"
@@ -30,3 +31,15 @@ trained AS (
 )
 SELECT * FROM statuses LEFT JOIN trained USING (location_id, status)
 """
+
+DEGRADED_LOCATIONS = f"""
+SELECT location_id, status, champion_version
+FROM ({RETRAIN_SIGNAL}) JOIN ({TRAINING_OUTCOMES}) USING (location_id) JOIN ({ALIAS_OVERVIEW}) USING (location_id)
+WHERE needs_retrain
+"""
+
+HOLDOUT_OF_LONG_HISTORIES = f"""
+SELECT location_id, ts, train_rows, demand_mw, lag_24h
+FROM ({HOLDOUT}) JOIN (SELECT location_id, count(*) AS train_rows FROM ({TRAINING_SET}) GROUP BY ALL) USING (location_id)
+WHERE train_rows >= 336
+"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import itertools
 import math
 from collections.abc import Callable, Iterator
@@ -38,6 +39,13 @@ def frame(spark: SparkSession, table: Table, rows: list[dict]) -> DataFrame:
     return table.conform(spark.createDataFrame(arrow_rows(table, rows), table.schema))
 
 
+def write_csv(path: Path, header: list[str], rows: list[list]) -> str:
+    path.parent.mkdir(exist_ok=True)
+    with path.open("w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows([header, *rows])
+    return str(path)
+
+
 def values(rows: DataFrame, *columns: str) -> list:
     """The rows as sorted tuples, or as single values if one column is asked for."""
     picked = rows.select(*columns or rows.columns)

@@ -1,6 +1,5 @@
 """From history files to bronze. The broken lines in here are made up for the tests."""
 
-import csv
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -14,18 +13,11 @@ from morrowatt.queries.snapshot import FEATURES
 from morrowatt.sources import tables
 from morrowatt.sources.history_files import header_of, read_lines
 from morrowatt.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, at, by, demand_rows, frame, hours_from, sql_result, stopped_at, values, weather_rows
+from tests.support import assert_same_rows, at, by, demand_rows, frame, hours_from, sql_result, stopped_at, values, weather_rows, write_csv
 
 START = date(2018, 1, 1)
 
 
-def write_csv(path, header, rows):
-    path.parent.mkdir(exist_ok=True)
-    with path.open("w", newline="") as file:
-        csv.writer(file).writerows([header, *rows])
-    return str(path)
-
-
 def test_setup_reads_awkward_lines_spread_over_files_and_can_be_repeated(spark, warehouse, awkward_dir, tmp_path):
     lines = []
     for table in (tables.RAW_DEMAND, tables.RAW_WEATHER):
