@@ -9,7 +9,7 @@ import argparse
 import logging
 from argparse import Namespace
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -20,7 +20,7 @@ from morrowatt.plans.reporting import logger, utc_now
 from morrowatt.session import session_builder, tuned
 from morrowatt.settings import DEFAULTS, Settings
 from morrowatt.sources import tables
-from morrowatt.sources.history_files import read_lines, stream_lines
+from morrowatt.sources.history_files import read_lines
 from morrowatt.sources.holidays import SPAIN, spanish_holidays
 from morrowatt.sources.warehouse import ENVIRONMENTS, Warehouse
 from morrowatt.streaming import feeds, monitoring, serving
@@ -59,7 +59,8 @@ def _setup(warehouse: Warehouse, settings: Settings, args: Namespace) -> None:
         warehouse.overwrite(tables.LOCATIONS, spark.read.parquet(args.locations))
     else:
         warehouse.overwrite(tables.LOCATIONS, tables.LOCATIONS.of_rows(spark, [(area, None, SPAIN, None)]))
-    warehouse.overwrite(tables.HOLIDAYS, spark.read.parquet(args.holidays) if args.holidays else spanish_holidays(spark))
+    holidays = spark.read.parquet(args.holidays) if args.holidays else spanish_holidays(spark)
+    warehouse.overwrite(tables.HOLIDAYS, holidays)
     setup.run_setup(warehouse, demand, weather, args.start_day, settings)
 
 
@@ -132,7 +133,8 @@ def _daily(warehouse: Warehouse, settings: Settings, args: Namespace) -> bool:
     served = daily.OK in _tally(daily.run_daily(warehouse, utc_now(), settings), "status")
     degraded = monitor.degraded_locations(warehouse)
     if served and not degraded.isEmpty():
-        _tally(training.run_training(warehouse, _today(warehouse), utc_now(), _lineage(args), settings, degraded), "status")
+        outcome = training.run_training(warehouse, _today(warehouse), utc_now(), _lineage(args), settings, degraded)
+        _tally(outcome, "status")
     return served
 
 
@@ -143,13 +145,15 @@ def _catch_up(warehouse: Warehouse, settings: Settings, args: Namespace) -> None
 
 def _stream(warehouse: Warehouse, settings: Settings, args: Namespace) -> None:
     """Run a streaming job on the files that land in its input folders."""
+
+    def horizon() -> datetime:
+        return last_hour(args.through or utc_now().date() + DAY)
+
     job = {
         "source-demand": feeds.maintain_source_demand,
         "silver-demand": feeds.maintain_silver_demand,
         "silver-weather": feeds.maintain_silver_weather,
-        "demand-features": partial(
-            maintain_demand_features, horizon=lambda: last_hour(args.through or utc_now().date() + DAY), settings=settings
-        ),
+        "demand-features": partial(maintain_demand_features, horizon=horizon, settings=settings),
         "quality-counters": partial(feeds.maintain_quality_counters, settings=settings),
         "requests": partial(serving.serve_requests, settings=settings),
         "pairs": monitoring.maintain_pairs,
@@ -157,7 +161,7 @@ def _stream(warehouse: Warehouse, settings: Settings, args: Namespace) -> None:
         "degradation": partial(monitoring.maintain_degradation_streaks, settings=settings),
     }[args.job]
     streams = [
-        (stream_lines if table == tables.RAW_DEMAND else stream_files)(warehouse.spark, table, folder, args.files_per_batch)
+        stream_files(warehouse.spark, table, folder, args.files_per_batch)
         for table, folder in zip(STREAM_INPUTS[args.job], args.folders, strict=True)
     ]
     if args.every:

@@ -9,7 +9,11 @@ ZERO_CELSIUS_IN_KELVIN = 273.15
 
 _OFFSET_TIME = r"\A\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d[+-]([01]\d|2[0-3]):[0-5]\d\z"
 _DECIMAL_NUMBER = r"\A *[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)? *\z"
-_OUTER_WHITE_SPACE = r"(?U)\A\s+|(?<!\s)\s++\z"
+# The characters with Unicode's White_Space property.
+_WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def parse_utc(text: Column) -> Column:
@@ -21,13 +25,13 @@ def parse_utc(text: Column) -> Column:
 
 
 def parse_number(text: Column, data_type: str = "double") -> Column:
-    """Decimal text with optional sign, fraction, exponent and outer spaces. A cast would also take ``NaN`` or ``1d``."""
+    """Decimal text with optional sign, fraction, exponent and outer spaces. A cast would also take ``1d``."""
     return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast(data_type))
 
 
 def strip_label(text: Column) -> Column:
     """The text without outer Unicode white space; empty if it is null."""
-    return F.coalesce(F.regexp_replace(text, _OUTER_WHITE_SPACE, ""), F.lit(""))
+    return F.coalesce(F.btrim(text, F.lit(_WHITE_SPACE)), F.lit(""))
 
 
 def kelvin_to_celsius(kelvin: Column) -> Column:

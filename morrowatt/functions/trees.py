@@ -30,7 +30,8 @@ def bind_trees(trees: Column, feature_names: Sequence[str]) -> Column:
         return node.withField("feature", F.when(position == 0, unknown).otherwise(position - 1))
 
     def bind_tree(tree: Column) -> Column:
-        return F.struct(F.transform(tree, bind_node).alias("nodes"), F.array_repeat(F.lit(0), _depth(tree)).alias("levels"))
+        levels = F.array_repeat(F.lit(0), _depth(tree))
+        return F.struct(F.transform(tree, bind_node).alias("nodes"), levels.alias("levels"))
 
     return F.transform(trees, bind_tree)
 

@@ -44,7 +44,7 @@ class Splits(NamedTuple):
 
 
 class Tree(NamedTuple):
-    """The ``(leaf, split)`` pairs in the order made. The left side keeps the leaf's number; the right takes the next."""
+    """The ``(leaf, split)`` pairs in order. A split's left side keeps the leaf's number; its right gets the next."""
 
     steps: list[tuple[int, int]]
     leaf_values: np.ndarray

@@ -14,6 +14,7 @@ from morrowatt.functions.times import window_start
 from morrowatt.operators.calendar import locales, with_calendar
 from morrowatt.operators.inference_log import DAY_KEY
 from morrowatt.operators.joins import salted_join
+from morrowatt.operators.quantiles import exact_quantiles
 from morrowatt.operators.registry import VERSION_KEY, baselines
 from morrowatt.settings import MonitoringSettings
 
@@ -162,12 +163,13 @@ def model_vs_benchmark(log: DataFrame) -> DataFrame:
         *model_and_benchmark_mape(),
         *(F.count(percentage_error(column, "actual_mw")).alias(f"{name}_rows") for name, column in errors.items()),
     )
+    pooled = {name: F.try_divide(F.sum(F.col(name) * F.col(f"{name}_rows")), F.sum(f"{name}_rows")) for name in errors}
     overall = daily.groupBy(VERSION_KEY).agg(
         F.min("forecast_date").alias("first_date"),
         F.max("forecast_date").alias("last_date"),
         F.count("*").alias("days_served"),
         F.count_if(F.col("mape") < F.col("tso_mape")).alias("days_won"),
-        *(F.try_divide(F.sum(F.col(name) * F.col(f"{name}_rows")), F.sum(f"{name}_rows")).alias(name) for name in errors),
+        *(error.alias(name) for name, error in pooled.items()),
     )
     return overall.withColumn("skill", 1 - F.try_divide("mape", "tso_mape"))
 
@@ -209,6 +211,18 @@ def peak_accuracy(log: DataFrame) -> DataFrame:
     return peaks.withColumn("peak_error_pct", F.try_divide(100 * miss, F.abs("actual_peak_mw")))
 
 
+def with_intervals(forecasts: DataFrame, log: DataFrame, coverage: float) -> DataFrame:
+    """Add the band around each prediction into which that share of its location's logged actuals fell.
+
+    The band is the central range of actual over predicted demand; it is null for a location with nothing logged.
+    """
+    usable = log.where((F.col("predicted_mw") > 0) & (F.col("actual_mw") > 0))
+    ratios = usable.withColumn("ratio", F.try_divide("actual_mw", "predicted_mw"))
+    edges = {"low_mw": (1 - coverage) / 2, "high_mw": (1 + coverage) / 2}
+    banded = salted_join(forecasts, exact_quantiles(ratios, "ratio", edges), "target_hour")
+    return banded.withColumns({edge: F.col(edge) * F.col("predicted_mw") for edge in edges})
+
+
 def approx_error_quantiles(log: DataFrame) -> DataFrame:
     """Typical and worst hourly errors per day over all locations, from mergeable sketches."""
     errors = log.select(

@@ -1,11 +1,11 @@
-"""What the feeds cover and what they lack: spans, gaps and station outages."""
+"""What the feeds cover and what they lack: spans, gaps, frozen values, late deliveries and station outages."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from morrowatt.functions.times import hours, utc_date, whole_hours_between
+from morrowatt.functions.times import hour_number, hours, issue_time, seconds_past_hour, utc_date, whole_hours_between
 from morrowatt.operators.cleaning import city_means, mean_over_cities
 from morrowatt.operators.joins import salted_join, shuffled
 from morrowatt.operators.timegrid import gaps_by_block
@@ -60,6 +60,42 @@ def timeline_gaps(readings: DataFrame) -> DataFrame:
     )
 
 
+def stuck_runs(actuals: DataFrame, min_hours: int) -> DataFrame:
+    """The runs of at least ``min_hours`` consecutive hourly readings with exactly the same demand.
+
+    Only readings with the same value and the same offset into the hour are sorted together: at most one per hour.
+    """
+    same_value = ["location_id", "demand_mw", "offset"]
+    run = hour_number(F.col("ts")) - F.row_number().over(Window.partitionBy(same_value).orderBy("ts"))
+    return (
+        actuals.where(F.col("demand_mw").isNotNull())
+        .withColumn("offset", seconds_past_hour(F.col("ts")))
+        .withColumn("run", run)
+        .groupBy(*same_value, "run")
+        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("hours"))
+        .where(F.col("hours") >= min_hours)
+        .select("location_id", "first_ts", "last_ts", "hours", "demand_mw")
+    )
+
+
+def demand_timeliness(bronze: DataFrame) -> DataFrame:
+    """Per location, the hours that missed the forecast of the morning after them, or changed value after it."""
+    deadline = issue_time(F.date_add(utc_date("ts"), 1))
+    in_time = F.col("ingested_at") < deadline
+    per_hour = bronze.groupBy("location_id", "ts").agg(
+        F.min("ingested_at").alias("ingested_at"),
+        F.max_by("demand_mw", F.when(in_time, F.col("ingest_id"))).alias("used_mw"),
+        F.max_by("demand_mw", "ingest_id").alias("final_mw"),
+    )
+    return per_hour.groupBy("location_id").agg(
+        F.count("*").alias("hours"),
+        F.count_if(~in_time).alias("late_hours"),
+        F.max(F.when(~in_time, whole_hours_between(deadline, F.col("ingested_at")))).alias("worst_delay_hours"),
+        F.count_if(in_time & ~F.col("used_mw").eqNullSafe(F.col("final_mw"))).alias("revised_hours"),
+        F.max(F.abs(F.col("final_mw") - F.col("used_mw"))).alias("largest_revision_mw"),
+    )
+
+
 def city_availability(bronze: DataFrame) -> DataFrame:
     """Per named city, the entries of its location's timeline that it missed, and its offset from the regional mean."""
     cities = city_means(bronze, ["temp_c"])

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
 from operator import add, or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,16 +19,16 @@ from morrowatt.functions.times import (
     HOUR,
     HOURS_PER_DAY,
     ISSUE_HOUR,
+    day_start,
     hours,
     issue_time,
-    seconds_past_hour,
     step_at_or_before,
     timestamp,
 )
 from morrowatt.operators.calendar import locales, with_calendar
 from morrowatt.operators.cleaning import latest_demand, regional_weather
 from morrowatt.operators.joins import salted_join, shuffled
-from morrowatt.operators.timegrid import cut_spans, hourly_grids, hourly_spine
+from morrowatt.operators.timegrid import grid_spans, hourly_grids, hourly_spine
 from morrowatt.settings import FeatureSettings
 
 KEY = ["location_id", "ts"]
@@ -36,6 +37,16 @@ KEY = ["location_id", "ts"]
 REPORTED_DIFFERENCE = 1e-6
 
 
+class Features(NamedTuple):
+    """Feature ``rows``, and the gapless hourly ``grids`` that they lie on, each from ``first_ts`` to ``last_ts``.
+
+    A location has a second grid only after a late reading has moved its start to another minute of the hour.
+    """
+
+    rows: DataFrame
+    grids: DataFrame
+
+
 def build_features(
     demand: DataFrame,
     weather: DataFrame,
@@ -44,14 +55,17 @@ def build_features(
     through: datetime,
     settings: FeatureSettings,
     since: datetime | None = None,
-) -> DataFrame:
+) -> Features:
     """All features from silver demand and weather, from each location's earliest reading through ``through``.
 
     With ``since``, only the rows in force from that time on are built, from just the readings that can affect them.
     """
-    grids = hourly_grids(demand, through, since).join(locales(locations), "location_id", "left")
-    measured = _features_of_grids(grids, demand, weather, settings, since)
-    return with_calendar(measured, holidays, "ts", settings.default_time_zone).select(*KEY, *settings.columns)
+    grids = hourly_grids(demand, through)
+    measured = _features_of_grids(
+        grids.join(locales(locations), "location_id", "left"), demand, weather, settings, since
+    )
+    rows = with_calendar(measured, holidays, "ts", settings.default_time_zone)
+    return Features(rows.select(*KEY, *settings.columns), grids)
 
 
 def measured_features(demand: DataFrame, weather: DataFrame, through: datetime, settings: FeatureSettings) -> DataFrame:
@@ -62,7 +76,7 @@ def measured_features(demand: DataFrame, weather: DataFrame, through: datetime,
 
 def demand_features(demand: DataFrame, through: datetime, settings: FeatureSettings) -> DataFrame:
     """Lags and rolling means. Readings between hourly steps are ignored, and gaps are never filled."""
-    return demand_features_of_spans(cut_spans(hourly_grids(demand, through)), demand, settings)
+    return demand_features_of_spans(grid_spans(hourly_grids(demand, through)), demand, settings)
 
 
 def demand_features_of_spans(spans: DataFrame, demand: DataFrame, settings: FeatureSettings) -> DataFrame:
@@ -82,7 +96,7 @@ def _features_of_grids(
     if since is not None:
         demand = demand.where(F.col("ts") > timestamp(since - (settings.lookback_hours + 1) * HOUR))
         weather = weather.where(F.col("ts") > timestamp(since - HOUR))
-    dense = densify(cut_spans(grids), demand, settings.lookback_hours)
+    dense = densify(grid_spans(grids, since), demand, settings.lookback_hours)
     return _look_back(dense.join(shuffled(weather.select(*KEY, *settings.weather_columns)), KEY, "left"), settings)
 
 
@@ -107,7 +121,8 @@ def _look_back(dense: DataFrame, settings: FeatureSettings) -> DataFrame:
     columns = {name: F.lag("demand_mw", lag).over(in_span) for name, lag in settings.lags.items()}
     for name, length in settings.rolling_means.items():
         count = over_window("day_count", length)
-        columns[name] = F.when(count >= settings.min_values(length), F.try_divide(over_window("day_sum", length), count))
+        mean = F.try_divide(over_window("day_sum", length), count)
+        columns[name] = F.when(count >= settings.min_values(length), mean)
     return (
         dense.withColumns({name: total.over(last_day) for name, total in totals.items()})
         .withColumns(columns)
@@ -115,32 +130,24 @@ def _look_back(dense: DataFrame, settings: FeatureSettings) -> DataFrame:
     )
 
 
-def with_feature_time(keys: DataFrame, features: DataFrame, spread_by: str = "ts") -> DataFrame:
+def with_feature_time(keys: DataFrame, grids: DataFrame, spread_by: str = "ts") -> DataFrame:
     """Add ``feature_ts``: the time of the location's latest feature row at or before the key's ``ts``.
 
-    Feature rows lie on gapless hourly grids, so that time follows from a grid's two ends by arithmetic, and keys need
-    not be sorted in among the rows. A location has a second grid only after a late reading moved its start off the
-    first.
+    That time follows from the ends of a grid by arithmetic, so keys need not be sorted in among the feature rows.
     """
-    grids = (
-        features.groupBy("location_id", seconds_past_hour(F.col("ts")))
-        .agg(F.struct(F.min("ts").alias("first"), F.max("ts").alias("last")).alias("grid"))
-        .groupBy("location_id")
-        .agg(F.collect_list("grid").alias("grids"))
-    )
-    steps = F.transform("grids", lambda grid: step_at_or_before(grid["first"], F.least(F.col("ts"), grid["last"])))
+    per_location = grids.groupBy("location_id").agg(F.collect_list(F.struct("first_ts", "last_ts")).alias("grids"))
+    steps = F.transform("grids", lambda grid: step_at_or_before(grid["first_ts"], F.least("ts", grid["last_ts"])))
     feature_ts = F.when(F.col("ts").isNotNull(), F.array_max(steps))
-    return salted_join(keys, grids, spread_by).withColumn("feature_ts", feature_ts).drop("grids")
+    return salted_join(keys, per_location, spread_by).withColumn("feature_ts", feature_ts).drop("grids")
 
 
-def by_feature_time(features: DataFrame) -> DataFrame:
-    return features.withColumnRenamed("ts", "feature_ts")
+def with_feature_row(timed: DataFrame, rows: DataFrame) -> DataFrame:
+    return timed.join(shuffled(rows.withColumnRenamed("ts", "feature_ts")), ["location_id", "feature_ts"], "left")
 
 
-def lookup_features(keys: DataFrame, features: DataFrame, spread_by: str = "ts") -> DataFrame:
+def lookup_features(keys: DataFrame, features: Features, spread_by: str = "ts") -> DataFrame:
     """Give each key the whole feature row in force at its ``ts``, however old; all null if there is none."""
-    timed = with_feature_time(keys, features, spread_by)
-    return timed.join(shuffled(by_feature_time(features)), ["location_id", "feature_ts"], "left")
+    return with_feature_row(with_feature_time(keys, features.grids, spread_by), features.rows)
 
 
 def differs(left: Column, right: Column, tolerance: float) -> Column:
@@ -156,7 +163,7 @@ def changed_rows(new: DataFrame, old: DataFrame, names: Sequence[str], tolerance
 
 
 def describe_changes(changed: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Label ``changed_rows`` as inserts or updates, name what an update changed, and drop those too slight to report."""
+    """Label ``changed_rows`` as inserts or updates, name what changed, and drop updates too slight to report."""
     is_insert = F.col("before").isNull()
     different = [
         F.when(differs(F.col(name), F.col("before")[name], REPORTED_DIFFERENCE), name) for name in sorted(names)
@@ -208,8 +215,8 @@ def _demand_by_issue_day(bronze: DataFrame, through: datetime, lookback_hours: i
     )
     known = F.array_max(F.filter("versions", lambda version: version["known_from"] <= F.col("issue_day")))
     return (
-        hourly_spine(cut_spans(hourly_grids(bronze, through)))
+        hourly_spine(grid_spans(hourly_grids(bronze, through)))
         .join(shuffled(versions), KEY, "left")
         .withColumn("issue_day", F.explode(F.sequence(own_day, last_day)))
-        .select(*KEY, F.col("issue_day").cast("timestamp_ntz").alias("span_start"), known["demand_mw"].alias("demand_mw"))
+        .select(*KEY, day_start(F.col("issue_day")).alias("span_start"), known["demand_mw"].alias("demand_mw"))
     )

@@ -33,7 +33,12 @@ def of_locations(rows: DataFrame, locations: DataFrame | None) -> DataFrame:
 
 
 def as_of_join(
-    rows: DataFrame, events: DataFrame, row_time: str, event_time: str, values: Sequence[str], rank_by: str | None = None
+    rows: DataFrame,
+    events: DataFrame,
+    row_time: str,
+    event_time: str,
+    values: Sequence[str],
+    rank_by: str | None = None,
 ) -> DataFrame:
     """Give each row the ``values`` of one event: its location's latest, or highest ``rank_by``, at or before its time.
 

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from morrowatt.functions.times import HOURS_PER_DAY, hours
+from morrowatt.operators.features import Features, lookup_features
 from morrowatt.operators.joins import salted_join
-from morrowatt.settings import FeatureSettings, QualitySettings, Settings
+from morrowatt.settings import FeatureSettings, QualitySettings
 
 LABEL = "demand_mw"
 TRAIN, HOLDOUT = "train", "holdout"
@@ -22,9 +23,9 @@ def is_warmed_up(settings: FeatureSettings) -> Column:
     return F.col(settings.longest_lag).isNotNull()
 
 
-def cutoffs(rows: DataFrame, days: int, name: str = "cutoff") -> DataFrame:
+def cutoffs(rows: DataFrame, days: int) -> DataFrame:
     """Per location, the time that many days before its latest row."""
-    return rows.groupBy("location_id").agg((F.max("ts") - hours(days * HOURS_PER_DAY)).alias(name))
+    return rows.groupBy("location_id").agg(_days_before_latest(days).alias("cutoff"))
 
 
 def split_labels(actuals: DataFrame, holdout_days: int) -> DataFrame:
@@ -34,17 +35,31 @@ def split_labels(actuals: DataFrame, holdout_days: int) -> DataFrame:
     return salted_join(labels, cutoffs(labels, holdout_days), "ts").withColumn("split", split)
 
 
-def holdout_rows(examples: DataFrame) -> DataFrame:
-    return examples.where(F.col("split") == HOLDOUT)
+def holdout_rows(split: DataFrame) -> DataFrame:
+    return split.where(F.col("split") == HOLDOUT)
 
 
-def training_rows(examples: DataFrame, settings: Settings) -> DataFrame:
-    """Of split labels with their features, those to learn from. The grid operator's forecast is left behind."""
-    rows = examples.where((F.col("split") == TRAIN) & is_warmed_up(settings.features))
-    return rows.select("location_id", "ts", "feature_ts", LABEL, *settings.features.columns)
+def training_rows(split: DataFrame, features: Features, settings: FeatureSettings) -> DataFrame:
+    """The labels before the holdout with their features, less warm-up. The grid operator's forecast is left behind."""
+    examples = lookup_features(split.where(F.col("split") == TRAIN), features).where(is_warmed_up(settings))
+    return examples.select("location_id", "ts", "feature_ts", LABEL, *settings.columns)
 
 
-def mark_validation(training: DataFrame, validation_days: int) -> DataFrame:
-    """Add ``is_validation``, true in the last days of each location's training rows."""
-    marked = salted_join(training, cutoffs(training, validation_days, "fit_through"), "ts")
+def training_extents(training: DataFrame, validation_days: int) -> DataFrame:
+    """Per location: its ``train_rows``, the time after which they validate, and whether any are left to fit."""
+    fit_through = _days_before_latest(validation_days)
+    return training.groupBy("location_id").agg(
+        F.count("*").alias("train_rows"),
+        fit_through.alias("fit_through"),
+        (F.min("ts") <= fit_through).alias("can_fit"),
+    )
+
+
+def mark_validation(training: DataFrame, extents: DataFrame) -> DataFrame:
+    """The training rows of the locations in ``extents``, with ``is_validation`` true in each one's last days."""
+    marked = salted_join(training, extents.select("location_id", "fit_through"), "ts", "inner")
     return marked.withColumn("is_validation", F.col("ts") > F.col("fit_through")).drop("fit_through")
+
+
+def _days_before_latest(days: int) -> Column:
+    return F.max("ts") - hours(days * HOURS_PER_DAY)

@@ -161,6 +161,21 @@ def lineage_audit(forecasts: DataFrame, versions: DataFrame, aliases: DataFrame)
     )
 
 
+def feature_usage(models: DataFrame) -> DataFrame:
+    """Per model and feature that it splits on: how many splits those are, in how many trees, and their share of all."""
+    per_tree = (
+        models.select(*VERSION_KEY, F.posexplode("trees").alias("tree_no", "tree"))
+        .select(*VERSION_KEY, "tree_no", F.explode(F.array_compact("tree.feature")).alias("feature_name"))
+        .groupBy(*VERSION_KEY, "feature_name", "tree_no")
+        .count()
+    )
+    return (
+        per_tree.groupBy(*VERSION_KEY, "feature_name")
+        .agg(F.sum("count").alias("splits"), F.count("*").alias("trees"))
+        .withColumn("split_share", F.col("splits") / F.sum("splits").over(Window.partitionBy(VERSION_KEY)))
+    )
+
+
 def replay_promotions(versions: DataFrame, margins_pct: Sequence[int]) -> DataFrame:
     """Apply the promotion rule to each location's versions in order, once per margin, in exact decimal arithmetic.
 
@@ -197,7 +212,9 @@ def replay_promotions(versions: DataFrame, margins_pct: Sequence[int]) -> DataFr
     for margin in margins_pct:
         promoted = F.col(f"promoted_{margin}")
         champion = F.last(F.when(promoted, F.struct("model_version", "holdout_mape")), ignorenulls=True).over(earlier)
-        outcomes.append(F.struct(F.lit(margin).alias("margin_pct"), champion.alias("champion"), promoted.alias("promoted")))
+        outcomes.append(
+            F.struct(F.lit(margin).alias("margin_pct"), champion.alias("champion"), promoted.alias("promoted"))
+        )
     return (
         decided.select(*VERSION_KEY, "holdout_mape", F.array(*outcomes).alias("outcomes"))
         .select(*VERSION_KEY, "holdout_mape", F.inline("outcomes"))

@@ -12,24 +12,27 @@ from morrowatt.functions.times import hour_number, hours, step_at_or_before, tim
 
 # Thirteen weeks: long enough that a span's lead-in is under a tenth of it, short enough to sort in memory.
 SPAN_HOURS = 13 * 168
-_POSITIONS_PER_BLOCK = 2048
+_BITS_PER_MASK = 64
 
 
-def hourly_grids(readings: DataFrame, through: datetime, since: datetime | None = None) -> DataFrame:
-    """Per location, the hourly steps from its earliest reading (``first_ts``), as ``span_start`` to ``span_end``.
-
-    With ``since``, the span starts at the step in force at that time instead of at the first.
-    """
+def hourly_grids(readings: DataFrame, through: datetime) -> DataFrame:
+    """Per location, its earliest reading (``first_ts``) and the last hourly step from there (``last_ts``)."""
     first = F.col("first_ts")
-    start = first if since is None else F.coalesce(step_at_or_before(first, timestamp(since)), first)
     return (
         readings.groupBy("location_id")
         .agg(F.min("ts").alias("first_ts"))
         .where(first <= timestamp(through))
-        .withColumns({"span_start": start, "span_end": step_at_or_before(first, timestamp(through))})
+        .withColumn("last_ts", step_at_or_before(first, timestamp(through)))
     )
 
 
+def grid_spans(grids: DataFrame, since: datetime | None = None) -> DataFrame:
+    """Each grid, or its part from the step in force at ``since``, in spans from ``span_start`` to ``span_end``."""
+    first = F.col("first_ts")
+    start = first if since is None else F.coalesce(step_at_or_before(first, timestamp(since)), first)
+    return cut_spans(grids.withColumn("span_start", start).withColumnRenamed("last_ts", "span_end"))
+
+
 def cut_spans(spans: DataFrame, span_hours: int = SPAN_HOURS) -> DataFrame:
     """Cut each span wherever it crosses a multiple of ``span_hours``, numbering the pieces as ``block``."""
     start, end, block = F.col("span_start"), F.col("span_end"), F.col("block")
@@ -55,17 +58,21 @@ def shuffle_partitions(rows: DataFrame) -> int:
 def gaps_by_block(rows: DataFrame, keys: Sequence[str], position: str, *aggregates: Column) -> DataFrame:
     """Find the runs of whole numbers missing between the ``position`` values of each series.
 
-    Gives one row per series and fixed-size block of positions, with its sorted ``positions``, any further
-    ``aggregates``, and ``gaps``: the ``first`` and ``last`` number of each run that ends in the block. Only these
-    summaries of a series are ever brought together.
+    Gives one row per series and block of 64 positions, with its sorted ``positions``, any further ``aggregates``, and
+    ``gaps``: the ``first`` and ``last`` number of each run that ends in the block. A block is aggregated into one bit
+    mask, and only these masks of a series are ever sorted together.
     """
-    previous_block = Window.partitionBy(*keys).orderBy("block")
-    previous = F.array_prepend("positions", F.lag(F.array_max("positions")).over(previous_block))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(position, F.lit(_BITS_PER_MASK)).cast("int"))
+    start = F.col("block") * _BITS_PER_MASK
+    in_block = F.sequence(start, start + _BITS_PER_MASK - 1)
+    present = F.filter(in_block, lambda _, offset: F.bit_get("mask", offset) == 1)
+    last_before = F.lag(F.array_max("positions")).over(Window.partitionBy(*keys).orderBy("block"))
     runs = F.zip_with("previous", "positions", lambda a, b: F.struct((a + 1).alias("first"), (b - 1).alias("last")))
     return (
-        rows.groupBy(*keys, F.floor(F.col(position) / _POSITIONS_PER_BLOCK).alias("block"))
-        .agg(F.sort_array(F.collect_set(position)).alias("positions"), *aggregates)
-        .withColumn("previous", previous)
+        rows.groupBy(*keys, F.floor(F.col(position) / _BITS_PER_MASK).alias("block"))
+        .agg(F.bit_or(bit).alias("mask"), *aggregates)
+        .withColumn("positions", present)
+        .withColumn("previous", F.array_prepend("positions", last_before))
         .withColumn("gaps", F.filter(runs, lambda run: run["first"] <= run["last"]))
-        .drop("previous", "block")
+        .drop("previous", "block", "mask")
     )

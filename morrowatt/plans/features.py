@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from morrowatt.functions.times import DAY, last_hour
 from morrowatt.operators import cleaning, features
+from morrowatt.operators.features import Features
 from morrowatt.operators.joins import of_locations
 from morrowatt.session import concurrently, materialize
 from morrowatt.settings import DEFAULTS, Settings
@@ -20,6 +22,14 @@ from morrowatt.sources.warehouse import Warehouse, distinct_days
 _FLOATING_POINT_NOISE = 1e-10
 
 
+def read_features(
+    warehouse: Warehouse, settings: Settings = DEFAULTS, first_day: date | None = None, last_day: date | None = None
+) -> Features:
+    """The stored features, ready for lookups. Keys whose row lies outside the given days find nothing."""
+    rows = warehouse.read(tables.feature_table(settings.features), first_day, last_day)
+    return Features(rows.drop("first_written"), warehouse.read(tables.FEATURE_GRIDS))
+
+
 def refresh_silver_demand(warehouse: Warehouse, only: DataFrame | None = None) -> None:
     _overwrite(warehouse, tables.SILVER_DEMAND, cleaning.latest_demand(warehouse.read(tables.BRONZE_DEMAND)), only)
 
@@ -28,10 +38,13 @@ def refresh_silver_weather(warehouse: Warehouse, only: DataFrame | None = None)
     _overwrite(warehouse, tables.SILVER_WEATHER, cleaning.regional_weather(warehouse.read(tables.BRONZE_WEATHER)), only)
 
 
-def create_features(warehouse: Warehouse, today: date, settings: Settings = DEFAULTS, only: DataFrame | None = None) -> None:
+def create_features(
+    warehouse: Warehouse, today: date, settings: Settings = DEFAULTS, only: DataFrame | None = None
+) -> None:
     """Rebuild silver, and start the feature table afresh with every hour through the end of tomorrow."""
     fresh = _fresh_features(warehouse, today, settings, only)
-    warehouse.overwrite(tables.feature_table(settings.features), fresh.withColumn("first_written", F.lit(today)))
+    warehouse.overwrite(tables.feature_table(settings.features), fresh.rows.withColumn("first_written", F.lit(today)))
+    warehouse.overwrite(tables.FEATURE_GRIDS, fresh.grids)
 
 
 def refresh_features(
@@ -49,17 +62,17 @@ def refresh_features(
         create_features(warehouse, today, settings, only)
         return
     fresh = _fresh_features(warehouse, today, settings, only)
-    changed = materialize(features.changed_rows(fresh, warehouse.read(table), names, _FLOATING_POINT_NOISE))
+    changed = materialize(features.changed_rows(fresh.rows, warehouse.read(table), names, _FLOATING_POINT_NOISE))
     changes = features.describe_changes(changed, names).withColumn("refreshed_on", F.lit(today))
     merged = changed.withColumn("first_written", F.coalesce("before.first_written", F.lit(today)))
     warehouse.upsert(tables.feature_change_table(settings.features), changes, days=[today])
     warehouse.upsert(table, merged, days=distinct_days(changed, "ts"))
+    warehouse.upsert(tables.FEATURE_GRIDS, fresh.grids)
 
 
-def _fresh_features(warehouse: Warehouse, today: date, settings: Settings, only: DataFrame | None) -> DataFrame:
-    concurrently(
-        warehouse.spark, [lambda: refresh_silver_demand(warehouse, only), lambda: refresh_silver_weather(warehouse, only)]
-    )
+def _fresh_features(warehouse: Warehouse, today: date, settings: Settings, only: DataFrame | None) -> Features:
+    refreshes = (refresh_silver_demand, refresh_silver_weather)
+    concurrently(warehouse.spark, [partial(refresh, warehouse, only) for refresh in refreshes])
     return features.build_features(
         of_locations(warehouse.read(tables.SILVER_DEMAND), only),
         warehouse.read(tables.SILVER_WEATHER),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from morrowatt.functions.metrics import wins_promotion
 from morrowatt.functions.times import timestamp
 from morrowatt.operators import labels, registry, scoring
-from morrowatt.operators.features import lookup_features
+from morrowatt.plans.features import read_features
 from morrowatt.plans.reporting import report
 from morrowatt.session import materialize
 from morrowatt.settings import DEFAULTS, Settings
@@ -22,13 +22,12 @@ from morrowatt.sources.tables import (
     MODEL_VERSIONS,
     SILVER_DEMAND,
     TUNING_TRIALS,
-    feature_table,
 )
 from morrowatt.sources.warehouse import Warehouse
 
 
 def move_aliases(warehouse: Warehouse, moves: DataFrame, now: datetime) -> None:
-    """Append an event for each ``location_id``, ``alias_name`` and ``model_version``, numbered above all earlier ones."""
+    """Append an event for each location, ``alias_name`` and ``model_version``, numbered above all earlier ones."""
     highest = warehouse.read(MODEL_ALIASES).agg(F.max("alias_event_id")).first()[0] or 0
     stamp = {"alias_event_id": F.monotonically_increasing_id() + (highest + 1), "set_at": timestamp(now)}
     warehouse.append(MODEL_ALIASES, materialize(moves).withColumns(stamp))
@@ -37,9 +36,9 @@ def move_aliases(warehouse: Warehouse, moves: DataFrame, now: datetime) -> None:
 def compare_registered(warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataFrame:
     """Each location's challenger, champion and benchmark on the holdout of its current actuals."""
     split = labels.split_labels(warehouse.read(SILVER_DEMAND), settings.training.holdout_days)
-    holdout = lookup_features(labels.holdout_rows(split), warehouse.read(feature_table(settings.features)))
+    holdout, features = labels.holdout_rows(split), read_features(warehouse, settings)
     versions, aliases = warehouse.read(MODEL_VERSIONS), warehouse.read(MODEL_ALIASES)
-    return scoring.compare_models(warehouse.read(LOCATIONS), holdout, versions, aliases, settings.features)
+    return scoring.compare_models(warehouse.read(LOCATIONS), holdout, features, versions, aliases, settings.features)
 
 
 def promote_challengers(warehouse: Warehouse, now: datetime, settings: Settings = DEFAULTS) -> DataFrame:
@@ -66,7 +65,8 @@ def promote_challengers(warehouse: Warehouse, now: datetime, settings: Settings
 def with_champion_after(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     """Add each location's champion as the registry now has it."""
     champions = registry.champions(warehouse.read(MODEL_ALIASES), warehouse.read(MODEL_VERSIONS))
-    return rows.join(champions.select("location_id", F.col("model_version").alias("champion_after")), "location_id", "left")
+    after = champions.select("location_id", F.col("model_version").alias("champion_after"))
+    return rows.join(after, "location_id", "left")
 
 
 def resolve_runs(warehouse: Warehouse) -> DataFrame:

@@ -16,7 +16,11 @@ from morrowatt.sources.warehouse import Warehouse
 
 
 def run_setup(
-    warehouse: Warehouse, demand_lines: DataFrame, weather_lines: DataFrame, start_day: date, settings: Settings = DEFAULTS
+    warehouse: Warehouse,
+    demand_lines: DataFrame,
+    weather_lines: DataFrame,
+    start_day: date,
+    settings: Settings = DEFAULTS,
 ) -> None:
     """Fill the source, bronze, silver and feature tables, so that the first daily run can load ``start_day``."""
     warehouse.create_namespace()

@@ -9,18 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from morrowatt.functions.times import DAY, last_hour
 from morrowatt.operators import drift, features, labels
 from morrowatt.plans.features import create_features
-from morrowatt.queries.snapshot import FEATURES, TODAY, Snapshot
-from morrowatt.settings import DEFAULTS, FeatureSettings
-from morrowatt.sources.tables import BRONZE_DEMAND, BRONZE_WEATHER, HOLIDAYS, LOCATIONS, REQUESTS
+from morrowatt.queries.snapshot import TODAY, Snapshot
+from morrowatt.settings import DEFAULTS, FeatureSettings, Settings
+from morrowatt.sources.tables import BRONZE_DEMAND, BRONZE_WEATHER, HOLIDAYS, LOCATIONS, REQUESTS, feature_table
 
 NOON_MARKET = FeatureSettings(min_lag_hours=36, lags_hours=(36, 48, 168))
 
 
-def build_features(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+def build_features(spark: SparkSession, data_dir: str, today: date = TODAY, settings: Settings = DEFAULTS) -> DataFrame:
     """The stored feature table: every model input for every location and hour through the end of tomorrow."""
     warehouse = Snapshot(spark, data_dir).sandbox(BRONZE_DEMAND, BRONZE_WEATHER, LOCATIONS, HOLIDAYS)
-    create_features(warehouse, today)
-    return warehouse.read(FEATURES).drop("first_written")
+    create_features(warehouse, today, settings)
+    return warehouse.read(feature_table(settings.features)).drop("first_written")
 
 
 def noon_cutoff_features(
@@ -59,6 +59,6 @@ def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_set(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """The labels before each location's holdout with their features, less warm-up, with validation days marked."""
-    examples = features.lookup_features(time_split(spark, data_dir), Snapshot(spark, data_dir).features(today))
-    training = labels.training_rows(examples, DEFAULTS).drop("feature_ts")
-    return labels.mark_validation(training, DEFAULTS.training.validation_days)
+    built = Snapshot(spark, data_dir).features(today)
+    training = labels.training_rows(time_split(spark, data_dir), built, DEFAULTS.features).drop("feature_ts")
+    return labels.mark_validation(training, labels.training_extents(training, DEFAULTS.training.validation_days))

@@ -7,8 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from morrowatt.operators import accuracy
+from morrowatt.operators.inference_log import of_unlogged_days
 from morrowatt.plans import monitor
-from morrowatt.queries.forecasting import champions
 from morrowatt.queries.snapshot import NOW, Snapshot
 from morrowatt.settings import DEFAULTS
 from morrowatt.sources.tables import (
@@ -52,7 +52,8 @@ def retrain_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per location, whether its last scored days were all well above its champion's training-time error."""
     data = Snapshot(spark, data_dir)
     daily = accuracy.daily_metrics(data.read(INFERENCE_LOG))
-    return accuracy.retrain_signal(data.read(LOCATIONS), daily, champions(data), DEFAULTS.monitoring).drop("latest_mape")
+    signal = accuracy.retrain_signal(data.read(LOCATIONS), daily, data.champions(), DEFAULTS.monitoring)
+    return signal.drop("latest_mape")
 
 
 def degradation_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,6 +93,14 @@ def daily_peak_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy.peak_accuracy(Snapshot(spark, data_dir).read(INFERENCE_LOG))
 
 
+def forecast_intervals(spark: SparkSession, data_dir: str, coverage: float = 0.8) -> DataFrame:
+    """The forecasts not yet scored, each with the band that its location's past errors suggest for the actual."""
+    data = Snapshot(spark, data_dir)
+    log = data.read(INFERENCE_LOG)
+    unscored = of_unlogged_days(data.read(FORECASTS), log).select("location_id", "target_hour", "predicted_mw")
+    return accuracy.with_intervals(unscored, log, coverage)
+
+
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typical and the worst hourly errors of each day over all locations, for the model and the benchmark."""
     return accuracy.approx_error_quantiles(Snapshot(spark, data_dir).read(INFERENCE_LOG))

@@ -136,6 +136,14 @@ SELECT location_id, forecast_date, count(DISTINCT target_hour) AS hours,
 FROM {LOG} WHERE predicted_mw IS NOT NULL AND actual_mw IS NOT NULL GROUP BY ALL
 """
 
+FORECAST_INTERVALS = f"""
+SELECT location_id, target_hour, predicted_mw, predicted_mw * edges[1] AS low_mw, predicted_mw * edges[2] AS high_mw
+FROM (FROM {FORECASTS} ANTI JOIN inference_log USING (location_id, forecast_date)) LEFT JOIN (
+    SELECT location_id, quantile_cont(actual_mw / predicted_mw, [0.1, 0.9]) AS edges
+    FROM {LOG} WHERE predicted_mw > 0 AND actual_mw > 0 GROUP BY ALL
+) USING (location_id)
+"""
+
 # The values whose quantiles the approximate query estimates.
 HOURLY_ERRORS = f"""
 SELECT * FROM (

@@ -30,8 +30,8 @@ def quality_gate_training(
 
 def quality_gate_history(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """The daily gate's verdict for every past day, to see how often and why a location fails it."""
-    data = Snapshot(spark, data_dir)
-    return quality.gate_history(data.read(BRONZE_DEMAND), data.read(BRONZE_WEATHER), today, LIMITS.daily_window_days, LIMITS)
+    feeds = map(Snapshot(spark, data_dir).read, (BRONZE_DEMAND, BRONZE_WEATHER))
+    return quality.gate_history(*feeds, today, LIMITS.daily_window_days, LIMITS)
 
 
 def strict_completeness(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
@@ -45,6 +45,16 @@ def timeline_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.timeline_gaps(Snapshot(spark, data_dir).read(BRONZE_DEMAND))
 
 
+def stuck_demand_runs(spark: SparkSession, data_dir: str, min_hours: int = 6) -> DataFrame:
+    """Where a meter froze: hours on end with one and the same demand, which pass every rule of the gate."""
+    return coverage.stuck_runs(Snapshot(spark, data_dir).actuals(), min_hours)
+
+
+def demand_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which locations deliver demand too late for the next forecast, or revise it afterwards, and by how much."""
+    return coverage.demand_timeliness(Snapshot(spark, data_dir).read(BRONZE_DEMAND))
+
+
 def city_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stations behind coverage failures: missed hours, longest outage, and offset from the regional temperature."""
     return coverage.city_availability(Snapshot(spark, data_dir).read(BRONZE_WEATHER))
@@ -56,4 +66,6 @@ def approx_weather_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _counters(data: Snapshot, today: date, window_days: int) -> DataFrame:
-    return quality.window_counters(*map(data.read, (BRONZE_DEMAND, BRONZE_WEATHER, LOCATIONS)), today, window_days, LIMITS)
+    return quality.window_counters(
+        *map(data.read, (BRONZE_DEMAND, BRONZE_WEATHER, LOCATIONS)), today, window_days, LIMITS
+    )

@@ -1,6 +1,6 @@
 """The quality gate and its reports in DuckDB SQL."""
 
-from morrowatt.queries.snapshot_sql import BRONZE_DEMAND, BRONZE_WEATHER, WEATHER
+from morrowatt.queries.snapshot_sql import ACTUALS, BRONZE_DEMAND, BRONZE_WEATHER, WEATHER, actuals
 
 
 def _rules(gates: str, days: int) -> str:
@@ -103,6 +103,34 @@ FROM (SELECT *, ts - to_hours(row_number() OVER (PARTITION BY location_id ORDER
 GROUP BY location_id, run
 """
 
+STUCK_RUNS = f"""
+WITH RECURSIVE readings AS {ACTUALS},
+runs AS (
+    SELECT location_id, ts AS first_ts, ts, demand_mw FROM readings a WHERE demand_mw IS NOT NULL AND NOT EXISTS (
+        FROM readings b
+        WHERE b.location_id = a.location_id AND b.ts = a.ts - INTERVAL 1 HOUR AND b.demand_mw = a.demand_mw
+    )
+    UNION ALL
+    SELECT location_id, first_ts, ts, demand_mw
+    FROM (SELECT * REPLACE (ts + INTERVAL 1 HOUR AS ts) FROM runs) JOIN readings USING (location_id, ts, demand_mw)
+)
+SELECT location_id, first_ts, max(ts) AS last_ts, count(*) AS hours, demand_mw
+FROM runs GROUP BY ALL HAVING count(*) >= 6
+"""
+
+_DEADLINE = "(ts::DATE + INTERVAL 29 HOUR)"
+
+DEMAND_TIMELINESS = f"""
+SELECT location_id, count(*) AS hours, count(*) - count(used.ingest_id) AS late_hours,
+    max(date_sub('hour', {_DEADLINE}, arrived)) FILTER (used.ingest_id IS NULL) AS worst_delay_hours,
+    count(used.ingest_id) FILTER (used.demand_mw IS DISTINCT FROM latest.demand_mw) AS revised_hours,
+    max(abs(latest.demand_mw - used.demand_mw)) AS largest_revision_mw
+FROM (SELECT location_id, ts, min(ingested_at) AS arrived FROM bronze_demand GROUP BY ALL)
+JOIN {ACTUALS} latest USING (location_id, ts)
+LEFT JOIN {actuals(f'(FROM {BRONZE_DEMAND} WHERE ingested_at < {_DEADLINE})')} used USING (location_id, ts)
+GROUP BY location_id
+"""
+
 CITY_AVAILABILITY = f"""
 WITH reports AS (
     SELECT location_id, city, ts, avg(temp_c) AS own_c, 1 AS reported

@@ -7,16 +7,15 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from morrowatt.operators import registry
+from morrowatt.operators import registry, scoring
 from morrowatt.plans import registry as registry_jobs
-from morrowatt.queries.snapshot import FEATURES, NOW, TODAY, Snapshot
+from morrowatt.queries.snapshot import NOW, TODAY, Snapshot
 from morrowatt.sources.tables import (
     EVALUATION_HISTORY,
     FORECASTS,
     LOCATIONS,
     MODEL_ALIASES,
     MODEL_VERSIONS,
-    SILVER_DEMAND,
     TUNING_TRIALS,
 )
 
@@ -48,6 +47,12 @@ def forecast_lineage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.lineage_audit(*map(Snapshot(spark, data_dir).read, (FORECASTS, MODEL_VERSIONS, MODEL_ALIASES)))
 
 
+def champion_feature_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which inputs each champion leans on, to tell the locations that a broken or drifting feature will hurt."""
+    data = Snapshot(spark, data_dir)
+    return registry.feature_usage(scoring.with_trees(data.champions(), data.read(MODEL_VERSIONS)))
+
+
 def replay_promotions(spark: SparkSession, data_dir: str, margins_pct: Sequence[int] = (0, 1, 5)) -> DataFrame:
     """Which versions would have been promoted under each margin, going by their recorded holdout errors."""
     return registry.replay_promotions(Snapshot(spark, data_dir).read(MODEL_VERSIONS), margins_pct)
@@ -56,13 +61,12 @@ def replay_promotions(spark: SparkSession, data_dir: str, margins_pct: Sequence[
 def compare_models(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Each location's challenger, champion and benchmark, scored afresh on the same holdout."""
     data = Snapshot(spark, data_dir)
-    derived = {SILVER_DEMAND: data.actuals(), FEATURES: data.features(today)}
-    return registry_jobs.compare_registered(data.sandbox(LOCATIONS, MODEL_VERSIONS, MODEL_ALIASES, derived=derived))
+    warehouse = data.sandbox(LOCATIONS, MODEL_VERSIONS, MODEL_ALIASES, derived=data.layers(today))
+    return registry_jobs.compare_registered(warehouse)
 
 
 def promote_challengers(spark: SparkSession, data_dir: str, today: date = TODAY, now: datetime = NOW) -> DataFrame:
     """Move the champion alias to each challenger that wins the comparison, and show the champion before and after."""
     data = Snapshot(spark, data_dir)
-    derived = {SILVER_DEMAND: data.actuals(), FEATURES: data.features(today)}
-    warehouse = data.sandbox(LOCATIONS, MODEL_VERSIONS, copies=[MODEL_ALIASES], derived=derived)
+    warehouse = data.sandbox(LOCATIONS, MODEL_VERSIONS, copies=[MODEL_ALIASES], derived=data.layers(today))
     return registry_jobs.promote_challengers(warehouse, now)

@@ -100,7 +100,9 @@ SELECT location_id, model_version, run_id, tags.git_sha, tags.branch, tags.job_r
 FROM model_versions v
 """
 
-_FORECAST_DAYS = "(SELECT location_id, forecast_date, model_version, count(*) AS hours FROM demand_forecasts GROUP BY ALL)"
+_FORECAST_DAYS = """(
+    SELECT location_id, forecast_date, model_version, count(*) AS hours FROM demand_forecasts GROUP BY ALL
+)"""
 
 LINEAGE_AUDIT = f"""
 SELECT d.*, coalesce(champion_then = d.model_version, false) AS used_champion,
@@ -109,6 +111,18 @@ FROM {with_champion_then(_FORECAST_DAYS, 'forecast_date + INTERVAL 5 HOUR')} d
 LEFT JOIN model_versions v USING (location_id, model_version)
 """
 
+FEATURE_USAGE = f"""
+SELECT location_id, model_version, node.feature AS feature_name, count(*) AS splits, count(DISTINCT tree_no) AS trees,
+    count(*) / sum(count(*)) OVER (PARTITION BY location_id) AS split_share
+FROM (
+    SELECT location_id, model_version, tree_no, unnest(tree) AS node FROM (
+        SELECT *, unnest(trees) AS tree, unnest(range(len(trees))) AS tree_no
+        FROM {CHAMPIONS} JOIN model_versions USING (location_id, model_version)
+    )
+)
+WHERE node.feature IS NOT NULL GROUP BY location_id, model_version, node.feature
+"""
+
 PROMOTION_REPLAY = f"""
 WITH RECURSIVE history AS (
     SELECT location_id, model_version, {number('tags.holdout_mape', 'DECIMAL(30, 12)')} AS own,

@@ -11,10 +11,23 @@ from pyspark.sql import functions as F
 
 from morrowatt.functions.times import DAY, last_hour, midnight
 from morrowatt.operators.cleaning import latest_demand, regional_weather
-from morrowatt.operators.features import build_features
+from morrowatt.operators.features import Features, build_features
+from morrowatt.operators.joins import of_locations
+from morrowatt.operators.registry import champions
 from morrowatt.session import concurrently, new_folder, tuned
 from morrowatt.settings import DEFAULTS
-from morrowatt.sources.tables import BRONZE_DEMAND, BRONZE_WEATHER, HOLIDAYS, LOCATIONS, Table, feature_table
+from morrowatt.sources.tables import (
+    BRONZE_DEMAND,
+    BRONZE_WEATHER,
+    FEATURE_GRIDS,
+    HOLIDAYS,
+    LOCATIONS,
+    MODEL_ALIASES,
+    MODEL_VERSIONS,
+    SILVER_DEMAND,
+    Table,
+    feature_table,
+)
 from morrowatt.sources.warehouse import Warehouse
 
 # The calendar that queries assume unless told otherwise: the first day loaded after setup, the last day with
@@ -40,16 +53,25 @@ class Snapshot:
     def weather(self) -> DataFrame:
         return regional_weather(self.read(BRONZE_WEATHER))
 
-    def features(self, today: date = TODAY, first_day: date | None = None) -> DataFrame:
-        """The rows that the feature table would hold after the run for ``today``, or those from ``first_day`` on."""
+    def features(self, today: date = TODAY, first_day: date | None = None) -> Features:
+        """The features as they would be after the run for ``today``, or only those from ``first_day`` on."""
         inputs = self.actuals(), self.weather(), self.read(LOCATIONS), self.read(HOLIDAYS)
-        rows = build_features(*inputs, last_hour(today + DAY), DEFAULTS.features, first_day and midnight(first_day))
-        return rows.withColumn("first_written", F.lit(today))
+        return build_features(*inputs, last_hour(today + DAY), DEFAULTS.features, first_day and midnight(first_day))
+
+    def layers(self, today: date = TODAY, first_day: date | None = None) -> dict[Table, DataFrame]:
+        """Silver demand and the feature tables, computed on demand for a sandbox that only reads them."""
+        rows, grids = self.features(today, first_day)
+        stamped = rows.withColumn("first_written", F.lit(today))
+        return {SILVER_DEMAND: self.actuals(), FEATURES: stamped, FEATURE_GRIDS: grids}
+
+    def champions(self) -> DataFrame:
+        """The champion of each listed location that has one."""
+        return of_locations(champions(self.read(MODEL_ALIASES), self.read(MODEL_VERSIONS)), self.read(LOCATIONS))
 
     def sandbox(
         self, *read_only: Table, copies: Iterable[Table] = (), derived: Mapping[Table, DataFrame] | None = None
     ) -> Warehouse:
-        """A new warehouse that reads some tables in place and starts with its own ``copies`` of those it will change."""
+        """A new warehouse that reads some tables in place and has its own ``copies`` of those it will change."""
         supplied = {table: self.read(table) for table in read_only} | dict(derived or {})
         warehouse = Warehouse(self.spark, new_folder(self.spark, "sandbox"), "dev", supplied)
         concurrently(self.spark, [partial(warehouse.overwrite, table, self.read(table)) for table in copies])

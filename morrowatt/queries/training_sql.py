@@ -40,6 +40,7 @@ WHERE needs_retrain
 
 HOLDOUT_OF_LONG_HISTORIES = f"""
 SELECT location_id, ts, train_rows, demand_mw, lag_24h
-FROM ({HOLDOUT}) JOIN (SELECT location_id, count(*) AS train_rows FROM ({TRAINING_SET}) GROUP BY ALL) USING (location_id)
+FROM ({HOLDOUT})
+JOIN (SELECT location_id, count(*) AS train_rows FROM ({TRAINING_SET}) GROUP BY ALL) USING (location_id)
 WHERE train_rows >= 336
 """

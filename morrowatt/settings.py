@@ -5,6 +5,7 @@ from __future__ import annotations
 import tomllib
 from dataclasses import dataclass, fields, replace
 
+DAY_AHEAD_HOURS = 24
 WEATHER_MEASURES = ("temp_c", "humidity", "wind_speed", "clouds_all")
 CALENDAR_FEATURES = ("hour_of_day", "day_of_week", "month", "is_weekend", "is_holiday")
 
@@ -13,7 +14,7 @@ CALENDAR_FEATURES = ("hour_of_day", "day_of_week", "month", "is_weekend", "is_ho
 class FeatureSettings:
     """The model's inputs. Demand younger than ``min_lag_hours`` is not known when a forecast is issued."""
 
-    min_lag_hours: int = 24
+    min_lag_hours: int = DAY_AHEAD_HOURS
     lags_hours: tuple[int, ...] = (24, 48, 168)
     rolling_windows_hours: tuple[int, ...] = (24, 168)
     min_window_share: float = 0.8
@@ -21,8 +22,10 @@ class FeatureSettings:
     default_time_zone: str = "Europe/Madrid"
 
     def __post_init__(self) -> None:
-        if not self.lags_hours or min((self.min_lag_hours, *self.rolling_windows_hours)) < 1:
-            raise ValueError("Features need at least one lag, and a minimum lag and windows of one hour or more.")
+        if not self.lags_hours or any(hours < 1 for hours in self.rolling_windows_hours):
+            raise ValueError("Features need at least one lag, and rolling windows of one hour or more.")
+        if self.min_lag_hours < DAY_AHEAD_HOURS:
+            raise ValueError(f"A day-ahead forecast needs a minimum lag of at least {DAY_AHEAD_HOURS} hours.")
         if min(self.lags_hours) < self.min_lag_hours:
             raise ValueError(
                 f"A lag of {min(self.lags_hours)} hours would leak: a day-ahead forecast only knows demand "

@@ -122,6 +122,12 @@ SILVER_WEATHER = Table(
     "silver_weather", f"{_HOUR}, {_WEATHER}, readings bigint, city_count bigint", key=HOUR_KEY, day_of="ts"
 )
 
+FEATURE_GRIDS = Table(
+    "feature_grids",
+    "location_id bigint, first_ts timestamp_ntz, last_ts timestamp_ntz",
+    key=("location_id", "first_ts"),
+)
+
 GATE_VERDICTS = Table(
     "gate_verdicts",
     "gate_date date, window_days int, location_id bigint, passed boolean, issues int, failed_rules string, "
@@ -167,6 +173,7 @@ LOCATION_MODELS = Table(
     f"location_id bigint, train_rows bigint, features array<string>, trees {TREES_TYPE}",
     key=("location_id",),
 )
+SKIPPED_LOCATIONS = Table("skipped_locations", "location_id bigint, train_rows bigint", key=("location_id",))
 SHARED_VERSIONS = Table(
     "shared_model_versions",
     "model_version string, created_at timestamp_ntz, features array<string>, holdout_mape double, model_path string",

@@ -25,7 +25,7 @@ _DAY = "utc_day"
 
 def distinct_days(rows: DataFrame, column: str) -> list[date]:
     """The UTC days on which ``column`` falls: a list as long as the calendar, however many rows there are."""
-    return sorted(day for (day,) in rows.select(utc_date(column)).distinct().collect())
+    return sorted(day for (day,) in rows.select(utc_date(column)).distinct().collect() if day)
 
 
 class Warehouse:
@@ -109,7 +109,9 @@ class Warehouse:
             rows = materialize(table.conform(rows))
             days = distinct_days(rows, table.day_of)
         rows = table.conform(rows)
-        self.rewrite(table, lambda stored: stored.join(rows, list(on or table.key), "left_anti").unionByName(rows), days)
+        self.rewrite(
+            table, lambda stored: stored.join(rows, list(on or table.key), "left_anti").unionByName(rows), days
+        )
 
     def rewrite(
         self, table: Table, change: Callable[[DataFrame], DataFrame], days: Sequence[date] | None = None

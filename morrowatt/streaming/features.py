@@ -18,7 +18,7 @@ from morrowatt.sources.tables import SILVER_DEMAND
 from morrowatt.sources.warehouse import Warehouse
 from morrowatt.streaming.feeds import merge_actuals
 from morrowatt.streaming.runner import for_each_batch
-from morrowatt.streaming.tables import FEATURE_COVERAGE, demand_feature_table
+from morrowatt.streaming.tables import DEMAND_FEATURE_GRIDS, demand_feature_table
 
 # Stale hours are merged within blocks of four weeks, so an old correction does not drag in everything since.
 _BLOCK_HOURS = 4 * 168
@@ -37,7 +37,7 @@ def maintain_demand_features(
     def apply(batch: DataFrame, _: int) -> None:
         end = timestamp(horizon())
         readings = merge_actuals(warehouse, batch).where(is_whole_hour(F.col("ts")) & (F.col("ts") <= end))
-        ranges = materialize(_ranges(warehouse.read(FEATURE_COVERAGE), readings, end))
+        ranges = materialize(_ranges(warehouse.read(DEMAND_FEATURE_GRIDS), readings, end))
         spans = materialize(_stale_spans(ranges, readings, end, settings.features))
         earliest, latest = spans.agg(F.min("span_start"), F.max("span_end")).first()
         if earliest is None:
@@ -45,15 +45,15 @@ def maintain_demand_features(
         demand = warehouse.read(SILVER_DEMAND, (earliest - lookback * HOUR).date(), latest.date())
         warehouse.upsert(table, demand_features_of_spans(spans, demand, settings.features))
         unchanged = F.col("old_first").eqNullSafe(F.col("first_ts")) & F.col("old_last").eqNullSafe(F.col("last_ts"))
-        warehouse.append(FEATURE_COVERAGE, ranges.where(~unchanged))
+        warehouse.append(DEMAND_FEATURE_GRIDS, ranges.where(~unchanged))
 
     return for_each_batch(bronze, warehouse, table.name, apply)
 
 
-def _ranges(coverage: DataFrame, readings: DataFrame, end: Column) -> DataFrame:
+def _ranges(grids: DataFrame, readings: DataFrame, end: Column) -> DataFrame:
     """Per location, the hours that the table covers (``old_first``, ``old_last``) and those that it now should."""
     return (
-        coverage.unionByName(readings.select("location_id", "ts"), allowMissingColumns=True)
+        grids.unionByName(readings.select("location_id", "ts"), allowMissingColumns=True)
         .groupBy("location_id")
         .agg(
             F.min("first_ts").alias("old_first"),

@@ -19,7 +19,7 @@ from morrowatt.streaming.tables import CITY_SUMS, QUALITY_COUNTERS, READING_COUN
 
 
 def maintain_source_demand(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep the first line of every hour in the source table, even if its file lands last; quarantine unreadable lines."""
+    """Keep each hour's first line in the source table, even if its file lands last; quarantine unreadable lines."""
 
     def apply(batch: DataFrame, _: int) -> None:
         with cached(batch):
@@ -65,7 +65,9 @@ def maintain_silver_weather(bronze: DataFrame, warehouse: Warehouse) -> DataStre
     return for_each_batch(bronze, warehouse, SILVER_WEATHER.name, apply)
 
 
-def maintain_quality_counters(bronze: DataFrame, warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataStreamWriter:
+def maintain_quality_counters(
+    bronze: DataFrame, warehouse: Warehouse, settings: Settings = DEFAULTS
+) -> DataStreamWriter:
     """Judge each location's day by the gate's demand rules while its rows arrive."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -76,12 +78,16 @@ def maintain_quality_counters(bronze: DataFrame, warehouse: Warehouse, settings:
             .agg(*(F.sum(counter).alias(counter) for counter in quality.READING_COUNTERS))
         )
         days = quality.with_verdict(quality.daily_demand_counters(readings), quality.demand_rules(settings.quality))
-        warehouse.upsert(QUALITY_COUNTERS, days.withColumnsRenamed({"demand_rows": "row_count", "demand_nulls": "null_rows"}))
+        warehouse.upsert(
+            QUALITY_COUNTERS, days.withColumnsRenamed({"demand_rows": "row_count", "demand_nulls": "null_rows"})
+        )
 
     return for_each_batch(bronze, warehouse, QUALITY_COUNTERS.name, apply)
 
 
-def _merge_winners(warehouse: Warehouse, table: Table, rows: DataFrame, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _merge_winners(
+    warehouse: Warehouse, table: Table, rows: DataFrame, pick: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """Let the batch's winners compete with the stored ones, which keep the number that they won by."""
     winners = materialize(table.conform(pick(rows)))
     warehouse.rewrite(table, lambda stored: pick(stored.unionByName(winners)), distinct_days(winners, "ts"))
@@ -89,7 +95,7 @@ def _merge_winners(warehouse: Warehouse, table: Table, rows: DataFrame, pick: Ca
 
 
 def _add_partials(warehouse: Warehouse, table: Table, partials: DataFrame, batch_id: int, grain: str) -> DataFrame:
-    """Store one batch's partial sums, and return those of all batches for the ``ts`` or ``utc_date`` that it touched."""
+    """Store a batch's partial sums, and return those of all batches for each ``ts`` or ``utc_date`` it touched."""
 
     def dated(rows: DataFrame) -> DataFrame:
         return rows.withColumn("utc_date", utc_date("ts"))

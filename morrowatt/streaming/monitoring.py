@@ -35,7 +35,9 @@ def maintain_pairs(forecasts: DataFrame, bronze_demand: DataFrame, warehouse: Wa
         pairs = pairs.withColumn("abs_pct_error", logged_error("predicted_mw", "actual_mw"))
         warehouse.rewrite(FORECAST_PAIRS, lambda _: pairs, days)
 
-    return for_each_batch(forecasts.unionByName(actuals, allowMissingColumns=True), warehouse, FORECAST_PAIRS.name, apply)
+    return for_each_batch(
+        forecasts.unionByName(actuals, allowMissingColumns=True), warehouse, FORECAST_PAIRS.name, apply
+    )
 
 
 def _latest_halves(halves: DataFrame) -> DataFrame:
@@ -57,7 +59,9 @@ def maintain_accuracy_windows(log: DataFrame, warehouse: Warehouse) -> DataStrea
     return for_each_batch(accuracy.pooled_accuracy(log), warehouse, ACCURACY_WINDOWS.name, apply)
 
 
-def maintain_degradation_streaks(log: DataFrame, warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataStreamWriter:
+def maintain_degradation_streaks(
+    log: DataFrame, warehouse: Warehouse, settings: Settings = DEFAULTS
+) -> DataStreamWriter:
     """Publish the streak of bad days of every location that a batch touched.
 
     A late row can mend or spoil any past day, so the streak is counted again from the location's daily errors.

@@ -7,13 +7,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from morrowatt.sources.tables import Table
+from morrowatt.sources.history_files import stream_lines
+from morrowatt.sources.tables import RAW_DEMAND, RAW_WEATHER, Table
 from morrowatt.sources.warehouse import Warehouse
 
 
 def stream_files(spark: SparkSession, table: Table, folder: str, files_per_batch: int) -> DataFrame:
-    """The rows of the Parquet files that land in ``folder``, under the table's declared schema."""
-    return table.conform(spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder))
+    """The rows of the files that land in ``folder``, under the table's schema: CSV for raw lines, else Parquet."""
+    if table in (RAW_DEMAND, RAW_WEATHER):
+        return stream_lines(spark, table, folder, files_per_batch)
+    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
+    return table.conform(reader.parquet(folder))
 
 
 def for_each_batch(

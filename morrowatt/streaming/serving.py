@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from morrowatt.operators.features import Features, with_feature_time
 from morrowatt.operators.registry import with_serving_version
 from morrowatt.operators.scoring import answer_requests
 from morrowatt.session import materialize
 from morrowatt.settings import DEFAULTS, Settings
-from morrowatt.sources.tables import MODEL_ALIASES, MODEL_VERSIONS, feature_table
+from morrowatt.sources.tables import FEATURE_GRIDS, MODEL_ALIASES, MODEL_VERSIONS, feature_table
 from morrowatt.sources.warehouse import Warehouse, distinct_days
 from morrowatt.streaming.runner import for_each_batch
 from morrowatt.streaming.tables import ANSWERED_REQUESTS
@@ -18,14 +19,17 @@ from morrowatt.streaming.tables import ANSWERED_REQUESTS
 def serve_requests(requests: DataFrame, warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataStreamWriter:
     """Capture each request once, with the answer of the champion in force when it was made.
 
-    A retry repeats its request's time, so only the stored answers of that day need be searched for it.
+    A batch reads only the feature days that it asks about. A retry repeats its request's time, so only the stored
+    answers of that day need be searched for it.
     """
 
     def apply(batch: DataFrame, _: int) -> None:
         answered = warehouse.read_days(ANSWERED_REQUESTS, distinct_days(batch, "requested_at"))
         new = batch.distinct().join(answered, "request_id", "left_anti")
-        versions, features = warehouse.read(MODEL_VERSIONS), warehouse.read(feature_table(settings.features))
+        versions, grids = warehouse.read(MODEL_VERSIONS), warehouse.read(FEATURE_GRIDS)
         new = materialize(with_serving_version(new, warehouse.read(MODEL_ALIASES), versions, "requested_at"))
+        days = distinct_days(with_feature_time(new, grids, "request_id"), "feature_ts")
+        features = Features(warehouse.read_days(feature_table(settings.features), days), grids)
         warehouse.append(ANSWERED_REQUESTS, answer_requests(new, features, versions, settings.features))
 
     return for_each_batch(requests, warehouse, ANSWERED_REQUESTS.name, apply)

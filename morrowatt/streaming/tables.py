@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from morrowatt.settings import WEATHER_MEASURES, FeatureSettings
-from morrowatt.sources.tables import HOUR_KEY, TARGET_KEY, Table
+from morrowatt.sources.tables import FEATURE_GRIDS, HOUR_KEY, TARGET_KEY, Table
 
 _HOUR = "location_id bigint, ts timestamp_ntz"
-_FORECAST = "location_id bigint, forecast_date date, target_hour timestamp_ntz, model_version string, predicted_mw double"
+_FORECAST = (
+    "location_id bigint, forecast_date date, target_hour timestamp_ntz, model_version string, predicted_mw double"
+)
 
 # Each batch keeps its partial sums in partitions of its own, which a replay overwrites instead of adding to.
 CITY_SUMS = Table(
@@ -31,7 +33,7 @@ QUALITY_COUNTERS = Table(
     key=("location_id", "utc_date"),
     day_of="utc_date",
 )
-FEATURE_COVERAGE = Table("demand_feature_coverage", "location_id bigint, first_ts timestamp_ntz, last_ts timestamp_ntz")
+DEMAND_FEATURE_GRIDS = Table("demand_feature_grids", FEATURE_GRIDS.ddl)
 ANSWERED_REQUESTS = Table(
     "answered_requests",
     f"request_id bigint, {_HOUR}, feature_ts timestamp_ntz, model_version string, predicted_mw double, "

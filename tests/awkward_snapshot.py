@@ -94,7 +94,8 @@ def _demand(chance: random.Random) -> Iterator[dict]:
         demand = {CONSTANT: 20_000.1, ALL_NULL: chance.choice([None, NAN])}.get(key, _load(ts, chance))
         if key == DIRTY:
             demand = _sometimes(chance, demand, None, NAN, 0.0, -900.0, 3e7, 10_000.0, 50_000.0)
-        arrival = at(f"{ts.date()} 04:30") + (1 + days_late) * DAY + (key == DIRTY) * chance.choice([0, 0, 0, 30]) * MINUTE
+        arrival = at(f"{ts.date()} 04:30") + (1 + days_late) * DAY
+        arrival += (key == DIRTY) * chance.choice([0, 0, 0, 30]) * MINUTE
         benchmark = _sometimes(chance, _load(ts, chance), None, NAN)
         return {"location_id": key, "ts": ts, "demand_mw": demand, "tso_forecast_mw": benchmark, "ingested_at": arrival}
 
@@ -161,12 +162,13 @@ def _weather_lines(chance: random.Random) -> Iterator[dict]:
 def _forecasts(chance: random.Random) -> Iterator[dict]:
     for key in (CLEAN, DIRTY, CONSTANT, UNLISTED, NO_ROWS, NO_MODEL):
         for ts in _hours(at("2018-03-16 00:00"), END + 5 * HOUR):
+            failed = ts.day == 26 or key == NO_ROWS
             bias = 1.0 if ts.day in (20, 24) else 1.2
             yield {
                 "location_id": key,
                 "forecast_date": ts.date(),
                 "target_hour": ts + 20 * MINUTE * (ts.hour == 4),
-                "predicted_mw": NAN if ts.day == 26 or key == NO_ROWS else _sometimes(chance, bias * _load(ts, chance), None),
+                "predicted_mw": NAN if failed else _sometimes(chance, bias * _load(ts, chance), None),
                 "forecast_created_at": at(f"{ts.date()}"),
                 "model_version": _sometimes(chance, "9", "10", "77"),
             }

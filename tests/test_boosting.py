@@ -73,7 +73,8 @@ def test_a_stump_takes_the_split_that_brute_force_finds():
 @given(st.integers(0, 10_000), st.integers(1, 90), st.integers(1, 40), st.integers(1, 12))
 def test_stored_trees_keep_their_limits_and_reproduce_the_validation_error(seed, fit_count, num_leaves, min_rows):
     chance = np.random.default_rng(seed)
-    features = {name: np.where(chance.random(100) < gaps, np.nan, chance.normal(size=100)) for name, gaps in zip("abc", (0, 0.02, 0.6))}
+    missing = {"a": 0, "b": 0.02, "c": 0.6}
+    features = {name: np.where(chance.random(100) < missing[name], np.nan, chance.normal(size=100)) for name in missing}
     label, splits = chance.uniform(1e4, 5e4, 100), candidate_splits(features, fit_count)
     grown, error = boost(splits, label, np.ones(100), fit_count, BoostParams(6, num_leaves, 0.3, min_rows))
     trees = [registry_nodes(tree, splits) for tree in grown]

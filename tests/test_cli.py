@@ -33,7 +33,8 @@ def test_one_grid_area_goes_from_its_files_to_a_daily_forecast(spark, tmp_path):
     def run(*arguments):
         return main([*arguments, "--root", str(tmp_path), "--env", "uat", "--settings", f"{tmp_path}/settings.toml"])
 
-    assert run("setup", "--demand", demand, "--weather", weather, "--location-id", "1", "--start-day", "2018-01-01") == 0
+    files = ["--demand", demand, "--weather", weather]
+    assert run("setup", *files, "--location-id", "1", "--start-day", "2018-01-01") == 0
     assert run("train", "--git-sha", "abc123") == 0
     assert run("daily") == 0
     assert run("daily") == 1, "the history has no further day"

@@ -23,7 +23,7 @@ def build(spark, rows, through, since=None):
     demand, weather = frame(spark, tables.SILVER_DEMAND, rows), frame(spark, tables.SILVER_WEATHER, [])
     locations = frame(spark, tables.LOCATIONS, [{"location_id": 1, "country_code": "ES"}])
     holidays = spanish_holidays(spark, range(2017, 2019))
-    return features.build_features(demand, weather, locations, holidays, through, DEFAULTS.features, since)
+    return features.build_features(demand, weather, locations, holidays, through, DEFAULTS.features, since).rows
 
 
 @pytest.mark.parametrize(
@@ -48,8 +48,11 @@ def test_lags_and_means_match_brute_force_across_gaps_and_spans(spark, settings)
 
 def test_the_last_24_hours_and_other_locations_never_reach_a_row(spark):
     times = hours_from("2017-01-01", 400)
-    poisoned = demand_rows(1, times, lambda ts: 1e9 if ts > times[-25] else wave(ts)) + demand_rows(2, times, lambda _: 1e9)
-    assert_same_rows(build(spark, poisoned, times[-1]).where("location_id = 1"), build(spark, demand_rows(1, times), times[-1]))
+    poisoned = demand_rows(1, times, lambda ts: 1e9 if ts > times[-25] else wave(ts))
+    poisoned += demand_rows(2, times, lambda _: 1e9)
+    assert_same_rows(
+        build(spark, poisoned, times[-1]).where("location_id = 1"), build(spark, demand_rows(1, times), times[-1])
+    )
 
 
 def test_building_only_recent_hours_gives_the_same_rows(spark):
@@ -60,7 +63,8 @@ def test_building_only_recent_hours_gives_the_same_rows(spark):
 
 def test_the_calendar_follows_local_time(spark):
     rows = by(build(spark, demand_rows(1, [at("2017-03-26")]), at("2017-12-26")), "ts")
-    for first, local_hours in (("2017-03-26 00:00", [1, 3]), ("2017-07-03 22:00", [0, 1]), ("2017-10-29 00:00", [2, 2])):
+    two_hours_from = {"2017-03-26 00:00": [1, 3], "2017-07-03 22:00": [0, 1], "2017-10-29 00:00": [2, 2]}
+    for first, local_hours in two_hours_from.items():
         assert [rows[ts].hour_of_day for ts in hours_from(first, 2)] == local_hours
     assert [rows[ts].is_holiday for ts in hours_from("2017-12-24 22:00", 3)] == [0, 1, 1]
     assert [(rows[ts].day_of_week, rows[ts].is_weekend) for ts in hours_from("2017-12-24 22:00", 2)] == [(6, 1), (0, 0)]
@@ -69,7 +73,9 @@ def test_the_calendar_follows_local_time(spark):
 
 def test_a_lookup_takes_one_whole_row_even_across_two_grids(spark):
     rows = [("10:00", 1.0), ("11:00", None), ("12:00", 3.0), ("09:30", 4.0), ("10:30", 5.0)]
-    stored = frame(spark, FEATURES, [{"location_id": 1, "ts": at(f"2018-01-01 {ts}"), "temp_c": v} for ts, v in rows])
+    rows = frame(spark, FEATURES, [{"location_id": 1, "ts": at(f"2018-01-01 {ts}"), "temp_c": v} for ts, v in rows])
+    grids = rows.groupBy("location_id", F.minute("ts")).agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    stored = features.Features(rows, grids)
     asked = {"09:29": None, "09:30": 4.0, "10:29": 1.0, "10:59": 5.0, "11:45": None, "23:00": 3.0}
     keys = [{"caller": ts, "location_id": 1, "ts": at(f"2018-01-01 {ts}")} for ts in asked]
     keys += [{"caller": "no time", "location_id": 1}, {"caller": "elsewhere", "location_id": 2, "ts": at("2018-01-02")}]
@@ -79,7 +85,9 @@ def test_a_lookup_takes_one_whole_row_even_across_two_grids(spark):
 
 def test_the_holdout_is_the_last_days_with_a_label(spark):
     times = hours_from("2017-01-01", 500)
-    actuals = frame(spark, tables.SILVER_DEMAND, demand_rows(1, times, lambda ts: wave(ts) if ts < times[400] else None))
+    actuals = frame(
+        spark, tables.SILVER_DEMAND, demand_rows(1, times, lambda ts: wave(ts) if ts < times[400] else None)
+    )
     assert values(labels.holdout_rows(labels.split_labels(actuals, 7)), "ts") == times[232:400]
 
 

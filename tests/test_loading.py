@@ -13,7 +13,19 @@ from morrowatt.queries.snapshot import FEATURES
 from morrowatt.sources import tables
 from morrowatt.sources.history_files import header_of, read_lines
 from morrowatt.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, at, by, demand_rows, frame, hours_from, sql_result, stopped_at, values, weather_rows, write_csv
+from tests.support import (
+    assert_same_rows,
+    at,
+    by,
+    demand_rows,
+    frame,
+    hours_from,
+    sql_result,
+    stopped_at,
+    values,
+    weather_rows,
+    write_csv,
+)
 
 START = date(2018, 1, 1)
 
@@ -34,7 +46,8 @@ def test_setup_reads_awkward_lines_spread_over_files_and_can_be_repeated(spark,
     for table, before in zip(written, first):
         assert_same_rows(warehouse.read(table), before)
     arrival = ("ingest_id", "ingested_at")
-    for table, statement in ((tables.SOURCE_DEMAND, ingest_sql.FIRST_DEMAND_LINES), (tables.SOURCE_WEATHER, ingest_sql.CITY_HOURS)):
+    sources = {tables.SOURCE_DEMAND: ingest_sql.FIRST_DEMAND_LINES, tables.SOURCE_WEATHER: ingest_sql.CITY_HOURS}
+    for table, statement in sources.items():
         assert_same_rows(warehouse.read(table).drop(*arrival), sql_result(statement, awkward_dir))
     assert max(values(warehouse.read(FEATURES), "ts")) == at("2018-01-01 23:00")
 

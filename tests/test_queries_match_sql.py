@@ -30,6 +30,8 @@ STATEMENTS = {
     quality.quality_gate_history: quality_sql.GATE_HISTORY,
     quality.strict_completeness: quality_sql.STRICT_COMPLETENESS,
     quality.timeline_gaps: quality_sql.TIMELINE_GAPS,
+    quality.stuck_demand_runs: quality_sql.STUCK_RUNS,
+    quality.demand_timeliness: quality_sql.DEMAND_TIMELINESS,
     quality.city_availability: quality_sql.CITY_AVAILABILITY,
     exploration.describe_demand: exploration_sql.DEMAND_SUMMARY,
     exploration.benchmark_error: exploration_sql.BENCHMARK_ERROR,
@@ -50,6 +52,7 @@ STATEMENTS = {
     registry.best_trial: registry_sql.BEST_TRIALS,
     registry.evaluation_history: registry_sql.EVALUATION_HISTORY,
     registry.forecast_lineage_audit: registry_sql.LINEAGE_AUDIT,
+    registry.champion_feature_usage: registry_sql.FEATURE_USAGE,
     registry.replay_promotions: registry_sql.PROMOTION_REPLAY,
     registry.compare_models: registry_sql.MODEL_COMPARISON,
     registry.promote_challengers: registry_sql.PROMOTIONS,
@@ -67,6 +70,7 @@ STATEMENTS = {
     monitoring.inference_drift: monitoring_sql.WINDOW_DRIFT,
     monitoring.model_vs_benchmark: monitoring_sql.MODEL_VS_BENCHMARK,
     monitoring.error_by_calendar: monitoring_sql.ERROR_BY_CALENDAR,
+    monitoring.forecast_intervals: monitoring_sql.FORECAST_INTERVALS,
     monitoring.daily_peak_accuracy: monitoring_sql.PEAK_ACCURACY,
 }
 

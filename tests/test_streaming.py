@@ -10,12 +10,10 @@ from pyspark.sql import functions as F
 from morrowatt.functions.times import is_whole_hour
 from morrowatt.operators import accuracy, cleaning, inference_log, quality, registry, scoring
 from morrowatt.operators.features import demand_features
-from morrowatt.queries.forecasting import champions
-from morrowatt.queries.snapshot import FEATURES, Snapshot
-from morrowatt.session import materialize
+from morrowatt.queries.snapshot import Snapshot
 from morrowatt.settings import DEFAULTS
 from morrowatt.sources import tables
-from morrowatt.sources.history_files import header_of, stream_lines
+from morrowatt.sources.history_files import header_of
 from morrowatt.streaming import features, feeds, monitoring, serving
 from morrowatt.streaming import tables as results
 from morrowatt.streaming.runner import drain, stream_files
@@ -38,10 +36,8 @@ class Landing:
             pq.write_table(arrow_rows(table, rows), file)
 
     def run(self, job, warehouse) -> None:
-        streams = [
-            (stream_lines if table == tables.RAW_DEMAND else stream_files)(warehouse.spark, table, f"{self.root}/{table.name}", 1)
-            for table in dict.fromkeys(self.tables)
-        ]
+        inputs = dict.fromkeys(self.tables)
+        streams = [stream_files(warehouse.spark, table, f"{self.root}/{table.name}", 1) for table in inputs]
         drain(job(*streams, warehouse))
 
 
@@ -80,13 +76,17 @@ def streamed(data, landing):
 
 def test_source_demand(data, streamed):
     warehouse, lines = streamed(feeds.maintain_source_demand, tables.RAW_DEMAND), data.read(tables.RAW_DEMAND)
-    assert_same_rows(warehouse.read(tables.SOURCE_DEMAND), tables.SOURCE_DEMAND.conform(cleaning.standardize_demand(lines)))
+    assert_same_rows(
+        warehouse.read(tables.SOURCE_DEMAND), tables.SOURCE_DEMAND.conform(cleaning.standardize_demand(lines))
+    )
     rejected = cleaning.unreadable_lines(lines, "time_iso")
     assert values(warehouse.read(tables.REJECTED_DEMAND), "line_id") == values(rejected, "line_id")
 
 
 def test_silver_demand(data, streamed):
-    assert_same_rows(streamed(feeds.maintain_silver_demand, tables.BRONZE_DEMAND).read(tables.SILVER_DEMAND), data.actuals())
+    assert_same_rows(
+        streamed(feeds.maintain_silver_demand, tables.BRONZE_DEMAND).read(tables.SILVER_DEMAND), data.actuals()
+    )
 
 
 def test_silver_weather(data, streamed):
@@ -135,22 +135,24 @@ def test_a_correction_to_null_withdraws_the_only_pair_of_a_day(landing, warehous
 
 def test_accuracy_windows(data, streamed):
     warehouse = streamed(monitoring.maintain_accuracy_windows, tables.INFERENCE_LOG)
-    assert_same_rows(warehouse.read(results.ACCURACY_WINDOWS), accuracy.pooled_accuracy(data.read(tables.INFERENCE_LOG)))
+    assert_same_rows(
+        warehouse.read(results.ACCURACY_WINDOWS), accuracy.pooled_accuracy(data.read(tables.INFERENCE_LOG))
+    )
 
 
 def test_degradation_streaks(data, streamed):
     warehouse = data.sandbox(tables.LOCATIONS, tables.MODEL_VERSIONS, tables.MODEL_ALIASES)
     streamed(monitoring.maintain_degradation_streaks, tables.INFERENCE_LOG, warehouse=warehouse)
     daily = accuracy.daily_metrics(data.read(tables.INFERENCE_LOG))
-    expected = accuracy.degradation_streaks(daily, champions(data), DEFAULTS.monitoring)
+    expected = accuracy.degradation_streaks(daily, data.champions(), DEFAULTS.monitoring)
     assert_same_rows(warehouse.read(results.DEGRADATION_STREAKS), expected)
 
 
 def test_answered_requests(data, streamed):
-    rows, versions = materialize(data.features()), data.read(tables.MODEL_VERSIONS)
-    warehouse = data.sandbox(tables.MODEL_VERSIONS, tables.MODEL_ALIASES, derived={FEATURES: rows})
+    versions = data.read(tables.MODEL_VERSIONS)
+    warehouse = data.sandbox(tables.MODEL_VERSIONS, tables.MODEL_ALIASES, derived=data.layers())
     streamed(serving.serve_requests, tables.REQUESTS, warehouse=warehouse)
     requests = data.read(tables.REQUESTS).distinct()
     routed = registry.with_serving_version(requests, data.read(tables.MODEL_ALIASES), versions, "requested_at")
-    expected = scoring.answer_requests(routed, rows, versions, DEFAULTS.features)
+    expected = scoring.answer_requests(routed, data.features(), versions, DEFAULTS.features)
     assert_same_rows(warehouse.read(results.ANSWERED_REQUESTS), results.ANSWERED_REQUESTS.conform(expected))
