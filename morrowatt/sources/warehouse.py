@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,9 +54,15 @@ class Warehouse:
     def exists(self, table: Table, day: date | None = None) -> bool:
         return FilePath(self.spark, self.path(table, day)).exists()
 
-    def stored_columns(self, table: Table) -> list[str]:
-        """The columns found in any of the table's files, which may predate its declared schema."""
-        return self.spark.read.option("mergeSchema", True).parquet(self.path(table)).columns
+    def predates(self, table: Table, column: str) -> bool:
+        """Whether the table has files and none of them has ``column``. One file that has it settles the question."""
+        one_then_all = (self.spark.read.parquet(self.path(table), mergeSchema=merged) for merged in (False, True))
+        try:
+            return self.exists(table) and all(column not in files.columns for files in one_then_all)
+        except AnalysisException as error:
+            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+                return False
+            raise
 
     def read(self, table: Table, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
         """The table, or a range of its days with both ends included. A missing table reads as empty."""
@@ -64,10 +71,10 @@ class Warehouse:
             rows = rows.where(F.col(_DAY) >= first_day)
         if last_day is not None:
             rows = rows.where(F.col(_DAY) <= last_day)
-        return rows.select(table.columns)
+        return table.conform(rows)
 
     def read_days(self, table: Table, days: Sequence[date]) -> DataFrame:
-        return self._scan(table).where(F.col(_DAY).isin(list(days))).select(table.columns)
+        return table.conform(self._scan(table).where(F.col(_DAY).isin(list(days))))
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Replace the table, schema included, by rows that do not derive from it."""
@@ -108,10 +115,8 @@ class Warehouse:
         if table.day_of and days is None and self.exists(table):
             rows = materialize(table.conform(rows))
             days = distinct_days(rows, table.day_of)
-        rows = table.conform(rows)
-        self.rewrite(
-            table, lambda stored: stored.join(rows, list(on or table.key), "left_anti").unionByName(rows), days
-        )
+        rows, key = table.conform(rows), list(on or table.key)
+        self.rewrite(table, lambda stored: stored.join(rows, key, "left_anti").unionByName(rows), days)
 
     def rewrite(
         self, table: Table, change: Callable[[DataFrame], DataFrame], days: Sequence[date] | None = None
@@ -128,12 +133,12 @@ class Warehouse:
         if not any(self.exists(table, day) for day in days or [None]):
             self.overwrite_partitions(table, rows)
             return
-        staging = f"{self.folder}/_staging/{table.name}-{uuid.uuid4().hex}"
-        table.conform(rows).write.parquet(staging)
-        note = {"staging": staging, "days": days and [day.isoformat() for day in days]}
+        own_copy = f"{table.name}-{uuid.uuid4().hex}"
+        table.conform(rows).write.parquet(self._staging(own_copy))
+        note = {"copy": own_copy, "days": days and [day.isoformat() for day in days]}
         self._note(table).write_text(json.dumps(note))
         self.recover(table)
-        FilePath(self.spark, staging).remove_folder()
+        FilePath(self.spark, self._staging(own_copy)).remove_folder()
 
     def recover(self, table: Table) -> None:
         """Publish the table's staged rewrite, if it has one. Every write starts with this."""
@@ -142,7 +147,7 @@ class Warehouse:
         note = self._unpublished(table)
         if not note:
             return
-        staged = self.spark.read.schema(table.schema).parquet(note["staging"])
+        staged = self.spark.read.schema(table.schema).parquet(self._staging(note["copy"]))
         self._writer(table, staged, "overwrite", "dynamic" if note["days"] else "static").parquet(self.path(table))
         if note["days"]:
             emptied = set(map(date.fromisoformat, note["days"])) - set(distinct_days(staged, table.day_of))
@@ -150,8 +155,11 @@ class Warehouse:
                 staged.limit(0).write.mode("overwrite").parquet(self.path(table, day))
         self._note(table).write_text("")
 
+    def _staging(self, name: str) -> str:
+        return f"{self.folder}/_staging/{name}"
+
     def _note(self, table: Table) -> FilePath:
-        return FilePath(self.spark, f"{self.folder}/_staging/{table.name}.json")
+        return FilePath(self.spark, self._staging(f"{table.name}.json"))
 
     def _unpublished(self, table: Table) -> dict:
         note = self._note(table)
@@ -159,7 +167,7 @@ class Warehouse:
 
     def _scan(self, table: Table) -> DataFrame:
         if table in self._supplied:
-            return _with_day(table, table.conform(self._supplied[table]))
+            return _with_day(table, self._supplied[table])
         if not self.exists(table):
             return _with_day(table, table.of_rows(self.spark, []))
         return self.spark.read.schema(table.ddl + (f", {_DAY} date" if table.day_of else "")).parquet(self.path(table))

@@ -10,6 +10,9 @@ from morrowatt.session import session_builder, tuned
 from morrowatt.sources.warehouse import Warehouse
 from tests.awkward_snapshot import write_awkward_snapshot
 
+# Thousands of tiny jobs gain nothing from the optimising compiler or from concurrent garbage collection.
+SHORT_LIVED_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -18,6 +21,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         session_builder("morrowatt-tests")
         .master("local[*]")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", SHORT_LIVED_JVM)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Europe/Madrid")
         .config("spark.ui.showConsoleProgress", "false")

@@ -64,6 +64,19 @@ def test_a_log_without_scoring_time_is_rebuilt_once(spark, forecasted):
     assert forecasted.read(tables.PROFILE_METRICS).isEmpty()
 
 
+def test_a_log_with_any_scoring_time_is_kept(spark, forecasted):
+    row = frame(spark, INFERENCE_LOG, [{"location_id": 2, "scored_at": NOW}])
+    for layout in (row.drop("scored_at"), row, row.drop("scored_at")):
+        layout.write.mode("append").parquet(forecasted.path(INFERENCE_LOG))
+    monitor.discard_legacy_log(forecasted)
+    assert forecasted.read(INFERENCE_LOG).count() == 3
+
+
+def test_a_first_append_that_died_before_writing_a_file_can_be_run_again(forecasted):
+    Path(forecasted.path(INFERENCE_LOG), "_temporary").mkdir(parents=True)
+    assert monitor.log_actuals(forecasted, NOW).count() == 60
+
+
 def test_a_failing_profile_only_warns(forecasted, caplog):
     with mock.patch.object(drift, "window_drift", side_effect=RuntimeError), caplog.at_level(logging.WARNING):
         monitor.run_monitor(forecasted, NOW)

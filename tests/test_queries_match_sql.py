@@ -18,6 +18,7 @@ from morrowatt.queries import (
     registry,
     registry_sql,
 )
+from morrowatt.session import concurrently
 from tests.support import assert_same_rows, sql_result
 
 STATEMENTS = {
@@ -76,8 +77,11 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("query", STATEMENTS)
-def test_query_matches_its_statement(spark, query, data_dir):
-    assert_same_rows(query(spark, data_dir), sql_result(STATEMENTS[query], data_dir))
+def test_query_matches_its_statement(spark, query, sample_dir, awkward_dir):
+    def compare(folder):
+        assert_same_rows(query(spark, folder), sql_result(STATEMENTS[query], folder))
+
+    concurrently(spark, [lambda: compare(sample_dir), lambda: compare(awkward_dir)])
 
 
 def test_training_gate_matches_its_statement_and_reports_each_failure(spark, data_dir):
