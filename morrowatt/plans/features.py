@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from morrowatt.functions.times import DAY, last_hour
+from morrowatt.functions.times import DAY, days_between, last_hour, midnight, utc_date
 from morrowatt.operators import cleaning, features
 from morrowatt.operators.features import Features
 from morrowatt.operators.joins import of_locations
@@ -21,6 +22,11 @@ from morrowatt.sources.warehouse import Warehouse, distinct_days
 # Summing in another order moves a mean in its last digits, which is no reason to rewrite a day.
 _FLOATING_POINT_NOISE = 1e-10
 
+_SILVER_SOURCES = {
+    tables.SILVER_DEMAND: (tables.BRONZE_DEMAND, cleaning.latest_demand),
+    tables.SILVER_WEATHER: (tables.BRONZE_WEATHER, cleaning.regional_weather),
+}
+
 
 def read_features(
     warehouse: Warehouse, settings: Settings = DEFAULTS, first_day: date | None = None, last_day: date | None = None
@@ -30,12 +36,19 @@ def read_features(
     return Features(rows.drop("first_written"), warehouse.read(tables.FEATURE_GRIDS))
 
 
-def refresh_silver_demand(warehouse: Warehouse, only: DataFrame | None = None) -> None:
-    _overwrite(warehouse, tables.SILVER_DEMAND, cleaning.latest_demand(warehouse.read(tables.BRONZE_DEMAND)), only)
-
-
-def refresh_silver_weather(warehouse: Warehouse, only: DataFrame | None = None) -> None:
-    _overwrite(warehouse, tables.SILVER_WEATHER, cleaning.regional_weather(warehouse.read(tables.BRONZE_WEATHER)), only)
+def refresh_silver(
+    warehouse: Warehouse, table: Table, only: DataFrame | None = None, days: Sequence[date] | None = None
+) -> None:
+    """Overwrite a silver table from bronze, or just its rows of ``only`` some locations and ``days``."""
+    bronze, clean = _SILVER_SOURCES[table]
+    rows = clean(warehouse.read(bronze) if days is None else warehouse.read_days(bronze, days))
+    rows = table.conform(of_locations(rows, only))
+    if only is not None:
+        warehouse.rewrite(table, lambda stored: stored.join(only, "location_id", "left_anti").unionByName(rows), days)
+    elif days is not None:
+        warehouse.rewrite(table, lambda _: rows, days)
+    else:
+        warehouse.overwrite(table, rows)
 
 
 def create_features(
@@ -48,21 +61,27 @@ def create_features(
 
 
 def refresh_features(
-    warehouse: Warehouse, today: date, settings: Settings = DEFAULTS, only: DataFrame | None = None
+    warehouse: Warehouse,
+    today: date,
+    settings: Settings = DEFAULTS,
+    only: DataFrame | None = None,
+    revise_days: int | None = None,
 ) -> None:
     """Rebuild silver, and merge every hour through the end of tomorrow into the feature table.
 
     All hours are recomputed, since a late row may correct any of them, but only days with a new or changed row are
     rewritten. The changes go to the change table first: a stop in between cannot lose them, and a rerun replaces them.
-    With ``only``, the rows of all other locations stay as they are.
+    With ``only``, the rows of all other locations stay as they are; with ``revise_days``, so do those of older days.
     """
     table, names = tables.feature_table(settings.features), settings.features.columns
     warehouse.recover(table)
     if not warehouse.exists(table):
         create_features(warehouse, today, settings, only)
         return
-    fresh = _fresh_features(warehouse, today, settings, only)
-    changed = materialize(features.changed_rows(fresh.rows, warehouse.read(table), names, _FLOATING_POINT_NOISE))
+    first_day = None if revise_days is None else _first_day_to_rebuild(warehouse, today, revise_days, only)
+    fresh = _fresh_features(warehouse, today, settings, only, first_day)
+    stored = warehouse.read(table, first_day and first_day - DAY)
+    changed = materialize(features.changed_rows(fresh.rows, stored, names, _FLOATING_POINT_NOISE))
     changes = features.describe_changes(changed, names).withColumn("refreshed_on", F.lit(today))
     merged = changed.withColumn("first_written", F.coalesce("before.first_written", F.lit(today)))
     warehouse.upsert(tables.feature_change_table(settings.features), changes, days=[today])
@@ -70,22 +89,26 @@ def refresh_features(
     warehouse.upsert(tables.FEATURE_GRIDS, fresh.grids)
 
 
-def _fresh_features(warehouse: Warehouse, today: date, settings: Settings, only: DataFrame | None) -> Features:
-    refreshes = (refresh_silver_demand, refresh_silver_weather)
-    concurrently(warehouse.spark, [partial(refresh, warehouse, only) for refresh in refreshes])
+def _fresh_features(
+    warehouse: Warehouse, today: date, settings: Settings, only: DataFrame | None, first_day: date | None = None
+) -> Features:
+    days = first_day and days_between(first_day, today + DAY)
+    concurrently(warehouse.spark, [partial(refresh_silver, warehouse, table, only, days) for table in _SILVER_SOURCES])
     return features.build_features(
         of_locations(warehouse.read(tables.SILVER_DEMAND), only),
-        warehouse.read(tables.SILVER_WEATHER),
+        warehouse.read(tables.SILVER_WEATHER, first_day and first_day - DAY),
         warehouse.read(tables.LOCATIONS),
         warehouse.read(tables.HOLIDAYS),
         last_hour(today + DAY),
         settings.features,
+        since=first_day and midnight(first_day),
     )
 
 
-def _overwrite(warehouse: Warehouse, table: Table, rows: DataFrame, only: DataFrame | None) -> None:
-    if only is None:
-        warehouse.overwrite(table, rows)
-        return
-    rows = table.conform(of_locations(rows, only))
-    warehouse.rewrite(table, lambda stored: stored.join(only, "location_id", "left_anti").unionByName(rows))
+def _first_day_to_rebuild(warehouse: Warehouse, today: date, revise_days: int, only: DataFrame | None) -> date:
+    """The first day to revise, or an earlier one whose demand a new or long-failing location has never had built."""
+    delivered = warehouse.read(tables.BRONZE_DEMAND).select("location_id", utc_date("ts").alias("day")).distinct()
+    built = warehouse.read(tables.FEATURE_GRIDS).groupBy("location_id").agg(F.max(utc_date("last_ts")).alias("horizon"))
+    unbuilt = of_locations(delivered, only).join(built, "location_id", "left")
+    unbuilt = unbuilt.where("horizon IS NULL OR day >= horizon")
+    return unbuilt.agg(F.least(F.min("day"), F.lit(today - (revise_days - 1) * DAY))).first()[0]

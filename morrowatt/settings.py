@@ -127,6 +127,17 @@ class MonitoringSettings:
     consecutive_days: int = 3
 
 
+@dataclass(frozen=True)
+class DailySettings:
+    """By default the daily run rebuilds silver and features from all of bronze.
+
+    With ``revise_days`` it rebuilds only that many days, and any that a location missed, so that its cost no longer
+    grows with history. Corrections to older days then wait for the next training run.
+    """
+
+    revise_days: int | None = None
+
+
 @dataclass(frozen=True)
 class Settings:
     features: FeatureSettings = FeatureSettings()
@@ -134,6 +145,12 @@ class Settings:
     training: TrainingSettings = TrainingSettings()
     search: SearchSettings = SearchSettings()
     monitoring: MonitoringSettings = MonitoringSettings()
+    daily: DailySettings = DailySettings()
+
+    def __post_init__(self) -> None:
+        days, lookback = self.daily.revise_days, self.features.lookback_hours
+        if days is not None and days * 24 < lookback:
+            raise ValueError(f"revise_days must cover the {lookback} hours that features look back.")
 
     @classmethod
     def from_toml(cls, path: str) -> Settings:

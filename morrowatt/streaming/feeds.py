@@ -68,7 +68,7 @@ def maintain_silver_weather(bronze: DataFrame, warehouse: Warehouse) -> DataStre
 def maintain_quality_counters(
     bronze: DataFrame, warehouse: Warehouse, settings: Settings = DEFAULTS
 ) -> DataStreamWriter:
-    """Judge each location's day by the gate's demand rules while its rows arrive."""
+    """Check each location's day against the gate's demand rules while its rows arrive."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         counts = quality.reading_counters(batch, settings.quality)

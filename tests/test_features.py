@@ -1,5 +1,6 @@
 import random
 from datetime import date
+from pathlib import Path
 from statistics import fmean
 
 import pytest
@@ -14,7 +15,19 @@ from morrowatt.settings import DEFAULTS, FeatureSettings
 from morrowatt.sources import tables
 from morrowatt.sources.holidays import spanish_holidays
 from morrowatt.sources.warehouse import Warehouse
-from tests.support import HOUR, assert_same_rows, at, by, demand_rows, frame, hours_from, stopped_at, values, wave
+from tests.support import (
+    HOUR,
+    assert_same_rows,
+    at,
+    by,
+    demand_rows,
+    frame,
+    hours_from,
+    stopped_at,
+    values,
+    wave,
+    weather_rows,
+)
 
 CHANGES = tables.feature_change_table(DEFAULTS.features)
 
@@ -109,3 +122,27 @@ def test_a_stopped_refresh_merges_a_late_correction_and_records_it_once(spark, w
         assert stored[at("2018-01-02 05:00")].lag_24h is None
         assert changes[at("2018-01-02 05:00")].changed_features == "lag_24h"
         assert sum(row.change_type == "insert" for row in changes.values()) == 24
+
+
+def test_revising_recent_days_equals_a_full_refresh_and_leaves_older_days_alone(spark, tmp_path):
+    """One location is up to date, one was last built two weeks ago, and one is new."""
+    spans = {1: hours_from("2018-01-01 00:30", 480), 2: hours_from("2018-01-01", 480), 3: hours_from("2018-01-09", 288)}
+    feeds = {tables.BRONZE_DEMAND: demand_rows, tables.BRONZE_WEATHER: weather_rows}
+
+    def refreshed(environment, today, keys, revise_days=None):
+        arrived = {key: [ts for ts in spans[key] if ts.date() <= today] for key in keys}
+        bronze = {table: [row for key in keys for row in rows(key, arrived[key])] for table, rows in feeds.items()}
+        supplied = {table: frame(spark, table, rows) for table, rows in bronze.items()}
+        warehouse = Warehouse(spark, str(tmp_path), environment, supplied)
+        only = frame(spark, tables.LOCATIONS, [{"location_id": key} for key in keys])
+        refresh_features(warehouse, today, only=only, revise_days=revise_days)
+        return warehouse
+
+    refreshed("dev", date(2018, 1, 5), [2])
+    old_day = Path(refreshed("dev", date(2018, 1, 19), [1]).path(tables.SILVER_WEATHER, date(2018, 1, 5)))
+    files = sorted(old_day.iterdir())
+    revised = refreshed("dev", date(2018, 1, 20), spans, revise_days=8)
+    full = refreshed("uat", date(2018, 1, 20), spans)
+    for table in (tables.SILVER_DEMAND, tables.SILVER_WEATHER, FEATURES, tables.FEATURE_GRIDS):
+        assert_same_rows(revised.read(table).drop("first_written"), full.read(table).drop("first_written"))
+    assert sorted(old_day.iterdir()) == files
