@@ -150,8 +150,8 @@ class Warehouse:
         staged = self.spark.read.schema(table.schema).parquet(self._staging(note["copy"]))
         self._writer(table, staged, "overwrite", "dynamic" if note["days"] else "static").parquet(self.path(table))
         if note["days"]:
-            emptied = set(map(date.fromisoformat, note["days"])) - set(distinct_days(staged, table.day_of))
-            for day in emptied:
+            without_rows = set(map(date.fromisoformat, note["days"])) - set(distinct_days(staged, table.day_of))
+            for day in (day for day in without_rows if self.exists(table, day)):
                 staged.limit(0).write.mode("overwrite").parquet(self.path(table, day))
         self._note(table).write_text("")
 
