@@ -6,36 +6,22 @@ as long as the longest look-back, and windows run per span: no task ever holds a
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
-from operator import add, or_
+from operator import add
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from morrowatt.functions.times import (
-    HOUR,
-    HOURS_PER_DAY,
-    ISSUE_HOUR,
-    day_start,
-    hours,
-    issue_time,
-    step_at_or_before,
-    timestamp,
-)
+from morrowatt.functions.times import HOUR, HOURS_PER_DAY, step_at_or_before, timestamp
 from morrowatt.operators.calendar import locales, with_calendar
-from morrowatt.operators.cleaning import latest_demand, regional_weather
 from morrowatt.operators.joins import salted_join, shuffled
 from morrowatt.operators.timegrid import grid_spans, hourly_grids, hourly_spine
 from morrowatt.settings import FeatureSettings
 
 KEY = ["location_id", "ts"]
 
-# Values further apart than this count as different in change and restatement reports.
-REPORTED_DIFFERENCE = 1e-6
-
 
 class Features(NamedTuple):
     """Feature ``rows``, and the gapless hourly ``grids`` that they lie on, each from ``first_ts`` to ``last_ts``.
@@ -61,9 +47,8 @@ def build_features(
     With ``since``, only the rows in force from that time on are built, from just the readings that can affect them.
     """
     grids = hourly_grids(demand, through)
-    measured = _features_of_grids(
-        grids.join(locales(locations), "location_id", "left"), demand, weather, settings, since
-    )
+    located = grids.join(locales(locations), "location_id", "left")
+    measured = _features_of_grids(located, demand, weather, settings, since)
     rows = with_calendar(measured, holidays, "ts", settings.default_time_zone)
     return Features(rows.select(*KEY, *settings.columns), grids)
 
@@ -81,7 +66,7 @@ def demand_features(demand: DataFrame, through: datetime, settings: FeatureSetti
 
 def demand_features_of_spans(spans: DataFrame, demand: DataFrame, settings: FeatureSettings) -> DataFrame:
     """Lags and rolling means for the hours of the given spans, which must not overlap within a location."""
-    return _look_back(densify(spans, demand, settings.lookback_hours), settings).select(*KEY, *settings.demand_columns)
+    return look_back(densify(spans, demand, settings.lookback_hours), settings).select(*KEY, *settings.demand_columns)
 
 
 def densify(spans: DataFrame, demand: DataFrame, lead_in_hours: int = 0) -> DataFrame:
@@ -97,10 +82,10 @@ def _features_of_grids(
         demand = demand.where(F.col("ts") > timestamp(since - (settings.lookback_hours + 1) * HOUR))
         weather = weather.where(F.col("ts") > timestamp(since - HOUR))
     dense = densify(grid_spans(grids, since), demand, settings.lookback_hours)
-    return _look_back(dense.join(shuffled(weather.select(*KEY, *settings.weather_columns)), KEY, "left"), settings)
+    return look_back(dense.join(shuffled(weather.select(*KEY, *settings.weather_columns)), KEY, "left"), settings)
 
 
-def _look_back(dense: DataFrame, settings: FeatureSettings) -> DataFrame:
+def look_back(dense: DataFrame, settings: FeatureSettings) -> DataFrame:
     """Window over gapless rows of ``demand_mw`` per location and ``span_start``, then drop each span's lead-in.
 
     Spark adds up a sliding frame afresh for every row. So only a frame of one day slides, and longer windows add its
@@ -148,75 +133,3 @@ def with_feature_row(timed: DataFrame, rows: DataFrame) -> DataFrame:
 def lookup_features(keys: DataFrame, features: Features, spread_by: str = "ts") -> DataFrame:
     """Give each key the whole feature row in force at its ``ts``, however old; all null if there is none."""
     return with_feature_row(with_feature_time(keys, features.grids, spread_by), features.rows)
-
-
-def differs(left: Column, right: Column, tolerance: float) -> Column:
-    """True if exactly one side is null, or the two are more than ``tolerance`` apart."""
-    return ~left.eqNullSafe(right) & F.coalesce(F.abs(left - right) > tolerance, F.lit(True))
-
-
-def changed_rows(new: DataFrame, old: DataFrame, names: Sequence[str], tolerance: float) -> DataFrame:
-    """The rows of ``new`` that ``old`` lacks or holds with other values, with its row as the struct ``before``."""
-    before = old.select(*KEY, F.struct(*(name for name in old.columns if name not in KEY)).alias("before"))
-    changed = reduce(or_, (differs(F.col(name), F.col("before")[name], tolerance) for name in names))
-    return new.join(shuffled(before), KEY, "left").where(F.col("before").isNull() | changed)
-
-
-def describe_changes(changed: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Label ``changed_rows`` as inserts or updates, name what changed, and drop updates too slight to report."""
-    is_insert = F.col("before").isNull()
-    different = [
-        F.when(differs(F.col(name), F.col("before")[name], REPORTED_DIFFERENCE), name) for name in sorted(names)
-    ]
-    return changed.withColumns(
-        {
-            "change_type": F.when(is_insert, "insert").otherwise("update"),
-            "changed_features": F.when(is_insert, "").otherwise(F.concat_ws(",", *different)),
-        }
-    ).where(is_insert | (F.col("changed_features") != ""))
-
-
-def features_as_known(
-    bronze_demand: DataFrame, bronze_weather: DataFrame, through: datetime, settings: FeatureSettings
-) -> DataFrame:
-    """Each hour's measured features from only the rows that had arrived when its day's forecast was issued.
-
-    ``restated`` marks the hours whose features have changed since: there, a backtest on today's table knows more than
-    the live forecast did.
-    """
-    final = {name: f"final_{name}" for name in settings.measured_columns}
-    in_time = F.col("ingested_at") < issue_time(F.col("ts"))
-    both_readings = {final[name]: F.col(name) for name in settings.weather_columns}
-    both_readings |= {name: F.when(in_time, F.col(name)) for name in settings.weather_columns}
-    weather = regional_weather(bronze_weather.withColumns(both_readings), list(both_readings))
-    final_demand = demand_features(latest_demand(bronze_demand), through, settings).withColumnsRenamed(final)
-    restated = reduce(or_, (differs(F.col(name), F.col(final[name]), REPORTED_DIFFERENCE) for name in final))
-    return (
-        _look_back(_demand_by_issue_day(bronze_demand, through, settings.lookback_hours), settings)
-        .join(shuffled(final_demand), KEY)
-        .join(shuffled(weather), KEY, "left")
-        .select(*KEY, *final, restated.alias("restated"))
-    )
-
-
-def _demand_by_issue_day(bronze: DataFrame, through: datetime, lookback_hours: int) -> DataFrame:
-    """Gapless one-day spans with their lead-in, each holding demand as it was known on that day's morning."""
-    own_day = F.col("ts").cast("date")
-    last_day = F.least(F.col("ts") + hours(lookback_hours), timestamp(through)).cast("date")
-    known_from = F.greatest(own_day, F.date_add((F.col("ingested_at") - hours(ISSUE_HOUR)).cast("date"), 1))
-    # However often an hour is delivered, it keeps at most one version for each day that looks back at it.
-    versions = (
-        bronze.withColumn("known_from", known_from)
-        .where(F.col("known_from") <= last_day)
-        .groupBy(*KEY, "known_from")
-        .agg(F.max("ingest_id").alias("ingest_id"), F.max_by("demand_mw", "ingest_id").alias("demand_mw"))
-        .groupBy(*KEY)
-        .agg(F.collect_list(F.struct("ingest_id", "known_from", "demand_mw")).alias("versions"))
-    )
-    known = F.array_max(F.filter("versions", lambda version: version["known_from"] <= F.col("issue_day")))
-    return (
-        hourly_spine(grid_spans(hourly_grids(bronze, through)))
-        .join(shuffled(versions), KEY, "left")
-        .withColumn("issue_day", F.explode(F.sequence(own_day, last_day)))
-        .select(*KEY, day_start(F.col("issue_day")).alias("span_start"), known["demand_mw"].alias("demand_mw"))
-    )

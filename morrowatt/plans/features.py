@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from morrowatt.functions.times import DAY, days_between, last_hour, midnight, utc_date
-from morrowatt.operators import cleaning, features
-from morrowatt.operators.features import Features
+from morrowatt.operators import cleaning
+from morrowatt.operators.features import Features, build_features
 from morrowatt.operators.joins import of_locations
+from morrowatt.operators.revisions import changed_rows, describe_changes
 from morrowatt.session import concurrently, materialize
 from morrowatt.settings import DEFAULTS, Settings
 from morrowatt.sources import tables
@@ -81,8 +82,8 @@ def refresh_features(
     first_day = None if revise_days is None else _first_day_to_rebuild(warehouse, today, revise_days, only)
     fresh = _fresh_features(warehouse, today, settings, only, first_day)
     stored = warehouse.read(table, first_day and first_day - DAY)
-    changed = materialize(features.changed_rows(fresh.rows, stored, names, _FLOATING_POINT_NOISE))
-    changes = features.describe_changes(changed, names).withColumn("refreshed_on", F.lit(today))
+    changed = materialize(changed_rows(fresh.rows, stored, names, _FLOATING_POINT_NOISE))
+    changes = describe_changes(changed, names).withColumn("refreshed_on", F.lit(today))
     merged = changed.withColumn("first_written", F.coalesce("before.first_written", F.lit(today)))
     warehouse.upsert(tables.feature_change_table(settings.features), changes, days=[today])
     warehouse.upsert(table, merged, days=distinct_days(changed, "ts"))
@@ -94,7 +95,7 @@ def _fresh_features(
 ) -> Features:
     days = first_day and days_between(first_day, today + DAY)
     concurrently(warehouse.spark, [partial(refresh_silver, warehouse, table, only, days) for table in _SILVER_SOURCES])
-    return features.build_features(
+    return build_features(
         of_locations(warehouse.read(tables.SILVER_DEMAND), only),
         warehouse.read(tables.SILVER_WEATHER, first_day and first_day - DAY),
         warehouse.read(tables.LOCATIONS),

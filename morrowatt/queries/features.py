@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from morrowatt.functions.times import DAY, last_hour
-from morrowatt.operators import drift, features, labels
+from morrowatt.operators import drift, features, labels, revisions
 from morrowatt.plans.features import create_features
 from morrowatt.queries.snapshot import TODAY, Snapshot
 from morrowatt.settings import DEFAULTS, FeatureSettings, Settings
@@ -34,7 +34,7 @@ def features_as_known(spark: SparkSession, data_dir: str, today: date = TODAY) -
     """Features as they stood when each forecast was issued, flagged where late rows have changed them since."""
     data = Snapshot(spark, data_dir)
     feeds = data.read(BRONZE_DEMAND), data.read(BRONZE_WEATHER)
-    return features.features_as_known(*feeds, last_hour(today + DAY), DEFAULTS.features)
+    return revisions.features_as_known(*feeds, last_hour(today + DAY), DEFAULTS.features)
 
 
 def feature_drift(spark: SparkSession, data_dir: str, today: date = TODAY, recent_days: int = 14) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from morrowatt.sources.tables import Table
+from morrowatt.sources.warehouse import Warehouse
 
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
@@ -39,6 +40,11 @@ def frame(spark: SparkSession, table: Table, rows: list[dict]) -> DataFrame:
     return table.conform(spark.createDataFrame(arrow_rows(table, rows), table.schema))
 
 
+def fill(warehouse: Warehouse, contents: dict[Table, list[dict]]) -> None:
+    for table, rows in contents.items():
+        warehouse.overwrite(table, frame(warehouse.spark, table, rows))
+
+
 def write_csv(path: Path, header: list[str], rows: list[list]) -> str:
     path.parent.mkdir(exist_ok=True)
     with path.open("w", newline="", encoding="utf-8") as file:

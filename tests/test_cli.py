@@ -1,9 +1,21 @@
 import pytest
 
 from morrowatt.cli import main
-from morrowatt.sources.tables import FORECASTS, MODEL_VERSIONS
+from morrowatt.sources import tables
 from morrowatt.sources.warehouse import Warehouse
-from tests.support import by, hours_from, values, wave, write_csv
+from morrowatt.streaming.tables import ACCURACY_WINDOWS
+from tests.support import (
+    alias_events,
+    by,
+    constant_model,
+    demand_rows,
+    fill,
+    hours_from,
+    values,
+    wave,
+    weather_rows,
+    write_csv,
+)
 
 SETTINGS = """
 [training]
@@ -40,11 +52,36 @@ def test_one_grid_area_goes_from_its_files_to_a_daily_forecast(spark, tmp_path):
     assert run("daily") == 1, "the history has no further day"
 
     warehouse = Warehouse(spark, str(tmp_path), "uat")
-    assert values(warehouse.read(MODEL_VERSIONS), "tags.git_sha") == ["abc123"]
-    forecast = by(warehouse.read(FORECASTS), "target_hour", "predicted_mw")
+    assert values(warehouse.read(tables.MODEL_VERSIONS), "tags.git_sha") == ["abc123"]
+    forecast = by(warehouse.read(tables.FORECASTS), "target_hour", "predicted_mw")
     assert forecast == pytest.approx({ts: wave(ts) for ts in times[-24:]}, rel=0.05)
 
 
 def test_an_unknown_environment_is_rejected_before_spark_starts():
     with pytest.raises(SystemExit):
         main(["daily", "--root", "anywhere", "--env", "staging"])
+
+
+def test_the_steps_can_be_run_one_by_one(spark, tmp_path):
+    warehouse, times = Warehouse(spark, str(tmp_path), "dev"), hours_from("2018-01-01", 72)
+    contents = {
+        tables.LOCATIONS: [{"location_id": 1}],
+        tables.SOURCE_DEMAND: demand_rows(1, times),
+        tables.SOURCE_WEATHER: weather_rows(1, times[:24], "A") + weather_rows(1, times[24:]),
+        tables.MODEL_VERSIONS: [constant_model(1, "1", 40_000.0), constant_model(1, "2", 28_000.0)],
+        tables.MODEL_ALIASES: alias_events((1, "champion", "1"), (1, "challenger", "2")),
+    }
+    fill(warehouse, contents)
+
+    def run(command):
+        return main([*command.split(), "--root", str(tmp_path), "--env", "dev"])
+
+    assert [run(command) for command in ("backfill --start-day 2018-01-02", "load", "features")] == [0, 0, 0]
+    assert [run("gate"), run("gate --window-days 1")] == [1, 0]
+    for command in ("reissue --first-day 2018-01-02 --last-day 2018-01-02", "monitor --relog", "promote", "forecast"):
+        assert run(command) == 0
+    assert values(warehouse.read(tables.DAILY_METRICS), "hours", "model_version") == [(24, "1")]
+    assert values(warehouse.read(tables.FORECASTS), "model_version") == ["1"] * 24 + ["2"] * 24
+
+    assert run(f"stream accuracy {warehouse.path(tables.INFERENCE_LOG)}") == 0
+    assert values(warehouse.read(ACCURACY_WINDOWS), "row_count") == [24, 24]
