@@ -50,25 +50,6 @@ class Tree(NamedTuple):
     leaf_values: np.ndarray
 
 
-def fit_best(
-    features: dict[str, np.ndarray], label: np.ndarray, weight: np.ndarray, fit_count: int, trials: list[BoostParams]
-) -> tuple[list[list[dict]], list[float | None]]:
-    """Validate each trial on the rows after the first ``fit_count``, then refit the best on all rows.
-
-    Returns the refitted trees and every trial's validation error. Without validation rows, the first trial is fitted.
-    """
-    params, errors = trials[0], []
-    if fit_count < len(label):
-        splits = candidate_splits(features, fit_count)
-        fits = [boost(splits, label, weight, fit_count, trial) for trial in trials]
-        errors = [error for _, error in fits]
-        best = int(np.argmin([np.inf if error is None else error for error in errors]))
-        params = trials[best]._replace(n_estimators=len(fits[best][0]))
-    splits = candidate_splits(features, len(label))
-    trees, _ = boost(splits, label, weight, len(label), params)
-    return [registry_nodes(tree, splits) for tree in trees], errors
-
-
 def candidate_splits(features: dict[str, np.ndarray], fit_count: int) -> Splits:
     """Quantile thresholds of the first ``fit_count`` rows. If some of those lack a value, both sides are tried."""
     cells, column, rules = [], [], []

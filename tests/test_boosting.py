@@ -3,11 +3,17 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from morrowatt.models.boosting import BoostParams, boost, candidate_splits, fit_best, registry_nodes
+from morrowatt.models.boosting import BoostParams, boost, candidate_splits, registry_nodes
 
 PARAMS = BoostParams(n_estimators=120, num_leaves=16, learning_rate=0.1, min_child_samples=5)
 
 
+def fit(features, label, params, weight=None):
+    splits = candidate_splits(features, len(label))
+    trees, _ = boost(splits, label, np.ones(len(label)) if weight is None else weight, len(label), params)
+    return [registry_nodes(tree, splits) for tree in trees]
+
+
 def leaf_reached(nodes, row):
     position = 0
     while "feature" in (node := nodes[position]):
@@ -38,21 +44,14 @@ def daily_cycle(count=720):
 def test_a_few_thousandfold_readings_do_not_spoil_the_model():
     features, demand = daily_cycle()
     spoiled = np.where(np.arange(720) % 97 == 0, 1000 * demand, demand)
-    trees, _ = fit_best(features, spoiled, np.ones(720), 720, [PARAMS])
-    assert mape(predict(trees, features), demand) < 0.5
-
-
-def test_the_trial_with_the_lowest_validation_error_is_refitted():
-    features, demand = daily_cycle()
-    trees, errors = fit_best(features, demand, np.ones(720), 480, [PARAMS._replace(n_estimators=2), PARAMS])
-    assert errors[1] < errors[0]
+    trees = fit(features, spoiled, PARAMS)
     assert mape(predict(trees, features), demand) < 0.5
 
 
 def test_a_missing_value_can_carry_information():
     x = np.tile([1.0, 2.0, 3.0, np.nan], 30)
     demand = np.where(np.isnan(x), 40_000.0, 20_000.0 + 100 * x)
-    trees, _ = fit_best({"x": x}, demand, np.ones(120), 120, [PARAMS._replace(n_estimators=400)])
+    trees = fit({"x": x}, demand, PARAMS._replace(n_estimators=400))
     assert predict(trees, {"x": x[:4]}) == pytest.approx(demand[:4], rel=0.01)
 
 
@@ -65,7 +64,7 @@ def test_a_stump_takes_the_split_that_brute_force_finds():
         left = features[split[0]] <= split[1]
         return sum(np.cov(label[side], fweights=weight[side], ddof=0) * weight[side].sum() for side in (left, ~left))
 
-    [[root, *_]], _ = fit_best(features, label, weight, 300, [BoostParams(1, 2, 1.0, 1)])
+    [[root, *_]] = fit(features, label, BoostParams(1, 2, 1.0, 1), weight)
     assert (root["feature"], root["threshold"]) == min(((n, t) for n in features for t in range(5)), key=squared_error)
 
 
