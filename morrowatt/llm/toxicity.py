@@ -1,6 +1,6 @@
 """Toxicity from a weighted lexicon, which is learnt from labels and may be added to by hand.
 
-Words and word stems that occur almost only in toxic documents enter the lexicon. A text's matched weight, set against
+Words and word stems that occur mostly in toxic documents enter the lexicon. A text's matched weight, set against
 its length, is turned into a probability by a logistic curve. That curve is fitted on matches from lexicons that have
 not seen the document in question, since a lexicon looks flawless on the documents that it was learnt from.
 """
@@ -8,6 +8,7 @@ not seen the document in question, since a lexicon looks flawless on the documen
 from __future__ import annotations
 
 import math
+import typing
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -36,11 +37,11 @@ EXCEPTIONS = (
     "trash can",
 )
 FOLDS = 5
-STEM_LENGTHS = range(4, 9)
-# A term needs this many toxic documents, this share of toxic ones, and this log likelihood ratio against chance.
-MIN_TOXIC_DOCS, MIN_PURITY, MIN_SURPRISE = 3, 0.8, 6.0
-# A term's weight is its purity after adding this many clean documents.
-DOUBT_DOCS = 4
+STEM_LENGTHS = range(3, 9)
+# A term needs this many toxic uses, this share of toxic ones, and this log likelihood ratio against chance.
+MIN_TOXIC_USES, MIN_PURITY, MIN_SURPRISE = 3, 0.7, 10.0
+# A term's weight is the square of its purity after adding this many clean uses.
+DOUBT_USES = 4
 # Added to every length, so that one word does not decide a very short text.
 LENGTH_PRIOR_WORDS = 20
 SLAB_BYTES = 4 << 20
@@ -102,8 +103,9 @@ def _signals(found: Column) -> dict[str, Column]:
 def _matches(lexicons: list[dict[str, float]], exceptions: Sequence[str], data: Column, lexicon: Column) -> Column:
     """Match each text against the lexicon with the given number."""
 
-    @F.arrow_udf("words long, matches long, weight double, heaviest double", F.ArrowUDFType.SCALAR_ITER)
-    def match(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    # Spark recognises an iterator function only by the aliases in ``typing``.
+    @F.arrow_udf("words long, matches long, weight double, heaviest double")
+    def match(batches: typing.Iterator[typing.Tuple[pa.Array, pa.Array]]) -> typing.Iterator[pa.Array]:
         matchers = [Matcher(weights, exceptions) for weights in lexicons]
         kind = pa.struct({"words": pa.int64(), "matches": pa.int64(), "weight": pa.float64(), "heaviest": pa.float64()})
         for texts, numbers in batches:
@@ -132,26 +134,26 @@ def _learn_lexicons(sample: DataFrame, max_terms: int) -> list[dict[str, float]]
     purity = toxic / (toxic + clean)
     surprise = toxic * F.log(purity / base_rate) + clean * F.log(F.greatest(1 - purity, F.lit(1e-9)) / (1 - base_rate))
     chosen = (
-        per_term.where(F.col("folds")[FOLDS]["toxic"] >= MIN_TOXIC_DOCS)
+        per_term.where(F.col("folds")[FOLDS]["toxic"] >= MIN_TOXIC_USES)
         .select("term", F.inline("folds"))
-        .where((toxic >= MIN_TOXIC_DOCS) & (purity >= max(MIN_PURITY, base_rate)) & (surprise >= MIN_SURPRISE))
+        .where((toxic >= MIN_TOXIC_USES) & (purity >= max(MIN_PURITY, base_rate)) & (surprise >= MIN_SURPRISE))
         .orderBy(surprise.desc(), "term", "lexicon")
         .limit((FOLDS + 1) * max_terms)
     )
     lexicons: list[dict[str, float]] = [{} for _ in range(FOLDS + 1)]
     for row in chosen.collect():
-        lexicons[row.lexicon][row.term] = row.toxic / (row.toxic + row.clean + DOUBT_DOCS)
+        lexicons[row.lexicon][row.term] = (row.toxic / (row.toxic + row.clean + DOUBT_USES)) ** 2
     return lexicons
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and clean documents of each fold a word or stem occurs."""
+    """The toxic and clean uses in each fold. A document uses a word once, and a stem once for each of its words."""
     for slab in slabs(batches, "data", SLAB_BYTES):
         counters = defaultdict(Counter)
         for row in slab.to_pylist():
             words = set(folded_words(row["data"].decode()))
-            stems = {word[:length] + STEM_MARK for length in STEM_LENGTHS for word in words if len(word) >= length}
-            counters[row["fold"], row["label"]].update(words | stems)
+            stems = [word[:length] + STEM_MARK for length in STEM_LENGTHS for word in words if len(word) >= length]
+            counters[row["fold"], row["label"]].update([*words, *stems])
         for (fold, label), counter in counters.items():
             counts, zeros = pa.array(counter.values(), pa.int64()), pa.repeat(0, len(counter))
             yield pa.record_batch(
