@@ -1,23 +1,20 @@
 """Histogram gradient boosting for one location's hourly history, run inside a Spark task.
 
 MLlib spreads one model over the cluster and cannot fit many small ones side by side, which is what this is for. The
-trees come out in the registry's layout, so they are scored in the JVM like any other stored model.
+trees come out in the registry's layout, so they are scored like any other stored model.
 """
 
 from __future__ import annotations
 
+import heapq
 from typing import NamedTuple
 
 import numpy as np
 
-THRESHOLDS_PER_FEATURE = 16
-# Residuals are clipped so that a thousandfold reading pulls like a large miss: at a multiple of their median size, but
-# never below a share of typical demand, or a rare kind of day could not be learnt once the usual ones fit.
-CLIP_AT_MEDIANS = 5.0
-MIN_CLIP_SHARE = 0.05
-# With validation rows, boosting stops once this many trees in a row have lowered their error by less than this share.
-PATIENCE = 10
-MIN_IMPROVEMENT = 0.02
+# The Huber loss clips residuals so that a thousandfold reading pulls like a large miss: at a multiple of their median
+# size, but never below a share of typical demand, or a rare kind of day could not be learnt once the usual ones fit.
+HUBER_MEDIANS = 5.0
+HUBER_MIN_SHARE = 0.05
 
 
 class BoostParams(NamedTuple):
@@ -26,21 +23,17 @@ class BoostParams(NamedTuple):
     learning_rate: float
     min_child_samples: int
 
-    @property
-    def max_depth(self) -> int:
-        """The greatest depth at which a full tree has no more than ``num_leaves`` leaves."""
-        return self.num_leaves.bit_length() - 1
-
 
 class Splits(NamedTuple):
-    """Candidate splits, numbered through columns of rising thresholds.
+    """Candidate splits, numbered through columns of rising thresholds, learnt from the first ``fit_count`` rows.
 
-    Row ``r`` goes left at split ``s`` if ``cells[column[s], r] <= s``; ``rules[s]`` says the same of raw features.
+    Row ``r`` goes left at split ``s`` if ``cells[r, column[s]] <= s``; ``rules[s]`` says the same of raw features.
     """
 
     cells: np.ndarray
     column: np.ndarray
     rules: list[dict]
+    fit_count: int
 
 
 class Tree(NamedTuple):
@@ -50,14 +43,15 @@ class Tree(NamedTuple):
     leaf_values: np.ndarray
 
 
-def candidate_splits(features: dict[str, np.ndarray], fit_count: int) -> Splits:
-    """Quantile thresholds of the first ``fit_count`` rows. If some of those lack a value, both sides are tried."""
+def candidate_splits(features: dict[str, np.ndarray], fit_count: int, max_bins: int) -> Splits:
+    """Every value of a feature, or ``max_bins`` quantiles if it has more. Missing values are tried on both sides."""
     cells, column, rules = [], [], []
     for name, values in features.items():
         missing, seen = np.isnan(values), values[:fit_count][np.isfinite(values[:fit_count])]
         if not seen.size:
             continue
-        edges = np.unique(np.quantile(seen, np.linspace(0, 1, THRESHOLDS_PER_FEATURE + 1), method="lower"))
+        if len(edges := np.unique(seen)) > max_bins:
+            edges = np.unique(np.quantile(seen, np.linspace(0, 1, max_bins + 1)[1:], method="lower"))
         thresholds = [*edges[:-1].tolist(), np.inf]
         typical = int(np.searchsorted(thresholds, np.median(seen)))
         for missing_cell in (0, len(thresholds) - 1) if missing[:fit_count].any() else (typical,):
@@ -67,57 +61,77 @@ def candidate_splits(features: dict[str, np.ndarray], fit_count: int) -> Splits:
                 {"feature": name, "threshold": threshold, "null_left": missing_cell <= cell}
                 for cell, threshold in enumerate(thresholds)
             ]
-    return Splits(np.array(cells), np.array(column), rules)
+    return Splits(np.column_stack(cells), np.array(column), rules, fit_count)
 
 
 def boost(
-    splits: Splits, label: np.ndarray, weight: np.ndarray, fit_count: int, params: BoostParams
+    splits: Splits, label: np.ndarray, weight: np.ndarray, params: BoostParams, loss: str, patience: int
 ) -> tuple[list[Tree], float | None]:
-    """Fit the first ``fit_count`` rows. Any further rows validate: they stop the fit early and give its error."""
+    """Fit the rows that ``splits`` were learnt from. Any further rows validate, and give the error of the result.
+
+    Boosting ends at ``n_estimators``, or once ``patience`` trees in a row have not lowered that error at all.
+    """
+    fit_count = splits.fit_count
     start = float(np.median(label[:fit_count]))
-    predicted, trees, errors = np.full(len(label), start), [], []
+    predicted, trees, best_error, best_size = np.full(len(label), start), [], np.inf, 0
     scored = fit_count + np.flatnonzero((label[fit_count:] != 0) & np.isfinite(label[fit_count:]))
     error_weight = 100 * weight[scored] / np.abs(label[scored]) / max(weight[scored].sum(), 1)
-    while len(trees) < params.n_estimators:
+    while len(trees) < min(params.n_estimators, best_size + patience):
         residual = label[:fit_count] - predicted[:fit_count]
-        typical_miss = np.partition(np.abs(residual), fit_count // 2)[fit_count // 2]
-        limit = max(CLIP_AT_MEDIANS * typical_miss, MIN_CLIP_SHARE * abs(start))
-        tree, leaf_of_row = _grow(splits, residual.clip(-limit, limit), weight[:fit_count], params)
+        if loss == "huber":
+            typical_miss = np.partition(np.abs(residual), fit_count // 2)[fit_count // 2]
+            limit = max(HUBER_MEDIANS * typical_miss, HUBER_MIN_SHARE * abs(start))
+            residual = residual.clip(-limit, limit)
+        tree, leaf_of_row = _grow(splits, np.array([residual * weight[:fit_count], weight[:fit_count]]), params)
         predicted += tree.leaf_values[leaf_of_row]
         trees.append(tree if trees else Tree(tree.steps, tree.leaf_values + start))
-        if scored.size:
-            errors.append(float((error_weight * np.abs(predicted[scored] - label[scored])).sum()))
-        if len(errors) > PATIENCE and errors[-1] >= errors[-1 - PATIENCE] * (1 - MIN_IMPROVEMENT):
-            break
-    return (trees[: np.argmin(errors) + 1], min(errors)) if errors else (trees, None)
-
-
-def _grow(splits: Splits, residual: np.ndarray, weight: np.ndarray, params: BoostParams) -> tuple[Tree, np.ndarray]:
-    """Grow a tree level by level on the leading rows, and route all rows to its leaves."""
-    fit_count, (columns, row_count), candidates = len(residual), splits.cells.shape, len(splits.rules)
-    leaf_of_row, every_row, steps = np.zeros(row_count, dtype=int), np.arange(row_count), []
-    amounts = [amount[None].repeat(columns, axis=0).ravel() for amount in (residual * weight, weight)]
-    for _ in range(params.max_depth):
-        leaves = len(steps) + 1
-        cells = (splits.cells[:, :fit_count] + candidates * leaf_of_row[:fit_count]).ravel()
-        histograms = np.array([np.bincount(cells, amount, leaves * candidates) for amount in amounts])
-        # Each column of a leaf's histogram sums to the leaf's total, so one running sum serves all columns.
-        running = histograms.reshape(2, leaves, candidates).cumsum(axis=2)
-        total_sum, total_rows = totals = running[:, :, -1:] / columns
-        left_sum, left_rows = running - totals * splits.column
-        right_rows = total_rows - left_rows
-        gain = (left_sum - left_rows * (total_sum / total_rows)) ** 2 / np.maximum(left_rows * right_rows, 1)
-        gain *= np.minimum(left_rows, right_rows) >= params.min_child_samples
-        best, worthwhile = gain.argmax(axis=1), gain.max(axis=1) > 1e-12
-        chosen = worthwhile.nonzero()[0]
-        if not chosen.size:
-            break
-        steps += zip(chosen.tolist(), best[chosen].tolist())
-        cell = splits.cells.take((splits.column[best] * row_count).take(leaf_of_row) + every_row)
-        goes_right = cell > np.where(worthwhile, best, candidates).take(leaf_of_row)
-        leaf_of_row = np.where(goes_right, (worthwhile.cumsum() + (leaves - 1)).take(leaf_of_row), leaf_of_row)
-    sums, rows = (np.bincount(leaf_of_row[:fit_count], amount[:fit_count]) for amount in amounts)
-    return Tree(steps, params.learning_rate * sums / rows), leaf_of_row
+        error = float((error_weight * np.abs(predicted[scored] - label[scored])).sum())
+        if error < best_error or not scored.size or not best_size:
+            best_error, best_size = error, len(trees)
+    return trees[:best_size], best_error if scored.size else None
+
+
+def _grow(splits: Splits, amounts: np.ndarray, params: BoostParams) -> tuple[Tree, np.ndarray]:
+    """Split the leaf with the highest gain until ``num_leaves`` are grown, and route all rows to them.
+
+    ``amounts`` holds the weighted residuals and the weights. Only the smaller side of a split is summed from its rows;
+    the larger one's sums are what remains of its parent's.
+    """
+    columns, least = splits.cells.shape[1], params.min_child_samples
+    leaves, steps, queue = [np.arange(len(splits.cells))], [], []
+
+    def left_of_splits(rows: np.ndarray) -> np.ndarray:
+        rows = rows[: rows.searchsorted(splits.fit_count)]
+        cells, own = splits.cells.take(rows, axis=0).ravel(), amounts.take(rows, axis=1).repeat(columns, axis=1)
+        # Each column of a histogram sums to the leaf's total, so one running sum serves all columns.
+        running = np.array([np.bincount(cells, amount, len(splits.rules)) for amount in own]).cumsum(axis=1)
+        return running - running[:, -1:] / columns * splits.column
+
+    def offer(leaf: int, left: np.ndarray) -> None:
+        total, rows = left[:, -1].tolist()
+        if rows >= 2 * least:
+            balance = left[1] * (rows - left[1])
+            balance[balance < least * (rows - least)] = np.inf
+            gains = np.square(left[0] - left[1] * (total / rows)) / balance
+            if gains[best := int(gains.argmax())] > 1e-12:
+                heapq.heappush(queue, (-rows * gains[best], leaf, best, left))
+
+    offer(0, left_of_splits(leaves[0]))
+    while queue and len(leaves) < params.num_leaves:
+        _, leaf, split, left = heapq.heappop(queue)
+        rows = leaves[leaf]
+        goes_left = splits.cells[rows, splits.column[split]] <= split
+        (_, smaller), (most, larger) = sorted([(left[1, split], leaf), (left[1, -1] - left[1, split], len(leaves))])
+        leaves[leaf] = rows[goes_left]
+        leaves.append(rows[~goes_left])
+        steps.append((leaf, split))
+        if most >= 2 * least:
+            offer(smaller, part := left_of_splits(leaves[smaller]))
+            offer(larger, left - part)
+    leaf_of_row = np.empty(len(splits.cells), np.intp)
+    leaf_of_row[np.concatenate(leaves)] = np.arange(len(leaves)).repeat(list(map(len, leaves)))
+    sums, sizes = (np.bincount(leaf_of_row[: splits.fit_count], amount) for amount in amounts)
+    return Tree(steps, params.learning_rate * sums / sizes), leaf_of_row
 
 
 def registry_nodes(tree: Tree, splits: Splits) -> list[dict]:

@@ -5,7 +5,10 @@ from __future__ import annotations
 import tomllib
 from dataclasses import dataclass, fields, replace
 
+from morrowatt.models.boosting import BoostParams
+
 DAY_AHEAD_HOURS = 24
+LOSSES = ("huber", "squared")
 WEATHER_MEASURES = ("temp_c", "humidity", "wind_speed", "clouds_all")
 CALENDAR_FEATURES = ("hour_of_day", "day_of_week", "month", "is_weekend", "is_holiday")
 
@@ -96,20 +99,44 @@ class TrainingSettings:
 
 
 @dataclass(frozen=True)
-class SearchSettings:
-    """The parameter search. Ranges include both ends; tree and leaf counts are upper limits on model size.
+class ModelSettings:
+    """How trees are grown. The first four settings are those of a model that is fitted without a search.
 
-    Each tree of the shared model costs several passes over all training rows, so a trial stops at the first tree that
-    lowers its squared validation error by less than the share ``min_gain_per_tree``.
+    A feature with more than ``max_bins`` values is split at that many quantiles. ``loss`` and ``patience`` apply to
+    the models per location: ``huber`` shrugs off faulty readings, and a trial has converged once that many trees in a
+    row have not lowered its validation error at all. The shared model sees only plausible labels, so its loss is
+    ``squared``; MLlib ends its trials at the first tree that makes the validation error rise.
     """
 
+    n_estimators: int = 200
+    num_leaves: int = 16
+    learning_rate: float = 0.06
+    min_child_samples: int = 10
+    max_bins: int = 255
+    loss: str = "huber"
+    patience: int = 20
+
+    def __post_init__(self) -> None:
+        if self.loss not in LOSSES:
+            raise ValueError(f"Unknown loss {self.loss!r}; choose from {', '.join(LOSSES)}.")
+        if min(*self.untuned, self.max_bins - 1, self.patience) <= 0:
+            raise ValueError("Model sizes, the learning rate and the patience must be positive, with two bins or more.")
+
+    @property
+    def untuned(self) -> BoostParams:
+        return BoostParams(self.n_estimators, self.num_leaves, self.learning_rate, self.min_child_samples)
+
+
+@dataclass(frozen=True)
+class SearchSettings:
+    """The parameter search. Ranges include both ends; tree and leaf counts are upper limits on model size."""
+
     n_trials: int = 20
     seed: int = 42
     n_estimators: tuple[int, int] = (200, 800)
     num_leaves: tuple[int, int] = (15, 127)
     learning_rate: tuple[float, float] = (0.01, 0.2)
     min_child_samples: tuple[int, int] = (10, 60)
-    min_gain_per_tree: float = 0.01
 
     def __post_init__(self) -> None:
         if self.n_trials < 1:
@@ -127,30 +154,14 @@ class MonitoringSettings:
     consecutive_days: int = 3
 
 
-@dataclass(frozen=True)
-class DailySettings:
-    """By default the daily run rebuilds silver and features from all of bronze.
-
-    With ``revise_days`` it rebuilds only that many days, and any that a location missed, so that its cost no longer
-    grows with history. Corrections to older days then wait for the next training run.
-    """
-
-    revise_days: int | None = None
-
-
 @dataclass(frozen=True)
 class Settings:
     features: FeatureSettings = FeatureSettings()
     quality: QualitySettings = QualitySettings()
     training: TrainingSettings = TrainingSettings()
+    model: ModelSettings = ModelSettings()
     search: SearchSettings = SearchSettings()
     monitoring: MonitoringSettings = MonitoringSettings()
-    daily: DailySettings = DailySettings()
-
-    def __post_init__(self) -> None:
-        days, lookback = self.daily.revise_days, self.features.lookback_hours
-        if days is not None and days * 24 < lookback:
-            raise ValueError(f"revise_days must cover the {lookback} hours that features look back.")
 
     @classmethod
     def from_toml(cls, path: str) -> Settings:

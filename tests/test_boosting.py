@@ -8,9 +8,9 @@ from morrowatt.models.boosting import BoostParams, boost, candidate_splits, regi
 PARAMS = BoostParams(n_estimators=120, num_leaves=16, learning_rate=0.1, min_child_samples=5)
 
 
-def fit(features, label, params, weight=None):
-    splits = candidate_splits(features, len(label))
-    trees, _ = boost(splits, label, np.ones(len(label)) if weight is None else weight, len(label), params)
+def fit(features, label, params, weight=None, loss="huber"):
+    splits = candidate_splits(features, len(label), 255)
+    trees, _ = boost(splits, label, np.ones(len(label)) if weight is None else weight, params, loss, 20)
     return [registry_nodes(tree, splits) for tree in trees]
 
 
@@ -48,6 +48,28 @@ def test_a_few_thousandfold_readings_do_not_spoil_the_model():
     assert mape(predict(trees, features), demand) < 0.5
 
 
+def test_one_tree_separates_all_hours_of_the_day():
+    hour = np.arange(240) % 24.0
+    demand = np.random.default_rng(1).uniform(1e4, 5e4, 24)[hour.astype(int)]
+    trees = fit({"hour": hour}, demand, BoostParams(1, 24, 1.0, 1), loss="squared")
+    assert predict(trees, {"hour": hour}) == pytest.approx(demand)
+
+
+@pytest.mark.parametrize("num_leaves", [1, 3, 23, 127])
+def test_a_tree_uses_its_whole_leaf_budget(num_leaves):
+    x = np.arange(250.0)
+    [tree] = fit({"x": x}, x**2, BoostParams(1, num_leaves, 1.0, 1), loss="squared")
+    assert sum("leaf_mw" in node for node in tree) == num_leaves
+
+
+def test_a_slow_learning_rate_boosts_on_while_the_error_falls_and_noise_does_not():
+    features, demand = daily_cycle()
+    splits, slow = candidate_splits(features, 480, 255), BoostParams(300, 16, 0.001, 5)
+    assert len(boost(splits, demand, np.ones(720), slow, "huber", 20)[0]) == 300
+    unrelated = np.where(np.arange(720) < 480, demand, 28_000)
+    assert len(boost(splits, unrelated, np.ones(720), slow, "huber", 20)[0]) == 1
+
+
 def test_a_missing_value_can_carry_information():
     x = np.tile([1.0, 2.0, 3.0, np.nan], 30)
     demand = np.where(np.isnan(x), 40_000.0, 20_000.0 + 100 * x)
@@ -74,8 +96,8 @@ def test_stored_trees_keep_their_limits_and_reproduce_the_validation_error(seed,
     chance = np.random.default_rng(seed)
     missing = {"a": 0, "b": 0.02, "c": 0.6}
     features = {name: np.where(chance.random(100) < missing[name], np.nan, chance.normal(size=100)) for name in missing}
-    label, splits = chance.uniform(1e4, 5e4, 100), candidate_splits(features, fit_count)
-    grown, error = boost(splits, label, np.ones(100), fit_count, BoostParams(6, num_leaves, 0.3, min_rows))
+    label, splits = chance.uniform(1e4, 5e4, 100), candidate_splits(features, fit_count, 16)
+    grown, error = boost(splits, label, np.ones(100), BoostParams(6, num_leaves, 0.3, min_rows), "huber", 20)
     trees = [registry_nodes(tree, splits) for tree in grown]
     assert error == pytest.approx(mape(predict(trees, features)[fit_count:], label[fit_count:]))
     for tree in trees:
