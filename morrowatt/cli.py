@@ -39,6 +39,8 @@ STREAM_INPUTS = {
     "accuracy": [tables.INFERENCE_LOG],
     "degradation": [tables.INFERENCE_LOG],
 }
+# The tables that jobs only read, and that may therefore live in a catalog.
+CATALOG_INPUTS = [tables.LOCATIONS, tables.HOLIDAYS, tables.SOURCE_DEMAND, tables.SOURCE_WEATHER]
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -46,8 +48,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     settings = Settings.from_toml(args.settings) if args.settings else DEFAULTS
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
-    warehouse = Warehouse(tuned(session_builder().getOrCreate()), args.root, args.env)
-    return int(args.command(warehouse, settings, args) is False)
+    spark = tuned(session_builder().getOrCreate())
+    warehouse = Warehouse(spark, args.root, args.env, {table: spark.table(name) for table, name in args.table})
+    served = args.command(warehouse, settings, args)
+    if args.schema:
+        warehouse.publish_names(args.schema, tables.result_tables(settings.features))
+    return int(served is False)
 
 
 def _setup(warehouse: Warehouse, settings: Settings, args: Namespace) -> None:
@@ -80,9 +86,11 @@ def _gate(warehouse: Warehouse, settings: Settings, args: Namespace) -> bool:
     return True in _tally(gate.run_gate(warehouse, _today(warehouse), days, settings), "passed")
 
 
-def _features(warehouse: Warehouse, settings: Settings, args: Namespace) -> None:
-    """Rebuild silver and merge features through tomorrow."""
-    features.refresh_features(warehouse, _today(warehouse), settings)
+def _features(warehouse: Warehouse, settings: Settings, args: Namespace) -> bool:
+    """Bring silver and features through tomorrow up to date, for the locations that pass the gate."""
+    passing = gate.passing_locations(warehouse, _today(warehouse), settings)
+    features.refresh_features(warehouse, _today(warehouse), settings, passing)
+    return not passing.isEmpty()
 
 
 def _train(warehouse: Warehouse, settings: Settings, args: Namespace) -> bool:
@@ -97,7 +105,7 @@ def _train(warehouse: Warehouse, settings: Settings, args: Namespace) -> bool:
 def _train_shared(warehouse: Warehouse, settings: Settings, args: Namespace) -> None:
     """Tune and register one model for all locations, and promote it if it beats the shared champion."""
     examples = shared_model.pooled_examples(warehouse, settings)
-    version = shared_model.tune_version(warehouse, examples, utc_now(), settings)
+    version = shared_model.tune_version(warehouse, examples, utc_now(), settings, _lineage(args))
     promoted = shared_model.promote_if_better(warehouse, version, examples, utc_now(), settings)
     logger.info("Registered shared version %s; promoted: %s.", version, promoted)
 
@@ -107,12 +115,22 @@ def _promote(warehouse: Warehouse, settings: Settings, args: Namespace) -> None:
     _tally(registry.promote_challengers(warehouse, utc_now(), settings), "promoted")
 
 
-def _forecast(warehouse: Warehouse, settings: Settings, args: Namespace) -> None:
-    """Forecast tomorrow's 24 hours."""
+def _set_champion(warehouse: Warehouse, settings: Settings, args: Namespace) -> None:
+    """Make a named version champion without a comparison, for instance to roll back."""
     if args.shared:
-        shared_model.forecast_tomorrow(warehouse, warehouse.read(tables.LOCATIONS), _today(warehouse), settings)
+        shared_model.promote_version(warehouse, args.version, utc_now())
     else:
-        forecast.run_forecast(warehouse, _today(warehouse), settings)
+        registry.promote_version(warehouse, args.location_id, args.version, utc_now())
+
+
+def _forecast(warehouse: Warehouse, settings: Settings, args: Namespace) -> bool:
+    """Forecast tomorrow's 24 hours, for the locations that pass the gate."""
+    passing = gate.passing_locations(warehouse, _today(warehouse), settings)
+    if args.shared:
+        shared_model.forecast_tomorrow(warehouse, passing, _today(warehouse), settings)
+    else:
+        forecast.run_forecast(warehouse, _today(warehouse), settings, passing)
+    return not passing.isEmpty()
 
 
 def _reissue(warehouse: Warehouse, settings: Settings, args: Namespace) -> None:
@@ -120,12 +138,13 @@ def _reissue(warehouse: Warehouse, settings: Settings, args: Namespace) -> None:
     forecast.reissue_forecasts(warehouse, args.first_day, args.last_day, settings)
 
 
-def _monitor(warehouse: Warehouse, settings: Settings, args: Namespace) -> None:
-    """Score past forecasts, rebuild accuracy metrics and publish the retrain signal."""
+def _monitor(warehouse: Warehouse, settings: Settings, args: Namespace) -> bool:
+    """Score past forecasts and publish accuracy and the retrain signal, for the locations that pass the gate."""
+    passing = gate.passing_locations(warehouse, _today(warehouse), settings)
     if args.relog:
-        monitor.relog_late_actuals(warehouse, utc_now())
-    monitor.run_monitor(warehouse, utc_now(), settings)
-    _tally(warehouse.read(tables.RETRAIN_SIGNALS), "needs_retrain")
+        monitor.relog_late_actuals(warehouse, utc_now(), passing)
+    monitor.run_monitor(warehouse, utc_now(), settings, passing)
+    return bool(_tally(warehouse.read(tables.RETRAIN_SIGNALS), "needs_retrain"))
 
 
 def _daily(warehouse: Warehouse, settings: Settings, args: Namespace) -> bool:
@@ -184,10 +203,19 @@ def _tally(outcome: DataFrame, column: str) -> dict:
     return counts
 
 
+def _catalog_input(text: str) -> tuple[tables.Table, str]:
+    own, _, name = text.partition("=")
+    known = {table.name: table for table in CATALOG_INPUTS}
+    if own not in known or not name:
+        raise argparse.ArgumentTypeError(f"expected INPUT=NAME, where INPUT is one of {', '.join(known)}")
+    return known[own], name
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="morrowatt", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+    named = {"type": _catalog_input, "metavar": "INPUT=NAME"}
 
     def command(name: str, run: object, trains: bool = False) -> argparse.ArgumentParser:
         own = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
@@ -195,6 +223,8 @@ def _parser() -> argparse.ArgumentParser:
         own.add_argument("--root", required=True, help="folder that holds the environments")
         own.add_argument("--env", required=True, choices=ENVIRONMENTS)
         own.add_argument("--settings", help="TOML file that overrides default settings")
+        own.add_argument("--schema", help="[catalog.]schema in which SQL can reach the stored tables afterwards")
+        own.add_argument("--table", action="append", default=[], help="read an input from the catalog", **named)
         if trains:
             own.add_argument("--git-sha", default="local")
             own.add_argument("--branch", default="local")
@@ -222,6 +252,12 @@ def _parser() -> argparse.ArgumentParser:
     command("daily", _daily, trains=True)
     command("catch-up", _catch_up, trains=True).add_argument("--through", required=True, **day)
 
+    own = command("set-champion", _set_champion)
+    own.add_argument("--version", required=True)
+    model = own.add_mutually_exclusive_group(required=True)
+    model.add_argument("--location-id", type=int)
+    model.add_argument("--shared", action="store_true", help="the version is one of the shared model")
+
     own = command("reissue", _reissue)
     own.add_argument("--first-day", required=True, **day)
     own.add_argument("--last-day", required=True, **day)

@@ -44,5 +44,5 @@ def nan_to_null(value: Column) -> Column:
 
 
 def version_number(version: Column) -> Column:
-    """A model version as a number, so that ``'10'`` follows ``'9'``."""
-    return version.cast("decimal(38, 0)")
+    """A model version as a number, so that ``'10'`` follows ``'9'``. A shared model's version is no number."""
+    return version.try_cast("decimal(38, 0)")

@@ -1,7 +1,7 @@
-"""Scoring of the tree ensembles stored in the model registry.
+"""The tree ensembles of the model registry, as column expressions.
 
-A model is data: an array of trees, each an array of nodes with the root first. It reaches the rows it scores through
-an ordinary join, so any number of models are scored in one pass and none is loaded into Python.
+A model is data: an array of trees, each an array of nodes with the root first. These expressions score one row at a
+time, which is what a forecast needs that feeds on its own predictions; batches of rows go through ``models.inference``.
 """
 
 from __future__ import annotations
@@ -17,6 +17,11 @@ TREES_TYPE = (
 )
 
 
+def needs_only(trees: Column, feature_names: Sequence[str]) -> Column:
+    """Whether a model splits on no feature outside ``feature_names``."""
+    return F.size(F.array_except(F.array_compact(F.flatten(trees)["feature"]), F.lit(list(feature_names)))) == 0
+
+
 def bind_trees(trees: Column, feature_names: Sequence[str]) -> Column:
     """Do once per model what every row would repeat: find each tree's depth and each node's feature position.
 

@@ -53,6 +53,14 @@ def build_features(
     return Features(rows.select(*KEY, *settings.columns), grids)
 
 
+def features_of_spans(
+    spans: DataFrame, demand: DataFrame, weather: DataFrame, holidays: DataFrame, settings: FeatureSettings
+) -> DataFrame:
+    """All features for the hours of spans that do not overlap and that carry their location's locale."""
+    measured = _measured(spans, demand, weather, settings)
+    return with_calendar(measured, holidays, "ts", settings.default_time_zone).select(*KEY, *settings.columns)
+
+
 def measured_features(demand: DataFrame, weather: DataFrame, through: datetime, settings: FeatureSettings) -> DataFrame:
     """The demand features and the weather of the same hour, without the calendar."""
     measured = _features_of_grids(hourly_grids(demand, through), demand, weather, settings)
@@ -77,11 +85,15 @@ def densify(spans: DataFrame, demand: DataFrame, lead_in_hours: int = 0) -> Data
 def _features_of_grids(
     grids: DataFrame, demand: DataFrame, weather: DataFrame, settings: FeatureSettings, since: datetime | None = None
 ) -> DataFrame:
-    """Weather is joined while the rows are still partitioned by hour for demand, which saves a shuffle."""
     if since is not None:
         demand = demand.where(F.col("ts") > timestamp(since - (settings.lookback_hours + 1) * HOUR))
         weather = weather.where(F.col("ts") > timestamp(since - HOUR))
-    dense = densify(grid_spans(grids, since), demand, settings.lookback_hours)
+    return _measured(grid_spans(grids, since), demand, weather, settings)
+
+
+def _measured(spans: DataFrame, demand: DataFrame, weather: DataFrame, settings: FeatureSettings) -> DataFrame:
+    """Weather is joined while the rows are still partitioned by hour for demand, which saves a shuffle."""
+    dense = densify(spans, demand, settings.lookback_hours)
     return look_back(dense.join(shuffled(weather.select(*KEY, *settings.weather_columns)), KEY, "left"), settings)
 
 

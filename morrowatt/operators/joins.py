@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from morrowatt.functions.times import hour_number
+
 SALTS = 8
 
 
@@ -43,7 +45,7 @@ def as_of_join(
     """Give each row the ``values`` of one event: its location's latest, or highest ``rank_by``, at or before its time.
 
     Rows never meet events pairwise. The distinct times asked about are sorted in among the events of the same
-    location and day, and the best event of all earlier days is carried in from a summary with one row per day.
+    location and hour, and the best event of all earlier hours is carried in from a summary with one row per hour.
     """
     event = F.struct(F.col(rank_by or event_time).alias("rank"), *values)
     happened = events.select("location_id", F.col(event_time).alias(row_time), event.alias("event"))
@@ -53,11 +55,11 @@ def as_of_join(
         .dropna(subset=["location_id", row_time])
         .groupBy("location_id", row_time)
         .agg(F.max("event").alias("event"), F.bool_or("asked").alias("asked"))
-        .withColumn("day", F.col(row_time).cast("date"))
+        .withColumn("hour", hour_number(F.col(row_time)))
     )
-    earlier_days = Window.partitionBy("location_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    carried = timeline.groupBy("location_id", "day").agg(F.max(F.max("event")).over(earlier_days).alias("event"))
-    so_far = Window.partitionBy("location_id", "day").orderBy(F.col(row_time).asc_nulls_first())
+    earlier_hours = Window.partitionBy("location_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = timeline.groupBy("location_id", "hour").agg(F.max(F.max("event")).over(earlier_hours).alias("event"))
+    so_far = Window.partitionBy("location_id", "hour").orderBy(F.col(row_time).asc_nulls_first())
     answers = (
         timeline.unionByName(carried, allowMissingColumns=True)
         .withColumn("event", F.max("event").over(so_far))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from morrowatt.functions.times import HOUR, HOURS_PER_DAY, hours, last_hour, midnight, timestamp, within_days
-from morrowatt.functions.trees import bind_trees, ensemble_prediction
+from morrowatt.functions.trees import bind_trees, ensemble_prediction, needs_only
 from morrowatt.operators.calendar import locales, with_calendar
 from morrowatt.operators.features import KEY, densify
 from morrowatt.operators.joins import shuffled
@@ -59,7 +59,7 @@ def outlooks(
 
 
 def recursive_forecast(outlooks: DataFrame, models: DataFrame, settings: FeatureSettings) -> DataFrame:
-    """Predict every hour ahead of each outlook whose location has one of the ``models``."""
+    """Predict every hour ahead of each outlook whose location has a model, unless that needs an unbuilt feature."""
 
     def extend(series: Column, given: Column) -> Column:
         # Mapping over an array of one computes the features once, not at every node that looks at them.
@@ -67,7 +67,8 @@ def recursive_forecast(outlooks: DataFrame, models: DataFrame, settings: Feature
         return F.concat(series, F.transform(values, lambda row: ensemble_prediction(F.col("trees"), row)))
 
     predictions = F.slice(F.aggregate("ahead", F.col("past"), extend), F.size("past") + 1, F.size("ahead"))
-    bound = models.select(*VERSION_KEY, bind_trees(F.col("trees"), settings.columns).alias("trees"))
+    usable = models.where(needs_only(F.col("trees"), settings.columns))
+    bound = usable.select(*VERSION_KEY, bind_trees(F.col("trees"), settings.columns).alias("trees"))
     return (
         outlooks.join(shuffled(bound), "location_id")
         .select(*VERSION_KEY, "start", F.posexplode(predictions).alias("hour", "predicted_mw"))

@@ -12,6 +12,8 @@ from morrowatt.functions.times import hour_number, hours, step_at_or_before, tim
 
 # Thirteen weeks: long enough that a span's lead-in is under a tenth of it, short enough to sort in memory.
 SPAN_HOURS = 13 * 168
+# Spans are merged within blocks of four weeks, so an old correction does not drag in everything since.
+_MERGE_HOURS = 4 * 168
 _BITS_PER_MASK = 64
 
 
@@ -43,6 +45,12 @@ def cut_spans(spans: DataFrame, span_hours: int = SPAN_HOURS) -> DataFrame:
     )
 
 
+def merged_spans(spans: DataFrame) -> DataFrame:
+    """Spans that do not overlap and cover all the given ones, which must lie on one grid per location."""
+    blocks = cut_spans(spans, _MERGE_HOURS).groupBy("location_id", "block")
+    return blocks.agg(F.min("span_start").alias("span_start"), F.max("span_end").alias("span_end"))
+
+
 def hourly_spine(spans: DataFrame, lead_in_hours: int = 0) -> DataFrame:
     """One row per hourly step of each span, preceded by a lead-in that goes back no further than ``first_ts``."""
     start = F.greatest(F.col("first_ts"), F.col("span_start") - hours(lead_in_hours))

@@ -2,32 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from morrowatt.functions.times import DAY, days_between, last_hour, midnight, utc_date
-from morrowatt.operators import cleaning
-from morrowatt.operators.features import Features, build_features
+from morrowatt.functions.times import DAY, HOURS_PER_DAY, day_start, hours, last_hour, step_at_or_before
+from morrowatt.operators.calendar import locales
+from morrowatt.operators.features import Features, features_of_spans
 from morrowatt.operators.joins import of_locations
 from morrowatt.operators.revisions import changed_rows, describe_changes
+from morrowatt.operators.timegrid import grid_spans, hourly_grids, merged_spans
+from morrowatt.plans.ingest import DEMAND_FEED, FEEDS, Feed
+from morrowatt.plans.ledger import current_ledger, is_stale, record_built
 from morrowatt.session import concurrently, materialize
-from morrowatt.settings import DEFAULTS, Settings
+from morrowatt.settings import DEFAULTS, FeatureSettings, Settings
 from morrowatt.sources import tables
-from morrowatt.sources.tables import Table
 from morrowatt.sources.warehouse import Warehouse, distinct_days
 
 # Summing in another order moves a mean in its last digits, which is no reason to rewrite a day.
 _FLOATING_POINT_NOISE = 1e-10
 
-_SILVER_SOURCES = {
-    tables.SILVER_DEMAND: (tables.BRONZE_DEMAND, cleaning.latest_demand),
-    tables.SILVER_WEATHER: (tables.BRONZE_WEATHER, cleaning.regional_weather),
-}
-
 
 def read_features(
     warehouse: Warehouse, settings: Settings = DEFAULTS, first_day: date | None = None, last_day: date | None = None
@@ -37,79 +33,131 @@ def read_features(
     return Features(rows.drop("first_written"), warehouse.read(tables.FEATURE_GRIDS))
 
 
-def refresh_silver(
-    warehouse: Warehouse, table: Table, only: DataFrame | None = None, days: Sequence[date] | None = None
-) -> None:
-    """Overwrite a silver table from bronze, or just its rows of ``only`` some locations and ``days``."""
-    bronze, clean = _SILVER_SOURCES[table]
-    rows = clean(warehouse.read(bronze) if days is None else warehouse.read_days(bronze, days))
-    rows = table.conform(of_locations(rows, only))
-    if only is not None:
-        warehouse.rewrite(table, lambda stored: stored.join(only, "location_id", "left_anti").unionByName(rows), days)
-    elif days is not None:
-        warehouse.rewrite(table, lambda _: rows, days)
+def rebuild_silver(warehouse: Warehouse, feed: Feed, only: DataFrame | None = None) -> None:
+    """Overwrite a feed's silver table from all of its bronze, or just its rows of ``only`` some locations."""
+    rows = feed.silver.conform(of_locations(feed.clean(feed.read_bronze(warehouse)), only))
+    if only is None:
+        warehouse.overwrite(feed.silver, rows)
     else:
-        warehouse.overwrite(table, rows)
+        warehouse.rewrite(feed.silver, lambda stored: stored.join(only, "location_id", "left_anti").unionByName(rows))
 
 
 def create_features(
     warehouse: Warehouse, today: date, settings: Settings = DEFAULTS, only: DataFrame | None = None
 ) -> None:
     """Rebuild silver, and start the feature table afresh with every hour through the end of tomorrow."""
-    fresh = _fresh_features(warehouse, today, settings, only)
-    warehouse.overwrite(tables.feature_table(settings.features), fresh.rows.withColumn("first_written", F.lit(today)))
-    warehouse.overwrite(tables.FEATURE_GRIDS, fresh.grids)
+    ledger = current_ledger(warehouse)
+    concurrently(warehouse.spark, [partial(rebuild_silver, warehouse, feed, only) for feed in FEEDS])
+    grids = _grids(warehouse, of_locations(ledger, only), today, _next_refresh(warehouse), settings.features)
+    inputs = map(warehouse.read, (tables.SILVER_DEMAND, tables.SILVER_WEATHER, tables.HOLIDAYS))
+    rows = features_of_spans(grid_spans(grids), *inputs, settings.features)
+    warehouse.overwrite(tables.feature_table(settings.features), rows.withColumn("first_written", F.lit(today)))
+    warehouse.overwrite(tables.FEATURE_GRIDS, grids)
+    record_built(warehouse, ledger, only)
 
 
 def refresh_features(
-    warehouse: Warehouse,
-    today: date,
-    settings: Settings = DEFAULTS,
-    only: DataFrame | None = None,
-    revise_days: int | None = None,
+    warehouse: Warehouse, today: date, settings: Settings = DEFAULTS, only: DataFrame | None = None
 ) -> None:
-    """Rebuild silver, and merge every hour through the end of tomorrow into the feature table.
+    """Bring silver, and the features through the end of tomorrow, to what a rebuild from all of bronze would give.
 
-    All hours are recomputed, since a late row may correct any of them, but only days with a new or changed row are
-    rewritten. The changes go to the change table first: a stop in between cannot lose them, and a rerun replaces them.
-    With ``only``, the rows of all other locations stay as they are; with ``revise_days``, so do those of older days.
+    Only what can differ is computed: the silver of a location's days whose bronze changed, however old; the hours that
+    look at those days; new hours; and all hours of a location whose start, locale, holidays or settings changed. What
+    was built is recorded last, so a stopped refresh finds the same work again, under the same ``refresh_no``. With
+    ``only``, the rows of all other locations stay as they are, and their changes wait for a later refresh.
     """
-    table, names = tables.feature_table(settings.features), settings.features.columns
+    table, features = tables.feature_table(settings.features), settings.features
     warehouse.recover(table)
     if not warehouse.exists(table):
         create_features(warehouse, today, settings, only)
         return
-    first_day = None if revise_days is None else _first_day_to_rebuild(warehouse, today, revise_days, only)
-    fresh = _fresh_features(warehouse, today, settings, only, first_day)
-    stored = warehouse.read(table, first_day and first_day - DAY)
-    changed = materialize(changed_rows(fresh.rows, stored, names, _FLOATING_POINT_NOISE))
-    changes = describe_changes(changed, names).withColumn("refreshed_on", F.lit(today))
+    ledger, number = current_ledger(warehouse), _next_refresh(warehouse)
+    stale = materialize(of_locations(ledger.where(is_stale()), only))
+    grids = materialize(_grids(warehouse, of_locations(ledger, only), today, number, features))
+    spans, *_ = concurrently(
+        warehouse.spark,
+        [
+            lambda: materialize(_stale_spans(grids, warehouse.read(tables.FEATURE_GRIDS), stale, features)),
+            *(partial(_refresh_silver, warehouse, feed, stale) for feed in FEEDS),
+        ],
+    )
+    demand = warehouse.read_days(tables.SILVER_DEMAND, _days_of(spans, features.lookback_hours))
+    weather, stored = map(partial(warehouse.read_days, days=_days_of(spans, 0)), (tables.SILVER_WEATHER, table))
+    fresh = features_of_spans(spans, demand, weather, warehouse.read(tables.HOLIDAYS), features)
+    changed = materialize(changed_rows(fresh, stored, features.columns, _FLOATING_POINT_NOISE))
+
+    _record_changes(warehouse, describe_changes(changed, features.columns), today, number, features)
     merged = changed.withColumn("first_written", F.coalesce("before.first_written", F.lit(today)))
-    warehouse.upsert(tables.feature_change_table(settings.features), changes, days=[today])
     warehouse.upsert(table, merged, days=distinct_days(changed, "ts"))
-    warehouse.upsert(tables.FEATURE_GRIDS, fresh.grids)
+    warehouse.rewrite(tables.FEATURE_GRIDS, partial(_with_grids, grids))
+    record_built(warehouse, ledger, only)
 
 
-def _fresh_features(
-    warehouse: Warehouse, today: date, settings: Settings, only: DataFrame | None, first_day: date | None = None
-) -> Features:
-    days = first_day and days_between(first_day, today + DAY)
-    concurrently(warehouse.spark, [partial(refresh_silver, warehouse, table, only, days) for table in _SILVER_SOURCES])
-    return build_features(
-        of_locations(warehouse.read(tables.SILVER_DEMAND), only),
-        warehouse.read(tables.SILVER_WEATHER, first_day and first_day - DAY),
-        warehouse.read(tables.LOCATIONS),
-        warehouse.read(tables.HOLIDAYS),
-        last_hour(today + DAY),
-        settings.features,
-        since=first_day and midnight(first_day),
+def _next_refresh(warehouse: Warehouse) -> int:
+    return (warehouse.read(tables.FEATURE_GRIDS).agg(F.max("refresh_no")).first()[0] or 0) + 1
+
+
+def _grids(warehouse: Warehouse, ledger: DataFrame, today: date, number: int, settings: FeatureSettings) -> DataFrame:
+    """The grid that each location should have, with its locale and the ``basis`` of its features besides bronze."""
+    starts = ledger.where(F.col("feed") == DEMAND_FEED.name).select("location_id", F.col("first_ts").alias("ts"))
+    holidays = warehouse.read(tables.HOLIDAYS).groupBy("country_code")
+    calendars = holidays.agg(F.xxhash64(F.sort_array(F.collect_set("holiday_date"))).alias("calendar"))
+    return (
+        hourly_grids(starts, last_hour(today + DAY))
+        .join(locales(warehouse.read(tables.LOCATIONS)), "location_id", "left")
+        .join(calendars, "country_code", "left")
+        .withColumns({"basis": F.xxhash64(F.lit(repr(settings)), "time_zone", "calendar"), "refresh_no": F.lit(number)})
+        .drop("calendar")
+    )
+
+
+def _refresh_silver(warehouse: Warehouse, feed: Feed, stale: DataFrame) -> None:
+    touched = stale.where(F.col("feed") == feed.name).select("location_id", "utc_date")
+    days = distinct_days(touched, "utc_date")
+
+    def joined(hours_of_days: DataFrame, how: str) -> DataFrame:
+        return hours_of_days.withColumn("utc_date", F.col("ts").cast("date")).join(touched, touched.columns, how)
+
+    rows = joined(feed.clean(feed.read_bronze(warehouse, days)), "left_semi")
+    warehouse.rewrite(feed.silver, lambda stored: joined(stored, "left_anti").unionByName(rows), days)
+
+
+def _stale_spans(grids: DataFrame, stored: DataFrame, stale: DataFrame, settings: FeatureSettings) -> DataFrame:
+    first, last, midnight = F.col("first_ts"), F.col("last_ts"), day_start(F.col("utc_date"))
+
+    def spans(rows: DataFrame, start: Column, end: Column) -> DataFrame:
+        start, end = F.coalesce(step_at_or_before(first, start), first), step_at_or_before(first, F.least(end, last))
+        return rows.where(start <= end).select("location_id", start.alias("span_start"), end.alias("span_end"))
+
+    same_grid = ["location_id", "first_ts", "basis"]
+    built = grids.join(stored.select(*same_grid, F.col("last_ts").alias("built_until")), same_grid, "left")
+    is_demand = (F.col("feed") == DEMAND_FEED.name).cast("int")
+    revised = spans(
+        stale.select("feed", "location_id", "utc_date").join(grids, "location_id"),
+        midnight + hours(is_demand * settings.min_lag_hours),
+        midnight + hours(is_demand * settings.lookback_hours + HOURS_PER_DAY),
     )
+    return merged_spans(spans(built, F.col("built_until") + hours(1), last).union(revised)).join(grids, "location_id")
+
 
+def _days_of(spans: DataFrame, lead_in_hours: int) -> list[date]:
+    days = F.sequence((F.col("span_start") - hours(lead_in_hours)).cast("date"), F.col("span_end").cast("date"))
+    return distinct_days(spans.select(F.explode(days).alias("day")), "day")
 
-def _first_day_to_rebuild(warehouse: Warehouse, today: date, revise_days: int, only: DataFrame | None) -> date:
-    """The first day to revise, or an earlier one whose demand a new or long-failing location has never had built."""
-    delivered = warehouse.read(tables.BRONZE_DEMAND).select("location_id", utc_date("ts").alias("day")).distinct()
-    built = warehouse.read(tables.FEATURE_GRIDS).groupBy("location_id").agg(F.max(utc_date("last_ts")).alias("horizon"))
-    unbuilt = of_locations(delivered, only).join(built, "location_id", "left")
-    unbuilt = unbuilt.where("horizon IS NULL OR day >= horizon")
-    return unbuilt.agg(F.least(F.min("day"), F.lit(today - (revise_days - 1) * DAY))).first()[0]
+
+def _record_changes(
+    warehouse: Warehouse, changes: DataFrame, today: date, number: int, settings: FeatureSettings
+) -> None:
+    """A retry replaces what an earlier attempt at the same refresh recorded, even on another day, and nothing else."""
+    table = tables.feature_change_table(settings)
+    attempts = distinct_days(warehouse.read(table).where(F.col("refresh_no") == number), "refreshed_on")
+    stamped = changes.withColumns({"refreshed_on": F.lit(today), "refresh_no": F.lit(number)})
+    warehouse.upsert(table, stamped, days=sorted({*attempts, today}))
+
+
+def _with_grids(grids: DataFrame, stored: DataFrame) -> DataFrame:
+    """A grid that a location has left keeps its rows, but they no longer follow bronze."""
+    others = stored.join(grids, list(tables.FEATURE_GRIDS.key), "left_anti")
+    others = others.join(grids.select("location_id", F.lit(True).alias("moved")), "location_id", "left")
+    others = others.withColumn("basis", F.when(F.col("moved").isNull(), F.col("basis"))).drop("moved")
+    return others.unionByName(tables.FEATURE_GRIDS.conform(grids))

@@ -6,20 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from morrowatt.operators import cleaning
+from morrowatt.operators.timegrid import shuffle_partitions
+from morrowatt.session import cached
 from morrowatt.sources.tables import REJECTED_DEMAND, REJECTED_WEATHER, SOURCE_DEMAND, SOURCE_WEATHER
 from morrowatt.sources.warehouse import Warehouse
 
 
 def load_demand(warehouse: Warehouse, lines: DataFrame) -> None:
     """Overwrite source demand with one row per location and instant, setting aside lines without a readable time."""
-    _quarantine_demand(warehouse, lines)
-    warehouse.overwrite(SOURCE_DEMAND, cleaning.standardize_demand(lines))
+    with cached(_spread(lines)) as lines:
+        _quarantine_demand(warehouse, lines)
+        warehouse.overwrite(SOURCE_DEMAND, cleaning.standardize_demand(lines))
 
 
 def load_weather(warehouse: Warehouse, lines: DataFrame) -> None:
     """Overwrite source weather with one row per location, instant and city, setting aside unreadable lines."""
-    _quarantine_weather(warehouse, lines)
-    warehouse.overwrite(SOURCE_WEATHER, cleaning.standardize_weather(lines))
+    with cached(_spread(lines)) as lines:
+        _quarantine_weather(warehouse, lines)
+        warehouse.overwrite(SOURCE_WEATHER, cleaning.standardize_weather(lines))
 
 
 def audit_lines(warehouse: Warehouse, demand_lines: DataFrame, weather_lines: DataFrame) -> DataFrame:
@@ -32,6 +36,11 @@ def audit_lines(warehouse: Warehouse, demand_lines: DataFrame, weather_lines: Da
     return both.select("location_id", "feed", *demand.drop("location_id").columns)
 
 
+def _spread(lines: DataFrame) -> DataFrame:
+    """A file with quoted line breaks cannot be split, so the one task that reads it should do nothing more."""
+    return lines.repartition(shuffle_partitions(lines), "line_id")
+
+
 def _quarantine_demand(warehouse: Warehouse, lines: DataFrame) -> None:
     warehouse.overwrite(REJECTED_DEMAND, cleaning.unreadable_lines(lines, "time_iso"))
 

@@ -33,6 +33,17 @@ def move_aliases(warehouse: Warehouse, moves: DataFrame, now: datetime) -> None:
     warehouse.append(MODEL_ALIASES, materialize(moves).withColumns(stamp))
 
 
+def promote_version(warehouse: Warehouse, location_id: int, version: str, now: datetime) -> None:
+    """Make a registered version its location's champion without a comparison, which is also how to roll back."""
+    wanted = (F.col("location_id") == location_id) & (F.col("model_version") == version)
+    versions = warehouse.read(MODEL_VERSIONS).where(wanted)
+    if versions.isEmpty():
+        raise LookupError(f"Location {location_id} has no version {version} in {warehouse.folder}.")
+    if registry.champions(warehouse.read(MODEL_ALIASES), versions).isEmpty():
+        move = versions.select(*registry.VERSION_KEY, F.lit(registry.CHAMPION).alias("alias_name"))
+        move_aliases(warehouse, move, now)
+
+
 def compare_registered(warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataFrame:
     """Each location's challenger, champion and benchmark on the holdout of its current actuals."""
     split = labels.split_labels(warehouse.read(SILVER_DEMAND), settings.training.holdout_days)

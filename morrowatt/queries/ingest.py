@@ -53,12 +53,12 @@ def backfill_bronze_to_cutoff(spark: SparkSession, data_dir: str, start_day: dat
 def build_silver_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored actuals: one row per location and time, with late corrections applied."""
     warehouse = Snapshot(spark, data_dir).sandbox(BRONZE_DEMAND)
-    features.refresh_silver(warehouse, SILVER_DEMAND)
+    features.rebuild_silver(warehouse, ingest.DEMAND_FEED)
     return warehouse.read(SILVER_DEMAND).drop("ingest_id")
 
 
 def build_silver_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored regional weather: one row per location and time, each city weighing the same."""
     warehouse = Snapshot(spark, data_dir).sandbox(BRONZE_WEATHER)
-    features.refresh_silver(warehouse, SILVER_WEATHER)
+    features.rebuild_silver(warehouse, ingest.WEATHER_FEED)
     return warehouse.read(SILVER_WEATHER).drop("readings", "city_count")

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import tomllib
-from dataclasses import dataclass, fields, replace
+from dataclasses import asdict, dataclass, fields, replace
 
 from morrowatt.models.boosting import BoostParams
 
@@ -163,6 +164,10 @@ class Settings:
     search: SearchSettings = SearchSettings()
     monitoring: MonitoringSettings = MonitoringSettings()
 
+    def to_json(self) -> str:
+        """Every setting, for the record of a run."""
+        return json.dumps(asdict(self))
+
     @classmethod
     def from_toml(cls, path: str) -> Settings:
         """The defaults, overridden by a TOML file with one table per section. Unknown names are errors."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -20,6 +20,7 @@ HEADER_NAMES = {
 
 # RFC 4180: quotes are doubled, and quoted fields may span lines. Every file's header is checked against the schema.
 CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "enforceSchema": False, "mode": "FAILFAST"}
+_ROWS_PER_TASK = 2**33
 
 
 def header_of(table: Table) -> list[str]:
@@ -29,9 +30,10 @@ def header_of(table: Table) -> list[str]:
 def read_lines(spark: SparkSession, table: Table, path: str, location_id: int | None = None) -> DataFrame:
     """The lines of a file or folder as rows of a raw table. Columns may come in any order, with others among them.
 
-    With ``location_id``, the path is one grid area's own file, which needs no columns for location and line number.
+    With ``location_id``, the path holds one grid area's own files, which need no columns for location and line number.
+    Their lines are then numbered by file path, and within a file by position.
     """
-    ids = {} if location_id is None else {"location_id": F.lit(location_id), "line_id": F.monotonically_increasing_id()}
+    ids = {} if location_id is None else {"location_id": F.lit(location_id), "line_id": _line_numbers(spark, path)}
     schema = _file_schema(table, spark.read.options(**CSV_OPTIONS).csv(path).columns, provided=list(ids))
     return _as_raw_table(table, spark.read.options(**CSV_OPTIONS).schema(schema).csv(path).withColumns(ids))
 
@@ -42,6 +44,14 @@ def stream_lines(spark: SparkSession, table: Table, folder: str, files_per_batch
     return _as_raw_table(table, reader.schema(_file_schema(table, header_of(table))).csv(folder))
 
 
+def _line_numbers(spark: SparkSession, path: str) -> Column:
+    """One task reads a file from start to end, so the low bits of Spark's row numbers rise within it."""
+    file = F.col("_metadata.file_path")
+    files = sorted(name for (name,) in spark.read.format("binaryFile").load(path).select(file).collect())
+    rank = F.array_position(F.lit(files).cast("array<string>"), file) - 1
+    return rank * _ROWS_PER_TASK + F.monotonically_increasing_id() % _ROWS_PER_TASK
+
+
 def _file_schema(table: Table, header: Sequence[str], provided: Sequence[str] = ()) -> StructType:
     declared = dict(zip(header_of(table), table.schema))
     missing = [name for name in declared if name not in {*header, *provided, *table.optional}]

@@ -24,7 +24,8 @@ FIXED_HOLIDAYS = {
 }
 
 
-def spanish_holidays(spark: SparkSession, years: range = range(2000, 2051)) -> DataFrame:
+def spanish_holidays(spark: SparkSession, years: range = range(1900, 2301)) -> DataFrame:
+    """The default years reach beyond any metered history, and any forecast."""
     rows = [(SPAIN, date(year, *month_day), name) for year in years for name, month_day in FIXED_HOLIDAYS.items()]
     rows += [(SPAIN, easter(year) - timedelta(days=2), "Good Friday") for year in years]
     return spark.createDataFrame(rows, HOLIDAYS.schema)

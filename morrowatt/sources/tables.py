@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -116,16 +116,30 @@ SOURCE_WEATHER = Table(
 LOAD_CURSOR = Table("load_cursor", "last_released_day date, forecast_due boolean")
 BRONZE_DEMAND = Table("bronze_demand", f"{_HOUR}, {_DEMAND}, {_ARRIVAL}", day_of="ts", order=HOUR_KEY)
 BRONZE_WEATHER = Table("bronze_weather", f"{_HOUR}, city string, {_WEATHER}, {_ARRIVAL}", day_of="ts", order=HOUR_KEY)
+# Bronze rows that came as a stream. Each batch has partitions of its own, which a replay overwrites.
+STREAMED_DEMAND, STREAMED_WEATHER = (
+    replace(loaded, name=f"{loaded.name}_streamed", ddl=f"{loaded.ddl}, batch string", split_by=("batch",))
+    for loaded in (BRONZE_DEMAND, BRONZE_WEATHER)
+)
+# What each location's day of bronze holds, and what it held when silver and the features were last built from it.
+BRONZE_LEDGER = Table(
+    "bronze_ledger",
+    "feed string, location_id bigint, utc_date date, files string, first_ts timestamp_ntz, digest bigint, "
+    "built_digest bigint",
+    key=("feed", "location_id", "utc_date"),
+)
 
 SILVER_DEMAND = Table("silver_demand", f"{_HOUR}, {_DEMAND}, ingest_id bigint", key=HOUR_KEY, day_of="ts")
 SILVER_WEATHER = Table(
     "silver_weather", f"{_HOUR}, {_WEATHER}, readings bigint, city_count bigint", key=HOUR_KEY, day_of="ts"
 )
 
+# ``basis`` digests the locale, holidays and settings of a grid's rows; it is null once the grid is out of use.
 FEATURE_GRIDS = Table(
     "feature_grids",
-    "location_id bigint, first_ts timestamp_ntz, last_ts timestamp_ntz",
+    "location_id bigint, first_ts timestamp_ntz, last_ts timestamp_ntz, basis bigint, refresh_no bigint",
     key=("location_id", "first_ts"),
+    optional=("basis", "refresh_no"),
 )
 
 GATE_VERDICTS = Table(
@@ -157,7 +171,7 @@ TRAINING_RUNS = Table(
     "trained_on date, run_id string, finished_at timestamp_ntz, location_id bigint, status string, "
     "cutoff timestamp_ntz, train_rows bigint, model_version string, challenger_mape double, champion_mape double, "
     f"tso_mape double, naive_mape double, promoted boolean, trials {TRIALS_TYPE}, features array<string>, "
-    f"trees {TREES_TYPE}",
+    f"trees {TREES_TYPE}, settings string",
     key=("run_id", "location_id"),
     day_of="trained_on",
 )
@@ -176,7 +190,8 @@ LOCATION_MODELS = Table(
 SKIPPED_LOCATIONS = Table("skipped_locations", "location_id bigint, train_rows bigint", key=("location_id",))
 SHARED_VERSIONS = Table(
     "shared_model_versions",
-    "model_version string, created_at timestamp_ntz, features array<string>, holdout_mape double, model_path string",
+    "model_version string, created_at timestamp_ntz, features array<string>, holdout_mape double, model_path string, "
+    "tso_holdout_mape double, git_sha string, branch string, job_run_id string, settings string",
     key=("model_version",),
 )
 SHARED_ALIASES = Table(
@@ -240,14 +255,25 @@ def feature_table(settings: FeatureSettings) -> Table:
 
 
 def feature_change_table(settings: FeatureSettings) -> Table:
-    """The rows that each day's refresh inserted into or changed in the feature table."""
+    """The rows that each refresh inserted into or changed in the feature table."""
     return Table(
         "feature_changes",
-        f"{_HOUR}, change_type string, changed_features string, {_feature_ddl(settings)}, refreshed_on date",
-        key=("refreshed_on", *HOUR_KEY),
+        f"{_HOUR}, change_type string, changed_features string, {_feature_ddl(settings)}, refreshed_on date, "
+        "refresh_no bigint",
+        key=("refresh_no", *HOUR_KEY),
         day_of="refreshed_on",
     )
 
 
+def result_tables(settings: FeatureSettings) -> list[Table]:
+    """The tables that other teams have a use for, as opposed to the jobs' own bookkeeping."""
+    return [
+        *(LOCATIONS, HOLIDAYS, BRONZE_DEMAND, BRONZE_WEATHER, GATE_VERDICTS, SILVER_DEMAND, SILVER_WEATHER),
+        *(feature_table(settings), feature_change_table(settings), FORECASTS, DAILY_RUNS),
+        *(MODEL_VERSIONS, MODEL_ALIASES, TUNING_TRIALS, EVALUATION_HISTORY, SHARED_VERSIONS, SHARED_ALIASES),
+        *(INFERENCE_LOG, DAILY_METRICS, PROFILE_METRICS, DRIFT_METRICS, RETRAIN_SIGNALS),
+    ]
+
+
 def _feature_ddl(settings: FeatureSettings) -> str:
     return ", ".join(f"{name} {'int' if name in CALENDAR_FEATURES else 'double'}" for name in settings.columns)

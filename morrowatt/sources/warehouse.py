@@ -6,9 +6,12 @@ only the days it touches. Each table must have one writer at a time.
 
 from __future__ import annotations
 
+import hashlib
 import json
+import re
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.errors import AnalysisException
@@ -76,10 +79,27 @@ class Warehouse:
     def read_days(self, table: Table, days: Sequence[date]) -> DataFrame:
         return table.conform(self._scan(table).where(F.col(_DAY).isin(list(days))))
 
+    def day_versions(self, table: Table) -> dict[date, str] | None:
+        """For each day, a token that changes whenever its files do. Unknown for a supplied or half-published table."""
+        if table in self._supplied or self._unpublished(table):
+            return None
+        digests = defaultdict(hashlib.sha256)
+        for file in sorted(self._published(table).inputFiles()):
+            if found := re.search(rf"/{table.name}/{_DAY}=(\d+-\d+-\d+)/(.+)", file):
+                digests[date.fromisoformat(found[1])].update(found[2].encode())
+        return {day: digest.hexdigest()[:32] for day, digest in digests.items()}
+
+    def publish_names(self, schema: str, tables: Iterable[Table]) -> None:
+        """Let SQL reach each stored table as ``<schema>.<name>``: a view, so new days appear in it by themselves."""
+        self.spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(?)", [schema])
+        for table in tables:
+            if self.exists(table) and self._published(table).inputFiles():
+                files = self.path(table).replace("`", "``")
+                self.spark.sql(f"CREATE OR REPLACE VIEW {schema}.{table.name} AS SELECT * FROM parquet.`{files}`")
+
     def overwrite(self, table: Table, rows: DataFrame) -> None:
-        """Replace the table, schema included, by rows that do not derive from it."""
-        self.recover(table)
-        self._writer(table, rows, "overwrite").parquet(self.path(table))
+        """Replace the table, schema included. Until all of ``rows`` are computed, the old table stays."""
+        self.rewrite(table, lambda _: rows)
 
     def overwrite_partitions(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall in, and keep the others."""
@@ -124,7 +144,7 @@ class Warehouse:
         """Replace some days, or the whole table, by ``change`` applied to what they hold.
 
         Spark's overwrite deletes old files before the new ones are in place. So the result is first staged and noted
-        as unpublished; if the job stops after that, the table's next writer finishes the copy and no row is lost.
+        as unpublished; if the job stops after that, readers see the staged rows and the next writer publishes them.
         """
         self.recover(table)
         if days is not None and not days:
@@ -147,7 +167,7 @@ class Warehouse:
         note = self._unpublished(table)
         if not note:
             return
-        staged = self.spark.read.schema(table.schema).parquet(self._staging(note["copy"]))
+        staged = self._staged(table, note)
         self._writer(table, staged, "overwrite", "dynamic" if note["days"] else "static").parquet(self.path(table))
         if note["days"]:
             without_rows = set(map(date.fromisoformat, note["days"])) - set(distinct_days(staged, table.day_of))
@@ -168,6 +188,19 @@ class Warehouse:
     def _scan(self, table: Table) -> DataFrame:
         if table in self._supplied:
             return _with_day(table, self._supplied[table])
+        note = self._unpublished(table)
+        if not note:
+            return self._published(table)
+        staged = _with_day(table, self._staged(table, note))
+        if not note["days"]:
+            return staged
+        replaced = F.col(_DAY).isin(list(map(date.fromisoformat, note["days"]))).eqNullSafe(True)
+        return self._published(table).where(~replaced).unionByName(staged)
+
+    def _staged(self, table: Table, note: dict) -> DataFrame:
+        return self.spark.read.schema(table.schema).parquet(self._staging(note["copy"]))
+
+    def _published(self, table: Table) -> DataFrame:
         if not self.exists(table):
             return _with_day(table, table.of_rows(self.spark, []))
         return self.spark.read.schema(table.ddl + (f", {_DAY} date" if table.day_of else "")).parquet(self.path(table))

@@ -11,18 +11,16 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from morrowatt.functions.times import HOUR, hours, is_whole_hour, timestamp
 from morrowatt.operators.features import demand_features_of_spans
-from morrowatt.operators.timegrid import cut_spans
+from morrowatt.operators.timegrid import merged_spans
+from morrowatt.plans.ingest import DEMAND_FEED
 from morrowatt.session import materialize
 from morrowatt.settings import DEFAULTS, FeatureSettings, Settings
 from morrowatt.sources.tables import SILVER_DEMAND
 from morrowatt.sources.warehouse import Warehouse
-from morrowatt.streaming.feeds import merge_actuals
+from morrowatt.streaming.feeds import land_batch
 from morrowatt.streaming.runner import for_each_batch
 from morrowatt.streaming.tables import DEMAND_FEATURE_GRIDS, demand_feature_table
 
-# Stale hours are merged within blocks of four weeks, so an old correction does not drag in everything since.
-_BLOCK_HOURS = 4 * 168
-
 
 def maintain_demand_features(
     bronze: DataFrame, warehouse: Warehouse, horizon: Callable[[], datetime], settings: Settings = DEFAULTS
@@ -34,9 +32,10 @@ def maintain_demand_features(
     """
     table, lookback = demand_feature_table(settings.features), settings.features.lookback_hours
 
-    def apply(batch: DataFrame, _: int) -> None:
+    def apply(batch: DataFrame, batch_id: int) -> None:
         end = timestamp(horizon())
-        readings = merge_actuals(warehouse, batch).where(is_whole_hour(F.col("ts")) & (F.col("ts") <= end))
+        touched = land_batch(warehouse, DEMAND_FEED, batch, f"{table.name}-{batch_id}")
+        readings = touched.where(is_whole_hour(F.col("ts")) & (F.col("ts") <= end))
         ranges = materialize(_ranges(warehouse.read(DEMAND_FEATURE_GRIDS), readings, end))
         spans = materialize(_stale_spans(ranges, readings, end, settings.features))
         earliest, latest = spans.agg(F.min("span_start"), F.max("span_end")).first()
@@ -72,9 +71,5 @@ def _stale_spans(ranges: DataFrame, readings: DataFrame, end: Column, settings:
     revised = spans(readings, ts + hours(settings.min_lag_hours), F.least(ts + hours(settings.lookback_hours), end))
     before = spans(ranges, F.col("first_ts"), F.coalesce(F.col("old_first") - hours(1), F.col("last_ts")))
     after = spans(ranges, F.col("old_last") + hours(1), F.col("last_ts"))
-    return (
-        cut_spans(before.union(after).union(revised), _BLOCK_HOURS)
-        .groupBy("location_id", "block")
-        .agg(F.min("span_start").alias("span_start"), F.max("span_end").alias("span_end"))
-        .join(ranges.select("location_id", "first_ts"), "location_id")
-    )
+    stale = merged_spans(before.union(after).union(revised))
+    return stale.join(ranges.select("location_id", "first_ts"), "location_id")

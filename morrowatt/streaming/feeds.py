@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from morrowatt.functions.times import utc_date
 from morrowatt.operators import cleaning, quality
+from morrowatt.plans.ingest import DEMAND_FEED, WEATHER_FEED, Feed
 from morrowatt.session import cached, materialize
-from morrowatt.settings import DEFAULTS, WEATHER_MEASURES, Settings
-from morrowatt.sources.tables import HOUR_KEY, REJECTED_DEMAND, SILVER_DEMAND, SILVER_WEATHER, SOURCE_DEMAND, Table
+from morrowatt.settings import DEFAULTS, Settings
+from morrowatt.sources.tables import HOUR_KEY, REJECTED_DEMAND, SILVER_DEMAND, SILVER_WEATHER, SOURCE_DEMAND
 from morrowatt.sources.warehouse import Warehouse, distinct_days
 from morrowatt.streaming.runner import for_each_batch
-from morrowatt.streaming.tables import CITY_SUMS, QUALITY_COUNTERS, READING_COUNTS
+from morrowatt.streaming.tables import QUALITY_COUNTERS, READING_COUNTS
 
 
 def maintain_source_demand(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -24,7 +23,7 @@ def maintain_source_demand(lines: DataFrame, warehouse: Warehouse) -> DataStream
     def apply(batch: DataFrame, _: int) -> None:
         with cached(batch):
             warehouse.append_missing(REJECTED_DEMAND, cleaning.unreadable_lines(batch, "time_iso"))
-            _merge_winners(warehouse, SOURCE_DEMAND, cleaning.parse_demand_lines(batch), cleaning.first_lines)
+            _merge_first_lines(warehouse, cleaning.parse_demand_lines(batch))
 
     return for_each_batch(lines, warehouse, SOURCE_DEMAND.name, apply)
 
@@ -32,39 +31,37 @@ def maintain_source_demand(lines: DataFrame, warehouse: Warehouse) -> DataStream
 def maintain_silver_demand(bronze: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep the reading with the highest ``ingest_id`` of every hour in silver, in whatever order rows arrive."""
 
-    def apply(batch: DataFrame, _: int) -> None:
-        merge_actuals(warehouse, batch)
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        land_batch(warehouse, DEMAND_FEED, batch, f"{SILVER_DEMAND.name}-{batch_id}")
 
     return for_each_batch(bronze, warehouse, SILVER_DEMAND.name, apply)
 
 
-def merge_actuals(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
-    """Merge a batch of bronze demand into silver, and return the batch reduced to one row per hour."""
-    return _merge_winners(warehouse, SILVER_DEMAND, bronze, cleaning.latest_demand)
-
-
 def maintain_silver_weather(bronze: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep regional weather current. A mean of means cannot be updated in place, so sums are kept per city."""
+    """Keep regional weather current, also where a city's readings fall in different batches."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        sums = batch.groupBy(*HOUR_KEY, "city").agg(
-            F.count("*").alias("readings"),
-            *(F.sum(measure).alias(f"{measure}_sum") for measure in WEATHER_MEASURES),
-            *(F.count(measure).alias(f"{measure}_count") for measure in WEATHER_MEASURES),
-        )
-        cities = (
-            _add_partials(warehouse, CITY_SUMS, sums, batch_id, "ts")
-            .groupBy(*HOUR_KEY, "city")
-            .agg(
-                F.sum("readings").alias("readings"),
-                *(F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count")).alias(name) for name in WEATHER_MEASURES),
-            )
-        )
-        warehouse.upsert(SILVER_WEATHER, cleaning.mean_over_cities(cities))
+        land_batch(warehouse, WEATHER_FEED, batch, f"{SILVER_WEATHER.name}-{batch_id}")
 
     return for_each_batch(bronze, warehouse, SILVER_WEATHER.name, apply)
 
 
+def land_batch(warehouse: Warehouse, feed: Feed, batch: DataFrame, name: str) -> DataFrame:
+    """Store a batch in bronze, derive the hours that it touches in silver from there, and return those hours.
+
+    Silver thus never holds anything that a batch job, rebuilding it from bronze, would undo.
+    """
+    with cached(batch):
+        warehouse.overwrite_partitions(feed.streamed, batch.withColumn("batch", F.lit(name)))
+        touched = materialize(batch.select(*HOUR_KEY).dropna().distinct())
+    days = distinct_days(touched, "ts")
+    hours = feed.clean(feed.read_bronze(warehouse, days)).join(touched, touched.columns, "left_semi")
+    warehouse.rewrite(
+        feed.silver, lambda stored: stored.join(touched, touched.columns, "left_anti").unionByName(hours), days
+    )
+    return touched
+
+
 def maintain_quality_counters(
     bronze: DataFrame, warehouse: Warehouse, settings: Settings = DEFAULTS
 ) -> DataStreamWriter:
@@ -73,7 +70,7 @@ def maintain_quality_counters(
     def apply(batch: DataFrame, batch_id: int) -> None:
         counts = quality.reading_counters(batch, settings.quality)
         readings = (
-            _add_partials(warehouse, READING_COUNTS, counts, batch_id, "utc_date")
+            _add_counts(warehouse, counts, batch_id)
             .groupBy(*HOUR_KEY)
             .agg(*(F.sum(counter).alias(counter) for counter in quality.READING_COUNTERS))
         )
@@ -85,22 +82,22 @@ def maintain_quality_counters(
     return for_each_batch(bronze, warehouse, QUALITY_COUNTERS.name, apply)
 
 
-def _merge_winners(
-    warehouse: Warehouse, table: Table, rows: DataFrame, pick: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Let the batch's winners compete with the stored ones, which keep the number that they won by."""
-    winners = materialize(table.conform(pick(rows)))
-    warehouse.rewrite(table, lambda stored: pick(stored.unionByName(winners)), distinct_days(winners, "ts"))
-    return winners
+def _merge_first_lines(warehouse: Warehouse, lines: DataFrame) -> None:
+    """Let the batch's first lines compete with the stored ones, which keep the number that they won by."""
+    firsts = materialize(SOURCE_DEMAND.conform(cleaning.first_lines(lines)))
+    warehouse.rewrite(
+        SOURCE_DEMAND, lambda stored: cleaning.first_lines(stored.unionByName(firsts)), distinct_days(firsts, "ts")
+    )
 
 
-def _add_partials(warehouse: Warehouse, table: Table, partials: DataFrame, batch_id: int, grain: str) -> DataFrame:
-    """Store a batch's partial sums, and return those of all batches for each ``ts`` or ``utc_date`` it touched."""
+def _add_counts(warehouse: Warehouse, counts: DataFrame, batch_id: int) -> DataFrame:
+    """Store a batch's counts, and return those of all batches for each location's day that it touched."""
 
     def dated(rows: DataFrame) -> DataFrame:
         return rows.withColumn("utc_date", utc_date("ts"))
 
-    partials = materialize(partials.withColumn("batch_id", F.lit(batch_id)))
-    warehouse.overwrite_partitions(table, partials)
-    touched = dated(partials).select("location_id", grain).distinct()
-    return dated(warehouse.read_days(table, distinct_days(partials, "ts"))).join(touched, touched.columns, "left_semi")
+    counts = materialize(counts.withColumn("batch_id", F.lit(batch_id)))
+    warehouse.overwrite_partitions(READING_COUNTS, counts)
+    touched = dated(counts).select("location_id", "utc_date").distinct()
+    stored = warehouse.read_days(READING_COUNTS, distinct_days(counts, "ts"))
+    return dated(stored).join(touched, touched.columns, "left_semi")

@@ -2,23 +2,15 @@
 
 from __future__ import annotations
 
-from morrowatt.settings import WEATHER_MEASURES, FeatureSettings
-from morrowatt.sources.tables import FEATURE_GRIDS, HOUR_KEY, TARGET_KEY, Table
+from morrowatt.settings import FeatureSettings
+from morrowatt.sources.tables import HOUR_KEY, TARGET_KEY, Table
 
 _HOUR = "location_id bigint, ts timestamp_ntz"
 _FORECAST = (
     "location_id bigint, forecast_date date, target_hour timestamp_ntz, model_version string, predicted_mw double"
 )
 
-# Each batch keeps its partial sums in partitions of its own, which a replay overwrites instead of adding to.
-CITY_SUMS = Table(
-    "city_weather_sums",
-    f"{_HOUR}, city string, readings bigint, "
-    + "".join(f"{measure}_sum double, {measure}_count bigint, " for measure in WEATHER_MEASURES)
-    + "batch_id bigint",
-    day_of="ts",
-    split_by=("batch_id",),
-)
+# Each batch keeps its counts in partitions of its own, which a replay overwrites instead of adding to.
 READING_COUNTS = Table(
     "demand_reading_counts",
     f"{_HOUR}, demand_rows bigint, demand_nulls bigint, out_of_range bigint, batch_id bigint",
@@ -33,7 +25,9 @@ QUALITY_COUNTERS = Table(
     key=("location_id", "utc_date"),
     day_of="utc_date",
 )
-DEMAND_FEATURE_GRIDS = Table("demand_feature_grids", FEATURE_GRIDS.ddl)
+DEMAND_FEATURE_GRIDS = Table(
+    "demand_feature_grids", "location_id bigint, first_ts timestamp_ntz, last_ts timestamp_ntz"
+)
 ANSWERED_REQUESTS = Table(
     "answered_requests",
     f"request_id bigint, {_HOUR}, feature_ts timestamp_ntz, model_version string, predicted_mw double, "

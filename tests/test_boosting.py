@@ -1,10 +1,15 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from morrowatt.models.boosting import BoostParams, boost, candidate_splits, registry_nodes
+from morrowatt.models.inference import score_chunks
 
+SPLIT_FIELDS = {"feature": pa.string(), "threshold": pa.float64(), "null_left": pa.bool_()}
+NODE_TYPE = pa.struct(SPLIT_FIELDS | {"left_node": pa.int32(), "right_node": pa.int32(), "leaf_mw": pa.float64()})
+MODEL_TYPE = pa.list_(pa.list_(NODE_TYPE))
 PARAMS = BoostParams(n_estimators=120, num_leaves=16, learning_rate=0.1, min_child_samples=5)
 
 
@@ -100,6 +105,9 @@ def test_stored_trees_keep_their_limits_and_reproduce_the_validation_error(seed,
     grown, error = boost(splits, label, np.ones(100), BoostParams(6, num_leaves, 0.3, min_rows), "huber", 20)
     trees = [registry_nodes(tree, splits) for tree in grown]
     assert error == pytest.approx(mape(predict(trees, features)[fit_count:], label[fit_count:]))
+    rows = pa.array([np.column_stack(list(features.values())).tolist()] * 3, from_pandas=True)
+    scores = score_chunks(pa.array([trees[:1], None, trees], MODEL_TYPE), rows, list(features)).to_pylist()
+    assert scores == [predict(trees[:1], features).tolist(), [None] * 100, pytest.approx(predict(trees, features))]
     for tree in trees:
         _, sizes = np.unique([leaf_reached(tree, row) for row in rows_of(features)[:fit_count]], return_counts=True)
         assert len(sizes) == (len(tree) + 1) // 2 <= num_leaves

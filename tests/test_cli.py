@@ -1,6 +1,7 @@
 import pytest
 
 from morrowatt.cli import main
+from morrowatt.plans.forecast import current_champions
 from morrowatt.sources import tables
 from morrowatt.sources.warehouse import Warehouse
 from morrowatt.streaming.tables import ACCURACY_WINDOWS
@@ -10,6 +11,7 @@ from tests.support import (
     constant_model,
     demand_rows,
     fill,
+    frame,
     hours_from,
     values,
     wave,
@@ -76,8 +78,8 @@ def test_the_steps_can_be_run_one_by_one(spark, tmp_path):
     def run(command):
         return main([*command.split(), "--root", str(tmp_path), "--env", "dev"])
 
-    assert [run(command) for command in ("backfill --start-day 2018-01-02", "load", "features")] == [0, 0, 0]
-    assert [run("gate"), run("gate --window-days 1")] == [1, 0]
+    assert [run(command) for command in ("backfill --start-day 2018-01-02", "load", "features")] == [0, 0, 1]
+    assert [run("gate"), run("forecast"), run("gate --window-days 1"), run("features")] == [1, 1, 0, 0]
     for command in ("reissue --first-day 2018-01-02 --last-day 2018-01-02", "monitor --relog", "promote", "forecast"):
         assert run(command) == 0
     assert values(warehouse.read(tables.DAILY_METRICS), "hours", "model_version") == [(24, "1")]
@@ -85,3 +87,31 @@ def test_the_steps_can_be_run_one_by_one(spark, tmp_path):
 
     assert run(f"stream accuracy {warehouse.path(tables.INFERENCE_LOG)}") == 0
     assert values(warehouse.read(ACCURACY_WINDOWS), "row_count") == [24, 24]
+
+    for _ in range(2):
+        assert run("set-champion --location-id 1 --version 1") == 0
+    assert values(current_champions(warehouse), "model_version") == ["1"]
+    assert warehouse.read(tables.MODEL_ALIASES).count() == 4
+    with pytest.raises(LookupError):
+        run("set-champion --location-id 1 --version 3")
+
+
+def test_steps_skip_a_location_that_failed_the_gate_or_whose_champion_needs_an_unbuilt_feature(spark, tmp_path):
+    warehouse, times = Warehouse(spark, str(tmp_path), "dev"), hours_from("2018-01-01", 24)
+    healthy, spoiled, outdated = keys = range(3)
+    split = {"feature": "lag_72h", "threshold": 1.0, "null_left": True, "left_node": 1, "right_node": 2}
+    old_model = constant_model(outdated, "1", 1.0) | {"trees": [[split, {"leaf_mw": 1.0}, {"leaf_mw": 2.0}]]}
+    demand = demand_rows(healthy, times) + demand_rows(spoiled, times, lambda _: 1e7) + demand_rows(outdated, times)
+    contents = {
+        tables.SOURCE_DEMAND: demand,
+        tables.SOURCE_WEATHER: [row for key in keys for row in weather_rows(key, times)],
+        tables.MODEL_VERSIONS: [constant_model(healthy, "1", 3e4), constant_model(spoiled, "1", 3e4), old_model],
+        tables.MODEL_ALIASES: alias_events(*((key, "champion", "1") for key in keys)),
+    }
+    fill(warehouse, contents)
+    frame(spark, tables.LOCATIONS, [{"location_id": key} for key in keys]).createOrReplaceTempView("grid_areas")
+    common = ["--root", str(tmp_path), "--env", "dev", "--table", "locations=grid_areas"]
+    for command in ("backfill --start-day 2018-01-02", "gate", "features", "forecast --schema demand"):
+        assert main([*command.split(), *common]) == 0
+    assert set(values(spark.table("demand.features"), "location_id")) == {healthy, outdated}
+    assert values(spark.table("demand.demand_forecasts"), "location_id") == [healthy] * 24

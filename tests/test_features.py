@@ -1,5 +1,6 @@
 import random
 from datetime import date
+from functools import partial
 from pathlib import Path
 from statistics import fmean
 
@@ -124,25 +125,74 @@ def test_a_stopped_refresh_merges_a_late_correction_and_records_it_once(spark, w
         assert sum(row.change_type == "insert" for row in changes.values()) == 24
 
 
-def test_revising_recent_days_equals_a_full_refresh_and_leaves_older_days_alone(spark, tmp_path):
-    """One location is up to date, one was last built two weeks ago, and one is new."""
-    spans = {1: hours_from("2018-01-01 00:30", 480), 2: hours_from("2018-01-01", 480), 3: hours_from("2018-01-09", 288)}
-    feeds = {tables.BRONZE_DEMAND: demand_rows, tables.BRONZE_WEATHER: weather_rows}
-
-    def refreshed(environment, today, keys, revise_days=None):
-        arrived = {key: [ts for ts in spans[key] if ts.date() <= today] for key in keys}
-        bronze = {table: [row for key in keys for row in rows(key, arrived[key])] for table, rows in feeds.items()}
-        supplied = {table: frame(spark, table, rows) for table, rows in bronze.items()}
-        warehouse = Warehouse(spark, str(tmp_path), environment, supplied)
-        only = frame(spark, tables.LOCATIONS, [{"location_id": key} for key in keys])
-        refresh_features(warehouse, today, only=only, revise_days=revise_days)
-        return warehouse
-
-    refreshed("dev", date(2018, 1, 5), [2])
-    old_day = Path(refreshed("dev", date(2018, 1, 19), [1]).path(tables.SILVER_WEATHER, date(2018, 1, 5)))
-    files = sorted(old_day.iterdir())
-    revised = refreshed("dev", date(2018, 1, 20), spans, revise_days=8)
-    full = refreshed("uat", date(2018, 1, 20), spans)
-    for table in (tables.SILVER_DEMAND, tables.SILVER_WEATHER, FEATURES, tables.FEATURE_GRIDS):
-        assert_same_rows(revised.read(table).drop("first_written"), full.read(table).drop("first_written"))
-    assert sorted(old_day.iterdir()) == files
+def test_a_second_refresh_on_one_day_adds_to_the_changes_of_the_first(spark, warehouse):
+    def refreshed(rows, today):
+        warehouse.append(tables.BRONZE_DEMAND, frame(spark, tables.BRONZE_DEMAND, rows))
+        refresh_features(warehouse, today)
+
+    refreshed(demand_rows(1, hours_from("2018-01-01", 24)), date(2018, 1, 1))
+    refreshed(demand_rows(1, hours_from("2018-01-02", 24)), date(2018, 1, 2))
+    refreshed(demand_rows(1, hours_from("2018-01-02", 24), lambda _: 1.0, ingest_id=2), date(2018, 1, 2))
+    assert values(warehouse.read(CHANGES), "refresh_no", "change_type") == [(2, "insert")] * 24 + [(3, "update")] * 24
+
+
+def assert_equal_to_a_rebuild(warehouse, today, root):
+    inputs = tables.BRONZE_DEMAND, tables.BRONZE_WEATHER, tables.LOCATIONS, tables.HOLIDAYS
+    full = Warehouse(warehouse.spark, str(root), "uat", {table: warehouse.read(table) for table in inputs})
+    refresh_features(full, today)
+    for table in (tables.SILVER_DEMAND, tables.SILVER_WEATHER, FEATURES):
+        assert_same_rows(warehouse.read(table).drop("first_written"), full.read(table).drop("first_written"))
+
+
+def test_a_new_day_and_old_corrections_equal_a_rebuild_and_leave_other_days_alone(spark, warehouse, tmp_path):
+    times = {1: hours_from("2018-01-01 00:30", 480), 2: hours_from("2018-01-01", 480)}
+
+    def deliver(part, **demand):
+        for table, rows in ((tables.BRONZE_DEMAND, partial(demand_rows, **demand)), (tables.BRONZE_WEATHER, weather_rows)):
+            delivered = [row | {"temp_c": float(part.stop)} for key in times for row in rows(key, times[key][part])]
+            warehouse.append(table, frame(spark, table, delivered))
+
+    def files_of_an_early_day():
+        kept = tables.SILVER_DEMAND, tables.SILVER_WEATHER, FEATURES
+        return [sorted(Path(warehouse.path(table, date(2018, 1, 2))).iterdir()) for table in kept]
+
+    deliver(slice(456))
+    refresh_features(warehouse, date(2018, 1, 19))
+    files = files_of_an_early_day()
+    deliver(slice(456, 480))
+    deliver(slice(96, 120, 23), demand=lambda _: 99.0, ingest_id=2)
+    # Spoilt on purpose while the refresh runs: an unchanged day of bronze must not even be read.
+    [unchanged] = Path(warehouse.path(tables.BRONZE_DEMAND, date(2018, 1, 2))).glob("*.parquet")
+    contents = unchanged.read_bytes()
+    unchanged.write_bytes(bytes(len(contents)))
+    refresh_features(warehouse, date(2018, 1, 20))
+    unchanged.write_bytes(contents)
+    assert files_of_an_early_day() == files
+    assert_equal_to_a_rebuild(warehouse, date(2018, 1, 20), tmp_path)
+
+
+def test_skipped_moved_shortened_and_new_locations_catch_up_exactly(spark, warehouse, tmp_path):
+    skipped, moved, shortened, earlier, new, celebrating = range(6)
+    times = hours_from("2018-01-01", 96)
+
+    def locations(keys, **changed):
+        rows = [{"location_id": key, "country_code": str(key)} | (changed if key == moved else {}) for key in keys]
+        return frame(spark, tables.LOCATIONS, rows)
+
+    def deliver(rows):
+        warehouse.append(tables.BRONZE_DEMAND, frame(spark, tables.BRONZE_DEMAND, rows))
+
+    warehouse.overwrite(tables.LOCATIONS, locations(range(6)))
+    deliver([row for key in set(range(6)) - {new} for row in demand_rows(key, times[24:])])
+    refresh_features(warehouse, date(2018, 1, 4))
+    deliver(demand_rows(skipped, times[30:31], lambda _: 5.0, ingest_id=2))
+    refresh_features(warehouse, date(2018, 1, 4), only=locations([moved]))
+    assert warehouse.read(FEATURES).where("lag_24h = 5").isEmpty()
+
+    deliver(demand_rows(earlier, times[:5]) + demand_rows(new, times))
+    warehouse.rewrite(tables.BRONZE_DEMAND, lambda day: day.where(f"location_id != {shortened}"), [date(2018, 1, 3)])
+    warehouse.overwrite(tables.LOCATIONS, locations(range(6), time_zone="Asia/Tokyo"))
+    holiday = {"country_code": str(celebrating), "holiday_date": date(2018, 1, 2)}
+    warehouse.overwrite(tables.HOLIDAYS, frame(spark, tables.HOLIDAYS, [holiday]))
+    refresh_features(warehouse, date(2018, 1, 4))
+    assert_equal_to_a_rebuild(warehouse, date(2018, 1, 4), tmp_path)

@@ -120,3 +120,12 @@ def test_loads_go_on_without_weather_but_not_without_demand_and_a_backfill_undoe
     assert bronze_state(backfilled) == [("demand", 72, last_day), ("weather", 72, last_day)]
     ingest.backfill_to_cutoff(backfilled, START)
     assert bronze_state(backfilled) == [("demand", 24, date(2017, 12, 31)), ("weather", 48, date(2017, 12, 31))]
+
+
+@pytest.mark.parametrize("longer", ["a.csv", "b.csv"])
+def test_lines_without_ids_are_ordered_by_file_name_whatever_the_file_sizes(spark, tmp_path, longer):
+    for name, value in (("a.csv", 111), ("b.csv", 222)):
+        lines = [["2018-01-01 00:00:00+00:00", value + number, 1] for number in range(500 if name == longer else 2)]
+        write_csv(tmp_path / "the history" / name, ["time", "total load actual", "total load forecast"], lines)
+    lines = read_lines(spark, tables.RAW_DEMAND, str(tmp_path / "the history"), location_id=1)
+    assert values(cleaning.standardize_demand(lines), "demand_mw") == [111]

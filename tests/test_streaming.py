@@ -10,14 +10,27 @@ from pyspark.sql import functions as F
 from morrowatt.functions.times import is_whole_hour
 from morrowatt.operators import accuracy, cleaning, inference_log, quality, registry, scoring
 from morrowatt.operators.features import demand_features
-from morrowatt.queries.snapshot import Snapshot
+from morrowatt.plans import daily, ingest
+from morrowatt.plans.features import create_features
+from morrowatt.queries.snapshot import FEATURES, Snapshot
 from morrowatt.settings import DEFAULTS
 from morrowatt.sources import tables
 from morrowatt.sources.history_files import header_of
 from morrowatt.streaming import features, feeds, monitoring, serving
 from morrowatt.streaming import tables as results
 from morrowatt.streaming.runner import drain, stream_files
-from tests.support import arrow_rows, assert_same_rows, at, demand_rows, frame, hours_from, values, write_csv
+from tests.support import (
+    arrow_rows,
+    assert_same_rows,
+    at,
+    demand_rows,
+    fill,
+    frame,
+    hours_from,
+    values,
+    weather_rows,
+    write_csv,
+)
 
 
 class Landing:
@@ -94,6 +107,23 @@ def test_silver_weather(data, streamed):
     assert_same_rows(warehouse.read(tables.SILVER_WEATHER), data.weather())
 
 
+def test_streamed_rows_and_corrections_survive_the_daily_run(warehouse, landing):
+    times = hours_from("2018-01-01", 10 * 24)
+    contents = {
+        tables.LOCATIONS: [{"location_id": 1}],
+        tables.SOURCE_DEMAND: demand_rows(1, times[1:]),
+        tables.SOURCE_WEATHER: weather_rows(1, times),
+    }
+    fill(warehouse, contents)
+    ingest.backfill_to_cutoff(warehouse, times[-1].date())
+    create_features(warehouse, times[-25].date())
+    landing.deliver(tables.BRONZE_DEMAND, demand_rows(1, times[:2], lambda _: 12_345.0, ingest_id=2))
+    landing.run(feeds.maintain_silver_demand, warehouse)
+    assert values(daily.run_daily(warehouse, at("2018-01-11 05:30")), "status") == ["no_champion"]
+    assert values(warehouse.read(tables.SILVER_DEMAND).where("demand_mw = 12345"), "ts") == times[:2]
+    assert values(warehouse.read(FEATURES).where("lag_24h = 12345"), "ts") == times[24:26]
+
+
 def test_quality_counters(data, streamed):
     counters = streamed(feeds.maintain_quality_counters, tables.BRONZE_DEMAND).read(results.QUALITY_COUNTERS)
     days = quality.daily_demand_counters(quality.reading_counters(data.read(tables.BRONZE_DEMAND), DEFAULTS.quality))

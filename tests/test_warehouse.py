@@ -5,6 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from morrowatt.sources.tables import LOCATIONS, SILVER_DEMAND
 from morrowatt.sources.warehouse import Warehouse
@@ -71,10 +72,29 @@ def test_a_merge_killed_after_deleting_the_old_day_loses_nothing(filled, reading
     with stopped_at(DataFrameWriter, "parquet", call=2):
         filled.upsert(SILVER_DEMAND, readings((1, FIRST, 5.0)))
     shutil.rmtree(filled.path(SILVER_DEMAND, FIRST))
+    assert stored(filled) == [(1, FIRST, 5.0), (1, SECOND, 3.0), (2, FIRST, 2.0)]
     filled.upsert(SILVER_DEMAND, readings((1, FIRST, 5.0)))
     assert stored(filled) == [(1, FIRST, 5.0), (1, SECOND, 3.0), (2, FIRST, 2.0)]
 
 
+def test_an_overwrite_that_fails_or_is_killed_never_reads_as_empty(filled, readings):
+    before = stored(filled)
+    with pytest.raises(Exception, match="broken input"):
+        filled.overwrite(SILVER_DEMAND, readings((7, FIRST, 7.0)).withColumn("demand_mw", F.raise_error("broken input")))
+    assert stored(filled) == before
+    with stopped_at(DataFrameWriter, "parquet", call=2):
+        filled.overwrite(SILVER_DEMAND, readings((7, FIRST, 7.0)))
+    shutil.rmtree(filled.path(SILVER_DEMAND))
+    assert stored(filled) == [(7, FIRST, 7.0)]
+
+
+def test_a_published_name_follows_its_table(spark, filled, readings):
+    filled.publish_names("spark_catalog.energy_dev", [SILVER_DEMAND, LOCATIONS])
+    filled.append(SILVER_DEMAND, readings((1, date(2018, 1, 3), 4.0)))
+    assert spark.sql("SELECT sum(demand_mw) FROM energy_dev.silver_demand").first()[0] == 10
+    assert not spark.catalog.tableExists("energy_dev.locations")
+
+
 def test_only_missing_keys_are_appended(filled, readings):
     for _ in range(2):
         filled.append_missing(SILVER_DEMAND, readings((1, FIRST, 9.0), (2, SECOND, 4.0)))
