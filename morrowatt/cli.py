@@ -59,6 +59,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _setup(warehouse: Warehouse, settings: Settings, args: Namespace) -> None:
     """Load the history files and build bronze, silver and features."""
     spark, area = warehouse.spark, args.location_id
+    warehouse.create_namespace(args.location_buckets)
     demand = read_lines(spark, tables.RAW_DEMAND, args.demand, area)
     weather = read_lines(spark, tables.RAW_WEATHER, args.weather, area)
     if area is None:
@@ -236,6 +237,7 @@ def _parser() -> argparse.ArgumentParser:
     own.add_argument("--weather", required=True, help="weather history, CSV")
     own.add_argument("--start-day", required=True, help="first day that the daily job loads", **day)
     own.add_argument("--holidays", help="holiday calendar, Parquet; default: Spain's")
+    own.add_argument("--location-buckets", type=int, help="store each day in this many parts; for many locations")
     areas = own.add_mutually_exclusive_group(required=True)
     areas.add_argument("--locations", help="location settings, Parquet")
     areas.add_argument("--location-id", type=int, help="the files are those of this one Spanish grid area")

@@ -39,6 +39,27 @@ def daily_metrics(log: DataFrame) -> DataFrame:
     )
 
 
+def error_sums(log: DataFrame) -> DataFrame:
+    """The parts of ``daily_metrics`` that each day's batches add to it."""
+    errors = {"error": "predicted_mw", "tso_error": "tso_forecast_mw"}
+    return log.groupBy(F.col("scored_at").cast("date").alias("scored_on"), "batch", *DAY_KEY, "model_version").agg(
+        F.count("*").alias("hours"),
+        F.max("target_hour").alias("last_hour"),
+        *(F.sum(percentage_error(forecast, "actual_mw")).alias(f"{name}_sum") for name, forecast in errors.items()),
+        *(F.count(percentage_error(forecast, "actual_mw")).alias(f"{name}_count") for name, forecast in errors.items()),
+    )
+
+
+def daily_metrics_of_sums(sums: DataFrame) -> DataFrame:
+    last = F.struct("last_hour", version_number(F.col("model_version")))
+    return sums.groupBy(DAY_KEY).agg(
+        F.try_divide(F.sum("error_sum"), F.sum("error_count")).alias("mape"),
+        F.try_divide(F.sum("tso_error_sum"), F.sum("tso_error_count")).alias("tso_mape"),
+        F.sum("hours").alias("hours"),
+        F.max_by("model_version", last).alias("model_version"),
+    )
+
+
 def retrain_signal(
     locations: DataFrame, daily: DataFrame, champions: DataFrame, settings: MonitoringSettings
 ) -> DataFrame:

@@ -119,7 +119,7 @@ def _refresh_silver(warehouse: Warehouse, feed: Feed, stale: DataFrame) -> None:
         return hours_of_days.withColumn("utc_date", F.col("ts").cast("date")).join(touched, touched.columns, how)
 
     rows = joined(feed.clean(feed.read_bronze(warehouse, days)), "left_semi")
-    warehouse.rewrite(feed.silver, lambda stored: joined(stored, "left_anti").unionByName(rows), days)
+    warehouse.rewrite(feed.silver, lambda stored: joined(stored, "left_anti").unionByName(rows), days, touched)
 
 
 def _stale_spans(grids: DataFrame, stored: DataFrame, stale: DataFrame, settings: FeatureSettings) -> DataFrame:

@@ -218,8 +218,20 @@ INFERENCE_LOG = Table(
     "inference_log",
     f"{_FORECAST}, actual_mw double, tso_forecast_mw double, abs_pct_error double, scored_at timestamp_ntz, "
     "batch string",
+    day_of="scored_at",
     optional=("abs_pct_error", "batch"),
 )
+# The next two summarise each day of the log on its own, so that a day is read only when it has changed.
+LOGGED_DAYS = Table(
+    "logged_days",
+    "scored_on date, batch string, location_id bigint, forecast_date date, model_version string, hours bigint, "
+    "last_hour timestamp_ntz, error_sum double, error_count bigint, tso_error_sum double, tso_error_count bigint",
+)
+WINDOW_HISTOGRAMS = Table(
+    "window_histograms",
+    "location_id bigint, column_name string, granularity string, window_start timestamp_ntz, mean double, "
+    "shares array<double>",
+)
 DAILY_METRICS = Table(
     "daily_metrics",
     "location_id bigint, forecast_date date, mape double, tso_mape double, hours bigint, model_version string",

@@ -1,12 +1,14 @@
 """The Parquet tables of one environment, and the ways in which jobs change them.
 
-Plain Parquet has no ``DELETE`` or ``MERGE``. Time series are therefore partitioned by UTC day, and a change rewrites
-only the days it touches. Each table must have one writer at a time.
+Plain Parquet has no ``DELETE`` or ``MERGE``. Time series are therefore partitioned by UTC day, in a large environment
+also by a hash bucket of the location, and a change rewrites only the partitions it touches. Each table must have one
+writer at a time.
 """
 
 from __future__ import annotations
 
 import hashlib
+import itertools
 import json
 import re
 import uuid
@@ -15,7 +17,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from morrowatt.functions.times import utc_date
@@ -24,7 +26,7 @@ from morrowatt.sources.files import FilePath
 from morrowatt.sources.tables import Table
 
 ENVIRONMENTS = ("dev", "uat", "prod")
-_DAY = "utc_day"
+_DAY, _BUCKET = "utc_day", "location_bucket"
 
 
 def distinct_days(rows: DataFrame, column: str) -> list[date]:
@@ -47,15 +49,23 @@ class Warehouse:
         self.spark = spark
         self.folder = f"{root.rstrip('/')}/{environment}"
         self._supplied = dict(supplied or {})
-
-    def create_namespace(self) -> None:
+        self._buckets = self.read_note("layout").get("location_buckets", 1)
+
+    def create_namespace(self, location_buckets: int | None = None) -> None:
+        """With ``location_buckets``, each day of a table keyed by location is stored in that many parts, for good."""
+        if location_buckets not in (None, self._buckets):
+            if location_buckets < 1 or FilePath(self.spark, self.folder).exists():
+                raise ValueError("Only a new environment can be given a number of buckets, which must be positive.")
+            self.write_note("layout", {"location_buckets": location_buckets})
+            self._buckets = location_buckets
         FilePath(self.spark, self.folder).make_folder()
 
-    def path(self, table: Table, day: date | None = None) -> str:
-        return f"{self.folder}/{table.name}" + (f"/{_DAY}={day}" if day else "")
+    def path(self, table: Table, day: date | None = None, bucket: int | None = None) -> str:
+        parts = (f"/{name}={value}" for name, value in ((_DAY, day), (_BUCKET, bucket)) if value is not None)
+        return f"{self.folder}/{table.name}{''.join(parts)}"
 
-    def exists(self, table: Table, day: date | None = None) -> bool:
-        return FilePath(self.spark, self.path(table, day)).exists()
+    def exists(self, table: Table, day: date | None = None, bucket: int | None = None) -> bool:
+        return FilePath(self.spark, self.path(table, day, bucket)).exists()
 
     def predates(self, table: Table, column: str) -> bool:
         """Whether the table has files and none of them has ``column``. One file that has it settles the question."""
@@ -76,26 +86,27 @@ class Warehouse:
             rows = rows.where(F.col(_DAY) <= last_day)
         return table.conform(rows)
 
-    def read_days(self, table: Table, days: Sequence[date]) -> DataFrame:
-        return table.conform(self._scan(table).where(F.col(_DAY).isin(list(days))))
+    def read_days(self, table: Table, days: Sequence[date] | None) -> DataFrame:
+        """The given days of the table; ``None`` means all of it."""
+        return table.conform(self._scan(table).where(_within(days)))
 
     def day_versions(self, table: Table) -> dict[date, str] | None:
-        """For each day, a token that changes whenever its files do. Unknown for a supplied or half-published table."""
-        if table in self._supplied or self._unpublished(table):
+        """For each day, a token that changes whenever its files do; ``None`` unless all rows lie in such files."""
+        if table in self._supplied or self.read_note(table.name):
             return None
         digests = defaultdict(hashlib.sha256)
-        for file in sorted(self._published(table).inputFiles()):
-            if found := re.search(rf"/{table.name}/{_DAY}=(\d+-\d+-\d+)/(.+)", file):
-                digests[date.fromisoformat(found[1])].update(found[2].encode())
+        for file in sorted(self._files(table)):
+            if not (found := re.search(rf"/{table.name}/{_DAY}=(\d+-\d+-\d+)/(.+)", file)):
+                return None
+            digests[date.fromisoformat(found[1])].update(found[2].encode())
         return {day: digest.hexdigest()[:32] for day, digest in digests.items()}
 
     def publish_names(self, schema: str, tables: Iterable[Table]) -> None:
         """Let SQL reach each stored table as ``<schema>.<name>``: a view, so new days appear in it by themselves."""
         self.spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(?)", [schema])
-        for table in tables:
-            if self.exists(table) and self._published(table).inputFiles():
-                files = self.path(table).replace("`", "``")
-                self.spark.sql(f"CREATE OR REPLACE VIEW {schema}.{table.name} AS SELECT * FROM parquet.`{files}`")
+        for table in filter(self._files, tables):
+            files = self.path(table).replace("`", "``")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {schema}.{table.name} AS SELECT * FROM parquet.`{files}`")
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Replace the table, schema included. Until all of ``rows`` are computed, the old table stays."""
@@ -106,18 +117,21 @@ class Warehouse:
         self.recover(table)
         self._writer(table, rows, "overwrite", partitions="dynamic").parquet(self.path(table))
 
+    def partition_by_day(self, table: Table) -> None:
+        """Bring a table that was stored without partitions into its declared layout."""
+        if any(f"/{table.name}/{_DAY}=" not in file for file in self._files(table)):
+            self.rewrite(table, lambda stored: stored)
+
     def replace_day(self, table: Table, day: date, rows: DataFrame) -> None:
         """Replace one day by that day's ``rows``, even if there are none."""
-        self.recover(table)
-        rows = self._arranged(table, rows.where(utc_date(table.day_of) == day))
-        rows.drop(_DAY).write.mode("overwrite").parquet(self.path(table, day))
+        self.rewrite(table, lambda _: rows.where(utc_date(table.day_of) == day), [day])
 
     def append(self, table: Table, rows: DataFrame, together: Sequence[str] = ()) -> None:
         """Add the rows, if there are any. Rows that agree in the columns ``together`` share a file."""
         self.recover(table)
         rows = materialize(table.conform(rows))
         if not rows.isEmpty():
-            self._writer(table, rows.repartition(*together) if together else rows, "append").parquet(self.path(table))
+            self._writer(table, rows, "append", together=together).parquet(self.path(table))
 
     def append_missing(self, table: Table, rows: DataFrame, on: Sequence[str] | None = None) -> None:
         """Add the rows whose key is not stored yet, so that repeating the call adds nothing."""
@@ -132,16 +146,21 @@ class Warehouse:
         Naming the ``days`` that the rows fall on saves computing them beforehand to find out.
         """
         self.recover(table)
-        if table.day_of and days is None and self.exists(table):
-            rows = materialize(table.conform(rows))
-            days = distinct_days(rows, table.day_of)
         rows, key = table.conform(rows), list(on or table.key)
-        self.rewrite(table, lambda stored: stored.join(rows, key, "left_anti").unionByName(rows), days)
+        if table.day_of and (days is None or _BUCKET in self._partitions(table)) and self.exists(table):
+            rows = materialize(rows)
+            days = distinct_days(rows, table.day_of) if days is None else days
+        locations = rows if "location_id" in key else None
+        self.rewrite(table, lambda stored: stored.join(rows, key, "left_anti").unionByName(rows), days, locations)
 
     def rewrite(
-        self, table: Table, change: Callable[[DataFrame], DataFrame], days: Sequence[date] | None = None
+        self,
+        table: Table,
+        change: Callable[[DataFrame], DataFrame],
+        days: Sequence[date] | None = None,
+        locations: DataFrame | None = None,
     ) -> None:
-        """Replace some days, or the whole table, by ``change`` applied to what they hold.
+        """Replace the table, some days, or their buckets of some ``locations``, by ``change`` applied to their rows.
 
         Spark's overwrite deletes old files before the new ones are in place. So the result is first staged and noted
         as unpublished; if the job stops after that, readers see the staged rows and the next writer publishes them.
@@ -149,14 +168,16 @@ class Warehouse:
         self.recover(table)
         if days is not None and not days:
             return
-        rows = change(self.read(table) if days is None else self.read_days(table, days))
-        if not any(self.exists(table, day) for day in days or [None]):
+        is_stored, buckets = any(self.exists(table, day) for day in days or [None]), None
+        if is_stored and days and locations is not None and _BUCKET in self._partitions(table):
+            buckets = [bucket for (bucket,) in locations.select(self._bucket()).distinct().collect()]
+        rows = change(table.conform(self._scan(table).where(_within(days, buckets))))
+        if not is_stored:
             self.overwrite_partitions(table, rows)
             return
         own_copy = f"{table.name}-{uuid.uuid4().hex}"
         table.conform(rows).write.parquet(self._staging(own_copy))
-        note = {"copy": own_copy, "days": days and [day.isoformat() for day in days]}
-        self._note(table).write_text(json.dumps(note))
+        self.write_note(table.name, {"copy": own_copy, "days": days and list(map(str, days)), "buckets": buckets})
         self.recover(table)
         FilePath(self.spark, self._staging(own_copy)).remove_folder()
 
@@ -164,59 +185,79 @@ class Warehouse:
         """Publish the table's staged rewrite, if it has one. Every write starts with this."""
         if table in self._supplied:
             raise ValueError(f"Table {table.name} is supplied from outside the warehouse and cannot be changed.")
-        note = self._unpublished(table)
-        if not note:
+        if not (note := self.read_note(table.name)):
             return
-        staged = self._staged(table, note)
-        self._writer(table, staged, "overwrite", "dynamic" if note["days"] else "static").parquet(self.path(table))
-        if note["days"]:
-            without_rows = set(map(date.fromisoformat, note["days"])) - set(distinct_days(staged, table.day_of))
-            for day in (day for day in without_rows if self.exists(table, day)):
-                staged.limit(0).write.mode("overwrite").parquet(self.path(table, day))
-        self._note(table).write_text("")
+        staged, days, buckets = self._staged(table, note)
+        self._writer(table, staged, "overwrite", "dynamic" if days else "static").parquet(self.path(table))
+        if days:
+            columns = self._partitions(table)
+            replaced = itertools.product(*[days, range(self._buckets) if buckets is None else buckets][: len(columns)])
+            for emptied in set(replaced) - set(staged.select(columns).distinct().collect()):
+                if self.exists(table, *emptied):
+                    table.conform(staged).limit(0).write.mode("overwrite").parquet(self.path(table, *emptied))
+        self.write_note(table.name, {})
+
+    def read_note(self, name: str) -> dict:
+        """A few values that a job keeps beside the tables. A note that is missing, or was cut short, is empty."""
+        note = FilePath(self.spark, self._staging(f"{name}.json"))
+        text = note.read_text() if note.exists() else ""
+        return json.loads(text) if text.endswith("}") else {}
+
+    def write_note(self, name: str, values: dict) -> None:
+        FilePath(self.spark, self._staging(f"{name}.json")).write_text(json.dumps(values))
 
     def _staging(self, name: str) -> str:
         return f"{self.folder}/_staging/{name}"
 
-    def _note(self, table: Table) -> FilePath:
-        return FilePath(self.spark, self._staging(f"{table.name}.json"))
-
-    def _unpublished(self, table: Table) -> dict:
-        note = self._note(table)
-        return json.loads(note.read_text() or "{}") if note.exists() else {}
+    def _staged(self, table: Table, note: dict) -> tuple[DataFrame, list[date] | None, list[int] | None]:
+        rows = self._placed(table, self.spark.read.schema(table.schema).parquet(self._staging(note["copy"])))
+        return rows, note["days"] and list(map(date.fromisoformat, note["days"])), note.get("buckets")
 
     def _scan(self, table: Table) -> DataFrame:
         if table in self._supplied:
-            return _with_day(table, self._supplied[table])
-        note = self._unpublished(table)
-        if not note:
+            return self._placed(table, self._supplied[table])
+        if not (note := self.read_note(table.name)):
             return self._published(table)
-        staged = _with_day(table, self._staged(table, note))
-        if not note["days"]:
-            return staged
-        replaced = F.col(_DAY).isin(list(map(date.fromisoformat, note["days"]))).eqNullSafe(True)
-        return self._published(table).where(~replaced).unionByName(staged)
-
-    def _staged(self, table: Table, note: dict) -> DataFrame:
-        return self.spark.read.schema(table.schema).parquet(self._staging(note["copy"]))
+        staged, days, buckets = self._staged(table, note)
+        return self._published(table).where(~_within(days, buckets).eqNullSafe(True)).unionByName(staged)
 
     def _published(self, table: Table) -> DataFrame:
         if not self.exists(table):
-            return _with_day(table, table.of_rows(self.spark, []))
-        return self.spark.read.schema(table.ddl + (f", {_DAY} date" if table.day_of else "")).parquet(self.path(table))
-
-    def _writer(self, table: Table, rows: DataFrame, mode: str, partitions: str = "static") -> DataFrameWriter:
-        writer = self._arranged(table, rows).write.mode(mode).option("partitionOverwriteMode", partitions)
-        return writer.partitionBy(_DAY, *table.split_by) if table.day_of else writer
-
-    @staticmethod
-    def _arranged(table: Table, rows: DataFrame) -> DataFrame:
-        """Rebalancing gives a small day one file and splits a large one over as many tasks as its size needs."""
-        rows, order = _with_day(table, table.conform(rows)), table.order or table.key
-        if table.day_of:
-            return rows.hint("rebalance", _DAY).sortWithinPartitions(_DAY, *table.split_by, *order)
-        return rows.sortWithinPartitions(*order) if order else rows
-
-
-def _with_day(table: Table, rows: DataFrame) -> DataFrame:
-    return rows.withColumn(_DAY, utc_date(table.day_of)) if table.day_of else rows
+            return self._placed(table, table.of_rows(self.spark, []))
+        partitions = (f", {name} {'date' if name == _DAY else 'int'}" for name in self._partitions(table))
+        return self.spark.read.schema(table.ddl + "".join(partitions)).parquet(self.path(table))
+
+    def _files(self, table: Table) -> list[str]:
+        return self._published(table).inputFiles() if self.exists(table) else []
+
+    def _partitions(self, table: Table) -> list[str]:
+        if not table.day_of:
+            return []
+        return [_DAY, _BUCKET] if self._buckets > 1 and "location_id" in table.key else [_DAY]
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(F.col("location_id").cast("long")), F.lit(self._buckets)).cast("int")
+
+    def _placed(self, table: Table, rows: DataFrame) -> DataFrame:
+        for name in self._partitions(table):
+            rows = rows.withColumn(name, utc_date(table.day_of) if name == _DAY else self._bucket())
+        return rows
+
+    def _writer(
+        self, table: Table, rows: DataFrame, mode: str, partitions: str = "static", together: Sequence[str] = ()
+    ) -> DataFrameWriter:
+        """Rebalancing gives a small partition one file and splits a large one over as many tasks as its size needs."""
+        rows, columns = self._placed(table, table.conform(rows)), self._partitions(table)
+        if together:
+            rows = rows.repartition(*together)
+        elif columns:
+            rows = rows.hint("rebalance", *columns)
+        if order := [*columns, *table.split_by, *(table.order or table.key)]:
+            rows = rows.sortWithinPartitions(*order)
+        writer = rows.write.mode(mode).option("partitionOverwriteMode", partitions)
+        return writer.partitionBy(*columns, *table.split_by) if columns else writer
+
+
+def _within(days: Sequence[date] | None, buckets: Sequence[int] | None = None) -> Column:
+    inside = F.lit(True) if days is None else F.col(_DAY).isin(list(days))
+    return inside if buckets is None else inside & F.col(_BUCKET).isin(list(buckets))

@@ -54,11 +54,9 @@ def land_batch(warehouse: Warehouse, feed: Feed, batch: DataFrame, name: str) ->
     with cached(batch):
         warehouse.overwrite_partitions(feed.streamed, batch.withColumn("batch", F.lit(name)))
         touched = materialize(batch.select(*HOUR_KEY).dropna().distinct())
-    days = distinct_days(touched, "ts")
-    hours = feed.clean(feed.read_bronze(warehouse, days)).join(touched, touched.columns, "left_semi")
-    warehouse.rewrite(
-        feed.silver, lambda stored: stored.join(touched, touched.columns, "left_anti").unionByName(hours), days
-    )
+    days, key = distinct_days(touched, "ts"), list(HOUR_KEY)
+    hours = feed.clean(feed.read_bronze(warehouse, days)).join(touched, key, "left_semi")
+    warehouse.rewrite(feed.silver, lambda old: old.join(touched, key, "left_anti").unionByName(hours), days, touched)
     return touched
 
 
@@ -85,9 +83,8 @@ def maintain_quality_counters(
 def _merge_first_lines(warehouse: Warehouse, lines: DataFrame) -> None:
     """Let the batch's first lines compete with the stored ones, which keep the number that they won by."""
     firsts = materialize(SOURCE_DEMAND.conform(cleaning.first_lines(lines)))
-    warehouse.rewrite(
-        SOURCE_DEMAND, lambda stored: cleaning.first_lines(stored.unionByName(firsts)), distinct_days(firsts, "ts")
-    )
+    days = distinct_days(firsts, "ts")
+    warehouse.rewrite(SOURCE_DEMAND, lambda stored: cleaning.first_lines(stored.unionByName(firsts)), days, firsts)
 
 
 def _add_counts(warehouse: Warehouse, counts: DataFrame, batch_id: int) -> DataFrame:

@@ -22,18 +22,21 @@ def maintain_pairs(forecasts: DataFrame, bronze_demand: DataFrame, warehouse: Wa
     """Keep each forecast hour paired with its current actual, whichever of the two arrives first.
 
     A stream-stream join can only add pairs, whereas a correction must revise or withdraw one. So the latest of each
-    half is stored per hour, and the pairs of the days that a batch touched are derived from that.
+    half is stored per hour, and the pairs of the hours that a batch touched are derived from that.
     """
     actuals = bronze_demand.withColumnsRenamed({"ts": "target_hour", "demand_mw": "actual_mw"})
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         numbered = batch.withColumn("forecast_batch", F.when(F.col("ingest_id").isNull(), F.lit(batch_id)))
         arrived = materialize(_latest_halves(numbered))
-        days = distinct_days(arrived, "target_hour")
-        warehouse.rewrite(PAIR_HALVES, lambda stored: _latest_halves(stored.unionByName(arrived)), days)
+        days, key = distinct_days(arrived, "target_hour"), list(PAIR_HALVES.key)
+        warehouse.rewrite(PAIR_HALVES, lambda stored: _latest_halves(stored.unionByName(arrived)), days, arrived)
         pairs = warehouse.read_days(PAIR_HALVES, days).dropna(subset=["forecast_batch", "actual_mw"])
         pairs = pairs.withColumn("abs_pct_error", logged_error("predicted_mw", "actual_mw"))
-        warehouse.rewrite(FORECAST_PAIRS, lambda _: pairs, days)
+        pairs = FORECAST_PAIRS.conform(pairs.join(arrived, key, "left_semi"))
+        warehouse.rewrite(
+            FORECAST_PAIRS, lambda stored: stored.join(arrived, key, "left_anti").unionByName(pairs), days, arrived
+        )
 
     return for_each_batch(
         forecasts.unionByName(actuals, allowMissingColumns=True), warehouse, FORECAST_PAIRS.name, apply

@@ -152,3 +152,15 @@ def stopped_at(owner: object, name: str, call: int = 1) -> Iterator[None]:
 
     with mock.patch.object(owner, name, stop), pytest.raises((Stopped, StreamingQueryException)):
         yield
+
+
+@contextmanager
+def unreadable(folder: str) -> Iterator[None]:
+    """Spoil a folder's Parquet files on purpose for the length of the block, so that reading them fails."""
+    contents = {file: file.read_bytes() for file in Path(folder).glob("*.parquet")}
+    assert contents
+    for file, data in contents.items():
+        file.write_bytes(bytes(len(data)))
+    yield
+    for file, data in contents.items():
+        file.write_bytes(data)

@@ -25,6 +25,7 @@ from tests.support import (
     frame,
     hours_from,
     stopped_at,
+    unreadable,
     values,
     wave,
     weather_rows,
@@ -148,7 +149,8 @@ def test_a_new_day_and_old_corrections_equal_a_rebuild_and_leave_other_days_alon
     times = {1: hours_from("2018-01-01 00:30", 480), 2: hours_from("2018-01-01", 480)}
 
     def deliver(part, **demand):
-        for table, rows in ((tables.BRONZE_DEMAND, partial(demand_rows, **demand)), (tables.BRONZE_WEATHER, weather_rows)):
+        feeds = {tables.BRONZE_DEMAND: partial(demand_rows, **demand), tables.BRONZE_WEATHER: weather_rows}
+        for table, rows in feeds.items():
             delivered = [row | {"temp_c": float(part.stop)} for key in times for row in rows(key, times[key][part])]
             warehouse.append(table, frame(spark, table, delivered))
 
@@ -161,12 +163,8 @@ def test_a_new_day_and_old_corrections_equal_a_rebuild_and_leave_other_days_alon
     files = files_of_an_early_day()
     deliver(slice(456, 480))
     deliver(slice(96, 120, 23), demand=lambda _: 99.0, ingest_id=2)
-    # Spoilt on purpose while the refresh runs: an unchanged day of bronze must not even be read.
-    [unchanged] = Path(warehouse.path(tables.BRONZE_DEMAND, date(2018, 1, 2))).glob("*.parquet")
-    contents = unchanged.read_bytes()
-    unchanged.write_bytes(bytes(len(contents)))
-    refresh_features(warehouse, date(2018, 1, 20))
-    unchanged.write_bytes(contents)
+    with unreadable(warehouse.path(tables.BRONZE_DEMAND, date(2018, 1, 2))):
+        refresh_features(warehouse, date(2018, 1, 20))
     assert files_of_an_early_day() == files
     assert_equal_to_a_rebuild(warehouse, date(2018, 1, 20), tmp_path)
 

@@ -10,7 +10,7 @@ from morrowatt.plans import monitor
 from morrowatt.settings import DEFAULTS
 from morrowatt.sources import tables
 from morrowatt.sources.tables import INFERENCE_LOG
-from tests.support import DAY, at, by, demand_rows, frame, hours_from, values
+from tests.support import DAY, assert_same_rows, at, by, demand_rows, frame, hours_from, unreadable, values
 
 NOW = at("2018-01-05 05:30")
 
@@ -54,6 +54,29 @@ def test_hours_of_frozen_days_are_only_caught_by_relogging(spark, forecasted):
     assert forecasted.read(INFERENCE_LOG).count() == 62
 
 
+def test_a_run_reads_only_the_days_of_the_log_that_changed(spark, forecasted):
+    monitor.run_monitor(forecasted, NOW)
+    late = demand_rows(1, [at("2018-01-04 20:00")])
+    forecasted.upsert(tables.SILVER_DEMAND, frame(spark, tables.SILVER_DEMAND, late))
+    monitor.relog_late_actuals(forecasted, NOW + DAY)
+    with unreadable(forecasted.path(INFERENCE_LOG, NOW.date())):
+        monitor.run_monitor(forecasted, NOW + DAY)
+    log = forecasted.read(INFERENCE_LOG)
+    for table, rebuilt in (
+        (tables.DAILY_METRICS, accuracy.daily_metrics(log)),
+        (tables.PROFILE_METRICS, accuracy.regression_profile(log)),
+        (tables.DRIFT_METRICS, drift.window_drift(drift.window_histograms(log))),
+    ):
+        assert_same_rows(forecasted.read(table), table.conform(rebuilt))
+
+
+def test_a_log_stored_without_partitions_keeps_its_rows(spark, forecasted):
+    row = {"location_id": 1, "forecast_date": date(2018, 1, 2), "scored_at": NOW - DAY}
+    frame(spark, INFERENCE_LOG, [row]).write.parquet(forecasted.path(INFERENCE_LOG))
+    monitor.log_actuals(forecasted, NOW)
+    assert values(forecasted.read(INFERENCE_LOG), "scored_at") == [NOW - DAY] + [NOW] * 36
+
+
 def test_a_log_without_scoring_time_is_rebuilt_once(spark, forecasted):
     old = frame(spark, INFERENCE_LOG, [{"location_id": 1, "forecast_date": date(2018, 1, 2), "actual_mw": 1.0}])
     forecasted.overwrite(tables.PROFILE_METRICS, accuracy.regression_profile(old))

@@ -124,6 +124,20 @@ def test_streamed_rows_and_corrections_survive_the_daily_run(warehouse, landing)
     assert values(warehouse.read(FEATURES).where("lag_24h = 12345"), "ts") == times[24:26]
 
 
+def test_one_late_row_rewrites_one_bucket_of_one_day(warehouse, landing):
+    def files_after(rows):
+        landing.deliver(tables.BRONZE_DEMAND, rows)
+        landing.run(feeds.maintain_silver_demand, warehouse)
+        return set(Path(warehouse.path(tables.SILVER_DEMAND)).rglob("*.parquet"))
+
+    warehouse.create_namespace(location_buckets=4)
+    times = hours_from("2018-01-01", 48)
+    before = files_after([row for key in range(20) for row in demand_rows(key, times)])
+    after = files_after(demand_rows(7, times[:1], lambda _: 1.0, ingest_id=2))
+    assert (len(before), len(before - after), len(after - before)) == (8, 1, 1)
+    assert values(warehouse.read(tables.SILVER_DEMAND), "ingest_id") == [1] * (20 * 48 - 1) + [2]
+
+
 def test_quality_counters(data, streamed):
     counters = streamed(feeds.maintain_quality_counters, tables.BRONZE_DEMAND).read(results.QUALITY_COUNTERS)
     days = quality.daily_demand_counters(quality.reading_counters(data.read(tables.BRONZE_DEMAND), DEFAULTS.quality))

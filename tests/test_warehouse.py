@@ -23,8 +23,9 @@ def readings(spark):
     return build
 
 
-@pytest.fixture
-def filled(warehouse, readings):
+@pytest.fixture(params=[1, 5])
+def filled(warehouse, readings, request):
+    warehouse.create_namespace(location_buckets=request.param)
     warehouse.overwrite(SILVER_DEMAND, readings((1, FIRST, 1.0), (2, FIRST, 2.0), (1, SECOND, 3.0)))
     return warehouse
 
@@ -68,19 +69,20 @@ def test_a_rewrite_can_empty_a_day(filled):
     assert stored(filled) == [(2, FIRST, 2.0)]
 
 
-def test_a_merge_killed_after_deleting_the_old_day_loses_nothing(filled, readings):
+def test_a_merge_killed_after_deleting_the_old_partition_loses_nothing(filled, readings):
     with stopped_at(DataFrameWriter, "parquet", call=2):
         filled.upsert(SILVER_DEMAND, readings((1, FIRST, 5.0)))
-    shutil.rmtree(filled.path(SILVER_DEMAND, FIRST))
+    [replaced] = {file.parent for file in files(filled, FIRST) if 1 in pq.read_table(file)["location_id"].to_pylist()}
+    shutil.rmtree(replaced)
     assert stored(filled) == [(1, FIRST, 5.0), (1, SECOND, 3.0), (2, FIRST, 2.0)]
     filled.upsert(SILVER_DEMAND, readings((1, FIRST, 5.0)))
     assert stored(filled) == [(1, FIRST, 5.0), (1, SECOND, 3.0), (2, FIRST, 2.0)]
 
 
 def test_an_overwrite_that_fails_or_is_killed_never_reads_as_empty(filled, readings):
-    before = stored(filled)
+    before, broken = stored(filled), readings((7, FIRST, 7.0)).withColumn("demand_mw", F.raise_error("broken input"))
     with pytest.raises(Exception, match="broken input"):
-        filled.overwrite(SILVER_DEMAND, readings((7, FIRST, 7.0)).withColumn("demand_mw", F.raise_error("broken input")))
+        filled.overwrite(SILVER_DEMAND, broken)
     assert stored(filled) == before
     with stopped_at(DataFrameWriter, "parquet", call=2):
         filled.overwrite(SILVER_DEMAND, readings((7, FIRST, 7.0)))
