@@ -23,7 +23,8 @@ CLASHING = ["doc_key", "text_key", "data", "start", "size", "label", "score", "f
 
 def table(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
     fields = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], to_arrow_schema(fields)))
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)))
 
 
 def with_clashes(rows: DataFrame) -> DataFrame:

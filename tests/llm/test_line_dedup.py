@@ -44,7 +44,7 @@ def test_lines_dropped_equal_brute_force(spark):
     rows += [(10 + number, f"{'four times ' * 5}\n" * 3) for number in range(4)]
     rows += [(20, FOOTER), (21, "\n".join([FOOTER, "own"] * 300)), (22, f"{FOOTER}\n{FOOTER}"), *odd_documents()]
     dropped = dropped_by_brute_force(rows)
-    assert (dropped(*rows[0]), dropped(*rows[5]), dropped(20, FOOTER), dropped(22, FOOTER)) == ([1, 3, 4, 7], [], [0], [])
+    assert [dropped(*rows[number]) for number in (0, 5, 9, 11)] == [[1, 3, 4, 7], [], [0], []]
     assert_deduplicated(drop_repeated_lines(numbered(spark, rows)), rows, dropped)
 
 

@@ -31,7 +31,8 @@ def test_the_search_has_full_recall(spark, sample_dir):
         if query % 20 == 0
         for neighbor in ids[np.argsort((bits != own).sum(axis=1), kind="stable")[:10]]
     }
-    assert {(row.query_id, row.neighbor_id) for row in queries.nearest_embeddings(spark, sample_dir).collect()} == expected
+    found = queries.nearest_embeddings(spark, sample_dir).collect()
+    assert {(row.query_id, row.neighbor_id) for row in found} == expected
 
 
 @pytest.mark.parametrize(

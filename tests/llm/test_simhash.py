@@ -62,7 +62,8 @@ def test_no_link_is_missed_however_its_bits_fall(spark, distance, block_size):
 def test_exactly_one_row_of_each_group_stays(spark):
     text = prose(5, 80)
     rows = [(7, text), (3, text), (3, text), (None, text), (3, prose(6, 80)), (8, None), (9, ""), (None, "alone")]
-    results_for(drop_near_duplicates(documents(spark, rows)), [(3, text), (3, prose(6, 80)), (8, None), (None, "alone")])
+    kept = drop_near_duplicates(documents(spark, rows))
+    results_for(kept, [(3, text), (3, prose(6, 80)), (8, None), (None, "alone")])
 
 
 def test_an_empty_table(spark):

@@ -9,7 +9,7 @@ from morrowatt.llm.toxicity import fit_toxicity, score_toxicity
 from tests.llm.support import documents, odd_documents, prose, results_for, table
 
 LABELS = "doc_id long, toxic int"
-MATCHER = Matcher({"idiot": 1.0, "loser": 0.8, "trash": 0.5, "grub*": 0.2, "grubby": 0.3, "get lost": 0.4}, ["trash can"])
+WEIGHTS = {"idiot": 1.0, "loser": 0.8, "trash": 0.5, "grub*": 0.2, "grubby": 0.3, "get lost": 0.4}
 
 
 @pytest.mark.parametrize(
@@ -17,7 +17,7 @@ MATCHER = Matcher({"idiot": 1.0, "loser": 0.8, "trash": 0.5, "grub*": 0.2, "grub
     [
         ("You IDIOT! Idiot, idiot$$$", [1.0, 1.0, 1.0]),
         ("1d10t id!ot l053r 1oser tr@$h", [1.0, 1.0, 0.8, 0.8, 0.5]),
-        ("іdіоt ＩＤＩＯＴ id​iot “idiot”", [1.0] * 4),
+        ("іdіоt ＩＤＩＯＴ id\u200biot “idiot”", [1.0] * 4),
         ("idiotic closer ioser ldlot 10532", []),
         ("a trash can, a TRASH-c4n, but trash cannot", [0.5]),
         ("grub grubs grubby shrub", [0.3, 0.2, 0.2]),
@@ -26,7 +26,7 @@ MATCHER = Matcher({"idiot": 1.0, "loser": 0.8, "trash": 0.5, "grub*": 0.2, "grub
     ],
 )
 def test_matching(text, weights):
-    assert sorted(MATCHER.weights(folded_words(text)), reverse=True) == weights
+    assert sorted(Matcher(WEIGHTS, ["trash can"]).weights(folded_words(text)), reverse=True) == weights
 
 
 def test_a_learnt_lexicon_catches_unseen_spellings_and_weighs_length(spark):

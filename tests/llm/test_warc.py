@@ -48,7 +48,8 @@ def test_pages_survive_the_round_trip(spark, tmp_path):
     by_id = {record.page_id: record for record in records}
     for page_id, _, html in pages:
         record, payload = by_id[page_id], (html or "").encode()
-        expected = ("revisit", 2, by_id[2].record_id, b"") if page_id in (5, None) else ("response", None, None, payload)
+        revisit, response = ("revisit", 2, by_id[2].record_id, b""), ("response", None, None, payload)
+        expected = revisit if page_id in (5, None) else response
         assert (record.record_type, record.refers_to, record.refers_to_record, record.payload) == expected
         assert record.declared_bytes == len(payload)
         assert record.declared_digest == f"sha256:{hashlib.sha256(payload).hexdigest()}"
