@@ -179,8 +179,8 @@ def feature_usage(models: DataFrame) -> DataFrame:
 def replay_promotions(versions: DataFrame, margins_pct: Sequence[int]) -> DataFrame:
     """Apply the promotion rule to each location's versions in order, once per margin, in exact decimal arithmetic.
 
-    The rule is sequential, but only a version at least as good as all before it can win. So the fold runs over these
-    few record errors, and a window then gives every version the winner before it.
+    The rule is sequential, but only a version at least as good as all before it can win. So one fold per location runs
+    over these few record errors, and a window then gives every version the winner before it.
     """
     tag, error = F.col("tags.holdout_mape"), F.col("error")
     history = versions.select(
@@ -192,25 +192,31 @@ def replay_promotions(versions: DataFrame, margins_pct: Sequence[int]) -> DataFr
     of_location = Window.partitionBy("location_id").orderBy("number")
     earlier = of_location.rowsBetween(Window.unboundedPreceding, -1)
     best_before = F.col("best_before")
-    record = F.when(best_before.isNull() | (error <= F.greatest(best_before, F.lit(0))), error)
+    is_record = error.isNotNull() & (best_before.isNull() | (error <= F.greatest(best_before, F.lit(0))))
     history = history.withColumn("best_before", F.min(error).over(earlier))
-    history = history.withColumn("records", F.collect_list(record).over(earlier))
+    records = F.sort_array(F.collect_list(F.struct("number", "error"))).alias("records")
 
-    def replay(margin: int) -> Column:
-        def beats(challenger: Column, champion: Column) -> Column:
-            return champion.isNull() | F.coalesce(challenger * 100 <= champion * (100 - margin), F.lit(False))
+    def winners(margin: Column) -> Column:
+        def challenge(so_far: Column, record: Column) -> Column:
+            yardstick = F.try_element_at(so_far, F.lit(-1))["error"]
+            loses = record["error"] * 100 > yardstick * (100 - margin).cast("decimal(3, 0)")
+            return F.when(loses, so_far).otherwise(F.array_append(so_far, record))
 
-        yardstick = F.aggregate(
-            "records",
-            F.lit(None).cast("decimal(34, 18)"),
-            lambda champion, challenger: F.when(beats(challenger, champion), challenger).otherwise(champion),
-        )
-        return beats(error, yardstick)
+        return F.aggregate("records", F.slice(F.array_append("records", F.lit(None)), 1, 0), challenge)["number"]
 
-    decided = history.withColumns({f"promoted_{margin}": replay(margin) for margin in margins_pct})
+    wins = (
+        history.where(is_record)
+        .groupBy("location_id")
+        .agg(records)
+        .withColumn("margin", F.explode(F.lit(list(margins_pct))))
+        .withColumn("number", F.explode(winners(F.col("margin"))))
+        .groupBy("location_id", "number")
+        .agg(F.collect_set("margin").alias("margins_won"))
+    )
+    decided = history.join(wins, ["location_id", "number"], "left")
     outcomes = []
     for margin in margins_pct:
-        promoted = F.col(f"promoted_{margin}")
+        promoted = best_before.isNull() | F.array_contains("margins_won", margin).eqNullSafe(True)
         champion = F.last(F.when(promoted, F.struct("model_version", "holdout_mape")), ignorenulls=True).over(earlier)
         outcomes.append(
             F.struct(F.lit(margin).alias("margin_pct"), champion.alias("champion"), promoted.alias("promoted"))
