@@ -38,31 +38,28 @@ def merge(shards: list[np.ndarray]) -> Merged:
     symbols = np.concatenate(shards)
     offsets = np.cumsum([0, *map(len, shards)])
     longer = np.concatenate([_one_symbol_longer(shard) + offset for shard, offset in zip(shards, offsets)])
-    interleave, common = np.empty(len(symbols), np.intp), np.zeros(len(symbols), np.int32)
-    tied = np.ones(len(symbols), bool)
-
-    rows, blocks = np.arange(len(symbols)), np.zeros(len(symbols), np.int32)
-    places, separated = np.arange(len(symbols)), np.zeros(len(symbols), bool)
-    depth = 0
+    rows = places = np.arange(len(symbols))
+    shorter, interleave = np.empty_like(rows), np.empty_like(rows)
+    shorter[longer] = rows
+    blocks, common = np.zeros(len(rows), np.int32), np.zeros(len(rows), np.int32)
+    first_symbols = np.sort(symbols, kind="stable")
+    separated = (first_symbols == 0) | (first_symbols != np.roll(first_symbols, 1))
+
+    # A row whose longer suffix is settled gets symbol 0, which deals it to the front, where it is cut off.
+    pending, depth = symbols.copy(), 0
     while len(places):
-        extended = longer.take(rows)
-        wanted = np.flatnonzero(tied.take(extended))
-        leading = symbols.take(rows).take(wanted)
-        dealt = np.argsort(leading, kind="stable")
-        leading, wanted = leading.take(dealt), wanted.take(dealt)
-        rows, blocks = extended.take(wanted), blocks.take(wanted)
-
-        edges = np.ones(len(rows) + 1, bool)
-        edges[1:-1] = (leading[1:] != leading[:-1]) | (blocks[1:] != blocks[:-1]) | (leading[1:] == 0)
-        opens = edges[:-1]
-        common[places.take(np.flatnonzero(opens & ~separated))] = depth
-        blocks = np.cumsum(opens, dtype=np.int32)
-
-        alone = opens & edges[1:]
-        done, rest = np.flatnonzero(alone), np.flatnonzero(~alone)
-        interleave[places.take(done)] = rows.take(done)
-        tied[rows.take(done)] = False
-        places, separated = places.take(rest), opens.take(rest)
+        dealt = np.argsort(pending.take(rows), kind="stable")[-len(places) :]
+        rows, blocks = longer.take(rows.take(dealt)), blocks.take(dealt)
+        opens = separated.copy()
+        opens[1:] |= blocks[1:] != blocks[:-1]
+        common[places.take(np.flatnonzero(opens ^ separated))] = depth
+        blocks = np.cumsum(opens.astype(np.int32), dtype=np.int32)
+
+        alone = opens & np.append(opens[1:], True)
+        done = np.flatnonzero(alone)
+        interleave[places.take(done)] = settled = rows.take(done)
+        pending[shorter.take(settled)] = 0
+        places, separated = places[~alone], opens[~alone]
         depth += 1
     return Merged(symbols[interleave], common)
 
