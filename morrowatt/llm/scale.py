@@ -36,14 +36,14 @@ class Scratch:
     def path(self) -> str:
         return f"{self._folder}/{next(self._numbers)}"
 
-    def table(self, rows: DataFrame) -> DataFrame:
-        return stored(rows, self.path())
+    def table(self, rows: DataFrame, codec: str | None = None) -> DataFrame:
+        return stored(rows, self.path(), codec)
 
 
-def stored(rows: DataFrame, path: str) -> DataFrame:
+def stored(rows: DataFrame, path: str, codec: str | None = None) -> DataFrame:
     """Write ``rows`` to a path that does not exist yet, and read them back."""
     with _releasing_shuffles(rows.sparkSession):
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression=codec)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

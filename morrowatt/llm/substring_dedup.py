@@ -31,6 +31,7 @@ SLAB_BYTES = 2 << 20
 MAX_PIECE_WINDOWS = 64
 # A single minimizer may fill this many buckets' worth of bytes before it is cut again.
 OVERFILL = 4
+TEXT_CODEC = "zstd"
 PIECES = "doc_key long, text_key long, start int, data binary, minimizer long"
 SHARDS = "bucket int, symbols binary, pieces array<struct<digest:binary,length:int,first_doc:long>>"
 FIRST_HOLDERS = "digest binary, low int, high int, first_doc long"
@@ -48,10 +49,13 @@ def remove_repeats(docs: DataFrame, window: int = 50, bucket_bytes: int = 1 << 1
         raise ValueError("window must be at least 1")
     texts = docs.select(*identity(), text_bytes().alias("data"))
     with Scratch(docs.sparkSession, "repeats") as scratch:
-        stretches = _excerpts(texts, scratch.table(candidate_stretches(texts, window)))
-        occurrences, pieces = _balanced_pieces(stretches, window, OVERFILL * bucket_bytes, scratch)
-        holders = scratch.table(_first_holders(pieces, window, bucket_bytes, shards))
-        spans = settled(merged_spans(_later_copies(occurrences, holders)))
+        with Scratch(docs.sparkSession, "pieces") as until_transformed:
+            stretches = _excerpts(texts, until_transformed.table(candidate_stretches(texts, window)))
+            occurrences, pieces = _balanced_pieces(stretches, window, OVERFILL * bucket_bytes, until_transformed)
+            transforms = scratch.table(_shard_transforms(pieces, bucket_bytes, shards), TEXT_CODEC)
+            places = scratch.table(occurrences.select(*IDENTITY, F.col("start").alias("origin"), _digest()))
+        merged = transforms.groupBy("bucket").applyInArrow(lambda bucket: _merge_bucket(bucket, window), FIRST_HOLDERS)
+        spans = settled(merged_spans(_later_copies(places, scratch.table(merged))))
 
     def results(found: Column) -> dict[str, Column]:
         removed = spans_or_empty(found["spans"])
@@ -76,8 +80,8 @@ def _balanced_pieces(stretches: DataFrame, window: int, limit: int, scratch: Scr
     """
     occurrences, pieces = [], []
     for gram in sorted({max(1, window // 4), max(1, 7 * window // 8), window}):
-        cut = scratch.table(_cut(stretches, window, gram))
-        distinct = scratch.table(cut.groupBy("minimizer", "data").agg(F.min("doc_key").alias("first_doc")))
+        cut = scratch.table(_cut(stretches, window, gram), TEXT_CODEC)
+        distinct = scratch.table(cut.groupBy("minimizer", "data").agg(F.min("doc_key").alias("first_doc")), TEXT_CODEC)
         loads = distinct.groupBy("minimizer").agg(F.sum(F.octet_length("data")).alias("load"))
         overfull = settled(loads.where(F.col("load") > limit))
         if gram == window or overfull.isEmpty():
@@ -110,18 +114,16 @@ def _cut(stretches: DataFrame, window: int, gram: int) -> DataFrame:
     return stretches.select(*IDENTITY, "start", "data").mapInArrow(cut, PIECES)
 
 
-def _first_holders(pieces: DataFrame, window: int, bucket_bytes: int, shards: int) -> DataFrame:
-    """For the windows within the bytes ``[low, high)`` of each piece, the smallest document that holds them."""
+def _shard_transforms(pieces: DataFrame, bucket_bytes: int, shards: int) -> DataFrame:
     buckets = group_count(pieces.sparkSession, total(pieces, F.octet_length("data")), bucket_bytes)
-    described = F.struct(_digest().alias("digest"), F.octet_length("data").alias("length"), "first_doc")
+    described = F.struct(_digest(), F.octet_length("data").alias("length"), "first_doc")
     placed = pieces.select(
         hashed_into(buckets, "minimizer").alias("bucket"),
         hashed_into(shards, "first_doc").alias("shard"),
         described.alias("piece"),
         "data",
     )
-    transforms = placed.groupBy("bucket", "shard").applyInArrow(_transform_shard, SHARDS)
-    return transforms.groupBy("bucket").applyInArrow(lambda bucket: _merge_bucket(bucket, window), FIRST_HOLDERS)
+    return placed.groupBy("bucket", "shard").applyInArrow(_transform_shard, SHARDS)
 
 
 def _transform_shard(shard: pa.Table) -> pa.Table:
@@ -137,6 +139,7 @@ def _transform_shard(shard: pa.Table) -> pa.Table:
 
 
 def _merge_bucket(shards: pa.Table, window: int) -> pa.Table:
+    """For the windows within the bytes ``[low, high)`` of each piece, the smallest document that holds them."""
     merged = merge([np.frombuffer(symbols, np.uint8) for symbols in shards["symbols"].to_pylist()])
     pieces = shards["pieces"].combine_chunks().flatten()
     lengths = pieces.field("length").to_numpy().astype(np.int64)
@@ -163,8 +166,7 @@ def _merge_bucket(shards: pa.Table, window: int) -> pa.Table:
     )
 
 
-def _later_copies(occurrences: DataFrame, holders: DataFrame) -> DataFrame:
-    places = occurrences.select(*IDENTITY, F.col("start").alias("origin"), _digest().alias("digest"))
+def _later_copies(places: DataFrame, holders: DataFrame) -> DataFrame:
     judged = salted_join(places, holders, ["digest"], [*IDENTITY, "origin"])
     return judged.where(F.col("first_doc") < F.col("doc_key")).select(
         *IDENTITY, (F.col("origin") + F.col("low")).alias("start"), (F.col("origin") + F.col("high")).alias("stop")
@@ -173,7 +175,7 @@ def _later_copies(occurrences: DataFrame, holders: DataFrame) -> DataFrame:
 
 def _digest() -> Column:
     """128 bits of a piece's SHA-256, which stand for it on the way back to its occurrences."""
-    return F.unhex(F.substring(F.sha2("data", 256), 1, 32))
+    return F.unhex(F.substring(F.sha2("data", 256), 1, 32)).alias("digest")
 
 
 def _without(data: Column, spans: Column) -> Column:
