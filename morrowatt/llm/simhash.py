@@ -4,12 +4,15 @@ Two fingerprints within ``d`` bits, cut into ``d // 2 + 1`` segments, differ by
 they are either equal, or equal once that bit is a wildcard. So distinct fingerprints are gathered in blocks by segment
 value, blocks are joined on their one-wildcard variants, and the blocks that meet are verified bit by bit. Only a
 spanning forest of the verified links leaves a task, so a crowd of near copies never turns into all its pairs.
+
+Among billions of texts, thousands share a segment value by chance. Such crowded values are split further: the bits
+outside the segment are cut into ``d + 1`` parts, in one of which linked fingerprints must be equal.
 """
 
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +29,7 @@ HASH_SEED = 42
 SHINGLES_AT_ONCE = 1 << 16
 COMPARISONS_AT_ONCE = 1 << 20
 CROWD_LANES = 32
+SIGNATURE = ["mask", "wildcard", "value"]
 
 
 def find_near_duplicates(
@@ -76,9 +80,9 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int, block_size: in
             yield from _spanning_links(batch["members"], batch["others"], max_distance)
 
     with Scratch(fingerprints.sparkSession, "signatures") as scratch:
-        blocks = scratch.table(_blocks(scratch.table(fingerprints.distinct()), max_distance // 2 + 1, block_size))
-        within = blocks.where(F.size("members") > 1).select("members", F.col("members").alias("others"))
-        meetings = within.union(_plain_meetings(blocks, max_distance)).union(_crowd_meetings(blocks, max_distance))
+        blocks = scratch.table(_blocks(_segmented(scratch.table(fingerprints.distinct()), max_distance), block_size))
+        finer = scratch.table(_blocks(_refined(blocks.where("crowded"), max_distance), block_size))
+        meetings = _plain_meetings(blocks.union(finer), max_distance).union(_crowd_meetings(finer, max_distance))
         roots = connected_components(meetings.hint("rebalance").mapInArrow(verify, EDGES))
     return roots.withColumnRenamed("node", "fingerprint")
 
@@ -102,20 +106,41 @@ def _components(docs: DataFrame, shingle_words: int, max_distance: int, block_si
     return salted_join(rooted, firsts, ["root"], IDENTITY)
 
 
-def _blocks(fingerprints: DataFrame, segments: int, block_size: int) -> DataFrame:
-    """The ``members`` that share a ``value`` in the bits ``[low, high)``. A ``crowded`` value takes several blocks."""
+def _segments(max_distance: int) -> list[range]:
+    count = max_distance // 2 + 1
+    return [range(64 * number // count, 64 * (number + 1) // count) for number in range(count)]
+
+
+def _mask(bits: Iterable[int]) -> Column:
+    return F.lit(np.uint64(sum(1 << bit for bit in bits)).view(np.int64).item()).cast("long")
+
+
+def _segmented(fingerprints: DataFrame, max_distance: int) -> DataFrame:
+    """Each fingerprint once per segment: the bits ``[low, high)``, which ``mask`` selects."""
+    segments = [
+        F.struct(F.lit(bits.start).alias("low"), F.lit(bits.stop).alias("high"), _mask(bits).alias("mask"))
+        for bits in _segments(max_distance)
+    ]
+    return fingerprints.select("fingerprint", F.inline(F.array(*segments)))
+
+
+def _refined(blocks: DataFrame, max_distance: int) -> DataFrame:
+    """Each member once per part of the bits outside its segment, with a ``mask`` that selects that part as well."""
+    masks, parts = [], max_distance + 1
+    for bits in _segments(max_distance):
+        outside = [bit for bit in range(64) if bit not in bits]
+        masks += F.lit(bits.start), F.array(*(_mask([*bits, *outside[part::parts]]) for part in range(parts)))
+    members = blocks.select(F.explode("members").alias("fingerprint"), "low", "high")
+    return members.withColumn("mask", F.explode(F.array_distinct(F.create_map(*masks)[F.col("low")])))
 
-    def segment(low: int, high: int) -> Column:
-        mask = np.uint64(2**high - 2**low).view(np.int64).item()
-        value = F.col("fingerprint").bitwiseAND(F.lit(mask).cast("long"))
-        return F.struct(F.lit(low).alias("low"), F.lit(high).alias("high"), value.alias("value"))
 
-    cuts = [64 * number // segments for number in range(segments + 1)]
-    values = fingerprints.select("fingerprint", F.inline(F.array(*map(segment, cuts, cuts[1:]))))
-    crowds = values.groupBy("low", "value").agg(F.ceil(F.count("*") / block_size).alias("blocks")).where("blocks > 1")
-    sized = salted_join(values, crowds, ["low", "value"], ["fingerprint"], "left").fillna(1, ["blocks"])
+def _blocks(masked: DataFrame, block_size: int) -> DataFrame:
+    """The ``members`` that share a ``value`` under a ``mask``. A ``crowded`` value takes several blocks."""
+    values, key = masked.withColumn("value", F.col("fingerprint").bitwiseAND(F.col("mask"))), ["low", "mask", "value"]
+    crowds = values.groupBy(key).agg(F.ceil(F.count("*") / block_size).alias("blocks")).where("blocks > 1")
+    sized = salted_join(values, crowds, key, ["fingerprint"], "left").fillna(1, ["blocks"])
     block = hashed_into(F.col("blocks"), "fingerprint").alias("block")
-    return sized.groupBy("low", "high", "value", block, (F.col("blocks") > 1).alias("crowded")).agg(
+    return sized.groupBy(*key, "high", block, (F.col("blocks") > 1).alias("crowded")).agg(
         F.collect_list("fingerprint").alias("members")
     )
 
@@ -130,28 +155,28 @@ def _variants(blocks: DataFrame, hidden_bit: int) -> DataFrame:
 
 
 def _plain_meetings(blocks: DataFrame, max_distance: int) -> DataFrame:
-    """Linked blocks whose values differ in one bit, unless both are crowded."""
-    left, right = (_variants(blocks, bit).select("wildcard", "value", "members", "crowded") for bit in (0, 1))
+    """Each block with itself, and the linked blocks whose values differ in one bit, unless both are crowded."""
+    left, right = (_variants(blocks, bit).select(*SIGNATURE, "members", "crowded") for bit in (0, 1))
     right = right.withColumnsRenamed({"members": "others", "crowded": "also_crowded"})
-    met = left.join(right, ["wildcard", "value"]).where(~(F.col("crowded") & F.col("also_crowded")))
-    return met.where(_any_link(max_distance)).select("members", "others")
+    met = left.join(right, SIGNATURE).where(~(F.col("crowded") & F.col("also_crowded")) & _any_link(max_distance))
+    within = blocks.where(F.size("members") > 1).select("members", F.col("members").alias("others"))
+    return within.union(met.select("members", "others"))
 
 
 def _crowd_meetings(blocks: DataFrame, max_distance: int) -> DataFrame:
     """Linked blocks of crowded values that are equal or differ in one bit. Such a signature is dealt over lanes."""
     crowded = blocks.where("crowded")
-    unchanged = crowded.withColumn("wildcard", -1 - F.col("low"))
+    unchanged = crowded.withColumn("wildcard", F.lit(-1))
     left, right = (_variants(crowded, bit).unionByName(unchanged) for bit in (0, 1))
     left = left.withColumn("lane", F.col("block") % CROWD_LANES)
     right = right.select(
-        "wildcard",
-        "value",
+        *SIGNATURE,
         F.col("members").alias("others"),
         F.col("block").alias("other_block"),
         F.explode(F.sequence(F.lit(0), F.lit(CROWD_LANES - 1))).alias("lane"),
     )
     once = (F.col("wildcard") >= 0) | (F.col("block") < F.col("other_block"))
-    met = left.join(right, ["wildcard", "value", "lane"]).where(once & _any_link(max_distance))
+    met = left.join(right, [*SIGNATURE, "lane"]).where(once & _any_link(max_distance))
     return met.select("members", "others")
 
 

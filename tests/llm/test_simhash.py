@@ -59,6 +59,16 @@ def test_no_link_is_missed_however_its_bits_fall(spark, distance, block_size):
     assert dict(found.collect()) == {one: min(group) for one, group in groups.items() if one != min(group)}
 
 
+def test_lone_pairs_are_found_among_strangers_that_crowd_their_segment(spark):
+    chance, prints = random.Random(1), []
+    for number in range(300):
+        bits = chance.getrandbits(43) << 21 | number % 2
+        two_in_each_other_segment = chance.sample(range(21, 42), 2) + chance.sample(range(42, 64), 2)
+        prints += [signed(bits), signed(bits ^ sum(1 << bit for bit in two_in_each_other_segment))]
+    found = link_fingerprints(table(spark, "fingerprint long", [(one,) for one in prints]), 4, block_size=3)
+    assert dict(found.collect()) == {max(pair): min(pair) for pair in zip(prints[::2], prints[1::2])}
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     text = prose(5, 80)
     rows = [(7, text), (3, text), (3, text), (None, text), (3, prose(6, 80)), (8, None), (9, ""), (None, "alone")]
