@@ -59,6 +59,7 @@ def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_set(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """The labels before each location's holdout with their features, less warm-up, with validation days marked."""
-    built = Snapshot(spark, data_dir).features(today)
-    training = labels.training_rows(time_split(spark, data_dir), built, DEFAULTS.features).drop("feature_ts")
+    data = Snapshot(spark, data_dir).with_stored_actuals()
+    split = labels.split_labels(data.actuals(), DEFAULTS.training.holdout_days)
+    training = labels.training_rows(split, data.features(today), DEFAULTS.features).drop("feature_ts")
     return labels.mark_validation(training, labels.training_extents(training, DEFAULTS.training.validation_days))

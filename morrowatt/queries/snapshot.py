@@ -14,7 +14,7 @@ from morrowatt.operators.cleaning import latest_demand, regional_weather
 from morrowatt.operators.features import Features, build_features
 from morrowatt.operators.joins import of_locations
 from morrowatt.operators.registry import champions
-from morrowatt.session import concurrently, new_folder, tuned
+from morrowatt.session import concurrently, materialize, new_folder, tuned
 from morrowatt.settings import DEFAULTS
 from morrowatt.sources.tables import (
     BRONZE_DEMAND,
@@ -43,12 +43,18 @@ class Snapshot:
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark = tuned(spark)
         self.data_dir = data_dir
+        self._stored_actuals: DataFrame | None = None
 
     def read(self, table: Table) -> DataFrame:
         return table.conform(self.spark.read.schema(table.ddl).parquet(f"{self.data_dir}/{table.name}.parquet"))
 
     def actuals(self) -> DataFrame:
-        return latest_demand(self.read(BRONZE_DEMAND))
+        return latest_demand(self.read(BRONZE_DEMAND)) if self._stored_actuals is None else self._stored_actuals
+
+    def with_stored_actuals(self) -> Snapshot:
+        """Compute silver demand once, for a query that needs it as labels, as cutoffs and behind the features."""
+        self._stored_actuals = materialize(self.actuals())
+        return self
 
     def weather(self) -> DataFrame:
         return regional_weather(self.read(BRONZE_WEATHER))
