@@ -13,6 +13,9 @@ import numpy as np
 
 SEED_SYMBOLS = 5
 STRING_BITS = 64 - 8 * SEED_SYMBOLS
+# As many symbols as fit in one number.
+FIRST_DEPTH = 8
+ROW_MASK = 2**32 - 1
 
 
 class Merged(NamedTuple):
@@ -33,33 +36,36 @@ def merge(shards: list[np.ndarray]) -> Merged:
 
     The interleave says which shard row stands at each merged row. After ``depth`` passes it is right for the first
     ``depth`` symbols of every suffix; a pass extends that by one, by dealing the rows out by their preceding symbol.
-    The pass that first separates two neighbours gives the length of their common prefix.
+    The pass that first separates two neighbours gives the length of their common prefix. Hardly a row is settled in
+    the first few passes, so those are done in one step.
     """
     symbols = np.concatenate(shards)
     offsets = np.cumsum([0, *map(len, shards)])
-    longer = np.concatenate([_one_symbol_longer(shard) + offset for shard, offset in zip(shards, offsets)])
-    rows = places = np.arange(len(symbols))
-    shorter, interleave = np.empty_like(rows), np.empty_like(rows)
-    shorter[longer] = rows
-    blocks, common = np.zeros(len(rows), np.int32), np.zeros(len(rows), np.int32)
-    first_symbols = np.sort(symbols, kind="stable")
-    separated = (first_symbols == 0) | (first_symbols != np.roll(first_symbols, 1))
+    shorter = np.concatenate([np.argsort(shard, kind="stable") + offset for shard, offset in zip(shards, offsets)])
+    places, longer, interleave = np.arange(len(symbols)), np.empty_like(shorter), np.empty_like(shorter)
+    longer[shorter] = places
+    rows, common = _first_interleave(symbols, shorter)
+    separated, depth = common < FIRST_DEPTH, FIRST_DEPTH
 
     # A row whose longer suffix is settled gets symbol 0, which deals it to the front, where it is cut off.
-    pending, depth = symbols.copy(), 0
-    while len(places):
-        dealt = np.argsort(pending.take(rows), kind="stable")[-len(places) :]
-        rows, blocks = longer.take(rows.take(dealt)), blocks.take(dealt)
-        opens = separated.copy()
-        opens[1:] |= blocks[1:] != blocks[:-1]
-        common[places.take(np.flatnonzero(opens ^ separated))] = depth
-        blocks = np.cumsum(opens.astype(np.int32), dtype=np.int32)
-
-        alone = opens & np.append(opens[1:], True)
-        done = np.flatnonzero(alone)
+    pending = symbols.copy()
+    while True:
+        blocks = np.cumsum(separated.astype(np.int64))
+        alone = separated & np.append(separated[1:], True)
+        done, tied = np.flatnonzero(alone), np.flatnonzero(~alone)
         interleave[places.take(done)] = settled = rows.take(done)
         pending[shorter.take(settled)] = 0
-        places, separated = places[~alone], opens[~alone]
+        places, separated = places.take(tied), separated.take(tied)
+        if not len(places):
+            break
+
+        # Block and row travel in one number, since reading out of order is the dear part of a pass.
+        blocks <<= 32
+        blocks |= longer.take(rows)
+        rows = blocks.take(np.argsort(pending.take(rows), kind="stable")[-len(places) :])
+        parted = 1 + np.flatnonzero(((rows[1:] ^ rows[:-1]) > ROW_MASK) > separated[1:])
+        rows &= ROW_MASK
+        separated[parted], common[places.take(parted)] = True, depth
         depth += 1
     return Merged(symbols[interleave], common)
 
@@ -75,6 +81,22 @@ def suffix_positions(symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return positions
 
 
+def _first_interleave(symbols: np.ndarray, shorter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The interleave and common prefixes at ``FIRST_DEPTH``, by merging the shards' sorted runs of leading symbols."""
+    leading, known, further = symbols.take(shorter).astype(np.uint64), 1, shorter
+    while known < FIRST_DEPTH:
+        leading = leading << 8 * known | leading.take(further) * (leading.astype(np.uint8) != 0)
+        known *= 2
+        further = further.take(further) if known < FIRST_DEPTH else further
+    rows = np.argsort(leading, kind="stable")
+    by_symbol = leading.take(rows).astype(">u8").view(np.uint8).reshape(-1, FIRST_DEPTH).T.copy()
+    common, equal = np.zeros(len(rows), np.uint8), np.ones(len(rows) - 1, bool)
+    for symbol in by_symbol:
+        equal &= (symbol[1:] == symbol[:-1]) & (symbol[1:] != 0)
+        common[1:] += equal
+    return rows, common.astype(np.int32)
+
+
 def _one_symbol_longer(symbols: np.ndarray) -> np.ndarray:
     """The last-to-first mapping: for each row, the row of the suffix that begins one symbol earlier."""
     longer = np.empty(len(symbols), np.intp)
