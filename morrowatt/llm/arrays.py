@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -37,18 +37,22 @@ def slabs(batches: Iterable[pa.RecordBatch], column: str, budget: int) -> Iterat
             yield batch[part]
 
 
-def pack(records: np.ndarray, cells: np.ndarray) -> pa.RecordBatch:
+def pack(columns: Sequence[np.ndarray], cells: np.ndarray) -> pa.RecordBatch:
     """One ``PARCELS`` row per cell, for records too small and too many to be worth a shuffle row each.
 
     A parcel lists the first byte of all its records, then the second, and so on, which compresses far better.
     """
     order = np.argsort(cells, kind="stable")
-    cells, matrix = cells[order], records.view(np.uint8).reshape(-1, records.itemsize).take(order, axis=0)
-    starts = run_starts(cells)
-    parcels = [part.T.tobytes() for part in np.split(matrix, starts)[1:]]
+    planes = [column.take(order).view(np.uint8).reshape(-1, column.itemsize).T for column in columns]
+    matrix = np.concatenate(planes, out=np.empty((sum(map(len, planes)), len(order)), np.uint8))
+    starts = run_starts(cells := cells.take(order))
+    parcels = [np.ascontiguousarray(part).tobytes() for part in np.split(matrix, starts, axis=1)[1:]]
     return pa.record_batch({"cell": pa.array(cells[starts], pa.int32()), "records": pa.array(parcels, pa.binary())})
 
 
-def unpack(parcels: pa.Table, record: np.dtype) -> np.ndarray:
-    parts = [np.frombuffer(parcel.as_buffer(), np.uint8).reshape(record.itemsize, -1) for parcel in parcels["records"]]
-    return np.ascontiguousarray(np.concatenate(parts, axis=1).T).view(record).ravel()
+def unpack(parcels: pa.Table, types: Sequence[type]) -> list[np.ndarray]:
+    """The columns that were packed."""
+    ends = np.cumsum([np.dtype(kind).itemsize for kind in types])
+    parts = [np.frombuffer(parcel.as_buffer(), np.uint8).reshape(ends[-1], -1) for parcel in parcels["records"]]
+    planes = np.split(np.concatenate(parts, axis=1), ends)
+    return [np.stack(own, axis=1).view(kind).ravel() for own, kind in zip(planes, types)]

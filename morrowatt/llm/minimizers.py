@@ -62,11 +62,12 @@ def _label_changes(data: bytes, window: int, gram: int) -> tuple[np.ndarray, np.
 def _minima(eight_bytes: np.ndarray, window: int, gram: int) -> np.ndarray:
     if gram < 8:
         eight_bytes &= np.uint64(256**gram - 1)
-    hashes = np.full(len(eight_bytes) - gram + 1, SCRAMBLE)
-    for offset in (*range(0, gram - 8, 8), max(gram - 8, 0)):
+    eight_bytes *= SCRAMBLE
+    eight_bytes ^= eight_bytes >> np.uint64(32)
+    hashes = eight_bytes[max(gram - 8, 0) :][: len(eight_bytes) - gram + 1] * SCRAMBLE
+    for offset in range(0, gram - 8, 8):
         hashes ^= eight_bytes[offset : offset + len(hashes)]
         hashes *= SCRAMBLE
-        hashes ^= hashes >> np.uint64(32)
     covered, grams = 1, window - gram + 1
     while covered < grams:
         step = min(covered, grams - covered)

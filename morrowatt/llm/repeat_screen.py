@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +20,10 @@ from morrowatt.llm.scale import group_count, total
 
 SLAB_BYTES = 4 << 20
 TEXT_BYTES_PER_CELL = 8 << 20
-RUN = np.dtype([("label", "u8"), ("doc", "i8"), ("start", "i4"), ("windows", "i4"), ("shared", "?")])
-SHARED_RUN = np.dtype([("doc", "i8"), ("start", "i4"), ("windows", "i4")])
+# A run's place is its document, first window and number of windows. Until it is judged, it also has a label and a
+# mark for being shared.
+PLACE = (np.int64, np.int32, np.int32)
+RUN = (np.uint64, np.bool_, *PLACE)
 
 
 def candidate_stretches(texts: DataFrame, window: int) -> DataFrame:
@@ -34,9 +37,10 @@ def candidate_stretches(texts: DataFrame, window: int) -> DataFrame:
             yield _deal_by_label(slab, window, gram, cells)
 
     def by_document(parcels: pa.Table) -> pa.Table:
-        runs, _ = _mark_shared(unpack(parcels, RUN))
-        shared = runs[runs["shared"]][list(SHARED_RUN.names)].astype(SHARED_RUN)
-        return pa.Table.from_batches([pack(shared, _cell_of_document(shared["doc"], cells))])
+        labels, known, *place = unpack(parcels, RUN)
+        order, shared, _ = _mark_shared(labels, place[0], known)
+        place = [column.take(order[shared]) for column in place]
+        return pa.Table.from_batches([pack(place, _cell_of_document(place[0], cells))])
 
     return (
         texts.select("doc_key", "data")
@@ -52,31 +56,32 @@ def candidate_stretches(texts: DataFrame, window: int) -> DataFrame:
 
 def _deal_by_label(slab: pa.RecordBatch, window: int, gram: int, cells: int) -> pa.RecordBatch:
     """A label that is shared within the slab sends only one run to its cell, so a common passage makes no hot cell."""
-    found = minimizer_runs(slab["data"].to_pylist(), window, gram)
-    runs = np.zeros(len(found.label), RUN)
-    runs["label"], runs["doc"] = found.label, slab["doc_key"].to_numpy()[found.text]
-    runs["start"], runs["windows"] = found.start, found.stop - found.start
-    runs, firsts = _mark_shared(runs)
-    decided = runs["shared"].copy()
+    runs = minimizer_runs(slab["data"].to_pylist(), window, gram)
+    docs = slab["doc_key"].to_numpy().take(runs.text)
+    order, shared, firsts = _mark_shared(runs.label, docs, np.zeros(len(docs), bool))
+    columns = runs.label, docs, runs.start.astype(np.int32), (runs.stop - runs.start).astype(np.int32)
+    labels, *place = (column.take(order) for column in columns)
+    decided, cell = shared.copy(), _cell_of_hash(labels, cells)
     decided[firsts] = False
-    return pack(runs, np.where(decided, _cell_of_document(runs["doc"], cells), _cell_of_hash(runs["label"], cells)))
+    cell[decided] = _cell_of_document(place[0][decided], cells)
+    return pack([labels, shared, *place], cell)
 
 
-def _mark_shared(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The runs sorted by label and marked where the label is in several documents; and where each label begins."""
-    runs = runs.take(np.argsort(runs["label"]))
-    firsts = run_starts(runs["label"])
-    sizes = np.diff(firsts, append=len(runs))
-    evidence = runs["shared"] | (runs["doc"] != np.repeat(runs["doc"][firsts], sizes))
-    runs["shared"] = np.repeat(np.logical_or.reduceat(evidence, firsts), sizes)
-    return runs, firsts
+def _mark_shared(labels: np.ndarray, docs: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order of runs by label; in it, whether a run's label is in several documents, and where each label begins."""
+    order = np.argsort(labels)
+    firsts, docs = run_starts(labels.take(order)), docs.take(order)
+    label = np.repeat(np.arange(len(firsts)), np.diff(firsts, append=len(order)))
+    shared = np.zeros(len(firsts), bool)
+    shared[label[known.take(order) | (docs != docs.take(firsts).take(label))]] = True
+    return order, shared.take(label), firsts
 
 
 def _fuse_runs(parcels: pa.Table) -> pa.Table:
-    runs = unpack(parcels, SHARED_RUN)
-    docs, numbers = np.unique(runs["doc"], return_inverse=True)
-    starts = numbers << 32 | runs["start"]
-    starts, stops = np.sort(starts), np.sort(starts + runs["windows"])
+    docs, starts, windows = unpack(parcels, PLACE)
+    numbers, docs = pd.factorize(docs)
+    starts = numbers << 32 | starts
+    starts, stops = np.sort(starts), np.sort(starts + windows)
     gaps = starts[1:] > stops[:-1]
     starts, stops = starts[np.append(True, gaps)], stops[np.append(gaps, True)]
     return pa.table(
