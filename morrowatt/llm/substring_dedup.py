@@ -33,8 +33,9 @@ MAX_PIECE_WINDOWS = 64
 OVERFILL = 4
 TEXT_CODEC = "zstd"
 PIECES = "doc_key long, text_key long, start int, data binary, minimizer long"
-SHARDS = "bucket int, symbols binary, pieces array<struct<digest:binary,length:int,first_doc:long>>"
-FIRST_HOLDERS = "digest binary, low int, high int, first_doc long"
+DIGEST = ["hash_a", "hash_b"]
+SHARDS = "bucket int, symbols binary, pieces array<struct<hash_a:long,hash_b:long,length:int,first_doc:long>>"
+FIRST_HOLDERS = "hash_a long, hash_b long, low int, high int, first_doc long"
 
 
 def remove_repeats(docs: DataFrame, window: int = 50, bucket_bytes: int = 1 << 19, shards: int = 4) -> DataFrame:
@@ -53,7 +54,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, bucket_bytes: int = 1 << 1
             stretches = _excerpts(texts, until_transformed.table(candidate_stretches(texts, window)))
             occurrences, pieces = _balanced_pieces(stretches, window, OVERFILL * bucket_bytes, until_transformed)
             transforms = scratch.table(_shard_transforms(pieces, bucket_bytes, shards), TEXT_CODEC)
-            places = scratch.table(occurrences.select(*IDENTITY, F.col("start").alias("origin"), _digest()))
+            places = scratch.table(occurrences.select(*IDENTITY, F.col("start").alias("origin"), *_digest()))
         merged = transforms.groupBy("bucket").applyInArrow(lambda bucket: _merge_bucket(bucket, window), FIRST_HOLDERS)
         spans = settled(merged_spans(_later_copies(places, scratch.table(merged))))
 
@@ -116,7 +117,7 @@ def _cut(stretches: DataFrame, window: int, gram: int) -> DataFrame:
 
 def _shard_transforms(pieces: DataFrame, bucket_bytes: int, shards: int) -> DataFrame:
     buckets = group_count(pieces.sparkSession, total(pieces, F.octet_length("data")), bucket_bytes)
-    described = F.struct(_digest(), F.octet_length("data").alias("length"), "first_doc")
+    described = F.struct(*_digest(), F.octet_length("data").alias("length"), "first_doc")
     placed = pieces.select(
         hashed_into(buckets, "minimizer").alias("bucket"),
         hashed_into(shards, "first_doc").alias("shard"),
@@ -158,7 +159,7 @@ def _merge_bucket(shards: pa.Table, window: int) -> pa.Table:
     low, windows = offset[firsts], np.diff(firsts, append=len(piece))
     return pa.table(
         {
-            "digest": pieces.field("digest").take(piece[firsts]),
+            **{name: pieces.field(name).take(piece[firsts]) for name in DIGEST},
             "low": low.astype(np.int32),
             "high": (low + windows + window - 1).astype(np.int32),
             "first_doc": first_doc[firsts],
@@ -167,15 +168,15 @@ def _merge_bucket(shards: pa.Table, window: int) -> pa.Table:
 
 
 def _later_copies(places: DataFrame, holders: DataFrame) -> DataFrame:
-    judged = salted_join(places, holders, ["digest"], [*IDENTITY, "origin"])
+    judged = salted_join(places, holders, DIGEST, [*IDENTITY, "origin"])
     return judged.where(F.col("first_doc") < F.col("doc_key")).select(
         *IDENTITY, (F.col("origin") + F.col("low")).alias("start"), (F.col("origin") + F.col("high")).alias("stop")
     )
 
 
-def _digest() -> Column:
-    """128 bits of a piece's SHA-256, which stand for it on the way back to its occurrences."""
-    return F.unhex(F.substring(F.sha2("data", 256), 1, 32)).alias("digest")
+def _digest() -> list[Column]:
+    """128 bits that stand for a piece on the way back to its occurrences."""
+    return [F.xxhash64(F.lit(seed), "data").alias(name) for seed, name in enumerate(DIGEST)]
 
 
 def _without(data: Column, spans: Column) -> Column:
