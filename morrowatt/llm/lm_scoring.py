@@ -1,6 +1,6 @@
 """Scores whole texts by a context-tree model of bytes, beside a word-frequency baseline.
 
-Both models grow with the corpus, so neither is broadcast. Documents are dealt into chunks of bounded size. A chunk
+Both models grow with the corpus, so neither is broadcast. Documents are dealt into one bounded chunk per task. A chunk
 reports each distinct gram and word once, with its training count, and gets back just the model values it asked for.
 """
 
@@ -48,7 +48,7 @@ def score_documents(docs: DataFrame, training: Column, depth: int = 4, chunk_byt
     spark = docs.sparkSession
     chunks = group_count(spark, total(docs, F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES), chunk_bytes)
     texts = docs.select(*identity(), F.coalesce(training, F.lit(False)).alias("learn"), text_bytes().alias("data"))
-    texts = texts.withColumn("chunk", hashed_into(chunks, *IDENTITY))
+    texts = texts.withColumn("chunk", hashed_into(chunks, *IDENTITY)).repartitionById(chunks, "chunk")
 
     def tally(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _tally(key[0], batches, depth)
@@ -65,8 +65,8 @@ def score_documents(docs: DataFrame, training: Column, depth: int = 4, chunk_byt
             .select("gram", "word", "value", "chunks")
         )
         answers = values.select(F.explode("chunks").alias("chunk"), "gram", "word", "value")
-        once_each = texts.drop("learn").repartition("chunk").dropDuplicates(["chunk", *IDENTITY])
-        paired = once_each.groupBy("chunk").cogroup(answers.groupBy("chunk"))
+        once_each = texts.drop("learn").dropDuplicates(["chunk", *IDENTITY])
+        paired = once_each.groupBy("chunk").cogroup(answers.repartitionById(chunks, "chunk").groupBy("chunk"))
         scores = settled(paired.applyInArrow(lambda chunk, model: _score(chunk, model, depth), SCORES))
 
     log_total = math.log10((tokens or 0) + 0.5 * (distinct + 1))
