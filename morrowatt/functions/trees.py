@@ -17,9 +17,14 @@ TREES_TYPE = (
 )
 
 
+def features_used(trees: Column) -> Column:
+    """The distinct names of the features that a model splits on."""
+    return F.array_distinct(F.array_compact(F.flatten(trees)["feature"]))
+
+
 def needs_only(trees: Column, feature_names: Sequence[str]) -> Column:
     """Whether a model splits on no feature outside ``feature_names``."""
-    return F.size(F.array_except(F.array_compact(F.flatten(trees)["feature"]), F.lit(list(feature_names)))) == 0
+    return F.size(F.array_except(features_used(trees), F.lit(list(feature_names)))) == 0
 
 
 def bind_trees(trees: Column, feature_names: Sequence[str]) -> Column:

@@ -48,7 +48,7 @@ def build_features(
     """
     grids = hourly_grids(demand, through)
     located = grids.join(locales(locations), "location_id", "left")
-    measured = _features_of_grids(located, demand, weather, settings, since)
+    measured = features_of_grids(located, demand, weather, settings, since)
     rows = with_calendar(measured, holidays, "ts", settings.default_time_zone)
     return Features(rows.select(*KEY, *settings.columns), grids)
 
@@ -63,7 +63,7 @@ def features_of_spans(
 
 def measured_features(demand: DataFrame, weather: DataFrame, through: datetime, settings: FeatureSettings) -> DataFrame:
     """The demand features and the weather of the same hour, without the calendar."""
-    measured = _features_of_grids(hourly_grids(demand, through), demand, weather, settings)
+    measured = features_of_grids(hourly_grids(demand, through), demand, weather, settings)
     return measured.select(*KEY, *settings.measured_columns)
 
 
@@ -82,9 +82,10 @@ def densify(spans: DataFrame, demand: DataFrame, lead_in_hours: int = 0) -> Data
     return hourly_spine(spans, lead_in_hours).join(shuffled(demand.select(*KEY, "demand_mw")), KEY, "left")
 
 
-def _features_of_grids(
+def features_of_grids(
     grids: DataFrame, demand: DataFrame, weather: DataFrame, settings: FeatureSettings, since: datetime | None = None
 ) -> DataFrame:
+    """Demand features and weather for the hours of each grid, or only for those in force from ``since`` on."""
     if since is not None:
         demand = demand.where(F.col("ts") > timestamp(since - (settings.lookback_hours + 1) * HOUR))
         weather = weather.where(F.col("ts") > timestamp(since - HOUR))

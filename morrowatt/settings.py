@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+import re
 import tomllib
+from collections.abc import Collection
 from dataclasses import asdict, dataclass, fields, replace
 
 from morrowatt.models.boosting import BoostParams
@@ -76,6 +78,20 @@ class FeatureSettings:
         """How many readings a rolling window needs to have a mean."""
         return int(window_hours * self.min_window_share)
 
+    def including(self, names: Collection[str]) -> FeatureSettings:
+        """These settings with the named features added. Unknown names, and lags that would leak, are left out."""
+
+        def widened(present: tuple[int, ...], kind: str, least: int) -> tuple[int, ...]:
+            named = {int(found[1]) for name in names if (found := re.fullmatch(rf"{kind}_([0-9]+)h", name))}
+            return (*present, *sorted(hours for hours in named - set(present) if hours >= least))
+
+        return replace(
+            self,
+            lags_hours=widened(self.lags_hours, "lag", self.min_lag_hours),
+            rolling_windows_hours=widened(self.rolling_windows_hours, "rolling_mean", 1),
+            weather_columns=tuple(name for name in WEATHER_MEASURES if name in (*self.weather_columns, *names)),
+        )
+
 
 @dataclass(frozen=True)
 class QualitySettings:

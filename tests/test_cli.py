@@ -96,7 +96,7 @@ def test_the_steps_can_be_run_one_by_one(spark, tmp_path):
         run("set-champion --location-id 1 --version 3")
 
 
-def test_steps_skip_a_location_that_failed_the_gate_or_whose_champion_needs_an_unbuilt_feature(spark, tmp_path):
+def test_steps_skip_a_location_that_failed_the_gate_and_serve_a_champion_with_a_retired_feature(spark, tmp_path):
     warehouse, times = Warehouse(spark, str(tmp_path), "dev"), hours_from("2018-01-01", 24)
     healthy, spoiled, outdated = keys = range(3)
     split = {"feature": "lag_72h", "threshold": 1.0, "null_left": True, "left_node": 1, "right_node": 2}
@@ -114,4 +114,4 @@ def test_steps_skip_a_location_that_failed_the_gate_or_whose_champion_needs_an_u
     for command in ("backfill --start-day 2018-01-02", "gate", "features", "forecast --schema demand"):
         assert main([*command.split(), *common]) == 0
     assert set(values(spark.table("demand.features"), "location_id")) == {healthy, outdated}
-    assert values(spark.table("demand.demand_forecasts"), "location_id") == [healthy] * 24
+    assert values(spark.table("demand.demand_forecasts"), "location_id") == [healthy] * 24 + [outdated] * 24
