@@ -118,8 +118,9 @@ class Warehouse:
         self._writer(table, rows, "overwrite", partitions="dynamic").parquet(self.path(table))
 
     def partition_by_day(self, table: Table) -> None:
-        """Bring a table that was stored without partitions into its declared layout."""
-        if any(f"/{table.name}/{_DAY}=" not in file for file in self._files(table)):
+        """Bring a table that was stored without partitions, or with others, into its declared layout."""
+        folders = "".join(f"/{name}=[^/]*" for name in (*self._partitions(table), *table.split_by))
+        if not all(re.search(f"/{table.name}{folders}/[^/]+$", file) for file in self._files(table)):
             self.rewrite(table, lambda stored: stored)
 
     def replace_day(self, table: Table, day: date, rows: DataFrame) -> None:

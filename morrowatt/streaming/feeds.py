@@ -64,14 +64,10 @@ def maintain_quality_counters(
     bronze: DataFrame, warehouse: Warehouse, settings: Settings = DEFAULTS
 ) -> DataStreamWriter:
     """Check each location's day against the gate's demand rules while its rows arrive."""
+    warehouse.partition_by_day(READING_COUNTS)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        counts = quality.reading_counters(batch, settings.quality)
-        readings = (
-            _add_counts(warehouse, counts, batch_id)
-            .groupBy(*HOUR_KEY)
-            .agg(*(F.sum(counter).alias(counter) for counter in quality.READING_COUNTERS))
-        )
+        readings = _add_counts(warehouse, quality.reading_counters(batch, settings.quality), batch_id)
         days = quality.with_verdict(quality.daily_demand_counters(readings), quality.demand_rules(settings.quality))
         warehouse.upsert(
             QUALITY_COUNTERS, days.withColumnsRenamed({"demand_rows": "row_count", "demand_nulls": "null_rows"})
@@ -88,13 +84,19 @@ def _merge_first_lines(warehouse: Warehouse, lines: DataFrame) -> None:
 
 
 def _add_counts(warehouse: Warehouse, counts: DataFrame, batch_id: int) -> DataFrame:
-    """Store a batch's counts, and return those of all batches for each location's day that it touched."""
+    """Add a batch's counts to the totals, once, and return the totals of each location's day that it touched."""
 
     def dated(rows: DataFrame) -> DataFrame:
         return rows.withColumn("utc_date", utc_date("ts"))
 
     counts = materialize(counts.withColumn("batch_id", F.lit(batch_id)))
-    warehouse.overwrite_partitions(READING_COUNTS, counts)
+    days, key = distinct_days(counts, "ts"), list(HOUR_KEY)
+
+    def with_batch(totals: DataFrame) -> DataFrame:
+        new = counts.join(totals.where(F.col("batch_id") >= batch_id), key, "left_anti")
+        sums = (F.sum(counter).alias(counter) for counter in quality.READING_COUNTERS)
+        return totals.unionByName(new.dropna(subset=key)).groupBy(key).agg(*sums, F.max("batch_id").alias("batch_id"))
+
+    warehouse.rewrite(READING_COUNTS, with_batch, days, counts)
     touched = dated(counts).select("location_id", "utc_date").distinct()
-    stored = warehouse.read_days(READING_COUNTS, distinct_days(counts, "ts"))
-    return dated(stored).join(touched, touched.columns, "left_semi")
+    return dated(warehouse.read_days(READING_COUNTS, days)).join(touched, touched.columns, "left_semi")

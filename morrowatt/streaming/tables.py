@@ -10,12 +10,12 @@ _FORECAST = (
     "location_id bigint, forecast_date date, target_hour timestamp_ntz, model_version string, predicted_mw double"
 )
 
-# Each batch keeps its counts in partitions of its own, which a replay overwrites instead of adding to.
+# Running totals per reading time. Each names the last batch that it includes, so a replay adds nothing to it.
 READING_COUNTS = Table(
     "demand_reading_counts",
     f"{_HOUR}, demand_rows bigint, demand_nulls bigint, out_of_range bigint, batch_id bigint",
+    key=HOUR_KEY,
     day_of="ts",
-    split_by=("batch_id",),
 )
 
 QUALITY_COUNTERS = Table(

@@ -1,5 +1,6 @@
 """Each stream must end where its batch form does, after shuffled input, a restart and a replayed batch."""
 
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
@@ -107,6 +108,21 @@ def test_silver_weather(data, streamed):
     assert_same_rows(warehouse.read(tables.SILVER_WEATHER), data.weather())
 
 
+def test_reading_counts_stay_one_total_per_hour_through_a_replay_and_from_per_batch_folders(warehouse, landing):
+    times = hours_from("2018-01-01", 24)
+    counted = {"location_id": 1, "ts": times[0], "demand_rows": 1, "demand_nulls": 0, "out_of_range": 0}
+    per_batch = replace(results.READING_COUNTS, split_by=("batch_id",))
+    fill(warehouse, {per_batch: [counted | {"batch_id": batch_id} for batch_id in (-2, -1)]})
+    landing.deliver(tables.BRONZE_DEMAND, demand_rows(1, times))
+    landing.deliver(tables.BRONZE_DEMAND, demand_rows(1, times[:2]))
+    landing.run(feeds.maintain_quality_counters, warehouse)
+    lose_last_commit(warehouse)
+    landing.run(feeds.maintain_quality_counters, warehouse)
+    assert values(warehouse.read(results.READING_COUNTS), "ts", "demand_rows") == list(zip(times, [4, 2, *[1] * 22]))
+    assert values(warehouse.read(results.QUALITY_COUNTERS), "row_count", "duplicate_rows") == [(28, 4)]
+    assert len(list(Path(warehouse.path(results.READING_COUNTS)).rglob("*.parquet"))) == 1
+
+
 def test_streamed_rows_and_corrections_survive_the_daily_run(warehouse, landing):
     times = hours_from("2018-01-01", 10 * 24)
     contents = {
