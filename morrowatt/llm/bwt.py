@@ -13,8 +13,8 @@ import numpy as np
 
 SEED_SYMBOLS = 5
 STRING_BITS = 64 - 8 * SEED_SYMBOLS
-# As many symbols as fit in one number.
-FIRST_DEPTH = 8
+# A word is as many symbols as fit in one number.
+WORD_SYMBOLS = 8
 ROW_MASK = 2**32 - 1
 
 
@@ -34,40 +34,34 @@ def transform(strings: list[bytes]) -> np.ndarray:
 def merge(shards: list[np.ndarray]) -> Merged:
     """The transform of all shards' strings, in shard order, made from their transforms alone.
 
-    The interleave says which shard row stands at each merged row. After ``depth`` passes it is right for the first
-    ``depth`` symbols of every suffix; a pass extends that by one, by dealing the rows out by their preceding symbol.
-    The pass that first separates two neighbours gives the length of their common prefix. Hardly a row is settled in
-    the first few passes, so those are done in one step.
+    The interleave says which shard row stands at each merged row, and is right for the first ``depth`` symbols of
+    every suffix. A pass extends that by one word: the rows that still tie are dealt out again, each within its block,
+    in the order that the last interleave gave to their suffixes one word shorter. The pass that first separates two
+    neighbours gives the length of their common prefix.
     """
     symbols = np.concatenate(shards)
-    offsets = np.cumsum([0, *map(len, shards)])
-    shorter = np.concatenate([np.argsort(shard, kind="stable") + offset for shard, offset in zip(shards, offsets)])
-    places, longer, interleave = np.arange(len(symbols)), np.empty_like(shorter), np.empty_like(shorter)
-    longer[shorter] = places
-    rows, common = _first_interleave(symbols, shorter)
-    separated, depth = common < FIRST_DEPTH, FIRST_DEPTH
-
-    # A row whose longer suffix is settled gets symbol 0, which deals it to the front, where it is cut off.
-    pending = symbols.copy()
-    while True:
+    words, shorter = _leading_words(shards)
+    # Each shard's words are in order already, so this only merges runs.
+    rows = np.argsort(words, kind="stable")
+    last_words, interleave = words.take(rows), rows.copy()
+    common = np.append(np.int32(0), _shared_symbols(last_words[:-1], last_words[1:]))
+    places, separated, depth = np.arange(len(rows)), common < WORD_SYMBOLS, WORD_SYMBOLS
+    turn_of_row, row_of_turn = np.empty_like(rows), np.empty_like(rows)
+    while len(tied := np.flatnonzero(~(separated & np.append(separated[1:], True)))):
         blocks = np.cumsum(separated.astype(np.int64))
-        alone = separated & np.append(separated[1:], True)
-        done, tied = np.flatnonzero(alone), np.flatnonzero(~alone)
-        interleave[places.take(done)] = settled = rows.take(done)
-        pending[shorter.take(settled)] = 0
-        places, separated = places.take(tied), separated.take(tied)
-        if not len(places):
-            break
-
-        # Block and row travel in one number, since reading out of order is the dear part of a pass.
-        blocks <<= 32
-        blocks |= longer.take(rows)
-        rows = blocks.take(np.argsort(pending.take(rows), kind="stable")[-len(places) :])
-        parted = 1 + np.flatnonzero(((rows[1:] ^ rows[:-1]) > ROW_MASK) > separated[1:])
-        rows &= ROW_MASK
-        separated[parted], common[places.take(parted)] = True, depth
-        depth += 1
-    return Merged(symbols[interleave], common)
+        turn_of_row[rows] = np.arange(len(rows))
+        rows, places, separated = rows.take(tied), places.take(tied), separated.take(tied)
+        turns = turn_of_row.take(shorter.take(rows))
+        row_of_turn[turns] = rows
+        turns = np.sort(blocks.take(tied) << 32 | turns) & ROW_MASK
+
+        # A row inherits from its shorter suffix the word that was compared last, and the block that this led to.
+        rows, last_words, blocks = row_of_turn.take(turns), last_words.take(turns), blocks.take(turns)
+        parted = 1 + np.flatnonzero((blocks[1:] != blocks[:-1]) > separated[1:])
+        common[places.take(parted)] = depth + _shared_symbols(last_words.take(parted - 1), last_words.take(parted))
+        interleave[places], separated[parted] = rows, True
+        depth += WORD_SYMBOLS
+    return Merged(symbols.take(interleave), common)
 
 
 def suffix_positions(symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -81,20 +75,23 @@ def suffix_positions(symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return positions
 
 
-def _first_interleave(symbols: np.ndarray, shorter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The interleave and common prefixes at ``FIRST_DEPTH``, by merging the shards' sorted runs of leading symbols."""
-    leading, known, further = symbols.take(shorter).astype(np.uint64), 1, shorter
-    while known < FIRST_DEPTH:
-        leading = leading << 8 * known | leading.take(further) * (leading.astype(np.uint8) != 0)
-        known *= 2
-        further = further.take(further) if known < FIRST_DEPTH else further
-    rows = np.argsort(leading, kind="stable")
-    by_symbol = leading.take(rows).astype(">u8").view(np.uint8).reshape(-1, FIRST_DEPTH).T.copy()
-    common, equal = np.zeros(len(rows), np.uint8), np.ones(len(rows) - 1, bool)
-    for symbol in by_symbol:
-        equal &= (symbol[1:] == symbol[:-1]) & (symbol[1:] != 0)
-        common[1:] += equal
-    return rows, common.astype(np.int32)
+def _leading_words(shards: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """For each shard row, its suffix's first word, with zeros after an end, and the row of the suffix after it."""
+    offsets = np.cumsum([0, *map(len, shards)])
+    shorter = np.concatenate([np.argsort(shard, kind="stable") + offset for shard, offset in zip(shards, offsets)])
+    words = np.concatenate(shards).take(shorter)
+    while words.itemsize < WORD_SYMBOLS:
+        following = words.take(shorter) * (words.astype(np.uint8) != 0)
+        words = words.astype(f"u{2 * words.itemsize}") << 8 * words.itemsize | following
+        shorter = shorter.take(shorter)
+    return words, shorter
+
+
+def _shared_symbols(words: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """How many leading symbols two words share. No two ends are equal."""
+    stops = ((words ^ others).astype(">u8").view(np.uint8) != 0) | (words.astype(">u8").view(np.uint8) == 0)
+    stops = stops.view("<u8")
+    return (np.bitwise_count(~stops & (stops - 1)) >> 3).astype(np.int32)
 
 
 def _one_symbol_longer(symbols: np.ndarray) -> np.ndarray:

@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from morrowatt.llm import bwt, minimizers
@@ -16,6 +16,7 @@ STRINGS = st.lists(st.sampled_from([b"a", b"b", b"\x00", b"\xfe", b"abababab"]),
 
 @settings(deadline=None, database=None)
 @given(st.lists(st.lists(STRINGS, min_size=1, max_size=4), min_size=1, max_size=4))
+@example([[b"ab" * 20], [(b"ab" * 20)[:length] + end for length in range(41) for end in (b"", b"\xfe")], [b"ab" * 20]])
 def test_merging_shards_equals_sorting_all_suffixes(shards):
     strings = [string for shard in shards for string in shard]
     starts = np.cumsum([0, *(len(string) + 1 for string in strings)])
