@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from morrowatt.functions.times import DAY, HOURS_PER_DAY, day_start, hours, last_hour, step_at_or_before
 from morrowatt.operators.calendar import locales
-from morrowatt.operators.features import KEY, Features, features_of_grids, features_of_spans
+from morrowatt.operators.features import KEY, Features, features_of_spans
 from morrowatt.operators.joins import of_locations
 from morrowatt.operators.revisions import changed_rows, describe_changes
 from morrowatt.operators.timegrid import grid_spans, hourly_grids, merged_spans
@@ -33,24 +33,6 @@ def read_features(
     return Features(rows.drop("first_written"), warehouse.read(tables.FEATURE_GRIDS))
 
 
-def read_widened_features(
-    warehouse: Warehouse, settings: Settings, wider: FeatureSettings, only: DataFrame, first_day: date, last_day: date
-) -> Features:
-    """The stored features of some locations and days, with those that only ``wider`` names built from silver."""
-    stored = read_features(warehouse, settings, first_day, last_day)
-    starts = of_locations(stored.grids, only).select("location_id", F.col("first_ts").alias("ts"))
-    oldest_day = first_day - (wider.lookback_hours // HOURS_PER_DAY + 1) * DAY
-    measured = features_of_grids(
-        hourly_grids(starts, last_hour(last_day)),
-        of_locations(warehouse.read(tables.SILVER_DEMAND, oldest_day, last_day), only),
-        of_locations(warehouse.read(tables.SILVER_WEATHER, first_day, last_day), only),
-        wider,
-        since=last_hour(first_day - DAY),
-    )
-    added = measured.select(*KEY, *(name for name in wider.columns if name not in settings.features.columns))
-    return Features(stored.rows.join(added, KEY, "left"), stored.grids)
-
-
 def rebuild_silver(warehouse: Warehouse, feed: Feed, only: DataFrame | None = None) -> None:
     """Overwrite a feed's silver table from all of its bronze, or just its rows of ``only`` some locations."""
     rows = feed.silver.conform(of_locations(feed.clean(feed.read_bronze(warehouse)), only))

@@ -13,6 +13,7 @@ from morrowatt.functions.times import timestamp
 from morrowatt.operators import labels, registry, scoring
 from morrowatt.plans.features import read_features
 from morrowatt.plans.reporting import report
+from morrowatt.plans.retired_features import features_for
 from morrowatt.session import materialize
 from morrowatt.settings import DEFAULTS, Settings
 from morrowatt.sources.tables import (
@@ -47,9 +48,11 @@ def promote_version(warehouse: Warehouse, location_id: int, version: str, now: d
 def compare_registered(warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataFrame:
     """Each location's challenger, champion and benchmark on the holdout of its current actuals."""
     split = labels.split_labels(warehouse.read(SILVER_DEMAND), settings.training.holdout_days)
-    holdout, features = labels.holdout_rows(split), read_features(warehouse, settings)
+    holdout, stored = labels.holdout_rows(split), read_features(warehouse, settings)
     versions, aliases = warehouse.read(MODEL_VERSIONS), warehouse.read(MODEL_ALIASES)
-    return scoring.compare_models(warehouse.read(LOCATIONS), holdout, features, versions, aliases, settings.features)
+    contenders = scoring.with_trees(registry.alias_holders(aliases, versions), versions)
+    features, wider = features_for(warehouse, contenders, holdout, stored, settings.features)
+    return scoring.compare_models(warehouse.read(LOCATIONS), holdout, features, versions, aliases, wider)
 
 
 def promote_challengers(warehouse: Warehouse, now: datetime, settings: Settings = DEFAULTS) -> DataFrame:

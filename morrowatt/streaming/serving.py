@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from morrowatt.operators.features import Features, with_feature_time
-from morrowatt.operators.registry import with_serving_version
-from morrowatt.operators.scoring import answer_requests
+from morrowatt.operators.registry import VERSION_KEY, with_serving_version
+from morrowatt.operators.scoring import answer_requests, with_trees
+from morrowatt.plans.retired_features import features_for
 from morrowatt.session import materialize
 from morrowatt.settings import DEFAULTS, Settings
 from morrowatt.sources.tables import FEATURE_GRIDS, MODEL_ALIASES, MODEL_VERSIONS, feature_table
@@ -29,7 +30,9 @@ def serve_requests(requests: DataFrame, warehouse: Warehouse, settings: Settings
         versions, grids = warehouse.read(MODEL_VERSIONS), warehouse.read(FEATURE_GRIDS)
         new = materialize(with_serving_version(new, warehouse.read(MODEL_ALIASES), versions, "requested_at"))
         days = distinct_days(with_feature_time(new, grids, "request_id"), "feature_ts")
-        features = Features(warehouse.read_days(feature_table(settings.features), days), grids)
-        warehouse.append(ANSWERED_REQUESTS, answer_requests(new, features, versions, settings.features))
+        stored = Features(warehouse.read_days(feature_table(settings.features), days), grids)
+        models = with_trees(new.select(VERSION_KEY).distinct(), versions)
+        features, wider = features_for(warehouse, models, new, stored, settings.features)
+        warehouse.append(ANSWERED_REQUESTS, answer_requests(new, features, versions, wider))
 
     return for_each_batch(requests, warehouse, ANSWERED_REQUESTS.name, apply)

@@ -1,14 +1,24 @@
-"""Forecasts by champions that were trained before the feature settings changed."""
+"""Forecasts, answers and comparisons of champions that were trained before the feature settings changed."""
 
+from dataclasses import replace
 from datetime import date
 
+import pyarrow.parquet as pq
+import pytest
+
 from morrowatt.plans.features import create_features
 from morrowatt.plans.forecast import run_forecast
-from morrowatt.settings import FeatureSettings, Settings
+from morrowatt.plans.registry import promote_challengers
+from morrowatt.plans.training import run_training
+from morrowatt.settings import FeatureSettings, SearchSettings, Settings, TrainingSettings
 from morrowatt.sources import tables
-from tests.support import HOUR, alias_events, by, demand_rows, fill, hours_from, values, weather_rows
+from morrowatt.streaming.runner import drain, stream_files
+from morrowatt.streaming.serving import serve_requests
+from morrowatt.streaming.tables import ANSWERED_REQUESTS
+from tests.support import HOUR, alias_events, arrow_rows, at, by, demand_rows, fill, hours_from, values, weather_rows
 
 TODAY, TIMES = date(2018, 1, 6), hours_from("2018-01-01", 7 * 24)
+NOW = at("2018-04-01")
 NARROW = Settings(FeatureSettings(lags_hours=(24,), rolling_windows_hours=(), weather_columns=("humidity",)))
 
 
@@ -38,3 +48,44 @@ def test_a_champion_keeps_its_features_unless_they_are_unknown_or_would_leak(war
     assert by(run_forecast(warehouse, TODAY, NARROW), "location_id", "peak_mw") == {1: 1, 2: 111, 3: None, 4: None}
     issued = values(warehouse.read(tables.FORECASTS), "location_id", "target_hour", "predicted_mw")
     assert [predicted for *_, predicted in issued] == [0] * 10 + [1] * 14 + [100] * 4 + [101] * 4 + [111] * 16
+
+
+def test_a_champion_answers_requests_with_its_own_features_also_off_the_hour(warehouse, tmp_path):
+    # Demand is the hour's number, read at half past. The last hour of the fifth day is number 119.
+    times = [ts + HOUR / 2 for ts in TIMES[:144]]
+    contents = {
+        tables.BRONZE_DEMAND: demand_rows(1, times, lambda ts: (ts - times[0]) / HOUR),
+        tables.MODEL_VERSIONS: [{"location_id": 1, "model_version": "1", "trees": [stump("lag_72h", 46.5, 1.0)]}],
+        tables.MODEL_ALIASES: alias_events((1, "champion", "1")),
+    }
+    fill(warehouse, contents)
+    create_features(warehouse, TODAY, NARROW)
+    (landing := tmp_path / "requests").mkdir()
+    for name, asked in {"before_history": {0: TIMES[0]}, "inside": {1: times[118], 2: times[119]}}.items():
+        rows = [{"request_id": key, "location_id": 1, "ts": ts, "requested_at": NOW} for key, ts in asked.items()]
+        pq.write_table(arrow_rows(tables.REQUESTS, rows), landing / name)
+    drain(serve_requests(stream_files(warehouse.spark, tables.REQUESTS, str(landing), 1), warehouse, NARROW))
+    assert by(warehouse.read(ANSWERED_REQUESTS), "request_id", "predicted_mw") == {0: None, 1: 0, 2: 1}
+
+
+def test_a_champion_defends_itself_with_its_own_features(warehouse):
+    # Demand is high on every third day, which only the retired lag can tell.
+    times = hours_from("2017-12-23", 15 * 24)
+    champion = [[{"leaf_mw": 20_000.0}], stump("lag_72h", 25_000.0, 10_000.0)]
+    contents = {
+        tables.LOCATIONS: [{"location_id": 1, "time_zone": "UTC"}],
+        tables.BRONZE_DEMAND: demand_rows(1, times, lambda ts: 20_000.0 if (TODAY - ts.date()).days % 3 else 30_000.0),
+        tables.BRONZE_WEATHER: weather_rows(1, times[-1:]),
+        tables.MODEL_VERSIONS: [{"location_id": 1, "model_version": "1", "trees": champion}],
+        tables.MODEL_ALIASES: alias_events((1, "champion", "1")),
+    }
+    fill(warehouse, contents)
+    settings = replace(
+        NARROW,
+        search=SearchSettings(n_trials=1, n_estimators=(2, 2)),
+        training=TrainingSettings(holdout_days=2, validation_days=1),
+    )
+    trained = run_training(warehouse, TODAY, NOW, settings=settings).first()
+    assert (trained.status, trained.champion_mape, trained.promoted) == ("trained", 0, False)
+    compared = promote_challengers(warehouse, NOW, settings).first()
+    assert (compared.champion_mape, compared.champion_after) == (0, "1")

@@ -138,6 +138,19 @@ def test_a_recursive_forecast_feeds_on_itself_and_ignores_later_demand(report):
     assert values(forecast.where("hour(target_hour) = 0"), "days_ahead", "predicted_mw") == [(1, 20), (2, 10), (3, 20)]
 
 
+def test_a_recursive_forecast_builds_a_lag_that_the_settings_lack(report):
+    forecast = report(
+        forecasting.recursive_week_forecast,
+        date(2018, 1, 2),
+        date(2018, 1, 4),
+        locations=[{}],
+        bronze_demand=readings({-48: 10, -24: 20, 0: 10}),
+        model_versions=[{"model_version": "1", "trees": [stump("lag_72h", 15, 1, 2)]}],
+        model_aliases=alias_events((1, "champion", "1")),
+    )
+    assert values(forecast.where("hour(target_hour) = 0"), "days_ahead", "predicted_mw") == [(1, 1), (2, 2), (3, 1)]
+
+
 def test_a_margin_is_met_exactly_and_a_rejected_version_sets_no_yardstick(report):
     errors = {"8": "nan", "9": "3.0000", "10": "2.9800", "11": "2.9700", "12": None}
     versions = [constant_model(1, version, 1.0, error) for version, error in errors.items()]
