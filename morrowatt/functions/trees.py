@@ -1,7 +1,6 @@
-"""The tree ensembles of the model registry, as column expressions.
+"""Column expressions on the tree ensembles of the model registry.
 
-A model is data: an array of trees, each an array of nodes with the root first. These expressions score one row at a
-time, which is what a forecast needs that feeds on its own predictions; batches of rows go through ``models.inference``.
+A model is data: an array of trees, each an array of nodes with the root first. ``models.inference`` scores it.
 """
 
 from __future__ import annotations
@@ -25,51 +24,3 @@ def features_used(trees: Column) -> Column:
 def needs_only(trees: Column, feature_names: Sequence[str]) -> Column:
     """Whether a model splits on no feature outside ``feature_names``."""
     return F.size(F.array_except(features_used(trees), F.lit(list(feature_names)))) == 0
-
-
-def bind_trees(trees: Column, feature_names: Sequence[str]) -> Column:
-    """Do once per model what every row would repeat: find each tree's depth and each node's feature position.
-
-    A model that needs a feature outside ``feature_names`` fails the job; scoring it as missing would be silently wrong.
-    """
-    names = F.lit(list(feature_names))
-
-    def bind_node(node: Column) -> Column:
-        position = F.array_position(names, node["feature"]).cast("int")
-        unknown = F.raise_error(F.concat(F.lit("A model needs a feature that is not built: "), node["feature"]))
-        return node.withField("feature", F.when(position == 0, unknown).otherwise(position - 1))
-
-    def bind_tree(tree: Column) -> Column:
-        levels = F.array_repeat(F.lit(0), _depth(tree))
-        return F.struct(F.transform(tree, bind_node).alias("nodes"), levels.alias("levels"))
-
-    return F.transform(trees, bind_tree)
-
-
-def ensemble_prediction(bound_trees: Column, values: Column) -> Column:
-    """The sum of the leaves that the array of feature ``values`` reaches; null without a model."""
-
-    def leaf_value(tree: Column) -> Column:
-        def descend(node: Column, _: Column) -> Column:
-            goes_left = F.coalesce(values[node["feature"]] <= node["threshold"], node["null_left"])
-            child = F.when(goes_left, node["left_node"]).otherwise(node["right_node"])
-            return F.when(node["feature"].isNull(), node).otherwise(tree["nodes"][child])
-
-        return F.aggregate(tree["levels"], tree["nodes"][0], descend)["leaf_mw"]
-
-    return F.aggregate(bound_trees, F.lit(0.0), lambda total, tree: total + leaf_value(tree))
-
-
-def _depth(tree: Column) -> Column:
-    """The number of splits on the longest path, found by following all splits of a level at once."""
-
-    def splits_among(nodes: Column) -> Column:
-        return F.filter(nodes, lambda node: tree[node]["feature"].isNotNull())
-
-    def descend(state: Column, _: Column) -> Column:
-        children = F.transform(state["splits"], lambda node: F.array(tree[node]["left_node"], tree[node]["right_node"]))
-        deeper = F.struct(splits_among(F.flatten(children)).alias("splits"), (state["depth"] + 1).alias("depth"))
-        return F.when(F.size(state["splits"]) == 0, state).otherwise(deeper)
-
-    root = F.struct(splits_among(F.lit([0])).alias("splits"), F.lit(0).alias("depth"))
-    return F.aggregate(tree, root, descend)["depth"]

@@ -1,18 +1,20 @@
 """Forecasting several days ahead with a day-ahead model, by feeding its predictions back in as demand.
 
 All that one location needs has a fixed size: its look-back of demand, and the weather and calendar of the hours ahead.
-These are gathered into one row and folded hour by hour, so no further day costs another shuffle or job.
+These are gathered into one row and scored day by day within a task, so no further day costs another shuffle or job.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from morrowatt.functions.times import HOUR, HOURS_PER_DAY, hours, last_hour, midnight, timestamp, within_days
-from morrowatt.functions.trees import bind_trees, ensemble_prediction, needs_only
+from morrowatt.functions.trees import needs_only
+from morrowatt.models.inference import LookBack, score_recursively
 from morrowatt.operators.calendar import locales, with_calendar
 from morrowatt.operators.features import KEY, densify
 from morrowatt.operators.joins import shuffled
@@ -60,18 +62,18 @@ def outlooks(
 
 def recursive_forecast(outlooks: DataFrame, models: DataFrame, settings: FeatureSettings) -> DataFrame:
     """Predict every hour ahead of each outlook whose location has a model, unless that needs an unbuilt feature."""
+    names = settings.columns
+    windows = {length: settings.min_values(length) for length in settings.rolling_windows_hours}
+    look_back = LookBack(settings.min_lag_hours, list(settings.lags.values()), windows)
 
-    def extend(series: Column, given: Column) -> Column:
-        # Mapping over an array of one computes the features once, not at every node that looks at them.
-        values = F.array(F.concat(_demand_features_after(series, settings), given))
-        return F.concat(series, F.transform(values, lambda row: ensemble_prediction(F.col("trees"), row)))
+    @F.arrow_udf("array<double>")
+    def score(trees: pa.Array, past: pa.Array, ahead: pa.Array) -> pa.Array:
+        return score_recursively(trees, past, ahead, names, look_back)
 
-    predictions = F.slice(F.aggregate("ahead", F.col("past"), extend), F.size("past") + 1, F.size("ahead"))
-    usable = models.where(needs_only(F.col("trees"), settings.columns))
-    bound = usable.select(*VERSION_KEY, bind_trees(F.col("trees"), settings.columns).alias("trees"))
+    usable = models.where(needs_only(F.col("trees"), names)).select(*VERSION_KEY, "trees")
     return (
-        outlooks.join(shuffled(bound), "location_id")
-        .select(*VERSION_KEY, "start", F.posexplode(predictions).alias("hour", "predicted_mw"))
+        outlooks.join(shuffled(usable), "location_id")
+        .select(*VERSION_KEY, "start", F.posexplode(score("trees", "past", "ahead")).alias("hour", "predicted_mw"))
         .select(
             "location_id",
             (F.col("start") + hours(F.col("hour"))).alias("target_hour"),
@@ -80,15 +82,3 @@ def recursive_forecast(outlooks: DataFrame, models: DataFrame, settings: Feature
             "predicted_mw",
         )
     )
-
-
-def _demand_features_after(series: Column, settings: FeatureSettings) -> Column:
-    """The array of lags and rolling means for the hour that follows a gapless hourly ``series``."""
-
-    def rolling_mean(length: int) -> Column:
-        present = F.array_compact(F.slice(series, 1 - length - settings.min_lag_hours, length))
-        total = F.aggregate(present, F.lit(0.0), lambda so_far, value: so_far + value)
-        return F.when(F.size(present) >= settings.min_values(length), F.try_divide(total, F.size(present)))
-
-    lags = [F.element_at(series, -lag) for lag in settings.lags_hours]
-    return F.array(*lags, *map(rolling_mean, settings.rolling_windows_hours))

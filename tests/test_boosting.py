@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from morrowatt.models.boosting import BoostParams, boost, candidate_splits, registry_nodes
-from morrowatt.models.inference import score_chunks
+from morrowatt.models.inference import LookBack, score_chunks, score_recursively
 
 SPLIT_FIELDS = {"feature": pa.string(), "threshold": pa.float64(), "null_left": pa.bool_()}
 NODE_TYPE = pa.struct(SPLIT_FIELDS | {"left_node": pa.int32(), "right_node": pa.int32(), "leaf_mw": pa.float64()})
@@ -112,3 +112,39 @@ def test_stored_trees_keep_their_limits_and_reproduce_the_validation_error(seed,
         _, sizes = np.unique([leaf_reached(tree, row) for row in rows_of(features)[:fit_count]], return_counts=True)
         assert len(sizes) == (len(tree) + 1) // 2 <= num_leaves
         assert len(tree) == 1 or sizes.min() >= min_rows
+
+
+def chain(depth: int) -> list[dict]:
+    """A tree that gives the lowest whole number at or above ``x``, up to ``depth``, and ``depth`` if it is missing."""
+    nodes = []
+    for level in range(depth):
+        rule = {"feature": "x", "threshold": float(level), "null_left": False}
+        nodes += [{**rule, "left_node": 2 * level + 1, "right_node": 2 * level + 2}, {"leaf_mw": float(level)}]
+    return [*nodes, {"leaf_mw": float(depth)}]
+
+
+def test_trees_of_any_depth_are_summed():
+    model = pa.array([[chain(40), [{"leaf_mw": 1000.0}]]], MODEL_TYPE)
+    rows = pa.array([[[0.0, x] for x in (0.0, 37.0, 37.5, None)]])
+    assert score_chunks(model, rows, ["unused", "x"]).to_pylist() == [[1000.0, 1037.0, 1038.0, 1040.0]]
+
+
+def test_a_model_that_needs_an_unknown_feature_predicts_nothing():
+    assert score_chunks(pa.array([[chain(1)]], MODEL_TYPE), pa.array([[[0.0]]]), ["y"]).to_pylist() == [[None]]
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.none() | st.integers(0, 9).map(float), min_size=5, max_size=5), st.integers(1, 9))
+def test_scoring_several_hours_at_once_equals_feeding_back_each_hour(past, horizon):
+    names = ["lag", "mean", "x"]
+    trees = [[node | {"feature": name} if "feature" in node else node for node in chain(6)] for name in names]
+    series = list(past)
+    for hour in range(horizon):
+        window = [value for value in series[-5:-1] if value is not None]
+        row = [series[-3], sum(window) / len(window) if len(window) >= 3 else None, hour % 3]
+        series += predict(trees, {name: np.array([value], float) for name, value in zip(names, row)}).tolist()
+    models = pa.array([[[{"leaf_mw": 1.0}]], trees], MODEL_TYPE)
+    pasts = pa.array([[7.0] * 5, past], pa.list_(pa.float64()))
+    ahead = pa.array([[[hour % 3.0] for hour in range(horizon)]] * 2)
+    scores = score_recursively(models, pasts, ahead, names, LookBack(min_lag=2, lags=[3], windows={4: 3}))
+    assert scores.to_pylist() == [[1.0] * horizon, series[5:]]
