@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from morrowatt.llm.arrays import PARCELS, pack, run_starts, slabs, unpack
 from morrowatt.llm.minimizers import SCRAMBLE, minimizer_runs
-from morrowatt.llm.scale import group_count, total
+from morrowatt.llm.scale import group_count
 
 SLAB_BYTES = 4 << 20
 TEXT_BYTES_PER_CELL = 8 << 20
@@ -26,9 +26,12 @@ PLACE = (np.int64, np.int32, np.int32)
 RUN = (np.uint64, np.bool_, *PLACE)
 
 
-def candidate_stretches(texts: DataFrame, window: int) -> DataFrame:
-    """Per ``doc_key``, the byte ranges ``stretches`` of ``data`` that hold all windows found in another document."""
-    cells = group_count(texts.sparkSession, total(texts, F.octet_length("data")), TEXT_BYTES_PER_CELL)
+def candidate_stretches(texts: DataFrame, total_bytes: int, window: int) -> DataFrame:
+    """Per ``doc_key``, the byte ranges ``stretches`` of ``data`` that hold all windows found in another document.
+
+    ``total_bytes`` only sizes the tasks.
+    """
+    cells = group_count(texts.sparkSession, total_bytes, TEXT_BYTES_PER_CELL)
     # Long enough to be rare by chance, and short enough for many windows to share one.
     gram = max(1, min(32, 2 * window // 3))
 

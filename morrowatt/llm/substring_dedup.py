@@ -2,7 +2,7 @@
 
 One transform of a whole corpus would fit no task, so the suffixes are partitioned first:
 
-1. A lossless screen sets aside the text that provably recurs in no other document.
+1. Equal texts are indexed once, and a lossless screen sets aside what provably recurs in no other document.
 2. The rest is cut into overlapping pieces whose windows share a minimizer. All copies of a window thus meet in the
    bucket of that minimizer. Equal pieces are indexed once, and an overfull minimizer is cut again by longer grams.
 3. Every shard of a bucket sorts its own suffixes and ships only its transform, one byte per suffix.
@@ -49,14 +49,16 @@ def remove_repeats(docs: DataFrame, window: int = 50, bucket_bytes: int = 1 << 1
     if window < 1:
         raise ValueError("window must be at least 1")
     texts = docs.select(*identity(), text_bytes().alias("data"))
+    copies, size = _whole_copies(texts, window)
+    originals = lookup_join(texts, copies, IDENTITY, IDENTITY, "left").where(F.col("stop").isNull())
     with Scratch(docs.sparkSession, "repeats") as scratch:
         with Scratch(docs.sparkSession, "pieces") as until_transformed:
-            stretches = _excerpts(texts, until_transformed.table(candidate_stretches(texts, window)))
+            stretches = _excerpts(texts, until_transformed.table(candidate_stretches(originals, size, window)))
             occurrences, pieces = _balanced_pieces(stretches, window, OVERFILL * bucket_bytes, until_transformed)
             transforms = scratch.table(_shard_transforms(pieces, bucket_bytes, shards), TEXT_CODEC)
             places = scratch.table(occurrences.select(*IDENTITY, F.col("start").alias("origin"), *_digest()))
         merged = transforms.groupBy("bucket").applyInArrow(lambda bucket: _merge_bucket(bucket, window), FIRST_HOLDERS)
-        spans = settled(merged_spans(_later_copies(places, scratch.table(merged))))
+        spans = settled(merged_spans(_later_copies(places, scratch.table(merged)).unionByName(copies)))
 
     def results(found: Column) -> dict[str, Column]:
         removed = spans_or_empty(found["spans"])
@@ -65,13 +67,29 @@ def remove_repeats(docs: DataFrame, window: int = 50, bucket_bytes: int = 1 << 1
     return annotate(docs, spans, results)
 
 
+def _whole_copies(texts: DataFrame, window: int) -> tuple[DataFrame, int]:
+    """One span over each text that a smaller id has as well, and the bytes of all other texts with a window.
+
+    Such a copy is the first holder of no window, so leaving it out of the index changes nothing for the others.
+    """
+    digests = texts.select(*IDENTITY, *_digest(), F.lit(0).alias("start"), F.octet_length("data").alias("stop"))
+    digests = settled(digests).where(F.col("stop") >= window)
+    holders = digests.groupBy(DIGEST).agg(F.min("doc_key").alias("first_doc"), F.max("doc_key").alias("last_doc"))
+    judged = salted_join(digests, holders.where("first_doc < last_doc"), DIGEST, IDENTITY)
+    copies = settled(judged.where("first_doc < doc_key").select(*IDENTITY, "start", "stop").distinct())
+    return copies, total(digests, F.col("stop")) - total(copies, F.col("stop"))
+
+
 def _excerpts(texts: DataFrame, candidates: DataFrame) -> DataFrame:
-    def excerpt(stretch: Column) -> Column:
-        data = F.substring("data", stretch["start"] + 1, stretch["length"])
-        return F.struct(stretch["start"].alias("start"), data.alias("data"))
+    def excerpts(data: Column) -> Column:
+        def excerpt(stretch: Column) -> Column:
+            part = F.substring(data, stretch["start"] + 1, stretch["length"])
+            return F.struct(stretch["start"].alias("start"), part.alias("data"))
+
+        return F.transform("stretches", excerpt)
 
     screened = texts.join(candidates, "doc_key").dropDuplicates(IDENTITY)
-    return screened.select(*IDENTITY, F.inline(F.transform("stretches", excerpt)))
+    return screened.select(*IDENTITY, F.inline(with_value(F.col("data"), excerpts)))
 
 
 def _balanced_pieces(stretches: DataFrame, window: int, limit: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
@@ -175,7 +193,7 @@ def _later_copies(places: DataFrame, holders: DataFrame) -> DataFrame:
 
 
 def _digest() -> list[Column]:
-    """128 bits that stand for a piece on the way back to its occurrences."""
+    """128 bits that stand for a text or a piece on the way back to its occurrences."""
     return [F.xxhash64(F.lit(seed), "data").alias(name) for seed, name in enumerate(DIGEST)]
 
 

@@ -76,6 +76,15 @@ def test_removed_bytes_equal_brute_force(spark):
     assert [removed[doc_id] for doc_id in (3, 7, 8, 9, 10)] == [0, 0, 100, 0, 60]
 
 
+def test_whole_copies_go_and_their_first_holder_still_meets_other_texts(spark):
+    text, exact, short = prose(1, 60), "x" * 49 + "y", "z" * 49
+    rows = [(1, text[100:200]), (2, text), (2, text), (4, text[200:300]), (5, prose(2, 30) + text[:70])]
+    rows += [(number, text) for number in range(5, 400)] + [(500, exact), (501, exact), (502, short), (503, short)]
+    removed = assert_equal_to_brute_force(spark, rows, 50)
+    sizes = [len(part.encode()) for part in (text[100:200], text[200:300], text)]
+    assert [removed[doc_id] for doc_id in (1, 2, 4, 399, 500, 501, 503)] == [0, *sizes, 0, 50, 0]
+
+
 def test_overfull_minimizers_are_cut_again_without_changing_the_result(spark):
     chance = random.Random(1)
     rows = [(number, "".join(chance.choices("aé", k=80))) for number in range(60)]
