@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from morrowatt.llm.arrays import PARCELS, pack, run_starts, slabs, unpack
+from morrowatt.llm.corpus import IDENTITY
 from morrowatt.llm.minimizers import SCRAMBLE, minimizer_runs
 from morrowatt.llm.scale import group_count
 
@@ -32,12 +33,6 @@ def candidate_stretches(texts: DataFrame, total_bytes: int, window: int) -> Data
     ``total_bytes`` only sizes the tasks.
     """
     cells = group_count(texts.sparkSession, total_bytes, TEXT_BYTES_PER_CELL)
-    # Long enough to be rare by chance, and short enough for many windows to share one.
-    gram = max(1, min(32, 2 * window // 3))
-
-    def by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for slab in slabs(batches, "data", SLAB_BYTES):
-            yield _deal_by_label(slab, window, gram, cells)
 
     def by_document(parcels: pa.Table) -> pa.Table:
         labels, known, *place = unpack(parcels, RUN)
@@ -46,8 +41,7 @@ def candidate_stretches(texts: DataFrame, total_bytes: int, window: int) -> Data
         return pa.Table.from_batches([pack(place, _cell_of_document(place[0], cells))])
 
     return (
-        texts.select("doc_key", "data")
-        .mapInArrow(by_label, PARCELS)
+        labelled_parcels(texts, window, cells)
         .groupBy("cell")
         .applyInArrow(by_document, PARCELS)
         .groupBy("cell")
@@ -57,6 +51,22 @@ def candidate_stretches(texts: DataFrame, total_bytes: int, window: int) -> Data
     )
 
 
+def labelled_parcels(texts: DataFrame, window: int, cells: int) -> DataFrame:
+    """All runs of windows, in ``PARCELS`` for the cells that judge them.
+
+    A run's cell depends on the other texts of its slab. Rows are therefore put in order first: a task that is repeated
+    after a loss must deal as it did before, since some cells may have read the first attempt.
+    """
+    # Long enough to be rare by chance, and short enough for many windows to share one.
+    gram = max(1, min(32, 2 * window // 3))
+
+    def by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for slab in slabs(batches, "data", SLAB_BYTES):
+            yield _deal_by_label(slab, window, gram, cells)
+
+    return texts.sortWithinPartitions(IDENTITY).select("doc_key", "data").mapInArrow(by_label, PARCELS)
+
+
 def _deal_by_label(slab: pa.RecordBatch, window: int, gram: int, cells: int) -> pa.RecordBatch:
     """A label that is shared within the slab sends only one run to its cell, so a common passage makes no hot cell."""
     runs = minimizer_runs(slab["data"].to_pylist(), window, gram)
@@ -64,8 +74,9 @@ def _deal_by_label(slab: pa.RecordBatch, window: int, gram: int, cells: int) ->
     order, shared, firsts = _mark_shared(runs.label, docs, np.zeros(len(docs), bool))
     columns = runs.label, docs, runs.start.astype(np.int32), (runs.stop - runs.start).astype(np.int32)
     labels, *place = (column.take(order) for column in columns)
-    decided, cell = shared.copy(), _cell_of_hash(labels, cells)
-    decided[firsts] = False
+    # The earliest run is sent, since the order of ties in a sort differs between processors.
+    earliest = np.repeat(np.minimum.reduceat(order, firsts), np.diff(firsts, append=len(order)))
+    decided, cell = shared & (order != earliest), _cell_of_hash(labels, cells)
     cell[decided] = _cell_of_document(place[0][decided], cells)
     return pack([labels, shared, *place], cell)
 

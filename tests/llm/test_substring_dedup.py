@@ -7,7 +7,8 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
-from morrowatt.llm import bwt, minimizers
+from morrowatt.llm import bwt, minimizers, repeat_screen
+from morrowatt.llm.corpus import identity, text_bytes
 from morrowatt.llm.substring_dedup import remove_repeats
 from tests.llm.support import documents, odd_documents, prose, ranked, results_for
 
@@ -42,6 +43,17 @@ def test_equal_windows_get_equal_labels_across_tiles(monkeypatch, window, gram):
     assert covered == [(number, at) for number, text in enumerate(texts) for at in range(len(text) - window + 1)]
 
 
+def test_a_repeated_task_deals_alike_whatever_the_order_of_its_rows(spark, monkeypatch):
+    monkeypatch.setattr(repeat_screen, "SLAB_BYTES", 1000)
+
+    def parcels(rows):
+        texts = documents(spark, rows).coalesce(1).select(*identity(), text_bytes().alias("data"))
+        return sorted(repeat_screen.labelled_parcels(texts, 50, 4).collect())
+
+    rows = [(number, f"{prose(number, 20)} {prose(99, 20)}") for number in range(10)]
+    assert parcels(rows) == parcels(rows[::-1])
+
+
 def assert_equal_to_brute_force(spark, rows, window, **options):
     first = {}
     for doc_id, text in sorted(rows, key=lambda row: -ranked(row[0])):
