@@ -91,7 +91,8 @@ def write_archives(
             _write_stream(itertools.chain([first], records), path, archive_bytes, level)
             yield pa.record_batch({"path": [path]})
 
-    return settled(planned.mapInArrow(write, "path string"))
+    # Two attempts at a task may each leave some of its files, so both must cut them at the same records.
+    return settled(planned.sortWithinPartitions("page_id", "digest", "url").mapInArrow(write, "path string"))
 
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:

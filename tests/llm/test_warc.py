@@ -2,6 +2,7 @@ import gzip
 import hashlib
 import zlib
 from collections import Counter
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
@@ -92,3 +93,14 @@ def test_damage_fails_the_job_or_is_reported(spark, tmp_path):
 def test_no_pages_give_no_records(spark, tmp_path):
     warc.normalize_archives(warc.write_archives(table(spark, PAGES, []), str(tmp_path / "in")), str(tmp_path / "out"))
     assert read_all(spark, tmp_path / "out") == []
+
+
+def test_a_repeated_task_writes_the_same_files_whatever_the_order_of_its_rows(spark, tmp_path):
+    def files(name, pages):
+        rows, folder = table(spark, PAGES, pages).coalesce(1), tmp_path / name
+        warc.write_archives(rows, str(folder), datetime(2020, 1, 1, tzinfo=UTC), archive_bytes=2000)
+        return {path.name: path.read_bytes() for path in folder.iterdir()}
+
+    pages = [(number // 3, f"http://example.com/{number}", prose(number // 2, 30)) for number in range(12)]
+    first = files("first", pages)
+    assert len(first) > 1 and files("second", pages[::-1]) == first
