@@ -7,12 +7,12 @@ reports each distinct gram and word once, with its training count, and gets back
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,12 +23,11 @@ from morrowatt.llm.scale import Scratch, group_count, hashed_into, settled, tota
 
 SLAB_BYTES = 2 << 20
 ROW_BYTES = 64
-# A key that every chunk asks for is gathered in lanes of this many chunks.
-CHUNKS_PER_LANE = 1024
+# The chunks that ask for a key are gathered in lanes of this many, each chunk one bit of a long.
+CHUNKS_PER_LANE = 64
 # No UTF-8 text holds this byte. It is the context before a text and the symbol that ends it.
 BOUNDARY = b"\xff"
-END_TOKEN = b""
-TALLIES = "chunk int, gram long, word binary, n long"
+TALLIES = "chunk int, gram long, word string, n long"
 SCORES = "doc_key long, text_key long, n_bytes long, score double, n_tokens long, n_known long, log_counts double"
 
 
@@ -62,11 +61,11 @@ def score_documents(docs: DataFrame, training: Column, depth: int = 4, chunk_byt
         values = scratch.table(
             grams.join(gram_log_probabilities(gram_counts, depth, scratch), "gram")
             .unionByName(words.join(word_counts, "word"), allowMissingColumns=True)
-            .select("gram", "word", "value", "chunks")
+            .select("gram", "word", "value", "lane", "askers")
         )
-        answers = values.select(F.explode("chunks").alias("chunk"), "gram", "word", "value")
+        answers = _answers(values).repartitionById(chunks, "chunk")
         once_each = texts.drop("learn").dropDuplicates(["chunk", *IDENTITY])
-        paired = once_each.groupBy("chunk").cogroup(answers.repartitionById(chunks, "chunk").groupBy("chunk"))
+        paired = once_each.groupBy("chunk").cogroup(answers.groupBy("chunk"))
         scores = settled(paired.applyInArrow(lambda chunk, model: _score(chunk, model, depth), SCORES))
 
     log_total = math.log10((tokens or 0) + 0.5 * (distinct + 1))
@@ -86,59 +85,78 @@ def score_documents(docs: DataFrame, training: Column, depth: int = 4, chunk_byt
 
 def _requests(tallies: DataFrame, key: str) -> DataFrame:
     lanes = tallies.where(F.col(key).isNotNull()).groupBy(key, F.floor(F.col("chunk") / CHUNKS_PER_LANE).alias("lane"))
-    return lanes.agg(F.sum("n").alias("n"), F.collect_list("chunk").alias("chunks")).drop("lane")
+    return lanes.agg(F.sum("n").alias("n"), F.expr(f"bit_or(shiftleft(1L, chunk % {CHUNKS_PER_LANE})) AS askers"))
 
 
-def _grams(texts: list[bytes], depth: int) -> np.ndarray:
+def _answers(values: DataFrame) -> DataFrame:
+    """Each value once for every chunk that asked for it."""
+    seats = values.withColumn("seat", F.explode(F.sequence(F.lit(0), F.lit(CHUNKS_PER_LANE - 1))))
+    chunk = (F.col("lane") * CHUNKS_PER_LANE + F.col("seat")).cast("int")
+    return seats.where(F.getbit("askers", F.col("seat")) == 1).select(chunk.alias("chunk"), "gram", "word", "value")
+
+
+def _tokens(rows: pa.RecordBatch | pa.Table) -> pa.Array | pa.ChunkedArray:
+    """Each text's list of words and then its end token: the empty string that a final space splits off."""
+    spaced = pc.binary_join_element_wise(pc.ascii_lower(rows["data"].cast(pa.string())), "", " ")
+    return pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(spaced))
+
+
+def _grams(rows: pa.RecordBatch, depth: int) -> np.ndarray:
     """The gram of every byte and of the end of each text, in order."""
-    data = b"".join(BOUNDARY * depth + text + BOUNDARY for text in texts)
-    eight_bytes = np.ndarray(len(data), ">u8", data + bytes(8), strides=(1,))
-    ends = np.cumsum([len(text) + depth + 1 for text in texts], dtype=np.int64)
-    inside = np.ones(len(data), bool)
+    framed = [BOUNDARY * depth + text.lower() + BOUNDARY for text in rows["data"].to_pylist()]
+    ends = np.cumsum([len(text) for text in framed], dtype=np.int64)
+    inside = np.ones(ends[-1], bool)
     inside[ends[:, None] - np.arange(1, depth + 1)] = False
-    return (eight_bytes.astype(np.uint64) >> 8 * (7 - depth)).view(np.int64)[inside]
+    grams = np.ndarray(ends[-1], ">u8", b"".join([*framed, bytes(8)]), strides=(1,)).astype(np.uint64)
+    grams >>= 8 * (7 - depth)
+    return grams.view(np.int64)[inside]
 
 
 def _tally(chunk: pa.Scalar, batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
-    grams, words, only_scored = [], Counter(), set()
-    for slab in slabs(batches, "data", SLAB_BYTES):
-        learnt, others = [], []
-        for text, learn in zip(slab["data"].to_pylist(), slab["learn"].to_pylist()):
-            (learnt if learn else others).append(text.lower())
-        words.update(b" ".join(learnt).split())
-        words[END_TOKEN] += len(learnt)
-        only_scored.update(b" ".join(others).split())
-        for texts, weight in ((learnt, 1), (others, 0)):
-            seen, counts = np.unique(_grams(texts, depth), return_counts=True)
-            grams.append(pd.Series(weight * counts, seen))
-        grams = [pd.concat(grams).groupby(level=0, sort=False).sum()]
-    words.update(dict.fromkeys(only_scored, 0))
-
-    def rows(gram: pa.Array, word: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch({"chunk": pa.repeat(chunk, len(counts)), "gram": gram, "word": word, "n": counts})
-
-    yield rows(pa.array(grams[0].index), pa.nulls(len(grams[0]), pa.binary()), grams[0].to_numpy())
-    yield rows(pa.nulls(len(words), pa.int64()), pa.array(list(words)), np.fromiter(words.values(), np.int64))
+    grams, words = [], []
+    for batch in batches:
+        for weight, rows in ((1, batch.filter(batch["learn"])), (0, batch.filter(pc.invert(batch["learn"])))):
+            seen, counts = pc.value_counts(pc.list_flatten(_tokens(rows))).flatten()
+            words.append(pa.table({"word": seen, "n": weight * counts.to_numpy()}))
+            for slab in slabs([rows], "data", SLAB_BYTES):
+                seen, counts = np.unique(_grams(slab, depth), return_counts=True)
+                grams.append(pa.table({"gram": seen, "n": weight * counts}))
+        grams, words = [_summed(grams, "gram")], [_summed(words, "word")]
+    tallies = pa.concat_tables([*grams, *words], promote_options="default").select(["gram", "word", "n"])
+    yield from tallies.add_column(0, "chunk", pa.repeat(chunk, len(tallies))).to_batches()
+
+
+def _summed(counts: list[pa.Table], key: str) -> pa.Table:
+    sums = pa.concat_tables(counts).group_by(key, use_threads=False).aggregate([("n", "sum")])
+    return sums.rename_columns({"n_sum": "n"})
 
 
 def _score(chunk: pa.Table, model: pa.Table, depth: int) -> pa.Table:
     grams, words = (model.select([key, "value"]).drop_null() for key in ("gram", "word"))
+    columns = {key: chunk[key] for key in IDENTITY} | _byte_scores(chunk, grams, depth) | _word_scores(chunk, words)
+    return pa.table(columns)
+
+
+def _byte_scores(chunk: pa.Table, grams: pa.Table, depth: int) -> dict[str, np.ndarray]:
     gram_rows, log_probabilities = pd.Index(grams["gram"].to_numpy()), grams["value"].to_numpy()
-    count_of = dict(zip(words["word"].to_numpy(), words["value"].to_numpy().tolist())).__getitem__
-    results = []
+    sizes, scores = [], []
     for slab in slabs(chunk.to_batches(), "data", SLAB_BYTES):
-        texts = [text.lower() for text in slab["data"].to_pylist()]
-        sizes = np.fromiter(map(len, texts), np.int64)
-        per_byte = log_probabilities[gram_rows.get_indexer(_grams(texts, depth))]
-        per_text = [np.fromiter(map(count_of, [*text.split(), END_TOKEN]), np.float64) for text in texts]
-        tokens, counts = np.fromiter(map(len, per_text), np.int64), np.concatenate(per_text)
-        first_tokens = np.cumsum(tokens) - tokens
-        columns = {
-            "n_bytes": sizes,
-            "score": np.add.reduceat(per_byte, np.cumsum(sizes + 1) - sizes - 1),
-            "n_tokens": tokens,
-            "n_known": np.add.reduceat(counts > 0, first_tokens, dtype=np.int64),
-            "log_counts": np.add.reduceat(np.log10(counts + 0.5), first_tokens),
-        }
-        results.append(pa.record_batch({key: slab[key] for key in IDENTITY} | columns))
-    return pa.Table.from_batches(results)
+        sizes.append(pc.binary_length(slab["data"]).to_numpy().astype(np.int64))
+        scores.append(_per_text(log_probabilities.take(gram_rows.get_indexer(_grams(slab, depth))), sizes[-1] + 1))
+    return {"n_bytes": np.concatenate(sizes), "score": np.concatenate(scores)}
+
+
+def _word_scores(chunk: pa.Table, words: pa.Table) -> dict[str, np.ndarray]:
+    tokens, counts = _tokens(chunk), words["value"].to_numpy()
+    lengths = pc.list_value_length(tokens).to_numpy().astype(np.int64)
+    word_rows = pc.index_in(pc.list_flatten(tokens), words["word"]).to_numpy()
+    return {
+        "n_tokens": lengths,
+        "n_known": _per_text((counts > 0).astype(np.int64)[word_rows], lengths),
+        "log_counts": _per_text(np.log10(counts + 0.5)[word_rows], lengths),
+    }
+
+
+def _per_text(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The sums of consecutive runs of values, none of them empty."""
+    return np.add.reduceat(values, np.cumsum(lengths) - lengths)

@@ -48,6 +48,7 @@ def test_scores_equal_the_ratios_of_weighted_probabilities(spark, monkeypatch, d
 
 def test_the_baseline_is_exact_and_unseen_prose_beats_its_reverse(spark):
     rows = [(-1, prose(7, 200)), (-2, prose(7, 200)[::-1]), *odd_documents()]
+    rows.append((1, " \tonly\x1cASCII\x85white\xa0space\x0bSEPARATES  "))
     counts = Counter(token for doc_id, text in rows if (doc_id or 0) > 0 for token in [*tokens(text), None])
     scale = counts.total() + 0.5 * (len(counts) + 1)
     found = results_for(score_documents(documents(spark, rows), F.col("doc_id") > 0), rows)
@@ -59,6 +60,16 @@ def test_the_baseline_is_exact_and_unseen_prose_beats_its_reverse(spark):
     assert bits[-1] < 2 and bits[-2] > 4
 
 
+def test_more_chunks_than_fill_a_lane_give_the_same_scores(spark):
+    docs = documents(spark, [(number, prose(number, 4)) for number in range(400)])
+    few, many = (
+        score_documents(docs, F.col("doc_id") > 99, depth=1, chunk_bytes=size).toArrow().sort_by("doc_id")
+        for size in (1 << 20, 550)
+    )
+    for name in ("score", "base_score", "n_known"):
+        assert many[name].to_pylist() == pytest.approx(few[name].to_pylist())
+
+
 def test_without_training_every_byte_costs_eight_bits(spark):
     [row] = score_documents(documents(spark, [(1, "some text")]), F.lit(False), depth=1).collect()
     assert (row.bits_per_byte, row.train_tokens, row.n_known) == (pytest.approx(8), 0, 0)
