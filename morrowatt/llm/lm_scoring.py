@@ -21,7 +21,9 @@ from morrowatt.llm.context_tree import MAX_DEPTH, gram_log_probabilities
 from morrowatt.llm.corpus import IDENTITY, annotate, identity, text_bytes
 from morrowatt.llm.scale import Scratch, group_count, hashed_into, settled, total
 
-SLAB_BYTES = 2 << 20
+SLAB_BYTES = 1 << 20
+# Counts are summed, and words looked up, for this much text at a time.
+PART_BYTES = 8 << 20
 ROW_BYTES = 64
 # The chunks that ask for a key are gathered in lanes of this many, each chunk one bit of a long.
 CHUNKS_PER_LANE = 64
@@ -95,10 +97,13 @@ def _answers(values: DataFrame) -> DataFrame:
     return seats.where(F.getbit("askers", F.col("seat")) == 1).select(chunk.alias("chunk"), "gram", "word", "value")
 
 
-def _tokens(rows: pa.RecordBatch | pa.Table) -> pa.Array | pa.ChunkedArray:
+def _tokens(batches: list[pa.RecordBatch]) -> pa.ChunkedArray:
     """Each text's list of words and then its end token: the empty string that a final space splits off."""
-    spaced = pc.binary_join_element_wise(pc.ascii_lower(rows["data"].cast(pa.string())), "", " ")
-    return pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(spaced))
+    lists = []
+    for slab in slabs(batches, "data", SLAB_BYTES):
+        spaced = pc.binary_join_element_wise(pc.ascii_lower(slab["data"].cast(pa.string())), "", " ")
+        lists.append(pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(spaced)))
+    return pa.chunked_array(lists, pa.list_(pa.string()))
 
 
 def _grams(rows: pa.RecordBatch, depth: int) -> np.ndarray:
@@ -114,14 +119,15 @@ def _grams(rows: pa.RecordBatch, depth: int) -> np.ndarray:
 
 def _tally(chunk: pa.Scalar, batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
     grams, words = [], []
-    for batch in batches:
+    for batch in slabs(batches, "data", PART_BYTES):
         for weight, rows in ((1, batch.filter(batch["learn"])), (0, batch.filter(pc.invert(batch["learn"])))):
-            seen, counts = pc.value_counts(pc.list_flatten(_tokens(rows))).flatten()
+            seen, counts = pc.value_counts(pc.list_flatten(_tokens([rows]))).flatten()
             words.append(pa.table({"word": seen, "n": weight * counts.to_numpy()}))
             for slab in slabs([rows], "data", SLAB_BYTES):
                 seen, counts = np.unique(_grams(slab, depth), return_counts=True)
                 grams.append(pa.table({"gram": seen, "n": weight * counts}))
         grams, words = [_summed(grams, "gram")], [_summed(words, "word")]
+        pa.default_memory_pool().release_unused()
     tallies = pa.concat_tables([*grams, *words], promote_options="default").select(["gram", "word", "n"])
     yield from tallies.add_column(0, "chunk", pa.repeat(chunk, len(tallies))).to_batches()
 
@@ -147,14 +153,15 @@ def _byte_scores(chunk: pa.Table, grams: pa.Table, depth: int) -> dict[str, np.n
 
 
 def _word_scores(chunk: pa.Table, words: pa.Table) -> dict[str, np.ndarray]:
-    tokens, counts = _tokens(chunk), words["value"].to_numpy()
-    lengths = pc.list_value_length(tokens).to_numpy().astype(np.int64)
-    word_rows = pc.index_in(pc.list_flatten(tokens), words["word"]).to_numpy()
-    return {
-        "n_tokens": lengths,
-        "n_known": _per_text((counts > 0).astype(np.int64)[word_rows], lengths),
-        "log_counts": _per_text(np.log10(counts + 0.5)[word_rows], lengths),
-    }
+    counts = words["value"].to_numpy()
+    known, log_counts, parts = (counts > 0).astype(np.int64), np.log10(counts + 0.5), []
+    for part in slabs(chunk.to_batches(), "data", PART_BYTES):
+        tokens = _tokens([part])
+        lengths = pc.list_value_length(tokens).to_numpy().astype(np.int64)
+        word_rows = pc.index_in(pc.list_flatten(tokens), words["word"]).to_numpy()
+        parts.append((lengths, _per_text(known[word_rows], lengths), _per_text(log_counts[word_rows], lengths)))
+        pa.default_memory_pool().release_unused()
+    return dict(zip(("n_tokens", "n_known", "log_counts"), map(np.concatenate, zip(*parts))))
 
 
 def _per_text(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
