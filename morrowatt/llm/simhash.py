@@ -158,7 +158,7 @@ def _plain_meetings(blocks: DataFrame, max_distance: int) -> DataFrame:
     """Each block with itself, and the linked blocks whose values differ in one bit, unless both are crowded."""
     left, right = (_variants(blocks, bit).select(*SIGNATURE, "members", "crowded") for bit in (0, 1))
     right = right.withColumnsRenamed({"members": "others", "crowded": "also_crowded"})
-    met = left.join(right, SIGNATURE).where(~(F.col("crowded") & F.col("also_crowded")) & _any_link(max_distance))
+    met = _meeting(left, right, SIGNATURE).where(~(F.col("crowded") & F.col("also_crowded")) & _any_link(max_distance))
     within = blocks.where(F.size("members") > 1).select("members", F.col("members").alias("others"))
     return within.union(met.select("members", "others"))
 
@@ -176,10 +176,15 @@ def _crowd_meetings(blocks: DataFrame, max_distance: int) -> DataFrame:
         F.explode(F.sequence(F.lit(0), F.lit(CROWD_LANES - 1))).alias("lane"),
     )
     once = (F.col("wildcard") >= 0) | (F.col("block") < F.col("other_block"))
-    met = left.join(right, [*SIGNATURE, "lane"]).where(once & _any_link(max_distance))
+    met = _meeting(left, right, [*SIGNATURE, "lane"]).where(once & _any_link(max_distance))
     return met.select("members", "others")
 
 
+def _meeting(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Never a broadcast: Spark sizes variants by the stored blocks, which can be hundreds of times smaller."""
+    return left.join(right.hint("merge"), keys)
+
+
 def _any_link(max_distance: int) -> Column:
     return F.exists(
         "members", lambda one: F.exists("others", lambda other: F.bit_count(one.bitwiseXOR(other)) <= max_distance)

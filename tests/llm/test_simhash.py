@@ -4,6 +4,7 @@ import random
 import pytest
 import xxhash
 
+from morrowatt.llm import simhash
 from morrowatt.llm.corpus import LAST_ID
 from morrowatt.llm.simhash import drop_near_duplicates, find_near_duplicates, link_fingerprints
 from tests.llm.support import documents, odd_documents, prose, ranked, results_for, table, tokens
@@ -78,3 +79,10 @@ def test_exactly_one_row_of_each_group_stays(spark):
 
 def test_an_empty_table(spark):
     assert find_near_duplicates(documents(spark, [])).collect() == []
+
+
+def test_signature_variants_are_never_gathered_for_a_broadcast(spark, monkeypatch, capsys):
+    monkeypatch.setattr(simhash, "connected_components", lambda links: links.explain() or links)
+    link_fingerprints(spark.range(200).toDF("fingerprint"), max_distance=4, block_size=8)
+    plan = capsys.readouterr().out
+    assert plan.count("SortMergeJoin") == 2 and "Broadcast" not in plan
