@@ -148,3 +148,18 @@ def test_scoring_several_hours_at_once_equals_feeding_back_each_hour(past, horiz
     ahead = pa.array([[[hour % 3.0] for hour in range(horizon)]] * 2)
     scores = score_recursively(models, pasts, ahead, names, LookBack(min_lag=2, lags=[3], windows={4: 3}))
     assert scores.to_pylist() == [[1.0] * horizon, series[5:]]
+
+
+def test_a_full_tree_sums_no_histogram_for_leaves_that_it_will_not_split():
+    class Counted(np.ndarray):
+        gathered = 0
+
+        def take(self, *arguments, **options):
+            Counted.gathered += 1
+            return np.asarray(self).take(*arguments, **options)
+
+    features, demand = daily_cycle()
+    splits = candidate_splits(features, 720, 255)
+    counted = splits._replace(cells=splits.cells.view(Counted))
+    trees, _ = boost(counted, demand, np.ones(720), BoostParams(5, 2, 0.1, 5), "huber", 20)
+    assert Counted.gathered == len(trees) == 5
