@@ -1,6 +1,6 @@
 """From lines of text to typed source rows, and from the bronze feeds to one silver row per location and hour.
 
-Repeats are resolved by aggregation instead of ranking, so copies of a key collapse before they are shuffled.
+Repeats are resolved by aggregation instead of ranking, so any number of copies of a key takes the memory of one.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from morrowatt.functions.parsing import kelvin_to_celsius, parse_number, parse_utc, strip_label
+from morrowatt.functions.times import utc_date
 from morrowatt.settings import WEATHER_MEASURES
 
 DEMAND_MEASURES = ("demand_mw", "tso_forecast_mw")
@@ -68,12 +69,18 @@ def latest_demand(bronze: DataFrame) -> DataFrame:
     )
 
 
-def city_means(weather: DataFrame, measures: Sequence[str] = WEATHER_MEASURES) -> DataFrame:
-    return _by_hour(weather, "city").agg(
+def city_means(weather: DataFrame, measures: Sequence[str] = WEATHER_MEASURES, *further_keys: str) -> DataFrame:
+    return _by_hour(weather, "city", *further_keys).agg(
         *(F.avg(measure).alias(measure) for measure in measures), F.count("*").alias("readings")
     )
 
 
+def city_means_by_day(bronze: DataFrame, measures: Sequence[str] = WEATHER_MEASURES) -> DataFrame:
+    """``city_means``, partitioned by location and ``utc_date``, so that work within a day needs no second shuffle."""
+    readings = bronze.select("location_id", utc_date("ts").alias("utc_date"), "city", "ts", *measures)
+    return city_means(readings.repartition("location_id", "utc_date"), measures, "utc_date")
+
+
 def mean_over_cities(cities: DataFrame, measures: Sequence[str] = WEATHER_MEASURES) -> DataFrame:
     return cities.groupBy("location_id", "ts").agg(
         *(F.avg(measure).alias(measure) for measure in measures),
@@ -84,7 +91,12 @@ def mean_over_cities(cities: DataFrame, measures: Sequence[str] = WEATHER_MEASUR
 
 def regional_weather(bronze: DataFrame, measures: Sequence[str] = WEATHER_MEASURES) -> DataFrame:
     """Per location and ``ts``, the mean of the city means, so that a city that reports often weighs no more."""
-    return mean_over_cities(city_means(bronze, measures), measures)
+    hours = city_means_by_day(bronze, measures).groupBy("location_id", "utc_date", "ts")
+    return hours.agg(
+        *(F.avg(measure).alias(measure) for measure in measures),
+        F.sum("readings").alias("readings"),
+        F.count("city").alias("city_count"),
+    ).drop("utc_date")
 
 
 def _by_hour(rows: DataFrame, *further_keys: str) -> GroupedData:
