@@ -81,14 +81,6 @@ def city_means_by_day(bronze: DataFrame, measures: Sequence[str] = WEATHER_MEASU
     return city_means(readings.repartition("location_id", "utc_date"), measures, "utc_date")
 
 
-def mean_over_cities(cities: DataFrame, measures: Sequence[str] = WEATHER_MEASURES) -> DataFrame:
-    return cities.groupBy("location_id", "ts").agg(
-        *(F.avg(measure).alias(measure) for measure in measures),
-        F.sum("readings").alias("readings"),
-        F.count("city").alias("city_count"),
-    )
-
-
 def regional_weather(bronze: DataFrame, measures: Sequence[str] = WEATHER_MEASURES) -> DataFrame:
     """Per location and ``ts``, the mean of the city means, so that a city that reports often weighs no more."""
     hours = city_means_by_day(bronze, measures).groupBy("location_id", "utc_date", "ts")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from morrowatt.functions.times import hour_number, hours, issue_time, seconds_past_hour, utc_date, whole_hours_between
-from morrowatt.operators.cleaning import city_means, mean_over_cities
+from morrowatt.operators.cleaning import city_means_by_day
 from morrowatt.operators.joins import salted_join, shuffled
 from morrowatt.operators.timegrid import gaps_by_block
 
@@ -98,22 +98,27 @@ def demand_timeliness(bronze: DataFrame) -> DataFrame:
 
 def city_availability(bronze: DataFrame) -> DataFrame:
     """Per named city, the entries of its location's timeline that it missed, and its offset from the regional mean."""
-    cities = city_means(bronze, ["temp_c"])
-    regional = mean_over_cities(cities, ["temp_c"]).select("location_id", "ts", F.col("temp_c").alias("regional_c"))
-    reports = cities.join(shuffled(_numbered(regional)), ["location_id", "ts"])
-    station, offset = ["location_id", "city", "entries"], F.col("temp_c") - F.col("regional_c")
-    blocks = gaps_by_block(reports, station, "entry", F.sum(offset).alias("offsets"), F.count(offset).alias("measured"))
-    reported = F.sum(F.size("positions"))
-    longest_inside = F.max(F.array_max(F.transform("gaps", lambda gap: gap["last"] - gap["first"] + 1)))
-    before_first = F.min(F.array_min("positions")) - 1
-    after_last = F.col("entries") - F.max(F.array_max("positions"))
+    # Both uses below read this one shuffle of day summaries; as one struct, neither prunes it to a copy of its own.
+    summaries = _station_days(bronze).where("utc_date IS NOT NULL").repartition("location_id", "utc_date", "day")
+    of_location, size = Window.partitionBy("location_id"), F.col("size")
+    timeline = (
+        summaries.groupBy("location_id", "utc_date")
+        .agg(F.max("day")["last"].alias("size"))
+        .withColumn("before", F.sum(size).over(of_location.orderBy("utc_date")) - size)
+        .withColumn("entries", F.sum(size).over(of_location))
+    )
+    days = summaries.join(shuffled(timeline), ["location_id", "utc_date"]).withColumn("city", F.col("day.city"))
+    first, last = (F.col("before") + F.col("day")[end] for end in ("first", "last"))
+    reported = F.sum("day.hours")
+    since_last = first - F.lag(last, 1, 0).over(Window.partitionBy("location_id", "city").orderBy("utc_date")) - 1
     return (
-        blocks.groupBy(station)
+        days.withColumn("outage", F.greatest(since_last, "day.outage"))
+        .groupBy("location_id", "city", "entries")
         .agg(
             reported.alias("reported_hours"),
             (F.col("entries") - reported).alias("missed_hours"),
-            F.greatest(before_first, longest_inside, after_last).alias("longest_outage"),
-            F.try_divide(F.sum("offsets"), F.sum("measured")).alias("temp_offset_c"),
+            F.greatest(F.max("outage"), F.col("entries") - F.max(last)).alias("longest_outage"),
+            F.try_divide(F.sum("day.offsets"), F.sum("day.measured")).alias("temp_offset_c"),
             # A filter on the key itself would be pushed to the scan, and the feed then be read and shuffled twice.
             (F.count("city") > 0).alias("is_named"),
         )
@@ -122,17 +127,27 @@ def city_availability(bronze: DataFrame) -> DataFrame:
     )
 
 
-def _numbered(timeline: DataFrame) -> DataFrame:
-    """Number each location's times from 1 (``entry``, out of ``entries``), sorting them only day by day."""
-    days = timeline.groupBy("location_id", utc_date("ts").alias("day")).agg(
-        F.sort_array(F.collect_list(F.struct("ts", "regional_c"))).alias("times")
+def _station_days(bronze: DataFrame) -> DataFrame:
+    """Each city's ``day``, whose ``first`` and ``last`` report count its location's times of that day from 1."""
+    in_order = Window.partitionBy("location_id", "utc_date").orderBy("ts")
+    entry, offset = F.col("entry"), F.col("temp_c") - F.avg("temp_c").over(in_order.rangeBetween(0, 0))
+    of_city = Window.partitionBy("location_id", "utc_date", "city").orderBy("entry")
+    day = F.struct(
+        F.max(entry).alias("last"),
+        F.min(entry).alias("first"),
+        F.max("outage").alias("outage"),
+        F.count("*").alias("hours"),
+        F.sum("offset").alias("offsets"),
+        F.count("offset").alias("measured"),
+        "city",
     )
-    of_location, size = Window.partitionBy("location_id"), F.size("times")
     return (
-        days.withColumn("before", F.sum(size).over(of_location.orderBy("day")) - size)
-        .withColumn("entries", F.sum(size).over(of_location))
-        .select("location_id", "before", "entries", F.posexplode("times").alias("position", "time"))
-        .select("location_id", "time.*", (F.col("before") + F.col("position") + 1).alias("entry"), "entries")
+        city_means_by_day(bronze, ["temp_c"])
+        .withColumns({"entry": F.dense_rank().over(in_order), "offset": offset})
+        .withColumn("outage", entry - F.lag(entry).over(of_city) - 1)
+        .groupBy("location_id", "utc_date", "city")
+        .agg(day.alias("day"))
+        .drop("city")
     )
 
 
