@@ -7,17 +7,24 @@ as long as the longest look-back, and windows run per span: no task ever holds a
 from __future__ import annotations
 
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 from operator import add
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from morrowatt.functions.times import HOUR, HOURS_PER_DAY, step_at_or_before, timestamp
+from morrowatt.functions.times import HOUR, HOURS_PER_DAY, hour_number, step_at_or_before, timestamp
 from morrowatt.operators.calendar import locales, with_calendar
 from morrowatt.operators.joins import salted_join, shuffled
-from morrowatt.operators.timegrid import grid_spans, hourly_grids, hourly_spine
+from morrowatt.operators.timegrid import (
+    SPAN_HOURS,
+    cut_spans,
+    first_step_in_block,
+    grid_spans,
+    hourly_grids,
+    hourly_spine,
+)
 from morrowatt.settings import FeatureSettings
 
 KEY = ["location_id", "ts"]
@@ -93,18 +100,31 @@ def features_of_grids(
 
 
 def _measured(spans: DataFrame, demand: DataFrame, weather: DataFrame, settings: FeatureSettings) -> DataFrame:
-    """Weather is joined while the rows are still partitioned by hour for demand, which saves a shuffle."""
-    dense = densify(spans, demand, settings.lookback_hours)
-    return look_back(dense.join(shuffled(weather.select(*KEY, *settings.weather_columns)), KEY, "left"), settings)
+    """Hours, demand and weather are stacked and shuffled once, straight to the task that windows over their span."""
+    hour, lead_in = hour_number(F.col("ts")), settings.lookback_hours
+    own_block, last_block = F.floor(hour / SPAN_HOURS), F.floor((hour + lead_in) / SPAN_HOURS)
+    parts = [
+        hourly_spine(cut_spans(spans), lead_in),
+        demand.select(*KEY, "demand_mw", F.explode(F.sequence(own_block, last_block)).alias("block")),
+        weather.select(*KEY, *settings.weather_columns, own_block.alias("block")),
+    ]
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    # Readings between the steps of a grid go to other tasks, however many there are.
+    placed = stacked.select(first_step_in_block(F.col("ts"), F.col("block")).alias("block_start"), "*")
+    same_hour = Window.partitionBy("location_id", "block_start", "ts")
+    dense = placed.repartition("location_id", "block_start").withColumns(
+        {name: F.max(name).over(same_hour) for name in ("demand_mw", *settings.weather_columns)}
+    )
+    return look_back(dense.where(F.col("span_start").isNotNull()), settings, "block_start")
 
 
-def look_back(dense: DataFrame, settings: FeatureSettings) -> DataFrame:
+def look_back(dense: DataFrame, settings: FeatureSettings, *further_keys: str) -> DataFrame:
     """Window over gapless rows of ``demand_mw`` per location and ``span_start``, then drop each span's lead-in.
 
     Spark adds up a sliding frame afresh for every row. So only a frame of one day slides, and longer windows add its
     totals at whole days' distance: a fifth of the work for a week, and none of the cancellation of running sums.
     """
-    in_span = Window.partitionBy("location_id", "span_start").orderBy("ts")
+    in_span = Window.partitionBy("location_id", *further_keys, "span_start").orderBy("ts")
     totals = {"day_sum": F.sum(F.coalesce("demand_mw", F.lit(0.0))), "day_count": F.count("demand_mw")}
     last_day = in_span.rowsBetween(1 - HOURS_PER_DAY, 0)
 

@@ -39,12 +39,17 @@ def cut_spans(spans: DataFrame, span_hours: int = SPAN_HOURS) -> DataFrame:
     """Cut each span wherever it crosses a multiple of ``span_hours``, numbering the pieces as ``block``."""
     start, end, block = F.col("span_start"), F.col("span_end"), F.col("block")
     blocks = F.sequence(F.floor(hour_number(start) / span_hours), F.floor(hour_number(end) / span_hours))
-    block_start = start + hours(block * span_hours - hour_number(start))
+    block_start = first_step_in_block(start, block, span_hours)
     return spans.withColumn("block", F.explode(blocks)).withColumns(
         {"span_start": F.greatest(start, block_start), "span_end": F.least(end, block_start + hours(span_hours - 1))}
     )
 
 
+def first_step_in_block(ts: Column, block: Column, span_hours: int = SPAN_HOURS) -> Column:
+    """Where the hourly grid that passes through ``ts`` enters a block."""
+    return ts + hours(block * span_hours - hour_number(ts))
+
+
 def merged_spans(spans: DataFrame) -> DataFrame:
     """Spans that do not overlap and cover all the given ones, which must lie on one grid per location."""
     blocks = cut_spans(spans, _MERGE_HOURS).groupBy("location_id", "block")
