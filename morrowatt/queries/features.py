@@ -10,6 +10,7 @@ from morrowatt.functions.times import DAY, last_hour
 from morrowatt.operators import drift, features, labels, revisions
 from morrowatt.plans.features import create_features
 from morrowatt.queries.snapshot import TODAY, Snapshot
+from morrowatt.session import materialize
 from morrowatt.settings import DEFAULTS, FeatureSettings, Settings
 from morrowatt.sources.tables import BRONZE_DEMAND, BRONZE_WEATHER, HOLIDAYS, LOCATIONS, REQUESTS, feature_table
 
@@ -61,5 +62,5 @@ def training_set(spark: SparkSession, data_dir: str, today: date = TODAY) -> Dat
     """The labels before each location's holdout with their features, less warm-up, with validation days marked."""
     data = Snapshot(spark, data_dir).with_stored_actuals()
     split = labels.split_labels(data.actuals(), DEFAULTS.training.holdout_days)
-    training = labels.training_rows(split, data.features(today), DEFAULTS.features).drop("feature_ts")
+    training = materialize(labels.training_rows(split, data.features(today), DEFAULTS.features).drop("feature_ts"))
     return labels.mark_validation(training, labels.training_extents(training, DEFAULTS.training.validation_days))
