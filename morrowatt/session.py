@@ -33,6 +33,9 @@ RUNTIME_SETTINGS = {
     # The feeds compress to a few bytes a row, so Spark's smallest tasks would hold millions of rows each.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Its largest would hold tens of millions, whose aggregates and sorts outgrow a task's memory and spill.
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
 }
 # A local disk lists years of day partitions faster than a job for it can start.
 LOCAL_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "4096"}

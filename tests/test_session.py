@@ -33,3 +33,9 @@ def test_concurrent_actions_keep_their_order_and_raise_failures(spark):
     assert session.concurrently(spark, [spark.range(5).count, spark.range(2).count]) == [5, 2]
     with pytest.raises(ZeroDivisionError):
         session.concurrently(spark, [spark.range(5).count, lambda: 1 / 0])
+
+
+def test_tuning_bounds_the_bytes_that_one_task_takes_on(spark):
+    own = session.tuned(spark.newSession())
+    for name in ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"):
+        assert own.conf.get(name) == "16m"
