@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from morrowatt.functions.times import hour_number
 
 SALTS = 8
+SCREEN_WORDS = 1 << 20
 
 
 def salted_join(rows: DataFrame, per_location: DataFrame, spread_by: str, how: str = "left") -> DataFrame:
@@ -29,6 +30,22 @@ def shuffled(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def screened(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All rows that agree with one of the ``keys`` in its columns, and a few more, for an exact join to follow.
+
+    The keys' hashes are broadcast as a bitmap of bounded size, so most other rows are dropped before any shuffle. More
+    keys only let more rows through, and a session that has turned broadcasts off keeps them all.
+    """
+    if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return rows
+    code = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys.columns))
+    word = F.pmod(F.shiftright(code, 6), F.lit(SCREEN_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), code.bitwiseAND(63).cast("int"))
+    bitmap = keys.groupBy(word.alias("screen_word")).agg(F.bit_or(bit).alias("screen_bits"))
+    is_set = (word == F.col("screen_word")) & (bit.bitwiseAND(F.col("screen_bits")) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def of_locations(rows: DataFrame, locations: DataFrame | None) -> DataFrame:
     """The rows of the given locations; ``None`` means all of them."""
     return rows if locations is None else rows.join(locations.select("location_id"), "location_id", "left_semi")

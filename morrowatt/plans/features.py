@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from morrowatt.functions.times import DAY, HOURS_PER_DAY, day_start, hours, last_hour, step_at_or_before
 from morrowatt.operators.calendar import locales
 from morrowatt.operators.features import KEY, Features, features_of_spans
-from morrowatt.operators.joins import of_locations
+from morrowatt.operators.joins import of_locations, screened
 from morrowatt.operators.revisions import changed_rows, describe_changes
 from morrowatt.operators.timegrid import grid_spans, hourly_grids, merged_spans
 from morrowatt.plans.ingest import DEMAND_FEED, FEEDS, Feed
@@ -81,8 +81,8 @@ def refresh_features(
             *(partial(_refresh_silver, warehouse, feed, stale) for feed in FEEDS),
         ],
     )
-    demand = warehouse.read_days(tables.SILVER_DEMAND, _days_of(spans, features.lookback_hours))
-    weather, stored = map(partial(warehouse.read_days, days=_days_of(spans, 0)), (tables.SILVER_WEATHER, table))
+    [demand] = _read_spans(warehouse, spans, features.lookback_hours, tables.SILVER_DEMAND)
+    weather, stored = _read_spans(warehouse, spans, 0, tables.SILVER_WEATHER, table)
     fresh = features_of_spans(spans, demand, weather, warehouse.read(tables.HOLIDAYS), features)
     changed = materialize(changed_rows(fresh, stored, features.columns, _FLOATING_POINT_NOISE))
 
@@ -118,7 +118,7 @@ def _refresh_silver(warehouse: Warehouse, feed: Feed, stale: DataFrame) -> None:
     def joined(hours_of_days: DataFrame, how: str) -> DataFrame:
         return hours_of_days.withColumn("utc_date", F.col("ts").cast("date")).join(touched, touched.columns, how)
 
-    rows = joined(feed.clean(feed.read_bronze(warehouse, days)), "left_semi")
+    rows = joined(feed.clean(_near(feed.read_bronze(warehouse, days), touched)), "left_semi")
     warehouse.rewrite(feed.silver, lambda stored: joined(stored, "left_anti").unionByName(rows), days, touched)
 
 
@@ -140,9 +140,16 @@ def _stale_spans(grids: DataFrame, stored: DataFrame, stale: DataFrame, settings
     return merged_spans(spans(built, F.col("built_until") + hours(1), last).union(revised)).join(grids, "location_id")
 
 
-def _days_of(spans: DataFrame, lead_in_hours: int) -> list[date]:
+def _read_spans(warehouse: Warehouse, spans: DataFrame, lead_in_hours: int, *sources: tables.Table) -> list[DataFrame]:
     days = F.sequence((F.col("span_start") - hours(lead_in_hours)).cast("date"), F.col("span_end").cast("date"))
-    return distinct_days(spans.select(F.explode(days).alias("day")), "day")
+    wanted = spans.select("location_id", F.explode(days).alias("utc_date"))
+    calendar = distinct_days(wanted, "utc_date")
+    return [_near(warehouse.read_days(table, calendar), wanted) for table in sources]
+
+
+def _near(rows: DataFrame, location_days: DataFrame) -> DataFrame:
+    """One late reading has its whole day read, but the other locations' rows of that day need not be shuffled."""
+    return screened(rows.withColumn("utc_date", F.col("ts").cast("date")), location_days).drop("utc_date")
 
 
 def _record_changes(
