@@ -20,7 +20,7 @@ class Table:
 
     ``key`` identifies a row where rows cannot repeat. ``day_of`` names the column whose UTC day partitions the table,
     and ``split_by`` the columns that partition each day further. Files are sorted by ``order``, or else by ``key``.
-    Writers may leave out the ``optional`` columns.
+    Writers may leave out the ``optional`` columns. Rows that are written ``day_by_day`` need no shuffle to their days.
     """
 
     name: str
@@ -30,6 +30,7 @@ class Table:
     split_by: tuple[str, ...] = ()
     order: tuple[str, ...] = ()
     optional: tuple[str, ...] = ()
+    day_by_day: bool = False
 
     @cached_property
     def schema(self) -> StructType:
@@ -274,6 +275,7 @@ def feature_change_table(settings: FeatureSettings) -> Table:
         "refresh_no bigint",
         key=("refresh_no", *HOUR_KEY),
         day_of="refreshed_on",
+        day_by_day=True,
     )
 
 

@@ -251,7 +251,7 @@ class Warehouse:
         rows, columns = self._placed(table, table.conform(rows)), self._partitions(table)
         if together:
             rows = rows.repartition(*together)
-        elif columns:
+        elif columns and not (table.day_by_day and columns == [_DAY]):
             rows = rows.hint("rebalance", *columns)
         if order := [*columns, *table.split_by, *(table.order or table.key)]:
             rows = rows.sortWithinPartitions(*order)

@@ -1,4 +1,5 @@
 import shutil
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -118,3 +119,10 @@ def test_a_supplied_table_is_read_only(spark, tmp_path):
     assert values(warehouse.read(LOCATIONS), "location_id") == [7]
     with pytest.raises(ValueError, match="cannot be changed"):
         warehouse.overwrite(LOCATIONS, locations)
+
+
+def test_rows_written_day_by_day_are_stored_by_the_tasks_that_hold_them(warehouse, readings):
+    rows = readings((1, FIRST, 1.0), (2, FIRST, 2.0)).repartitionByRange(2, "location_id").localCheckpoint()
+    warehouse.overwrite(replace(SILVER_DEMAND, day_by_day=True), rows)
+    assert len(files(warehouse, FIRST)) == 2
+    assert stored(warehouse) == [(1, FIRST, 1.0), (2, FIRST, 2.0)]
