@@ -27,6 +27,7 @@ from morrowatt.sources.tables import Table
 
 ENVIRONMENTS = ("dev", "uat", "prod")
 _DAY, _BUCKET = "utc_day", "location_bucket"
+_CODEC = "zstd"
 
 
 def distinct_days(rows: DataFrame, column: str) -> list[date]:
@@ -177,7 +178,7 @@ class Warehouse:
             self.overwrite_partitions(table, rows)
             return
         own_copy = f"{table.name}-{uuid.uuid4().hex}"
-        table.conform(rows).write.parquet(self._staging(own_copy))
+        table.conform(rows).write.parquet(self._staging(own_copy), compression=_CODEC)
         self.write_note(table.name, {"copy": own_copy, "days": days and list(map(str, days)), "buckets": buckets})
         self.recover(table)
         FilePath(self.spark, self._staging(own_copy)).remove_folder()
@@ -255,7 +256,7 @@ class Warehouse:
             rows = rows.hint("rebalance", *columns)
         if order := [*columns, *table.split_by, *(table.order or table.key)]:
             rows = rows.sortWithinPartitions(*order)
-        writer = rows.write.mode(mode).option("partitionOverwriteMode", partitions)
+        writer = rows.write.mode(mode).options(partitionOverwriteMode=partitions, compression=_CODEC)
         return writer.partitionBy(*columns, *table.split_by) if columns else writer
 
 

@@ -126,3 +126,8 @@ def test_rows_written_day_by_day_are_stored_by_the_tasks_that_hold_them(warehous
     warehouse.overwrite(replace(SILVER_DEMAND, day_by_day=True), rows)
     assert len(files(warehouse, FIRST)) == 2
     assert stored(warehouse) == [(1, FIRST, 1.0), (2, FIRST, 2.0)]
+
+
+def test_tables_are_stored_with_zstandard(filled):
+    files = list(Path(filled.folder).rglob("*.parquet"))
+    assert files and all(file.name.endswith(".zstd.parquet") for file in files)
