@@ -165,6 +165,6 @@ def with_feature_row(timed: DataFrame, rows: DataFrame, sparse: bool = False) ->
     return timed.join(shuffled(screened(rows, timed.select(on)) if sparse else rows), on, "left")
 
 
-def lookup_features(keys: DataFrame, features: Features, spread_by: str = "ts") -> DataFrame:
+def lookup_features(keys: DataFrame, features: Features, spread_by: str = "ts", sparse: bool = False) -> DataFrame:
     """Give each key the whole feature row in force at its ``ts``, however old; all null if there is none."""
-    return with_feature_row(with_feature_time(keys, features.grids, spread_by), features.rows)
+    return with_feature_row(with_feature_time(keys, features.grids, spread_by), features.rows, sparse)

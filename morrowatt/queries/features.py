@@ -49,7 +49,7 @@ def point_in_time_lookup(spark: SparkSession, data_dir: str, today: date = TODAY
     """Each request, once, with the newest feature row at or before the time it asks about."""
     data = Snapshot(spark, data_dir)
     requests = data.read(REQUESTS).select("request_id", "location_id", "ts").distinct()
-    found = features.lookup_features(requests, data.features(today), spread_by="request_id")
+    found = features.lookup_features(requests, data.features(today), spread_by="request_id", sparse=True)
     return found.select(*requests.columns, "feature_ts", *DEFAULTS.features.columns)
 
 
