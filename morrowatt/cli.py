@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from morrowatt.functions.times import DAY, last_hour
 from morrowatt.plans import daily, features, forecast, gate, ingest, monitor, registry, setup, shared_model, training
 from morrowatt.plans.reporting import logger, utc_now
-from morrowatt.session import session_builder, tuned
+from morrowatt.session import session_builder, tuned, widen_shuffles
 from morrowatt.settings import DEFAULTS, Settings
 from morrowatt.sources import tables
 from morrowatt.sources.history_files import read_lines
@@ -50,6 +50,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logger.setLevel(logging.INFO)
     spark = tuned(session_builder().getOrCreate())
     warehouse = Warehouse(spark, args.root, args.env, {table: spark.table(name) for table, name in args.table})
+    for largest in (tables.BRONZE_WEATHER, tables.STREAMED_WEATHER):
+        widen_shuffles(spark, warehouse.path(largest))
     served = args.command(warehouse, settings, args)
     if args.schema:
         warehouse.publish_names(args.schema, tables.result_tables(settings.features))

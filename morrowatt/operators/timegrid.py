@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from morrowatt.functions.times import hour_number, hours, step_at_or_before, timestamp
+from morrowatt.session import shuffle_width
 
 # Thirteen weeks: long enough that a span's lead-in is under a tenth of it, short enough to sort in memory.
 SPAN_HOURS = 13 * 168
@@ -65,7 +66,7 @@ def hourly_spine(spans: DataFrame, lead_in_hours: int = 0) -> DataFrame:
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return shuffle_width(rows.sparkSession)
 
 
 def gaps_by_block(rows: DataFrame, keys: Sequence[str], position: str, *aggregates: Column) -> DataFrame:

@@ -14,7 +14,7 @@ from morrowatt.operators.cleaning import latest_demand, regional_weather
 from morrowatt.operators.features import Features, build_features
 from morrowatt.operators.joins import of_locations
 from morrowatt.operators.registry import champions
-from morrowatt.session import concurrently, materialize, new_folder, tuned
+from morrowatt.session import concurrently, materialize, new_folder, tuned, widen_shuffles
 from morrowatt.settings import DEFAULTS
 from morrowatt.sources.tables import (
     BRONZE_DEMAND,
@@ -46,7 +46,9 @@ class Snapshot:
         self._stored_actuals: DataFrame | None = None
 
     def read(self, table: Table) -> DataFrame:
-        return table.conform(self.spark.read.schema(table.ddl).parquet(f"{self.data_dir}/{table.name}.parquet"))
+        path = f"{self.data_dir}/{table.name}.parquet"
+        widen_shuffles(self.spark, path)
+        return table.conform(self.spark.read.schema(table.ddl).parquet(path))
 
     def actuals(self) -> DataFrame:
         return latest_demand(self.read(BRONZE_DEMAND)) if self._stored_actuals is None else self._stored_actuals

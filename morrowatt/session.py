@@ -13,10 +13,15 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from morrowatt.sources.files import FilePath
+
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
+# This much of a feed's files holds one to two million readings, which a task aggregates without spilling.
+FILE_BYTES_PER_PARTITION = 4 << 20
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 # Settings that only take effect when a session starts.
 STARTUP_SETTINGS = {
@@ -54,6 +59,18 @@ def tuned(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The partitions that a shuffle starts with, before adaptive execution merges the small ones."""
+    return int(spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def widen_shuffles(spark: SparkSession, path: str) -> None:
+    """Give shuffles enough partitions for the table at ``path``: a large partition of an aggregate is never split."""
+    wanted = FilePath(spark, path).size() // FILE_BYTES_PER_PARTITION
+    if wanted > shuffle_width(spark):
+        spark.conf.set(_INITIAL_PARTITIONS, wanted)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()

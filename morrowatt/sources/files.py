@@ -13,6 +13,10 @@ class FilePath:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes in the file, or in all files under the folder; none if it is missing."""
+        return self._system.getContentSummary(self._path).getLength() if self.exists() else 0
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 

@@ -39,3 +39,14 @@ def test_tuning_bounds_the_bytes_that_one_task_takes_on(spark):
     own = session.tuned(spark.newSession())
     for name in ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"):
         assert own.conf.get(name) == "16m"
+
+
+def test_shuffles_widen_with_the_largest_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "FILE_BYTES_PER_PARTITION", 10)
+    own = spark.newSession()
+    for name, size, width in (("small", 30, 8), ("large", 500, 50), ("medium", 200, 50)):
+        (tmp_path / name).write_bytes(bytes(size))
+        session.widen_shuffles(own, str(tmp_path / name))
+        assert session.shuffle_width(own) == width
+    session.widen_shuffles(own, str(tmp_path / "missing"))
+    assert session.shuffle_width(own) == 50
