@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from morrowatt.functions.metrics import wins_promotion
 from morrowatt.functions.times import timestamp
 from morrowatt.operators import labels, registry, scoring
+from morrowatt.operators.features import Features
 from morrowatt.plans.features import read_features
 from morrowatt.plans.reporting import report
 from morrowatt.plans.retired_features import features_for
@@ -45,21 +46,28 @@ def promote_version(warehouse: Warehouse, location_id: int, version: str, now: d
         move_aliases(warehouse, move, now)
 
 
-def compare_registered(warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each location's challenger, champion and benchmark on the holdout of its current actuals."""
+def compare_registered(
+    warehouse: Warehouse, settings: Settings = DEFAULTS, features: Features | None = None
+) -> DataFrame:
+    """Each location's challenger, champion and benchmark on the holdout of its current actuals.
+
+    They are scored on the given ``features``, or else on the stored ones.
+    """
     split = labels.split_labels(warehouse.read(SILVER_DEMAND), settings.training.holdout_days)
-    holdout, stored = labels.holdout_rows(split), read_features(warehouse, settings)
+    holdout, current = labels.holdout_rows(split), features or read_features(warehouse, settings)
     versions, aliases = warehouse.read(MODEL_VERSIONS), warehouse.read(MODEL_ALIASES)
     contenders = scoring.with_trees(registry.alias_holders(aliases, versions), versions)
-    features, wider = features_for(warehouse, contenders, holdout, stored, settings.features)
+    features, wider = features_for(warehouse, contenders, holdout, current, settings.features)
     return scoring.compare_models(warehouse.read(LOCATIONS), holdout, features, versions, aliases, wider)
 
 
-def promote_challengers(warehouse: Warehouse, now: datetime, settings: Settings = DEFAULTS) -> DataFrame:
+def promote_challengers(
+    warehouse: Warehouse, now: datetime, settings: Settings = DEFAULTS, features: Features | None = None
+) -> DataFrame:
     """Make champion every challenger that wins a fresh comparison, and return the decisions."""
     wins = wins_promotion(F.col("challenger_mape"), F.col("champion_mape"), settings.training.min_improvement_pct)
     decisions = materialize(
-        compare_registered(warehouse, settings)
+        compare_registered(warehouse, settings, features)
         .where(F.col("challenger_version").isNotNull())
         .select(
             "location_id",

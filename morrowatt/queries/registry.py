@@ -62,11 +62,11 @@ def compare_models(spark: SparkSession, data_dir: str, today: date = TODAY) -> D
     """Each location's challenger, champion and benchmark, scored afresh on the same holdout."""
     data = Snapshot(spark, data_dir).with_stored_actuals()
     warehouse = data.sandbox(LOCATIONS, MODEL_VERSIONS, MODEL_ALIASES, derived=data.layers(today))
-    return registry_jobs.compare_registered(warehouse)
+    return registry_jobs.compare_registered(warehouse, features=data.features(today))
 
 
 def promote_challengers(spark: SparkSession, data_dir: str, today: date = TODAY, now: datetime = NOW) -> DataFrame:
     """Move the champion alias to each challenger that wins the comparison, and show the champion before and after."""
     data = Snapshot(spark, data_dir).with_stored_actuals()
     warehouse = data.sandbox(LOCATIONS, MODEL_VERSIONS, copies=[MODEL_ALIASES], derived=data.layers(today))
-    return registry_jobs.promote_challengers(warehouse, now)
+    return registry_jobs.promote_challengers(warehouse, now, features=data.features(today))
