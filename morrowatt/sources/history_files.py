@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from morrowatt.session import widen_shuffles
 from morrowatt.sources.tables import Table
 
 # The header names that differ from the column names of the raw tables.
@@ -32,7 +33,10 @@ def read_lines(spark: SparkSession, table: Table, path: str, location_id: int |
 
     With ``location_id``, the path holds one grid area's own files, which need no columns for location and line number.
     Their lines are then numbered by file path, and within a file by position.
+
+    Shuffles are widened to suit the files, so that a longer history is dealt to more tasks instead of larger ones.
     """
+    widen_shuffles(spark, path)
     ids = {} if location_id is None else {"location_id": F.lit(location_id), "line_id": _line_numbers(spark, path)}
     schema = _file_schema(table, spark.read.options(**CSV_OPTIONS).csv(path).columns, provided=list(ids))
     return _as_raw_table(table, spark.read.options(**CSV_OPTIONS).schema(schema).csv(path).withColumns(ids))

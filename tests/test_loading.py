@@ -5,6 +5,7 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
+from morrowatt import session
 from morrowatt.operators import cleaning
 from morrowatt.plans import history, ingest
 from morrowatt.plans.setup import run_setup
@@ -129,3 +130,13 @@ def test_lines_without_ids_are_ordered_by_file_name_whatever_the_file_sizes(spar
         write_csv(tmp_path / "the history" / name, ["time", "total load actual", "total load forecast"], lines)
     lines = read_lines(spark, tables.RAW_DEMAND, str(tmp_path / "the history"), location_id=1)
     assert values(cleaning.standardize_demand(lines), "demand_mw") == [111]
+
+
+def test_a_longer_history_is_dealt_to_more_tasks_instead_of_larger_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "FILE_BYTES_PER_PARTITION", 2000)
+    own, table = spark.newSession(), tables.RAW_WEATHER
+    for count in (1000, 3000):
+        path = write_csv(tmp_path / f"{count}.csv", header_of(table), [[number, *[1] * 8] for number in range(count)])
+        tasks = history._spread(read_lines(own, table, path)).selectExpr("spark_partition_id() AS task")
+        sizes = values(tasks.groupBy("task").count(), "count")
+        assert sum(sizes) == count and max(sizes) < 150
