@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -22,6 +23,8 @@ MAX_CONCURRENT_JOBS = 8
 # This much of a feed's files holds one to two million readings, which a task aggregates without spilling.
 FILE_BYTES_PER_PARTITION = 4 << 20
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# Feeds are opened side by side, and a small one must not undo the width that a large one has just set.
+_WIDENING = threading.Lock()
 
 # Settings that only take effect when a session starts.
 STARTUP_SETTINGS = {
@@ -67,8 +70,9 @@ def shuffle_width(spark: SparkSession) -> int:
 def widen_shuffles(spark: SparkSession, path: str) -> None:
     """Give shuffles enough partitions for the table at ``path``: a large partition of an aggregate is never split."""
     wanted = FilePath(spark, path).size() // FILE_BYTES_PER_PARTITION
-    if wanted > shuffle_width(spark):
-        spark.conf.set(_INITIAL_PARTITIONS, wanted)
+    with _WIDENING:
+        if wanted > shuffle_width(spark):
+            spark.conf.set(_INITIAL_PARTITIONS, wanted)
 
 
 def shared_folder(spark: SparkSession) -> str:

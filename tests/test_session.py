@@ -1,3 +1,4 @@
+import threading
 from pathlib import Path
 from unittest import mock
 
@@ -50,3 +51,27 @@ def test_shuffles_widen_with_the_largest_table(spark, tmp_path, monkeypatch):
         assert session.shuffle_width(own) == width
     session.widen_shuffles(own, str(tmp_path / "missing"))
     assert session.shuffle_width(own) == 50
+
+
+def test_a_small_table_opened_at_the_same_time_does_not_narrow_the_shuffles(spark, tmp_path, monkeypatch):
+    own, width_of = spark.newSession(), session.shuffle_width
+    small_has_looked, large_is_done = threading.Event(), threading.Event()
+
+    def slow_first_look(asking):
+        width = width_of(asking)
+        if not small_has_looked.is_set():
+            small_has_looked.set()
+            large_is_done.wait(2)
+        return width
+
+    def open_large():
+        small_has_looked.wait(30)
+        session.widen_shuffles(own, str(tmp_path / "large"))
+        large_is_done.set()
+
+    for name, size in (("small", 200), ("large", 500)):
+        (tmp_path / name).write_bytes(bytes(size))
+    monkeypatch.setattr(session, "FILE_BYTES_PER_PARTITION", 10)
+    monkeypatch.setattr(session, "shuffle_width", slow_first_look)
+    session.concurrently(own, [lambda: session.widen_shuffles(own, str(tmp_path / "small")), open_large])
+    assert width_of(own) == 50
