@@ -195,3 +195,26 @@ def test_rows_find_their_leaf_among_more_than_a_byte_can_number():
     label = 20_000 + np.arange(400.0)
     trees = fit(features, label, BoostParams(1, 400, 1.0, 1), loss="squared")
     assert predict(trees, features) == pytest.approx(label)
+
+
+def test_the_trials_of_a_search_find_the_rows_of_a_split_once(monkeypatch):
+    packed, packbits = [], np.packbits
+
+    def recorded(goes_left, **options):
+        packed.append(goes_left)
+        return packbits(goes_left, **options)
+
+    monkeypatch.setattr(np, "packbits", recorded)
+    features, demand = daily_cycle()
+    splits, used = candidate_splits(features, 480, 255), set()
+    for rate in (0.05, 0.1, 0.2):
+        trees, _ = boost(splits, demand, np.ones(720), BoostParams(5, 8, rate, 5), "huber", 20)
+        used |= {split for tree in trees for _, split in tree.steps}
+    assert len(packed) == len(used)
+
+
+@pytest.mark.parametrize(("outlier", "threshold"), [(0, 2.0), (9, 6.0)])
+def test_a_split_may_leave_exactly_the_least_weight_on_either_side(outlier, threshold):
+    x = np.arange(10.0)
+    [[root, *_]] = fit({"x": x}, 100.0 * (x == outlier), BoostParams(1, 2, 1.0, 6), np.full(10, 2.0), "squared")
+    assert root["threshold"] == threshold
